@@ -5,11 +5,14 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 WIDE_INTEGER = "decimal(38,0)"
 
+_DIGIT_BITS = 21
+_DIGIT_BASE = 1 << _DIGIT_BITS
+
 
 def widen(value: Column) -> Column:
     return value.cast(WIDE_INTEGER)
@@ -20,20 +23,31 @@ def divide_whole(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def exact_mean(value: Column) -> Column:
-    """Aggregate: the mean of the non-null values, cut toward zero."""
-    return divide_whole(F.sum(widen(value)), F.nullif(F.count(value), F.lit(0)))
+def exact_mean(value: Column, frame: WindowSpec | None = None) -> Column:
+    """The mean of a group's or a window frame's non-null integers, cut toward zero.
+
+    The values are summed as three digits of base 2 ** 21 and divided by long division. That is exact for
+    up to 2 ** 41 values, and several times faster than summing decimals.
+    """
 
+    def framed(aggregate: Column) -> Column:
+        return aggregate if frame is None else aggregate.over(frame)
 
-def weighted_sums(value: Column, weight: Column) -> tuple[Column, Column]:
-    """Aggregates: the sums of value times weight and of weight, over rows that have both."""
-    return F.sum(widen(value) * weight), F.sum(F.when(value.isNotNull(), widen(weight)))
+    value = value.cast("bigint")
+    count = framed(F.count(value))
+    high, middle = F.shiftright(value, 2 * _DIGIT_BITS), F.shiftright(value, _DIGIT_BITS)
+    quotient = remainder = F.lit(0)
+    for digit in (high, middle.bitwiseAND(_DIGIT_BASE - 1), value.bitwiseAND(_DIGIT_BASE - 1)):
+        dividend = remainder * _DIGIT_BASE + framed(F.sum(digit))
+        remainder = F.pmod(dividend, count)
+        quotient = quotient * _DIGIT_BASE + divide_whole(dividend - remainder, count)
+    return F.when(count > 0, quotient + ((quotient < 0) & (remainder > 0)).cast("int"))
 
 
 def weighted_mean(value: Column, weight: Column) -> Column:
-    """Aggregate: the weighted mean cut toward zero; null if the weights add up to zero."""
-    total, total_weight = weighted_sums(value, weight)
-    return divide_whole(total, F.nullif(total_weight, F.lit(0)))
+    """Aggregate: the weighted mean of the rows that have both, cut toward zero; null if the weights add up to zero."""
+    total_weight = F.sum(F.when(value.isNotNull(), widen(weight)))
+    return F.when(total_weight != 0, divide_whole(F.sum(widen(value) * weight), total_weight))
 
 
 def literal_array(items: Sequence, item_type: str) -> Column:
@@ -41,12 +55,15 @@ def literal_array(items: Sequence, item_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(items))), f"array<{item_type}>")
 
 
-def count_at_or_below(value: Column, bounds: Sequence, bound_type: str) -> Column:
-    """How many of the ascending ``bounds`` are at or below the value, by binary search; 0 for null."""
-    array = literal_array(bounds, bound_type)
-    strides = [1 << bit for bit in reversed(range(len(bounds).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(array, passed + stride - 1) <= value, passed + stride).otherwise(passed)
+def with_range_number(
+    rows: DataFrame, name: str, value: str, bounds: Sequence, bound_type: str = "bigint"
+) -> DataFrame:
+    """Add how many of the ascending ``bounds`` are at or below the column ``value``; 0 if that is null.
 
-    return F.aggregate(literal_array(strides, "int"), F.lit(0), advance)
+    This is a binary search with one projection per step, which unlike a lambda stays in generated code.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for stride in (1 << bit for bit in reversed(range(len(bounds).bit_length()))):
+        pivot = F.get(literal_array(bounds[stride - 1 :: 2 * stride], bound_type), F.col(name))
+        rows = rows.withColumn(name, 2 * F.col(name) + F.when(pivot <= F.col(value), 1).otherwise(0))
+    return rows

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.numeric import weighted_mean, weighted_sums, widen
+from clicktide.functions.numeric import divide_whole, widen
 from clicktide.functions.text import split_pieces_sql, string_hash_sql
 from clicktide.session import ship_with_tasks
 
@@ -40,8 +40,8 @@ def _weighted_avg(values: pa.Array, weights: pa.Array) -> int:
     total = total_weight = 0
     for value, weight in zip(values.to_pylist(), weights.to_pylist()):
         if value is not None and weight is not None:
-            total += int(value) * int(weight)
-            total_weight += int(weight)
+            total += value * weight
+            total_weight += weight
     if total_weight == 0:
         return None
     magnitude = abs(total) // abs(total_weight)
@@ -53,14 +53,20 @@ def condense_weighted(rows: DataFrame, keys: Sequence[str], **pairs: tuple[Colum
 
     This is the map-side step that Python aggregates lack. Each named (value, weight) pair becomes
     the columns ``<name>_value`` and ``<name>_weight``. The two rows keep the group's exact sum of
-    products and of weights, so SQL may also average them over any coarser grouping.
+    products, which may exceed 64 bits, and its sum of weights, which may not.
     """
-    lower, upper = [], []
+    sums, at_mean, beside_mean = [], [], []
     for name, (value, weight) in pairs.items():
-        total, total_weight = weighted_sums(value, weight)
-        base = widen(F.coalesce(weighted_mean(value, weight), F.lit(0)))
-        remainder = total - base * total_weight
-        lower += [base.alias(f"{name}_value"), (total_weight - remainder).alias(f"{name}_weight")]
-        upper += [(base + 1).alias(f"{name}_value"), remainder.alias(f"{name}_weight")]
-    condensed = rows.groupBy(*keys).agg(F.array(F.struct(*lower), F.struct(*upper)).alias("_pair"))
-    return condensed.select(*keys, F.inline_outer("_pair"))
+        total, total_weight = F.col(f"{name}_total"), F.col(f"{name}_weight")
+        sums += [
+            F.sum(widen(value) * weight).alias(f"{name}_total"),
+            F.sum(F.when(value.isNotNull(), weight)).alias(f"{name}_weight"),
+        ]
+        mean = F.when(total_weight != 0, divide_whole(total, total_weight))
+        remainder = (total - widen(mean) * total_weight).cast("bigint")
+        neighbour = mean + F.signum(remainder).cast("bigint")
+        at_mean += [mean.alias(f"{name}_value"), (total_weight - F.abs(remainder)).alias(f"{name}_weight")]
+        beside_mean += [neighbour.alias(f"{name}_value"), F.abs(remainder).alias(f"{name}_weight")]
+    # Spark would judge these rows by their few bytes and give all the Python calls to a few tasks.
+    groups = rows.groupBy(*keys).agg(*sums).repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return groups.select(*keys, F.inline(F.array(F.struct(*at_mean), F.struct(*beside_mean))))

@@ -56,12 +56,12 @@ def string_hash_sql(text: str) -> str:
     """The SQL expression behind :func:`string_hash`. A code point beyond U+FFFF is two surrogates."""
     return f"""
         aggregate(
-            transform(split(`{text}`, ''), character -> ascii(character)),
+            split(`{text}`, ''),
             0L,
-            (hash, code) -> if(
-                code < {0x10000},
-                hash * 31 + code,
-                (hash * 31 + {0xD800} + shiftright(code - {0x10000}, 10)) * 31 + {0xDC00} + (code & {0x3FF})
+            (hash, letter) -> if(
+                ascii(letter) < {0x10000},
+                hash * 31 + ascii(letter),
+                (hash * 31 + {0xD800} + (ascii(letter) - {0x10000}) div 1024) * 31 + {0xDC00} + ascii(letter) % 1024
             ) & {0xFFFFFFFF},
             hash -> int(shiftright(shiftleft(hash, 32), 32))
         )

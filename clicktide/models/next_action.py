@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.operators.ordered import previous, with_ordered
+from clicktide.operators.skew import broadcast_if_small
 from clicktide.storage import materialize
 
 
@@ -56,14 +57,12 @@ class NextActionModel:
         return cls(materialize(rules, "next-action-rules"), depth)
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        """Add ``predicted_action`` to rows with a ``history``; null only if the model saw no rows.
-
-        The rules are stored, so Spark knows their size and broadcasts them while they are small.
-        """
+        """Add ``predicted_action`` to rows with a ``history``; null only if the model saw no rows."""
+        lookup = broadcast_if_small(self.rules.select("context", "next_action"))
         guess = self.rules.where(F.size("context") == 0).select("next_action").scalar()
         predicted = examples
         for length in range(1, self.depth + 1):
-            rules = self.rules.select("context", F.col("next_action").alias(f"_guess_{length}"))
+            rules = lookup.withColumnRenamed("next_action", f"_guess_{length}")
             predicted = predicted.join(rules, _context(length) == F.col("context"), "left").drop("context")
             guess = F.coalesce(f"_guess_{length}", guess)
         return predicted.select(*examples.columns, guess.alias("predicted_action"))

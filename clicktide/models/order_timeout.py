@@ -42,7 +42,9 @@ def label_orders(order_events: DataFrame, within_ms: int) -> DataFrame:
     created_ms = F.col("creation.ts_ms")
     paid = (F.col("last_pay_ms") >= created_ms) | (F.lead("first_pay_ms").over(by_bucket) < created_ms + within_ms)
     return (
-        buckets.withColumns({"timed_out": ~F.coalesce(paid, F.lit(False)), "created_ms": F.min(created_ms).over(by_bucket)})
+        buckets.withColumns(
+            {"timed_out": ~F.coalesce(paid, F.lit(False)), "created_ms": F.min(created_ms).over(by_bucket)}
+        )
         .where(F.col("created_ms") == created_ms)
         .select("order_id", "created_ms", "creation.seq", "creation.user_id", "timed_out")
     )
@@ -66,7 +68,9 @@ def with_trail(orders: DataFrame, views: DataFrame) -> DataFrame:
         return F.concat(F.lit(f"{name}="), F.when(is_recent, F.col(name)["step"]).otherwise("none"))
 
     looked_back = with_ordered(steps, ["user_id"], ["ts_ms", "is_order", "seq"], **earlier)
-    return looked_back.where(F.col("is_order") == 1).select(*orders.columns, F.array(*map(term, earlier)).alias("trail"))
+    return looked_back.where(F.col("is_order") == 1).select(
+        *orders.columns, F.array(*map(term, earlier)).alias("trail")
+    )
 
 
 def _with_features(orders: DataFrame) -> DataFrame:

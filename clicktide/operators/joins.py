@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from clicktide.operators.transforms import union_labelled
 from clicktide.operators.windows import BOUNDS, TimeWindows
 from clicktide.sources.tables import filled
 
+SIDE = "_side"
+
 _BUCKET = "_bucket_ms"
 
 
@@ -30,13 +34,23 @@ def join_in_windows(
 
 def cogroup_times(key: str, windows: TimeWindows, time: str = "ts_ms", **sides: DataFrame) -> DataFrame:
     """Per key and window, one ascending list of times for each named side; empty where a side has no rows."""
-    events = union_labelled("_side", {name: rows.select(key, time) for name, rows in sides.items()})
-    return windows.assign(filled(events, key), time).groupBy(key, *BOUNDS).agg(*times_by_side(time, list(sides)))
+    events = union_labelled(SIDE, {name: rows.select(key, time) for name, rows in sides.items()})
+    return list_times(windows.assign(filled(events, key), time), [key, *BOUNDS], time, list(sides))
+
+
+def list_times(events: DataFrame, groups: Sequence[str], time: str, sides: Sequence[str]) -> DataFrame:
+    """Per group, the ascending times of each side named in the column ``SIDE``.
+
+    Equal times are counted before the shuffle and repeated only in the result. So however busy a key is,
+    a group gathers no more than one entry per side and millisecond of its window.
+    """
 
+    def times(side: str) -> Column:
+        ticks = F.sort_array(F.collect_list(F.when(F.col(SIDE) == side, F.struct(time, "count"))))
+        return F.flatten(F.transform(ticks, lambda tick: F.array_repeat(tick[time], tick["count"].cast("int"))))
 
-def times_by_side(time: str, sides: Sequence[str]) -> list[Column]:
-    """Aggregates over rows labelled in ``_side``: each side's ascending times."""
-    return [F.sort_array(F.collect_list(F.when(F.col("_side") == name, F.col(time)))).alias(name) for name in sides]
+    counted = events.groupBy(*groups, SIDE, time).count()
+    return counted.groupBy(*groups).agg(*(times(side).alias(side) for side in sides))
 
 
 @dataclass(frozen=True)
@@ -65,9 +79,14 @@ class Interval:
 
 
 def interval_join(
-    events: DataFrame, anchors: DataFrame, key: str, interval: Interval, how: str = "inner", also: Column | None = None
+    events: DataFrame,
+    anchors: DataFrame,
+    keys: Sequence[str],
+    interval: Interval,
+    how: str = "inner",
+    also: Column | None = None,
 ) -> DataFrame:
-    """Join each event to the anchors of its key whose interval holds it, and for which ``also`` is true.
+    """Join each event to the anchors with its keys whose interval holds it, and for which ``also`` is true.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``, with the events on the left. Events are shuffled once
     and anchors twice at most, so the larger table should be the events.
@@ -76,15 +95,18 @@ def interval_join(
         raise ValueError(f"an interval join cannot be of type {how}")
     first, last = (interval.bucket(F.col(interval.anchor) + bound) for bound in (interval.lower_ms, interval.upper_ms))
     touched = F.when(first == last, F.array(first)).otherwise(F.array(first, last))
-    spread = anchors.withColumnRenamed(key, "_anchor_key").withColumn(_BUCKET, F.explode(touched))
-    conditions = [F.col(key) == F.col("_anchor_key"), interval.bucket(F.col(interval.event)) == F.col(_BUCKET)]
-    conditions += [interval.holds()] if also is None else [interval.holds(), also]
-    joined = filled(events, key, interval.event).join(spread, conditions, how).drop("_anchor_key", _BUCKET)
+    anchor_keys = {key: f"_anchor_{key}" for key in keys}
+    spread = filled(anchors, interval.anchor).withColumnsRenamed(anchor_keys).withColumn(_BUCKET, F.explode(touched))
+    conditions = [F.col(key) == F.col(anchor_key) for key, anchor_key in anchor_keys.items()]
+    conditions += [interval.bucket(F.col(interval.event)) == F.col(_BUCKET), interval.holds()]
+    if also is not None:
+        conditions.append(also)
+    can_pair = reduce(and_, (F.col(name).isNotNull() for name in (*keys, interval.event)))
+    joined = events.where(can_pair).join(spread, conditions, how).drop(*anchor_keys.values(), _BUCKET)
     if how in ("inner", "semi"):
         return joined
     # Events that can never pair skip the shuffle, where they would all meet in one task.
-    unpairable = events.where(F.col(key).isNull() | F.col(interval.event).isNull())
-    return joined.unionByName(unpairable, allowMissingColumns=True)
+    return joined.unionByName(events.where(~can_pair), allowMissingColumns=True)
 
 
 def without_partner(anchors: DataFrame, events: DataFrame, key: str, interval: Interval) -> DataFrame:
@@ -99,7 +121,7 @@ def without_partner(anchors: DataFrame, events: DataFrame, key: str, interval: I
         .agg(F.array_distinct(F.array(F.min(time), F.max(time))).alias("_extremes"))
         .select(key, F.explode("_extremes").alias(time))
     )
-    return interval_join(anchors, extremes, key, interval.reversed(), "anti")
+    return interval_join(anchors, extremes, [key], interval.reversed(), "anti")
 
 
 def join_latest(

@@ -23,7 +23,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clicktide.functions.numeric import count_at_or_below, literal_array
+from clicktide.functions.numeric import literal_array, with_range_number
 from clicktide.operators.skew import task_rows
 
 SAMPLES_PER_SLICE = 32
@@ -32,6 +32,7 @@ MAX_SAMPLE_ROWS = 1_000_000
 # A slice is sampled densely enough that about one of its rows in this many is copied to the next.
 _OVERLAP_RATIO = 16
 
+_PLACE = "_place"
 _SLICE = "_slice"
 _HOME_SLICE = "_home_slice"
 
@@ -97,14 +98,23 @@ def lookback_of(columns: Mapping[str, Running | Recent]) -> int:
 Ordered = Callable[..., DataFrame]
 
 
-def with_ordered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running | Recent) -> DataFrame:
+def with_ordered(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    plan_from: DataFrame | None = None,
+    **columns: Running | Recent,
+) -> DataFrame:
     """Add columns computed over each key's rows in ascending order.
 
-    ``order`` names integer columns that are never null and together tell a key's rows apart. Null
-    is an ordinary key, and no keys means one order over all rows. ``rows`` is read several times,
-    so it must be repeatable, and stored or cached if it is costly.
+    ``order`` names integer columns that are never null and together tell a key's rows apart. Null is an
+    ordinary key, and no keys means one order over all rows.
+
+    ``rows`` is read several times, so it must be repeatable. If it is costly, store it first, or name in
+    ``plan_from`` an earlier form of the same rows to take the sample from.
     """
-    return Slices.plan(rows, keys, order, lookback_of(columns)).annotate(rows, **columns)
+    slices = Slices.plan(rows if plan_from is None else plan_from, keys, order, lookback_of(columns))
+    return slices.annotate(rows, **columns)
 
 
 def nth_smallest(rows: DataFrame, column: str, position: int) -> int:
@@ -127,7 +137,7 @@ class Slices:
     """The places at which large keys are cut, ascending by key and order.
 
     A plan without lookback suits any DataFrame with these key and order columns, so later steps of a
-    job can reuse it. A plan with lookback relies on the rows it was made from.
+    job can reuse it. A plan with lookback needs all the rows it was made from to be there.
     """
 
     keys: tuple[str, ...]
@@ -166,7 +176,7 @@ class Slices:
         if not self.cuts:
             return rows.withColumns(computed(Window.partitionBy(*self.keys).orderBy(*self.order), F.lit(True)))
 
-        sliced = rows.withColumn(_SLICE, self._slice_number())
+        sliced = self._with_slice(rows)
         window = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
         if self.lookback:
             at_home = F.col(_SLICE) == F.col(_HOME_SLICE)
@@ -175,7 +185,7 @@ class Slices:
             local = sliced.withColumns(computed(window, F.lit(True)))
         if running:
             local = self._add_earlier_slices(local, sliced, running)
-        return local.drop(_SLICE, _HOME_SLICE)
+        return local.drop(_PLACE, _SLICE, _HOME_SLICE)
 
     def _position(self) -> Column:
         fields = [F.col(key).cast("string") for key in self.keys] + [F.col(name).cast("bigint") for name in self.order]
@@ -193,18 +203,17 @@ class Slices:
         listed = first_key.isin(sorted(values - {None}))
         return (listed | first_key.isNull()) if None in values else listed
 
-    def _slice_number(self) -> Column:
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Slice ``n`` ends at cut ``n``."""
         starts = [_as_struct(cut.key + cut.start) for cut in self.cuts]
-        number = count_at_or_below(self._position(), starts, self._position_type())
-        return F.when(self._may_be_cut(), number).otherwise(0)
+        placed = rows.withColumn(_PLACE, F.when(self._may_be_cut(), self._position()))
+        return with_range_number(placed, _SLICE, _PLACE, starts, self._position_type())
 
     def _with_overlap(self, sliced: DataFrame) -> DataFrame:
         """Copy the last rows before each cut into the slice after it."""
         starts = literal_array([_as_struct(cut.key + cut.overlap_start) for cut in self.cuts], self._position_type())
         home = F.col(_HOME_SLICE)
-        is_copied = self._may_be_cut() & (self._position() >= F.get(starts, home))
-        targets = F.when(is_copied, F.array(home, home + 1)).otherwise(F.array(home))
+        targets = F.when(F.col(_PLACE) >= F.get(starts, home), F.array(home, home + 1)).otherwise(F.array(home))
         return sliced.withColumnRenamed(_SLICE, _HOME_SLICE).withColumn(_SLICE, F.explode(targets))
 
     def _add_earlier_slices(self, local: DataFrame, sliced: DataFrame, running: dict[str, Running]) -> DataFrame:

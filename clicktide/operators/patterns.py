@@ -9,9 +9,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.numeric import count_at_or_below
+from clicktide.functions.numeric import with_range_number
 from clicktide.operators.joins import join_latest
 from clicktide.operators.ordered import Ordered, Slices, previous, running_max, running_min, running_sum, with_ordered
+from clicktide.operators.skew import broadcast_if_small
 from clicktide.sources.tables import from_rows
 
 MAX_BROADCAST_RULES = 10_000
@@ -35,7 +36,9 @@ def match_adjacent(
     )
 
 
-def match_next(events: DataFrame, key: str, order: Sequence[str], opens: Column, closes: Column, within_ms: int) -> DataFrame:
+def match_next(
+    events: DataFrame, key: str, order: Sequence[str], opens: Column, closes: Column, within_ms: int
+) -> DataFrame:
     """Each event that ``opens``, with the first later one that ``closes`` as the struct ``closed_by``.
 
     The first ``order`` column is the time. ``closed_by`` is null unless it comes strictly before
@@ -76,7 +79,7 @@ def action_pairs(actions: DataFrame, ordered: Ordered = with_ordered) -> DataFra
 def count_rule_hits(pairs: DataFrame, rules: DataFrame) -> DataFrame:
     """``hits`` and distinct ``hit_users`` for each (``action1``, ``action2``) rule, also for rules without any."""
     pair = ["action1", "action2"]
-    hits = pairs.join(rules, pair, "semi").groupBy(*pair)
+    hits = pairs.join(broadcast_if_small(rules), pair, "semi").groupBy(*pair)
     counted = hits.agg(F.count("*").alias("hits"), F.count_distinct("user_id").alias("hit_users"))
     return rules.join(counted, pair, "left").fillna(0, ["hits", "hit_users"])
 
@@ -87,7 +90,9 @@ def match_rule_in_force(pairs: DataFrame, rules: DataFrame, max_broadcast: int =
     Each rule replaces the one before from its ``valid_from_ms``; of rules that start together the greatest
     ``rule_id`` wins. Up to ``max_broadcast`` rules are sent to every task. More go through an as-of join.
     """
-    wanted = rules.select("valid_from_ms", "rule_id", F.col("action1").alias("_first"), F.col("action2").alias("_second"))
+    wanted = rules.select(
+        "valid_from_ms", "rule_id", F.col("action1").alias("_first"), F.col("action2").alias("_second")
+    )
     schedule = wanted.orderBy("valid_from_ms", "rule_id").limit(max_broadcast + 1).collect()
     if len(schedule) <= max_broadcast:
         numbered = from_rows(
@@ -95,8 +100,8 @@ def match_rule_in_force(pairs: DataFrame, rules: DataFrame, max_broadcast: int =
             [(*rule, number) for number, rule in enumerate(schedule, start=1)],
             f"{wanted.schema.toDDL()}, _rule_no int",
         )
-        in_force = count_at_or_below(F.col("arrival_ms"), [rule.valid_from_ms for rule in schedule], "bigint")
-        ruled = pairs.withColumn("_rule_no", in_force).join(F.broadcast(numbered), "_rule_no")
+        starts = [rule.valid_from_ms for rule in schedule]
+        ruled = with_range_number(pairs, "_rule_no", "arrival_ms", starts).join(F.broadcast(numbered), "_rule_no")
     else:
         ruled = join_latest(pairs, wanted, [], "arrival_ms", row_id="seq", since="valid_from_ms", version_id="rule_id")
     is_match = (F.col("action1") == F.col("_first")) & (F.col("action2") == F.col("_second"))

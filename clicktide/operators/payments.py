@@ -50,7 +50,7 @@ def timely_pairs(app: DataFrame, provider: DataFrame, waits: Waits) -> DataFrame
     records = app.select("order_id", F.col("seq").alias("app_seq"), F.col("ts_ms").alias("app_ts_ms"))
     notices = provider.select("order_id", "notice_id", F.col("ts_ms").alias("provider_ts_ms"), "pay_status").distinct()
     timely = Interval("provider_ts_ms", "app_ts_ms", -waits.app_ms, waits.provider_ms)
-    rows = interval_join(records, notices, "order_id", timely, "left").unionByName(
+    rows = interval_join(records, notices, ["order_id"], timely, "left").unionByName(
         without_partner(notices, records, "order_id", timely), allowMissingColumns=True
     )
     return rows.select("order_id", _outcome(), "app_seq", "app_ts_ms", "notice_id", "provider_ts_ms", "pay_status")
@@ -150,7 +150,9 @@ def _play_by_neighbours(entries: DataFrame) -> DataFrame:
     removes_app = (last["kind"] == APP) & (kind != APP)
     removes_notice = (last["kind"] == PROVIDER) & ~kind_before_last.eqNullSafe(APP) & (kind >= APP_ALARM)
     looked_back = with_ordered(
-        entries, ["order_id"], TIMELINE_ORDER, _last=previous(F.struct(*TIMELINE_ORDER)), _kind_before_last=previous(kind, 2)
+        entries, ["order_id"], TIMELINE_ORDER, _last=previous(
+            F.struct(*TIMELINE_ORDER)
+        ), _kind_before_last=previous(kind, 2)
     )
     return looked_back.select(*entries.columns, F.when(removes_app | removes_notice, last).alias("removed"))
 

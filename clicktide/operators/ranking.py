@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.operators.ordered import Slices, running_count, running_max, with_ordered
+from clicktide.operators.ordered import Ordered, running_count, running_max, with_ordered
 from clicktide.operators.transforms import explode_numbered
 from clicktide.operators.windows import BOUNDS, TimeWindows, window_counts
 
@@ -31,7 +31,9 @@ def top_overall(counts: DataFrame, item: str, places: int, count: str = "views")
     entry = F.struct(-F.col(count), F.col(item).isNull(), item, count)
     leaders = counts.orderBy(*_best_first(item, count)).limit(places)
     ranking = leaders.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return explode_numbered(ranking, F.col("entries"), "place", "entry").select("place", f"entry.{item}", f"entry.{count}")
+    return explode_numbered(
+        ranking, F.col("entries"), "place", "entry"
+    ).select("place", f"entry.{item}", f"entry.{count}")
 
 
 def window_top(
@@ -41,11 +43,11 @@ def window_top(
     return top_per_group(window_counts(rows, windows, [item], time, counted), BOUNDS, item, places)
 
 
-def with_running_leader(rows: DataFrame, item: str, order: str) -> DataFrame:
+def with_running_leader(rows: DataFrame, item: str, order: str, ordered: Ordered = with_ordered) -> DataFrame:
     """Add each item's ``item_count`` so far, and the ``leader`` with its ``leader_count`` after that row.
 
     Whoever draws level takes the lead.
     """
-    counted = with_ordered(rows, [item], [order], item_count=running_count())
-    led = Slices.plan(rows, [], [order]).annotate(counted, _lead=running_max(F.struct("item_count", order, item)))
+    counted = ordered(rows, [item], [order], item_count=running_count())
+    led = ordered(counted, [], [order], plan_from=rows, _lead=running_max(F.struct("item_count", order, item)))
     return led.withColumns({"leader": F.col("_lead")[item], "leader_count": F.col("_lead.item_count")}).drop("_lead")

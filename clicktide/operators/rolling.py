@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.functions.numeric import divide_whole, widen
-from clicktide.operators.ordered import Ordered, Recent, previous, running_min, trailing, with_ordered
+from clicktide.functions.numeric import exact_mean
+from clicktide.operators.ordered import Ordered, Recent, previous, running_min, with_ordered
 
 
 def trailing_mean(value: Column, rows: int) -> Recent:
     """The exact mean of the non-null values in the last ``rows`` rows, cut toward zero."""
-    total, count = trailing(F.sum(widen(value)), rows), trailing(F.count(value), rows)
-    return Recent(lambda window: divide_whole(total.over(window), count.over(window)), total.lookback)
+    return Recent(lambda window: exact_mean(value, window.rowsBetween(1 - rows, Window.currentRow)), rows - 1)
 
 
 def with_rolling_max(

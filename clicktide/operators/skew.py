@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +14,14 @@ DEFAULT_MIN_TASK_ROWS = 20_000
 
 MAX_TASK_ROWS = 4_000_000
 MAX_LARGE_GROUPS = 100_000
-_TASKS_PER_CORE = 4
+MAX_BROADCAST_ROWS = 100_000
+
+LANE = "_lane"
+
+_TASKS_PER_CORE = 16
+_MAX_LANES = 256
+_BUSY_KEYS_PER_PARTITION = 4
+_SAMPLES_PER_BUSY_KEY = 30
 
 
 def task_rows(spark: SparkSession, total_rows: int) -> int:
@@ -33,10 +43,42 @@ def lane(lanes: int | Column, *columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(lanes)).cast("int")
 
 
-def frequent_keys(rows: DataFrame, key: str, share: float) -> list:
-    """The non-null keys that hold more than ``share`` of the rows; fewer than ``1 / share`` of them."""
-    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"))
-    return sorted(row[key] for row in sizes.where(F.col("_rows") > max(1.0, share * rows.count())).collect())
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark narrow rows for broadcast if there are few enough. More are shuffled, and Spark splits skewed partitions."""
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
+@dataclass(frozen=True)
+class BusyKeys:
+    """The join keys that are too large for one partition, by the side on which each has more rows."""
+
+    left: Sequence = ()
+    right: Sequence = ()
+
+    @classmethod
+    def find(cls, left: DataFrame, right: DataFrame, key: str) -> BusyKeys:
+        """The non-null keys that fill a good part of a shuffle partition, judged by a sample of fixed size."""
+        keys = left.select(key, F.lit(1).alias("side")).union(right.select(key, F.lit(-1)))
+        sample_rows = _SAMPLES_PER_BUSY_KEY * _BUSY_KEYS_PER_PARTITION * _lane_count(left.sparkSession)
+        sample = keys.sample(min(1.0, sample_rows / max(1, keys.count())), seed=0).where(F.col(key).isNotNull())
+        sizes = sample.groupBy(key).agg(F.count("*").alias("rows"), (F.sum("side") >= 0).alias("is_left"))
+        busy = sizes.where(F.col("rows") >= _SAMPLES_PER_BUSY_KEY).collect()
+        return cls(*(sorted(row[key] for row in busy if row.is_left == side) for side in (True, False)))
+
+    def salt(self, left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """Add the join key ``LANE``. A busy key's rows take one lane each on its larger side, and all on the other."""
+        lanes = _lane_count(left.sparkSession)
+
+        def with_lanes(rows: DataFrame, spread: Sequence, copied: Sequence) -> DataFrame:
+            own_lane = F.when(F.col(key).isin(list(spread)), lane(lanes, *rows.columns)).otherwise(0)
+            all_lanes = F.when(F.col(key).isin(list(copied)), F.sequence(F.lit(0), F.lit(lanes - 1)))
+            return rows.withColumn(LANE, F.explode(all_lanes.otherwise(F.array(own_lane))))
+
+        return with_lanes(left, self.left, self.right), with_lanes(right, self.right, self.left)
+
+
+def _lane_count(spark: SparkSession) -> int:
+    return min(shuffle_width(spark), _MAX_LANES)
 
 
 def with_group_aggregate(rows: DataFrame, key: str, name: str, aggregate: Column, max_rows: int) -> DataFrame:

@@ -83,7 +83,10 @@ def cumulating(size_ms: int, step_ms: int) -> TimeWindows:
 def as_instants(windowed: DataFrame) -> DataFrame:
     """Turn the millisecond bounds into the timestamps ``window_start`` and ``window_end``."""
     return windowed.select(
-        *(F.timestamp_millis(name).alias(name.removesuffix("_ms")) if name in BOUNDS else name for name in windowed.columns)
+        *(
+            F.timestamp_millis(name).alias(name.removesuffix("_ms")) if name in BOUNDS else name
+            for name in windowed.columns
+        )
     )
 
 
@@ -148,7 +151,9 @@ def aggregate_every(
 
 
 def every_nth(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slide: int, ordered: Ordered = with_ordered, **frames: Recent
+    rows: DataFrame, keys: Sequence[
+        str
+    ], order: Sequence[str], slide: int, ordered: Ordered = with_ordered, **frames: Recent
 ) -> DataFrame:
     """Every ``slide``-th row of a key, numbered by ``window_no``, with the named functions of its last rows."""
     framed = ordered(rows, keys, order, _position=running_count(), **frames).where(F.col("_position") % slide == 0)

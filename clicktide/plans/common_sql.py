@@ -30,7 +30,9 @@ def with_fields(lines: str) -> str:
     return rf"""(
         SELECT *, CASE WHEN regexp_full_match(fields[3], '[+-]?[0-9]+') THEN try_cast(fields[3] AS BIGINT) END AS ts_ms
         FROM (
-            SELECT *, [regexp_replace(f, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') FOR f IN string_split(line, ',')] AS fields
+            SELECT *, [
+                regexp_replace(field, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') FOR field IN string_split(line, ',')
+            ] AS fields
             FROM {lines}
         )
     )"""

@@ -11,7 +11,8 @@ ARCHIVED_LINES = rf"""
 LAST_URLS = """
     SELECT user_id, coalesce(latest.url, saved.url) AS url
     FROM (
-        SELECT user_id, arg_max(url, seq) AS url FROM page_views WHERE user_id IS NOT NULL AND url IS NOT NULL GROUP BY user_id
+        SELECT user_id, arg_max(url, seq) AS url
+        FROM page_views WHERE user_id IS NOT NULL AND url IS NOT NULL GROUP BY user_id
     ) latest
     FULL JOIN saved_last_urls saved USING (user_id)
 """

@@ -15,7 +15,9 @@ from clicktide.sources.tables import read_table, read_views
 from clicktide.storage import new_path
 
 
-def approx_sliding_uv(spark: SparkSession, data_dir: str, *, size_ms: int = HOUR, slide_ms: int = 5 * MINUTE) -> DataFrame:
+def approx_sliding_uv(
+    spark: SparkSession, data_dir: str, *, size_ms: int = HOUR, slide_ms: int = 5 * MINUTE
+) -> DataFrame:
     """Estimate the last hour's unique visitors every five minutes. Each view enters one sketch, not twelve."""
     windows = sliding(size_ms, slide_ms)
     panes = summarize_visitors(read_views(spark, data_dir, require=["ts_ms"]), [windows.pane("ts_ms").alias("pane_ms")])
@@ -30,17 +32,27 @@ def approx_url_visitors_rollup(spark: SparkSession, data_dir: str, *, output: st
     return merge_visitors(stored, ["url"]).withColumnRenamed("summaries", "active_hours")
 
 
-def approx_frequent_urls(spark: SparkSession, data_dir: str, *, share: float = 0.01, tolerance: float = 0.005) -> DataFrame:
+def approx_frequent_urls(
+    spark: SparkSession, data_dir: str, *, share: float = 0.01, tolerance: float = 0.005
+) -> DataFrame:
     """Find the urls that take at least a given share of each hour's views, without counting the long tail."""
-    views = read_views(spark, data_dir, require=["url", "ts_ms"]).withColumn("hour_start_ms", floor_to(F.col("ts_ms"), HOUR))
+    views = read_views(spark, data_dir, require=["url", "ts_ms"]).withColumn(
+        "hour_start_ms", floor_to(F.col("ts_ms"), HOUR)
+    )
     frequent = frequent_items(views, "hour_start_ms", "url", share, tolerance)
-    return frequent.select("hour_start_ms", "url", F.col("group_rows").alias("hour_views"), F.col("estimate").alias("views_estimate"))
+    return frequent.select(
+        "hour_start_ms", "url", F.col("group_rows").alias("hour_views"), F.col("estimate").alias("views_estimate")
+    )
 
 
-def approx_delay_quantiles(spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
+def approx_delay_quantiles(
+    spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (50, 90, 95, 99)
+) -> DataFrame:
     """Estimate hourly percentiles of how late views arrive, to choose a watermark delay and an allowed lateness."""
     delays = read_table(spark, data_dir, "page_views", require=["ts_ms"]).select(
-        floor_to(F.col("arrival_ms"), HOUR).alias("hour_start_ms"), (F.col("arrival_ms") - F.col("ts_ms")).alias("delay_ms")
+        floor_to(F.col("arrival_ms"), HOUR).alias("hour_start_ms"), (
+            F.col("arrival_ms") - F.col("ts_ms")
+        ).alias("delay_ms")
     )
     estimates = percentiles(delays, "hour_start_ms", "delay_ms", percents)
     return estimates.select("hour_start_ms", "pct", F.col("group_rows").alias("views"), "delay_ms")

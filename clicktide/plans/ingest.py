@@ -20,7 +20,9 @@ from clicktide.streaming.topics import RECORD_ID, group_positions, start_click_r
 from clicktide.streaming.updates import first_copies
 
 
-def parse_click_lines(spark: SparkSession, data_dir: str, *, strict: bool = False, output: str | None = None) -> DataFrame:
+def parse_click_lines(
+    spark: SparkSession, data_dir: str, *, strict: bool = False, output: str | None = None
+) -> DataFrame:
     """Store click lines as a typed table and a quarantine, and list both; with ``strict``, fail on a bad line."""
     lines = read_table(spark, data_dir, "click_lines").select("line_no", "line")
     stored = ingest(parse_clicks(lines), output or new_path(spark, "clicks"), strict=strict)
@@ -33,11 +35,17 @@ def hourly_traffic_report(
     """Turn raw click files into a stored report of each hour's views, visitors and top url."""
     output = output or new_path(spark, "hourly-traffic")
     lines = read_lines(spark, source or export_lines(read_table(spark, data_dir, "click_lines")))
-    clicks = ingest(parse_clicks(lines), f"{output}/lines").clicks.withColumn("hour_start_ms", floor_to(F.col("ts_ms"), HOUR))
-    totals = clicks.groupBy("hour_start_ms").agg(F.count("*").alias("views"), F.count_distinct("user_id").alias("visitors"))
+    clicks = ingest(parse_clicks(lines), f"{output}/lines").clicks.withColumn(
+        "hour_start_ms", floor_to(F.col("ts_ms"), HOUR)
+    )
+    totals = clicks.groupBy("hour_start_ms").agg(
+        F.count("*").alias("views"), F.count_distinct("user_id").alias("visitors")
+    )
     url_counts = clicks.groupBy("hour_start_ms", F.col("url").alias("top_url")).agg(F.count("*").alias("top_url_views"))
     top_urls = top_per_group(url_counts, ["hour_start_ms"], "top_url", 1, "top_url_views").drop("place")
-    return SnapshotTable(spark, f"{output}/report").replace(with_views_per_visitor(totals).join(top_urls, "hour_start_ms"))
+    return SnapshotTable(spark, f"{output}/report").replace(
+        with_views_per_visitor(totals).join(top_urls, "hour_start_ms")
+    )
 
 
 def stream_topic_consume(
@@ -63,4 +71,6 @@ def stream_drop_resent_views(spark: SparkSession, data_dir: str, *, output: str
     with replay(read_views(spark, data_dir), order="seq") as feed:
         untimed = feed.stream.where(F.col("ts_ms").isNull())
         cleaned = first_copies(filled(feed.stream, "ts_ms"), CLICK_FIELDS, "seq").unionByName(untimed)
-        return feed.run(lambda folder: start_steps(cleaned, lambda batch: batch.emit(batch.rows), folder, "update"), output).read()
+        return feed.run(
+            lambda folder: start_steps(cleaned, lambda batch: batch.emit(batch.rows), folder, "update"), output
+        ).read()

@@ -14,7 +14,8 @@ PARSED_LINES = f"""
 HOURLY_TRAFFIC = f"""
     WITH clicks AS (SELECT *, {floor_to("ts_ms", 3600000)} AS hour_start_ms FROM {VALID_CLICKS}),
     totals AS (
-        SELECT hour_start_ms, count(*) AS views, count(DISTINCT user_id) AS visitors, views / visitors AS views_per_visitor
+        SELECT hour_start_ms, count(*) AS views, count(DISTINCT user_id) AS visitors,
+               views / visitors AS views_per_visitor
         FROM clicks GROUP BY hour_start_ms
     ),
     top_urls AS (

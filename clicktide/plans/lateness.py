@@ -42,7 +42,9 @@ def watermark_delay_report(
     return lateness.compare_delays(read_views(spark, data_dir), "seq", delays_ms, size_ms, allowed_ms)
 
 
-def closed_window_counts(spark: SparkSession, data_dir: str, *, size_ms: int = 5 * SECOND, delay_ms: int = 2 * SECOND) -> DataFrame:
+def closed_window_counts(
+    spark: SparkSession, data_dir: str, *, size_ms: int = 5 * SECOND, delay_ms: int = 2 * SECOND
+) -> DataFrame:
     """Reproduce the per-user window counts that a live job, which drops late views, has emitted so far."""
     return lateness.emitted_counts(read_views(spark, data_dir), "user_id", "seq", LatenessPolicy(size_ms, delay_ms))
 
@@ -56,20 +58,28 @@ def late_side_output(
     spark: SparkSession, data_dir: str, *, policy: LatenessPolicy = URL_COUNT_POLICY, output: str | None = None
 ) -> DataFrame:
     """Recover the click lines that arrived after their window had expired."""
-    clicks = ingest(parse_clicks(read_table(spark, data_dir, "click_lines")), output or new_path(spark, "clicks")).clicks
+    clicks = ingest(
+        parse_clicks(read_table(spark, data_dir, "click_lines")), output or new_path(spark, "clicks")
+    ).clicks
     too_late = lateness.with_timeliness(clicks, "line_no", policy).where(F.col("timeliness") == TOO_LATE)
-    return too_late.select("line_no", *CLICK_FIELDS, next_multiple(F.col("ts_ms"), policy.size_ms).alias(END), "watermark_ms")
+    return too_late.select(
+        "line_no", *CLICK_FIELDS, next_multiple(F.col("ts_ms"), policy.size_ms).alias(END), "watermark_ms"
+    )
 
 
-def union_feeds_watermark(spark: SparkSession, data_dir: str, *, delay_ms: int = 2 * SECOND, output: str | None = None) -> DataFrame:
+def union_feeds_watermark(
+    spark: SparkSession, data_dir: str, *, delay_ms: int = 2 * SECOND, output: str | None = None
+) -> DataFrame:
     """Merge the web feed with the other click lines, and show the watermark that the slower of the two allows."""
     lines = read_table(spark, data_dir, "click_lines")
     is_web = F.col("feed") == "web"
-    return merge_feeds({"web": lines.where(is_web), "other": lines.where(~is_web)}, delay_ms, output or new_path(spark, "feeds"))
+    return merge_feeds(
+        {"web": lines.where(is_web), "other": lines.where(~is_web)}, delay_ms, output or new_path(spark, "feeds")
+    )
 
 
 def merge_feeds(feeds: dict[str, DataFrame], delay_ms: int, output: str) -> DataFrame:
-    """Parse separate feeds of ``line_no`` and ``line``, quarantine their bad lines in ``output``, and merge the rest."""
+    """Parse separate feeds of ``line_no`` and ``line``, quarantine bad lines in ``output``, and merge the rest."""
     clicks = ingest(parse_clicks(union_labelled("input", feeds)), output).clicks
     inputs = {name: clicks.where(F.col("input") == name).drop("input") for name in feeds}
     return lateness.union_with_watermark(inputs, "line_no", delay_ms)

@@ -36,7 +36,8 @@ PARTIAL_REPORTS = f"""
     advancing AS (SELECT seq, ts_ms FROM marked WHERE coalesce(ts_ms > newest_ms, true)),
     reported AS (
         SELECT url, window_start_ms, window_end_ms,
-               CASE WHEN later.seq IS NOT NULL AND past.seq IS NOT NULL THEN greatest(later.seq, past.seq) END AS fired_seq
+               CASE WHEN later.seq IS NOT NULL AND past.seq IS NOT NULL
+                    THEN greatest(later.seq, past.seq) END AS fired_seq
         FROM marked
         ASOF LEFT JOIN advancing later ON marked.seq < later.seq
         ASOF LEFT JOIN advancing past ON marked.window_end_ms <= past.ts_ms

@@ -37,7 +37,9 @@ def stream_login_fail_alerts(spark: SparkSession, data_dir: str, *, output: str
 
     def alerts(attempts: DataFrame, ordered: Ordered) -> DataFrame:
         stretches = match_adjacent(attempts, "user_id", _EVENT_ORDER, [_failed()] * 3, ordered)
-        times = (F.col("matched")[at]["ts_ms"].alias(f"{name}_ts_ms") for at, name in enumerate(["first", "second", "third"]))
+        times = (
+            F.col("matched")[at]["ts_ms"].alias(f"{name}_ts_ms") for at, name in enumerate(["first", "second", "third"])
+        )
         return stretches.select(F.col("seq").alias("third_seq"), "user_id", *times)
 
     return replay_ordered(_attempts(spark, data_dir).drop("ip"), "ts_ms", alerts, output, event_time=True)
@@ -59,7 +61,9 @@ def orders_after_failed_logins(
         .select(F.col("seq").alias("create_seq"), "order_id", "user_id", F.col("ts_ms").alias("created_ms"))
     )
     joined = join_latest(
-        creations, materialize(suspects, "suspects"), ["user_id"], "created_ms", "create_seq", since="login_ms", version_id="login_seq"
+        creations, materialize(
+            suspects, "suspects"
+        ), ["user_id"], "created_ms", "create_seq", since="login_ms", version_id="login_seq"
     )
     return joined.where(F.col("created_ms") < F.col("login_ms") + within_ms).drop("login_seq")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clicktide.functions.time import MINUTE, SECOND
 from clicktide.operators.joins import Interval, cogroup_times, join_in_windows
 from clicktide.operators.patterns import match_next
+from clicktide.operators.skew import BusyKeys
 from clicktide.operators.windows import BOUNDS, tumbling
 from clicktide.sources.tables import read_table, read_views
 from clicktide.streaming.joins import cogroup_within_windows, join_within_interval, join_within_windows
@@ -31,14 +32,20 @@ def _orders_and_views(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 def window_join(spark: SparkSession, data_dir: str, *, size_ms: int = 5 * SECOND) -> DataFrame:
     """Pair each order event with the same user's views in the same window."""
-    pairs = join_in_windows(*_orders_and_views(spark, data_dir), "user_id", tumbling(size_ms), "order_ts_ms", "view_ts_ms")
+    pairs = join_in_windows(
+        *_orders_and_views(spark, data_dir), "user_id", tumbling(size_ms), "order_ts_ms", "view_ts_ms"
+    )
     return pairs.select(*_PAIR_IDS, *BOUNDS, *_PAIR_DETAILS)
 
 
-def stream_window_join(spark: SparkSession, data_dir: str, *, size_ms: int = 5 * SECOND, output: str | None = None) -> DataFrame:
+def stream_window_join(
+    spark: SparkSession, data_dir: str, *, size_ms: int = 5 * SECOND, output: str | None = None
+) -> DataFrame:
     """Pair order events with the same user's views in the same window, on two streams."""
-    with replay(*_orders_and_views(spark, data_dir), order=["order_ts_ms", "view_ts_ms"]) as feed:
-        pairs = join_within_windows(*feed.streams, "user_id", tumbling(size_ms), feed.clock, "view_ts_ms")
+    orders, views = _orders_and_views(spark, data_dir)
+    busy_users = BusyKeys.find(orders, views, "user_id")
+    with replay(orders, views, order=["order_ts_ms", "view_ts_ms"]) as feed:
+        pairs = join_within_windows(*feed.streams, "user_id", tumbling(size_ms), feed.clock, "view_ts_ms", busy_users)
         return feed.append(pairs.select(*_PAIR_IDS, *BOUNDS, *_PAIR_DETAILS), output)
 
 
@@ -48,23 +55,34 @@ def window_cogroup(spark: SparkSession, data_dir: str, *, size_ms: int = 5 * SEC
     return cogroup_times("user_id", tumbling(size_ms), order_times=orders, view_times=views)
 
 
-def stream_window_cogroup(spark: SparkSession, data_dir: str, *, size_ms: int = 5 * SECOND, output: str | None = None) -> DataFrame:
+def stream_window_cogroup(
+    spark: SparkSession, data_dir: str, *, size_ms: int = 5 * SECOND, output: str | None = None
+) -> DataFrame:
     """List each user's order events and views side by side per window, on two streams."""
     tables = (read_table(spark, data_dir, name).select("user_id", "ts_ms") for name in ("order_events", "page_views"))
     with replay(*tables, order="ts_ms", mark_end=True) as feed:
         orders, views = feed.streams
-        return feed.append(cogroup_within_windows("user_id", tumbling(size_ms), feed.clock, order_times=orders, view_times=views), output)
+        return feed.append(
+            cogroup_within_windows("user_id", tumbling(size_ms), feed.clock, order_times=orders, view_times=views),
+            output,
+        )
 
 
 def stream_interval_join(
-    spark: SparkSession, data_dir: str, *, before_ms: int = 5 * SECOND, after_ms: int = 10 * SECOND, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    before_ms: int = 5 * SECOND,
+    after_ms: int = 10 * SECOND,
+    output: str | None = None,
 ) -> DataFrame:
     """Join each new order to its user's views from shortly before to shortly after it, on two streams."""
     orders, views = _orders_and_views(spark, data_dir)
     creations = orders.where(F.col("event_type") == "create").drop("event_type")
     around_order = Interval("order_ts_ms", "view_ts_ms", -before_ms, after_ms)
+    busy_users = BusyKeys.find(views, creations, "user_id")
     with replay(views, creations, order=["view_ts_ms", "order_ts_ms"]) as feed:
-        pairs = join_within_interval(*feed.streams, "user_id", around_order, feed.clock)
+        pairs = join_within_interval(*feed.streams, "user_id", around_order, feed.clock, busy_users)
         return feed.append(pairs.select(*_PAIR_IDS, *_PAIR_DETAILS), output)
 
 
@@ -82,7 +100,9 @@ def stream_order_timeouts(
     creates, pays = (F.col("event_type") == name for name in ("create", "pay"))
     with replay(read_table(spark, data_dir, "order_events"), order="ts_ms", mark_end=True) as feed:
         outputs = feed.run(
-            lambda folder: start_match_next(feed.stream, feed.clock, "order_id", "seq", creates, pays, within_ms, folder), output
+            lambda folder: start_match_next(
+                feed.stream, feed.clock, "order_id", "seq", creates, pays, within_ms, folder
+            ), output
         )
     return _payment_outcomes(outputs.read().unionByName(outputs.read(TIMEOUTS), allowMissingColumns=True))
 

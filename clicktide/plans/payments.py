@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clicktide.functions.time import SECOND
 from clicktide.operators import payments
 from clicktide.operators.payments import Waits
-from clicktide.operators.skew import frequent_keys
+from clicktide.operators.skew import BusyKeys
 from clicktide.operators.transforms import union_labelled
 from clicktide.plans.orders import PAY_WITHIN_MS
 from clicktide.sources.tables import read_table
@@ -19,8 +19,6 @@ from clicktide.streaming.replay import replay
 
 APP_WAIT_MS = 5 * SECOND
 
-_BUSY_ORDER_SHARE = 0.001
-
 
 def _payment_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "app_payments"), read_table(spark, data_dir, "provider_payments")
@@ -29,7 +27,10 @@ def _payment_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 def connect_payment_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the two payment logs, which differ in shape, into one feed labelled by origin."""
     app, provider = _payment_logs(spark, data_dir)
-    feeds = {"app": app.withColumnRenamed("seq", "record_id"), "provider": provider.withColumnRenamed("notice_id", "record_id")}
+    feeds = {
+        "app": app.withColumnRenamed("seq", "record_id"),
+        "provider": provider.withColumnRenamed("notice_id", "record_id"),
+    }
     return union_labelled("origin", feeds).select("origin", "record_id", "order_id", "channel", "pay_status", "ts_ms")
 
 
@@ -50,7 +51,12 @@ def reconcile_payments(
 
 
 def stream_reconcile_payments(
-    spark: SparkSession, data_dir: str, *, app_wait_ms: int = APP_WAIT_MS, provider_wait_ms: int = 0, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    app_wait_ms: int = APP_WAIT_MS,
+    provider_wait_ms: int = 0,
+    output: str | None = None,
 ) -> DataFrame:
     """Match app records and notices one to one on two streams, and raise an alert when a side stays missing."""
     waits = Waits(app_wait_ms, provider_wait_ms)
@@ -61,9 +67,9 @@ def stream_reconcile_payments(
 def stream_full_history_join(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Pair every app record with every notice of the same order on two streams, however far apart they arrive."""
     app, provider = _payment_logs(spark, data_dir)
-    busy_orders = frequent_keys(app.select("order_id").union(provider.select("order_id")), "order_id", _BUSY_ORDER_SHARE)
     records = app.select("order_id", F.col("seq").alias("app_seq"), F.col("ts_ms").alias("app_ts_ms"))
     notices = provider.select("order_id", "notice_id", F.col("ts_ms").alias("provider_ts_ms"))
+    busy_orders = BusyKeys.find(records, notices, "order_id")
     with replay(records, notices, order=["app_ts_ms", "provider_ts_ms"]) as feed:
         return feed.append(join_all_history(*feed.streams, "order_id", busy_orders), output)
 

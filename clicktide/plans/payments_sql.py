@@ -8,7 +8,9 @@ LABELLED_PAYMENTS = """
 
 TIMELY_PAIRS = """
     SELECT coalesce(a.order_id, p.order_id) AS order_id,
-           CASE WHEN notice_id IS NULL THEN 'provider_missing' WHEN seq IS NULL THEN 'app_missing' ELSE 'matched' END AS outcome,
+           CASE WHEN notice_id IS NULL THEN 'provider_missing'
+                WHEN seq IS NULL THEN 'app_missing'
+                ELSE 'matched' END AS outcome,
            seq AS app_seq, a.ts_ms AS app_ts_ms, notice_id, p.ts_ms AS provider_ts_ms, pay_status
     FROM app_payments a
     FULL JOIN (SELECT DISTINCT * FROM provider_payments) p

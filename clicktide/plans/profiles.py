@@ -38,15 +38,22 @@ def moving_frame_stats(spark: SparkSession, data_dir: str, *, frame_rows: int =
     return _frame_stats(read_views(spark, data_dir, require=["ts_ms"]), frame_rows, with_ordered)
 
 
-def stream_moving_frame_stats(spark: SparkSession, data_dir: str, *, frame_rows: int = 4, output: str | None = None) -> DataFrame:
+def stream_moving_frame_stats(
+    spark: SparkSession, data_dir: str, *, frame_rows: int = 4, output: str | None = None
+) -> DataFrame:
     """Give each view the mean event time and the longest url among its user's last views, on a stream."""
     views = read_views(spark, data_dir)
-    return replay_ordered(views, "ts_ms", lambda rows, ordered: _frame_stats(rows, frame_rows, ordered), output, event_time=True)
+    return replay_ordered(
+        views, "ts_ms", lambda rows, ordered: _frame_stats(rows, frame_rows, ordered), output, event_time=True
+    )
 
 
 def _frame_stats(views: DataFrame, frame_rows: int, ordered: Ordered) -> DataFrame:
     measured = views.select("seq", "user_id", "ts_ms", F.length("url").alias("url_length"))
-    frames = {"avg_ts_ms": trailing_mean(F.col("ts_ms"), frame_rows), "max_url_length": trailing(F.max("url_length"), frame_rows)}
+    frames = {
+        "avg_ts_ms": trailing_mean(F.col("ts_ms"), frame_rows),
+        "max_url_length": trailing(F.max("url_length"), frame_rows),
+    }
     return ordered(measured, ["user_id"], ["ts_ms", "seq"], **frames).select("seq", "user_id", *frames)
 
 

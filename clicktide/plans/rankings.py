@@ -53,7 +53,9 @@ def stream_window_top_urls(
     """Report the most viewed urls of each sliding window on a stream, as the window closes."""
     windows = sliding(size_ms, slide_ms)
     with replay(read_views(spark, data_dir).select("url", "ts_ms"), order="ts_ms", mark_end=True) as feed:
-        return feed.run(lambda folder: start_window_top(feed.stream, feed.clock, windows, "url", places, folder), output).read()
+        return feed.run(
+            lambda folder: start_window_top(feed.stream, feed.clock, windows, "url", places, folder), output
+        ).read()
 
 
 def sliding_top_users(
@@ -65,11 +67,15 @@ def sliding_top_users(
 
 def window_top_users(spark: SparkSession, data_dir: str, *, size_ms: int = 10 * SECOND, places: int = 2) -> DataFrame:
     """Find the users who viewed the most urls in each window. Anonymous views count as one user."""
-    return as_instants(window_top(read_dated_views(spark, data_dir), tumbling(size_ms), "user_id", places, counted="url"))
+    return as_instants(
+        window_top(read_dated_views(spark, data_dir), tumbling(size_ms), "user_id", places, counted="url")
+    )
 
 
 def window_top_two_counts(
-    spark: SparkSession, data_dir: str, *, size_ms: int = 10 * SECOND, aggregate: TableAggregate = largest_values(2, "views")
+    spark: SparkSession, data_dir: str, *, size_ms: int = 10 * SECOND, aggregate: TableAggregate = largest_values(
+        2, "views"
+    )
 ) -> DataFrame:
     """Turn the per-user view counts of each window into rows, by default the two largest."""
     counts = window_counts(read_dated_views(spark, data_dir), tumbling(size_ms), ["user_id"], counted="url")
@@ -79,7 +85,9 @@ def window_top_two_counts(
 def stream_top_users(spark: SparkSession, data_dir: str, *, places: int = 2, output: str | None = None) -> DataFrame:
     """Keep the users with the most viewed urls of all time up to date on a stream."""
     with replay(read_views(spark, data_dir).drop("ts_ms"), order="seq") as feed:
-        return feed.run(lambda folder: start_leaderboard(feed.stream, "user_id", "url", places, folder), output).read_latest()
+        return feed.run(
+            lambda folder: start_leaderboard(feed.stream, "user_id", "url", places, folder), output
+        ).read_latest()
 
 
 def most_active_user(spark: SparkSession, data_dir: str) -> DataFrame:

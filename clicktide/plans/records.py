@@ -36,7 +36,11 @@ def conditional_flatten(
     """Give the url of one user's views and all three fields of another's, as text rows."""
     views = read_views(spark, data_dir).where(F.col("user_id").isin(url_user, all_fields_user))
     is_url = F.col("field_no") == CLICK_FIELDS.index("url") + 1
-    return flatten(views, CLICK_FIELDS, keep=["seq", "user_id"]).where(is_url | (F.col("user_id") != url_user)).drop("user_id")
+    return (
+        flatten(views, CLICK_FIELDS, keep=["seq", "user_id"])
+        .where(is_url | (F.col("user_id") != url_user))
+        .drop("user_id")
+    )
 
 
 def process_fan_out(
@@ -50,7 +54,9 @@ def process_fan_out(
         .otherwise(F.array())
     )
     messages = F.concat(extras, F.array(render_event(user, url, F.col("ts_ms"))))
-    return explode_numbered(read_views(spark, data_dir), messages, "message_no", "message").select("seq", "message_no", "message")
+    return explode_numbered(
+        read_views(spark, data_dir), messages, "message_no", "message"
+    ).select("seq", "message_no", "message")
 
 
 def url_length_with_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:

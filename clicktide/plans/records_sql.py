@@ -3,7 +3,8 @@
 from clicktide.plans.common_sql import RENDERED_EVENT
 
 _FIELDS = """(
-    SELECT seq, user_id, unnest([1, 2, 3]) AS field_no, unnest([user_id, url, ts_ms::VARCHAR]) AS field_text FROM page_views
+    SELECT seq, user_id, unnest([1, 2, 3]) AS field_no, unnest([user_id, url, ts_ms::VARCHAR]) AS field_text
+    FROM page_views
 )"""
 
 VIEW_USERS = "SELECT seq, user_id FROM page_views"

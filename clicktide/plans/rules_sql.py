@@ -1,7 +1,8 @@
 """The results of :mod:`clicktide.plans.rules` in DuckDB SQL."""
 
 _PAIRS = """(
-    SELECT seq, user_id, arrival_ms, lag(action_name) OVER (PARTITION BY user_id ORDER BY seq) AS action1, action_name AS action2
+    SELECT seq, user_id, arrival_ms,
+           lag(action_name) OVER (PARTITION BY user_id ORDER BY seq) AS action1, action_name AS action2
     FROM user_actions WHERE user_id IS NOT NULL
 )"""
 

@@ -21,7 +21,9 @@ def user_sessions(spark: SparkSession, data_dir: str, *, gap_ms: int = SESSION_G
 
 def arrival_sessions(spark: SparkSession, data_dir: str, *, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Cut sessions by arrival time instead, for senders whose clocks cannot be trusted."""
-    return sessionize(read_table(spark, data_dir, "page_views", require=["user_id"]), "user_id", gap_ms, time="arrival_ms")
+    return sessionize(
+        read_table(spark, data_dir, "page_views", require=["user_id"]), "user_id", gap_ms, time="arrival_ms"
+    )
 
 
 def stream_sessions_restart(
@@ -29,7 +31,9 @@ def stream_sessions_restart(
 ) -> DataFrame:
     """Build sessions on a stream that is stopped and restarted while some are still open."""
     with replay(read_views(spark, data_dir).select("user_id", "ts_ms"), order="ts_ms", mark_end=True) as feed:
-        outputs = feed.run(lambda folder: start_sessions(feed.stream, feed.clock, "user_id", gap_ms, folder), output, restart=True)
+        outputs = feed.run(
+            lambda folder: start_sessions(feed.stream, feed.clock, "user_id", gap_ms, folder), output, restart=True
+        )
     return outputs.read()
 
 

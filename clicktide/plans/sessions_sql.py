@@ -26,7 +26,8 @@ CONVERSION_BY_ENTRY_PAGE = f"""
     FROM (
         SELECT *, EXISTS (
             SELECT 1 FROM order_events o
-            WHERE o.user_id = s.user_id AND event_type = 'create' AND ts_ms >= session_start_ms AND ts_ms < session_end_ms
+            WHERE o.user_id = s.user_id AND event_type = 'create'
+              AND ts_ms >= session_start_ms AND ts_ms < session_end_ms
         ) AS converts
         FROM {_sessions("ts_ms")} s
     )

@@ -40,7 +40,9 @@ def csv_table_user_counts(spark: SparkSession, data_dir: str, *, source: str | N
     return spark.sql("SELECT user_id, count(*) AS views, count(url) AS url_views FROM csv_clicks GROUP BY user_id")
 
 
-def sql_tumble_counts(spark: SparkSession, data_dir: str, *, size: str = "10 seconds", source: str | None = None) -> DataFrame:
+def sql_tumble_counts(
+    spark: SparkSession, data_dir: str, *, size: str = "10 seconds", source: str | None = None
+) -> DataFrame:
     """Count each user's clicks per window of the CSV table's computed event time."""
     _declare_clicks(spark, data_dir, source)
     return spark.sql(
@@ -50,12 +52,16 @@ def sql_tumble_counts(spark: SparkSession, data_dir: str, *, size: str = "10 sec
     )
 
 
-def sql_hop_counts(spark: SparkSession, data_dir: str, *, size_ms: int = 10 * SECOND, slide_ms: int = 5 * SECOND) -> DataFrame:
+def sql_hop_counts(
+    spark: SparkSession, data_dir: str, *, size_ms: int = 10 * SECOND, slide_ms: int = 5 * SECOND
+) -> DataFrame:
     """Count each user's views in overlapping windows, with the bounds as timestamps."""
     return as_instants(window_counts(read_dated_views(spark, data_dir), sliding(size_ms, slide_ms), ["user_id"]))
 
 
-def sql_cumulate_counts(spark: SparkSession, data_dir: str, *, size_ms: int = 10 * SECOND, step_ms: int = 5 * SECOND) -> DataFrame:
+def sql_cumulate_counts(
+    spark: SparkSession, data_dir: str, *, size_ms: int = 10 * SECOND, step_ms: int = 5 * SECOND
+) -> DataFrame:
     """Count each user's views in windows that share a start and grow step by step."""
     return as_instants(window_counts(read_dated_views(spark, data_dir), cumulating(size_ms, step_ms), ["user_id"]))
 
@@ -63,7 +69,9 @@ def sql_cumulate_counts(spark: SparkSession, data_dir: str, *, size_ms: int = 10
 def sql_string_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a 32-bit hash of the user to each view, through the scalar function ``string_hash``."""
     register_functions(spark)
-    return spark.sql("SELECT seq, user_id, string_hash(user_id) AS user_hash FROM {views}", views=read_views(spark, data_dir))
+    return spark.sql(
+        "SELECT seq, user_id, string_hash(user_id) AS user_hash FROM {views}", views=read_views(spark, data_dir)
+    )
 
 
 def sql_split_url(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +98,9 @@ def sql_weighted_average(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_sql_views(spark: SparkSession, data_dir: str, *, user: str = "u-probe", output: str | None = None) -> DataFrame:
+def stream_sql_views(
+    spark: SparkSession, data_dir: str, *, user: str = "u-probe", output: str | None = None
+) -> DataFrame:
     """Register the view stream as a table, query it in SQL and by expressions, and deliver both as streams."""
     output = output or new_path(spark, "view-queries")
     stream_views(spark, data_dir).createOrReplaceTempView("live_views")

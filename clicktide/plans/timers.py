@@ -8,9 +8,9 @@ from clicktide.functions.time import SECOND
 from clicktide.operators.timers import arrivals_and_timers
 from clicktide.sources.tables import read_table, read_views, stream_views
 from clicktide.storage import new_path
-from clicktide.streaming.queries import Outputs, start_appending
+from clicktide.streaming.queries import Outputs
 from clicktide.streaming.replay import replay
-from clicktide.streaming.timers import drain_timers, event_time_timers, start_periodic_totals, wall_clock_timers
+from clicktide.streaming.timers import drain_timers, event_time_timers, start_periodic_totals, start_wall_clock_timers
 
 FOLLOW_UP_MS = 10 * SECOND
 
@@ -34,11 +34,15 @@ def stream_wall_clock_timers(
 ) -> DataFrame:
     """Acknowledge each view, and fire a follow-up ten real seconds later, even if the stream is idle by then."""
     output = output or new_path(spark, "follow-ups")
-    drain_timers(start_appending(wall_clock_timers(stream_views(spark, data_dir), "user_id", delay_ms), output))
+    drain_timers(start_wall_clock_timers(stream_views(spark, data_dir), "user_id", delay_ms, output))
     return Outputs(spark, output).read()
 
 
-def stream_periodic_pv(spark: SparkSession, data_dir: str, *, period_ms: int = 10 * SECOND, output: str | None = None) -> DataFrame:
+def stream_periodic_pv(
+    spark: SparkSession, data_dir: str, *, period_ms: int = 10 * SECOND, output: str | None = None
+) -> DataFrame:
     """Report each active user's total views at most once per period of event time."""
     with replay(read_views(spark, data_dir).select("user_id", "ts_ms"), order="ts_ms", mark_end=True) as feed:
-        return feed.run(lambda folder: start_periodic_totals(feed.stream, feed.clock, "user_id", period_ms, folder), output).read()
+        return feed.run(
+            lambda folder: start_periodic_totals(feed.stream, feed.clock, "user_id", period_ms, folder), output
+        ).read()

@@ -3,7 +3,9 @@
 
 def _arrivals_and_timers(time: str) -> str:
     return f"""
-        WITH arrivals AS (SELECT user_id, {time} AS time_ms FROM page_views WHERE user_id IS NOT NULL AND {time} IS NOT NULL)
+        WITH arrivals AS (
+            SELECT user_id, {time} AS time_ms FROM page_views WHERE user_id IS NOT NULL AND {time} IS NOT NULL
+        )
         SELECT user_id, 'arrival' AS kind, time_ms FROM arrivals
         UNION ALL
         SELECT DISTINCT user_id, 'timer', time_ms + 10000 FROM arrivals

@@ -30,7 +30,9 @@ def window_avg_timestamp(spark: SparkSession, data_dir: str, *, size_ms: int = 5
     return windowed.groupBy("user_id", *BOUNDS).agg(exact_mean(F.col("ts_ms")).alias("avg_ts_ms"))
 
 
-def window_pv_per_uv(spark: SparkSession, data_dir: str, *, size_ms: int = 10 * SECOND, slide_ms: int = 2 * SECOND) -> DataFrame:
+def window_pv_per_uv(
+    spark: SparkSession, data_dir: str, *, size_ms: int = 10 * SECOND, slide_ms: int = 2 * SECOND
+) -> DataFrame:
     """Measure page views per unique visitor in sliding windows."""
     return window_traffic(read_views(spark, data_dir), sliding(size_ms, slide_ms))
 
@@ -41,7 +43,9 @@ def arrival_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_counts(views, tumbling(HOUR), ["user_id"], time="arrival_ms")
 
 
-def arrival_sliding_counts(spark: SparkSession, data_dir: str, *, size_ms: int = HOUR, slide_ms: int = 5 * MINUTE) -> DataFrame:
+def arrival_sliding_counts(
+    spark: SparkSession, data_dir: str, *, size_ms: int = HOUR, slide_ms: int = 5 * MINUTE
+) -> DataFrame:
     """Count each user's views that arrived in the last hour, every five minutes."""
     views = read_table(spark, data_dir, "page_views", require=["user_id"])
     return window_counts(views, sliding(size_ms, slide_ms), ["user_id"], time="arrival_ms")
@@ -50,7 +54,9 @@ def arrival_sliding_counts(spark: SparkSession, data_dir: str, *, size_ms: int =
 def count_windows(spark: SparkSession, data_dir: str, *, size: int = 10) -> DataFrame:
     """Group each user's views into full windows of ``size`` as they arrive."""
     views = read_views(spark, data_dir, require=["user_id"])
-    return aggregate_every(views, ["user_id"], ["seq"], size, first_seq=F.min("seq"), last_seq=F.max("seq"), views=F.count("*"))
+    return aggregate_every(
+        views, ["user_id"], ["seq"], size, first_seq=F.min("seq"), last_seq=F.max("seq"), views=F.count("*")
+    )
 
 
 def sliding_count_windows(spark: SparkSession, data_dir: str, *, size: int = 10, slide: int = 2) -> DataFrame:
@@ -78,20 +84,34 @@ def stream_url_view_count(
 
 
 def stream_cumulate_counts(
-    spark: SparkSession, data_dir: str, *, size_ms: int = 10 * SECOND, step_ms: int = 5 * SECOND, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    size_ms: int = 10 * SECOND,
+    step_ms: int = 5 * SECOND,
+    output: str | None = None,
 ) -> DataFrame:
     """Report each user's views of the current window early, step by step, on a stream."""
     with replay(read_views(spark, data_dir).select("user_id", "ts_ms"), order="ts_ms", mark_end=True) as feed:
         return feed.append(count_in_windows(feed.stream, feed.clock, cumulating(size_ms, step_ms), "user_id"), output)
 
 
-def stream_window_uv(spark: SparkSession, data_dir: str, *, size_ms: int = 10 * SECOND, output: str | None = None) -> DataFrame:
+def stream_window_uv(
+    spark: SparkSession, data_dir: str, *, size_ms: int = 10 * SECOND, output: str | None = None
+) -> DataFrame:
     """Count unique visitors exactly in event-time windows on a stream."""
-    return stream_window_pv_per_uv(spark, data_dir, size_ms=size_ms, slide_ms=size_ms, output=output).select(*BOUNDS, "visitors")
+    return stream_window_pv_per_uv(
+        spark, data_dir, size_ms=size_ms, slide_ms=size_ms, output=output
+    ).select(*BOUNDS, "visitors")
 
 
 def stream_window_pv_per_uv(
-    spark: SparkSession, data_dir: str, *, size_ms: int = 10 * SECOND, slide_ms: int = 2 * SECOND, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    size_ms: int = 10 * SECOND,
+    slide_ms: int = 2 * SECOND,
+    output: str | None = None,
 ) -> DataFrame:
     """Measure page views per unique visitor in sliding windows on a stream."""
     with replay(read_views(spark, data_dir).select("user_id", "ts_ms"), order="ts_ms", mark_end=True) as feed:
@@ -103,6 +123,8 @@ def stream_avg_every_five(spark: SparkSession, data_dir: str, *, size: int = 5,
 
     def means(views: DataFrame, ordered: Ordered) -> DataFrame:
         groups = every_nth(views, ["user_id"], ["seq"], size, ordered, avg_ts_ms=trailing_mean(F.col("ts_ms"), size))
-        return groups.select("user_id", F.col("window_no").alias("group_no"), F.col("seq").alias("last_seq"), "avg_ts_ms")
+        return groups.select(
+            "user_id", F.col("window_no").alias("group_no"), F.col("seq").alias("last_seq"), "avg_ts_ms"
+        )
 
     return replay_ordered(read_views(spark, data_dir, require=["user_id", "ts_ms"]).drop("url"), "seq", means, output)

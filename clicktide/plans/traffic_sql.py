@@ -5,7 +5,8 @@ from clicktide.plans.common_sql import floor_to, windowed
 
 def _counts(key: str, windows: str) -> str:
     return f"""
-        SELECT {key}, window_start_ms, window_end_ms, count(*) AS views FROM {windows} WHERE {key} IS NOT NULL GROUP BY ALL
+        SELECT {key}, window_start_ms, window_end_ms, count(*) AS views
+        FROM {windows} WHERE {key} IS NOT NULL GROUP BY ALL
     """
 
 

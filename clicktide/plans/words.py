@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.operators.ordered import running_count, with_ordered
 from clicktide.operators.transforms import split_words
@@ -13,6 +16,7 @@ from clicktide.sources.lines import read_lines, stream_lines
 from clicktide.sources.tables import read_table
 from clicktide.storage import new_path
 from clicktide.streaming.queries import drain
+from clicktide.streaming.replay import replay
 from clicktide.streaming.updates import start_totals
 
 
@@ -28,13 +32,22 @@ def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_ordered(words, ["word"], ["line_no", "word_no"], running_count=running_count())
 
 
-def stream_word_count(spark: SparkSession, data_dir: str, *, source: str | None = None, output: str | None = None) -> DataFrame:
-    """Keep word totals up to date as text files appear at ``source``, by default an export of ``text_lines``.
+def stream_word_count(
+    spark: SparkSession, data_dir: str, *, source: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Keep word totals up to date as text files appear at ``source``, or over a replay of ``text_lines``.
 
     Running it again with the same ``source`` and ``output`` reads only the new files.
     """
     output = output or new_path(spark, "word-totals")
-    lines = stream_lines(spark, source or export_lines(read_table(spark, data_dir, "text_lines")))
     totals = KeyValueTable(spark, f"{output}/totals", ["word"])
-    drain(start_totals(split_words(lines), "word", "occurrences", totals, output))
+
+    def start(lines: DataFrame, folder: str) -> StreamingQuery:
+        return start_totals(split_words(lines), "word", "occurrences", totals, folder)
+
+    if source:
+        drain(start(stream_lines(spark, source), output))
+    else:
+        with replay(read_table(spark, data_dir, "text_lines"), order="line_no") as feed:
+            feed.run(partial(start, feed.stream), output)
     return totals.read()

@@ -15,6 +15,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column costs more than planning a small micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and graph iterations repeat their stages, which then reuse code that is already compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

@@ -26,7 +26,9 @@ def export_lines(lines: DataFrame, path: str | None = None) -> str:
     row_in_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
     needs_mark = (row_in_file == 0) & line.startswith(_BYTE_ORDER_MARK)
     protected = F.when(needs_mark, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
-    lines.select(protected.alias("line")).write.option("maxRecordsPerFile", 0).text(path)
+    # The generator keeps Spark from numbering literal rows before it has dealt them to partitions.
+    in_tasks = lines.select(F.explode(F.array(line)).alias("line"))
+    in_tasks.select(protected.alias("line")).write.option("maxRecordsPerFile", 0).text(path)
     return path
 
 

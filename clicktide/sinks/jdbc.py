@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicktide.storage import shared_root
+
 JDBC_SETTING_PREFIX = "spark.clicktide.jdbc."
 
 
@@ -37,7 +39,9 @@ class JdbcTable:
         """
         connections = min(self.max_connections, spark.sparkContext.defaultParallelism)
         shares = [f"MOD({spread_by}, {connections}) = {share}" for share in range(connections)]
-        return spark.read.jdbc(self.url, self.table, predicates=shares, properties={"fetchsize": "10000", **self.options})
+        return spark.read.jdbc(
+            self.url, self.table, predicates=shares, properties={"fetchsize": "10000", **self.options}
+        )
 
     def quote(self, column: str) -> str:
         """The column's name as this database wants it in SQL."""
@@ -64,4 +68,6 @@ def _embedded_database(spark: SparkSession) -> str:
         raise RuntimeError(f"set {JDBC_SETTING_PREFIX}url to a database that every executor can reach")
     # Derby would otherwise write a log file into the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return f"jdbc:derby:memory:clicktide{uuid.uuid4().hex};create=true"
+    location = urlparse(shared_root(spark).new_child("database").uri())
+    storage = "directory" if location.scheme == "file" else "memory"
+    return f"jdbc:derby:{storage}:{unquote(location.path)};create=true"

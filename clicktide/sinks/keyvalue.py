@@ -55,7 +55,9 @@ class KeyValueTable:
         entries = reduce(DataFrame.unionByName, parts)
         if among is not None:
             wanted = among.select(*(F.col(key).alias(f"_wanted_{key}") for key in self.keys)).distinct()
-            entries = entries.join(wanted, [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in self.keys], "semi")
+            entries = entries.join(
+                wanted, [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in self.keys], "semi"
+            )
         if len(parts) == 1:
             return entries.drop("_version")
         values = [name for name in entries.columns if name not in (*self.keys, "_version")]

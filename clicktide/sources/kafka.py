@@ -31,7 +31,9 @@ class KafkaTopic:
         settings = {"bootstrap.servers": self.servers, **self.client_settings}
         return {f"kafka.{setting}": value for setting, value in settings.items()}
 
-    def stream(self, spark: SparkSession, starting_offsets: str = "latest", batch_records: int = 50_000_000) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, starting_offsets: str = "latest", batch_records: int = 50_000_000
+    ) -> DataFrame:
         """The topic's records as they arrive. A job with saved progress ignores ``starting_offsets``."""
         reader = spark.readStream.format("kafka").options(**self.options())
         options = {"subscribe": self.name, "startingOffsets": starting_offsets, "maxOffsetsPerTrigger": batch_records}

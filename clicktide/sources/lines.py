@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.text import parse_long, strip_padding
@@ -25,49 +25,34 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     return file_stream(spark, "line string").text(path)
 
 
-def parse_clicks(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``user_id``, ``url``, ``ts_ms`` and ``problem`` to a table or stream of click lines.
+def parse_clicks(lines: DataFrame) -> DataFrame:
+    """Add ``user_id``, ``url``, ``ts_ms`` and ``problem`` to a table or stream with a ``line`` column.
 
     Fields are split at commas without quoting and stripped of padding; fields after the third are
-    ignored. A line that cannot be parsed has null fields and says why in ``problem``.
+    ignored. A line that cannot be parsed says why in ``problem``.
     """
-    fields = F.col("_fields")
-    problem = F.when(~_has(fields, 3), "too_few_fields").when(F.col("ts_ms").isNull(), "bad_time")
-    return (
-        lines.withColumn("_fields", F.split(line, ",", 4))
-        .withColumn("ts_ms", parse_long(_field(fields, 2)))
-        .select(
-            *lines.columns,
-            F.when(F.col("ts_ms").isNotNull(), _field(fields, 0)).alias("user_id"),
-            F.when(F.col("ts_ms").isNotNull(), _field(fields, 1)).alias("url"),
-            "ts_ms",
-            problem.alias("problem"),
-        )
-    )
+    problem = F.when(F.col("_time_text").isNull(), "too_few_fields").when(F.col("ts_ms").isNull(), "bad_time")
+    return _with_fields(lines).select(*lines.columns, *CLICK_FIELDS, problem.alias("problem"))
 
 
 def parse_csv_clicks(lines: DataFrame) -> DataFrame:
     """Like :func:`parse_clicks`, by the rules of a CSV table: exactly three fields, and empty means null."""
-    fields = F.col("_fields")
-    user, url, time = (F.nullif(_field(fields, index), F.lit("")) for index in range(3))
     problem = (
-        F.when(~_has(fields, 3), "too_few_fields")
-        .when(_has(fields, 4), "too_many_fields")
-        .when(F.col("ts_ms").isNull() & time.isNotNull(), "bad_time")
-    )
-    return (
-        lines.withColumn("_fields", F.split("line", ",", 4))
-        .withColumn("ts_ms", parse_long(_field(fields, 2)))
-        .select(*lines.columns, user.alias("user_id"), url.alias("url"), "ts_ms", problem.alias("problem"))
+        F.when(F.col("_time_text").isNull(), "too_few_fields")
+        .when(F.col("_rest").isNotNull(), "too_many_fields")
+        .when(F.col("ts_ms").isNull() & (F.col("_time_text") != ""), "bad_time")
     )
+    texts = (F.nullif(F.col(name), F.lit("")).alias(name) for name in ("user_id", "url"))
+    return _with_fields(lines).select(*lines.columns, *texts, "ts_ms", problem.alias("problem"))
 
 
-def _has(fields: Column, count: int) -> Column:
-    return F.get(fields, count - 1).isNotNull()
-
-
-def _field(fields: Column, index: int) -> Column:
-    return strip_padding(F.get(fields, index))
+def _with_fields(lines: DataFrame) -> DataFrame:
+    names = ("user_id", "url", "_time_text", "_rest")
+    fields = {name: strip_padding(F.get("_pieces", index)) for index, name in enumerate(names)}
+    split = lines.withColumn("_pieces", F.split("line", ",", len(names))).withColumns(fields)
+    parsed = F.struct(*names, parse_long(F.col("_time_text")).alias("ts_ms"))
+    # Behind a generator, the parsing is not copied into every later filter on its results.
+    return split.select(*lines.columns, F.inline(F.array(parsed)))
 
 
 @dataclass(frozen=True)

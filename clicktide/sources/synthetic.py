@@ -27,7 +27,11 @@ def generate_clicks(
     return _draw_clicks(ticks, users, urls, seed)
 
 
-def stream_clicks(spark: SparkSession, per_second: int, users: Sequence[str], urls: Sequence[str], seed: int = 0) -> DataFrame:
+def stream_clicks(
+    spark: SparkSession, per_second: int, users: Sequence[str], urls: Sequence[str], seed: int = 0
+) -> DataFrame:
     """The same clicks as an endless stream, stamped with the current time."""
     rate = spark.readStream.format("rate").load(rowsPerSecond=per_second)
-    return _draw_clicks(rate.select(F.col("value").alias("seq"), F.unix_millis("timestamp").alias("ts_ms")), users, urls, seed)
+    return _draw_clicks(
+        rate.select(F.col("value").alias("seq"), F.unix_millis("timestamp").alias("ts_ms")), users, urls, seed
+    )

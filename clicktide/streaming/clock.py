@@ -41,7 +41,9 @@ class EventClock:
     time: str = "ts_ms"
     origin_ms: int = 0
 
-    def watermark(self, stream: DataFrame, keep: Column | None = None, name: str = EVENT_TIME, ahead_ms: int = 0) -> DataFrame:
+    def watermark(
+        self, stream: DataFrame, keep: Column | None = None, name: str = EVENT_TIME, ahead_ms: int = 0
+    ) -> DataFrame:
         """Add the watermarked timestamp ``name``, which lies ``ahead_ms`` after each row's time.
 
         Rows without a time are dropped. Rows that fail ``keep`` move the watermark and are dropped then.

@@ -1,23 +1,29 @@
-"""Joins of two streams. A pair appears as soon as its second row has arrived."""
+"""Joins of two streams. A pair appears as soon as its second row has arrived.
+
+Spark does not split skewed state partitions by itself. Keys named as ``busy`` are therefore salted. That
+layout is part of the saved state, so a restarted job must name the same keys and number of shuffle partitions.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.operators.joins import Interval, interval_join, times_by_side
-from clicktide.operators.skew import lane, shuffle_width
+from clicktide.operators.joins import SIDE, Interval, interval_join, list_times
+from clicktide.operators.skew import LANE, BusyKeys
 from clicktide.operators.transforms import union_labelled
 from clicktide.operators.windows import TimeWindows
 from clicktide.streaming.clock import EventClock
 from clicktide.streaming.windows import window_bounds, with_window
 
 
-def join_within_interval(events: DataFrame, anchors: DataFrame, key: str, interval: Interval, clock: EventClock) -> DataFrame:
+def join_within_interval(
+    events: DataFrame, anchors: DataFrame, key: str, interval: Interval, clock: EventClock, busy: BusyKeys = BusyKeys()
+) -> DataFrame:
     """Pair each anchor with the events of its key inside its interval. Rows leave the state once it has passed."""
+    events, anchors = busy.salt(events, anchors, key)
     events = replace(clock, time=interval.event).watermark(events, name="_event_time")
     anchors = replace(clock, time=interval.anchor).watermark(anchors, name="_anchor_time")
     # Spark works out when to drop state from a condition on the two watermarked columns.
@@ -25,16 +31,24 @@ def join_within_interval(events: DataFrame, anchors: DataFrame, key: str, interv
         f"""_event_time >= _anchor_time + INTERVAL {interval.lower_ms} MILLISECONDS
             AND _event_time <= _anchor_time + INTERVAL {interval.upper_ms} MILLISECONDS"""
     )
-    return interval_join(events, anchors, key, interval, also=lifetime).drop("_event_time", "_anchor_time")
+    pairs = interval_join(events, anchors, [key, LANE], interval, also=lifetime)
+    return pairs.drop("_event_time", "_anchor_time", LANE)
 
 
 def join_within_windows(
-    left: DataFrame, right: DataFrame, key: str, windows: TimeWindows, left_clock: EventClock, right_time: str
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    windows: TimeWindows,
+    clock: EventClock,
+    right_time: str,
+    busy: BusyKeys = BusyKeys(),
 ) -> DataFrame:
-    """Pair the rows that share a key and a window. Rows leave the state when their window closes."""
-    right_clock = replace(left_clock, time=right_time)
-    pairs = with_window(left, left_clock, windows).join(with_window(right, right_clock, windows), [key, "window"])
-    return pairs.withColumns(window_bounds(left_clock, windows)).drop("window")
+    """Pair the rows that share a key and a window. The left time is the clock's. A closed window leaves the state."""
+    left, right = busy.salt(left, right, key)
+    right = with_window(right, replace(clock, time=right_time), windows)
+    pairs = with_window(left, clock, windows).join(right, [key, LANE, "window"])
+    return pairs.withColumns(window_bounds(clock, windows)).drop("window", LANE)
 
 
 def cogroup_within_windows(key: str, windows: TimeWindows, clock: EventClock, **sides: DataFrame) -> DataFrame:
@@ -43,18 +57,12 @@ def cogroup_within_windows(key: str, windows: TimeWindows, clock: EventClock, **
         name: with_window(stream, clock, windows, F.col(key).isNotNull()).select(key, "window", clock.time)
         for name, stream in sides.items()
     }
-    grouped = union_labelled("_side", windowed).groupBy(key, "window").agg(*times_by_side(clock.time, list(sides)))
     bounds = window_bounds(clock, windows)
+    grouped = list_times(union_labelled(SIDE, windowed), [key, "window"], clock.time, list(sides))
     return grouped.withColumns(bounds).select(key, *bounds, *sides)
 
 
-def join_all_history(left: DataFrame, right: DataFrame, key: str, busy_keys: Sequence = ()) -> DataFrame:
-    """Pair the rows that share a key, however far apart they arrive. The state holds both streams in full.
-
-    The left rows of ``busy_keys`` are spread over the state partitions, and their right rows copied to each.
-    That layout is part of the saved state, so a restarted job must name the same keys and number of partitions.
-    """
-    lanes = F.when(F.col(key).isin(list(busy_keys)), shuffle_width(left.sparkSession)).otherwise(1)
-    spread = left.withColumn("_lane", lane(lanes, *left.columns))
-    copied = right.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return spread.join(copied, [key, "_lane"]).drop("_lane")
+def join_all_history(left: DataFrame, right: DataFrame, key: str, busy: BusyKeys = BusyKeys()) -> DataFrame:
+    """Pair the rows that share a key, however far apart they arrive. The state holds both streams in full."""
+    left, right = busy.salt(left, right, key)
+    return left.join(right, [key, LANE]).drop(LANE)

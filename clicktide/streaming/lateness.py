@@ -45,7 +45,11 @@ def count_with_corrections(batch: MicroBatch, rows: DataFrame, key: str, order:
 
     def tallies(kind: str) -> DataFrame:
         counts = (F.lit(int(kind == name)).alias(name) for name in (ON_TIME, LATE))
-        return tumbling(policy.size_ms).assign(marked.where(timeliness == kind), "ts_ms").select(key, *BOUNDS, order, *counts)
+        return (
+            tumbling(policy.size_ms)
+            .assign(marked.where(timeliness == kind), "ts_ms")
+            .select(key, *BOUNDS, order, *counts)
+        )
 
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy(key, *BOUNDS).agg(F.sum(ON_TIME).alias(ON_TIME), F.sum(LATE).alias(LATE))
@@ -72,7 +76,9 @@ def _advance_watermark(batch: MicroBatch, rows: DataFrame, policy: LatenessPolic
 
 def _corrections(closed: DataFrame, late: DataFrame, key: str, order: str) -> DataFrame:
     """One firing per late row, counting on from where its window stood."""
-    entries = closed.withColumns({"_is_row": F.lit(0), order: F.lit(0)}).unionByName(late.withColumn("_is_row", F.lit(1)))
+    entries = closed.withColumns(
+        {"_is_row": F.lit(0), order: F.lit(0)}
+    ).unionByName(late.withColumn("_is_row", F.lit(1)))
     counted = with_ordered(
         entries,
         [key, START],

@@ -7,7 +7,7 @@ earlier batches knew about each key. Busy keys are split exactly as in a batch j
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import count
 
@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktide.operators.ordered import Ordered, Recent, Running, lookback_of, with_ordered
+from clicktide.operators.ordered import Ordered, Recent, Running, Slices, lookback_of
 from clicktide.sources.tables import filled
-from clicktide.streaming.clock import EventClock, is_end_marker
+from clicktide.streaming.clock import EventClock, is_end_marker, without_end_marker
 from clicktide.streaming.queries import MicroBatch, start_steps
 
 LATE_ROWS = "late"
@@ -25,40 +25,72 @@ LATE_ROWS = "late"
 OrderedOperator = Callable[[DataFrame, Ordered], DataFrame]
 
 _FRESH = "_fresh"
+_TAIL = "_tail"
+_ONLY_KEY = "_only_key"
+
+_START_OF_TIME = -(2**63)
+_END_OF_TIME = 2**63 - 1
 
 
 class Continuation:
     """Stands in for ``with_ordered`` within one micro-batch, as if all earlier batches came before its rows.
 
-    A key's state is its last few rows, the newest of which also carries the running totals.
+    A key's state is its running totals and its last few rows, which are put in front of its new ones.
     """
 
     def __init__(self, batch: MicroBatch) -> None:
         self._batch = batch
         self._state_names = (f"ordered-{number}" for number in count())
 
-    def __call__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running | Recent) -> DataFrame:
-        state = next(self._state_names)
+    def __call__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        plan_from: DataFrame | None = None,
+        **columns: Running | Recent,
+    ) -> DataFrame:
+        state, lookback = next(self._state_names), lookback_of(columns)
         running = {name: column for name, column in columns.items() if isinstance(column, Running)}
-        pool = rows.withColumns({_FRESH: F.lit(1)} | {f"_input_{name}": column.value for name, column in running.items()})
-        tails = self._batch.recall(state, keys, among=rows)
-        if tails is not None:
-            pool = pool.unionByName(self._batch.cache(tails.select(*keys, F.inline("tail"), F.lit(0).alias(_FRESH))))
+        inputs = {f"_input_{name}": column for name, column in running.items()}
+        marks = {_FRESH: F.lit(1)} if keys else {_FRESH: F.lit(1), _ONLY_KEY: F.lit(0)}
+        state_keys, order = keys or [_ONLY_KEY], [_FRESH, *order]
+
+        pool = rows.withColumns(marks | {name: column.value for name, column in inputs.items()})
+        fresh = (rows if plan_from is None else plan_from).withColumns(marks)
+        earlier = self._batch.recall(state, state_keys, among=fresh)
+        if earlier is not None:
+            pool = pool.unionByName(self._batch.cache(_unpack(earlier, state_keys, inputs)), allowMissingColumns=True)
+        self._batch.remember(state, state_keys, _pack(pool, state_keys, order, inputs, lookback))
 
         resumed = {name: replace(column, value=F.col(f"_input_{name}")) for name, column in running.items()}
-        totals = {f"_total_{name}": replace(column, before=False) for name, column in resumed.items()}
-        annotated = self._batch.cache(with_ordered(pool, keys, [_FRESH, *order], **(columns | resumed | totals)))
-
-        age = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, [_FRESH, *order])))
-        tail_row = F.struct(
-            *(name for name in rows.columns if name not in keys),
-            *(F.when(F.col("_age") == 1, F.col(f"_total_{name}")).alias(f"_input_{name}") for name in running),
-        )
-        newest = annotated.withColumn("_age", age).where(F.col("_age") <= max(1, lookback_of(columns)))
-        self._batch.remember(state, keys, newest.groupBy(*keys).agg(F.collect_list(tail_row).alias("tail")))
+        annotated = Slices.plan(fresh, keys, order, lookback).annotate(pool, **(columns | resumed))
         return annotated.where(F.col(_FRESH) == 1).select(*rows.columns, *columns)
 
 
+def _pack(
+    pool: DataFrame, keys: Sequence[str], order: Sequence[str], inputs: Mapping[str, Running], lookback: int
+) -> DataFrame:
+    """One row per key, with the total of each input and, if any are needed, its last rows."""
+    aggregates = [column.aggregate(F.col(name)).alias(name) for name, column in inputs.items()]
+    if not lookback:
+        return pool.groupBy(*keys).agg(*aggregates)
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+    row = F.struct(*(name for name in pool.columns if name not in (*keys, *inputs, _FRESH)))
+    parts = pool.select(*keys, row.alias(_TAIL), age.alias("_age")).where(F.col("_age") <= lookback)
+    if inputs:
+        parts = parts.unionByName(pool.select(*keys, *inputs), allowMissingColumns=True)
+    return parts.groupBy(*keys).agg(*aggregates, F.collect_list(_TAIL).alias(_TAIL))
+
+
+def _unpack(state: DataFrame, keys: Sequence[str], inputs: Mapping[str, Running]) -> DataFrame:
+    """The packed state as rows again. One row of each key carries the totals."""
+    if _TAIL in state.columns:
+        totals = (F.when(F.col("_at") == 0, F.col(name)).alias(name) for name in inputs)
+        state = state.select("*", F.posexplode(_TAIL).alias("_at", "_row")).select(*keys, "_row.*", *totals)
+    return state.withColumn(_FRESH, F.lit(0))
+
+
 def start_ordered(
     stream: DataFrame, operator: OrderedOperator, folder: str, clock: EventClock | None = None
 ) -> StreamingQuery:
@@ -76,15 +108,14 @@ def start_ordered(
 
 @dataclass(frozen=True)
 class Released:
-    """The ``rows`` whose turn has come: all with a time below ``horizon_ms``, or all at the end of the stream."""
+    """The ``rows`` whose turn has come. No row with a time below ``horizon_ms`` will follow them."""
 
     rows: DataFrame
-    horizon_ms: int | None
-    is_last: bool
+    horizon_ms: int
 
     def covers(self, time_ms: Column) -> Column:
         """Whether every row up to and including that time has been released by now."""
-        return _is_below(time_ms, self.horizon_ms) | F.lit(self.is_last)
+        return time_ms < self.horizon_ms
 
 
 def release_in_time_order(batch: MicroBatch, clock: EventClock, inputs: Sequence[Column] = ()) -> Released:
@@ -92,30 +123,21 @@ def release_in_time_order(batch: MicroBatch, clock: EventClock, inputs: Sequence
 
     If the stream is a union, ``inputs`` has one condition for each of its parts, and the slowest sets the pace.
     """
-    time_ms, is_held, is_end = F.col(clock.time), F.col("_is_held"), F.col("_is_end")
-    seen = batch.delivered.withColumns({"_is_held": F.lit(False), "_is_end": is_end_marker(batch.delivered)})
-    held = batch.kept("held")
-    if held is not None:
-        seen = seen.unionByName(held.withColumns({"_is_held": F.lit(True), "_is_end": F.lit(False)}), True)
+    time_ms, is_end = F.col(clock.time), is_end_marker(batch.delivered)
+    seen = batch.with_kept("held", filled(batch.delivered, clock.time).withColumn("_is_held", F.lit(False)))
 
     def horizon(among: Column) -> Column:
-        newest = F.array(*(F.max(F.when(among & part, time_ms)) for part in inputs or [F.lit(True)]))
-        # Nulls sort first, so there is no horizon until every input has delivered a row.
-        return F.sort_array(newest)[0] - clock.disorder_ms
+        promised_ms = F.when(is_end, _END_OF_TIME).otherwise(time_ms - clock.disorder_ms)
+        by_input = (F.max(F.when(among & part, promised_ms)) for part in inputs or [F.lit(True)])
+        return F.array_min(F.array(*(F.coalesce(newest, F.lit(_START_OF_TIME)) for newest in by_input)))
 
-    # Each input's newest row is always among the held ones, so they tell how far the last batch got.
-    reached_ms, horizon_ms, oldest_ms, is_last = seen.agg(
-        horizon(is_held), horizon(~is_end), F.min(F.when(~is_end, time_ms)), F.count_if(is_end) > 0
+    # Each input's newest row or end marker is always held, so the held rows tell how far the last batch got.
+    reached_ms, horizon_ms, oldest_ms = seen.agg(
+        horizon(F.col("_is_held")), horizon(F.lit(True)), F.min(F.when(~is_end, time_ms))
     ).first()
 
-    rows, is_late = filled(batch.rows, clock.time), _is_below(time_ms, reached_ms)
-    if held is None or (reached_ms is not None and oldest_ms < reached_ms):
-        batch.emit(rows.where(is_late), LATE_ROWS)
-    pool = batch.with_kept("held", rows.where(~is_late))
-    released = Released(pool, horizon_ms, is_last)
-    batch.keep("held", pool.where(~released.covers(time_ms)))
-    return replace(released, rows=pool.where(released.covers(time_ms)))
-
-
-def _is_below(time_ms: Column, horizon_ms: int | None) -> Column:
-    return F.lit(False) if horizon_ms is None else time_ms < horizon_ms
+    if batch.number == 0 or (oldest_ms is not None and oldest_ms < reached_ms):
+        batch.emit(batch.rows.where(time_ms < reached_ms), LATE_ROWS)
+    batch.keep("held", seen.where(is_end | (time_ms >= horizon_ms)).withColumn("_is_held", F.lit(True)))
+    due = without_end_marker(seen).where((time_ms >= reached_ms) & (time_ms < horizon_ms))
+    return Released(due.drop("_is_held"), horizon_ms)

@@ -17,7 +17,14 @@ TIMEOUTS = "timeouts"
 
 
 def start_match_next(
-    stream: DataFrame, clock: EventClock, key: str, tie_break: str, opens: Column, closes: Column, within_ms: int, folder: str
+    stream: DataFrame,
+    clock: EventClock,
+    key: str,
+    tie_break: str,
+    opens: Column,
+    closes: Column,
+    within_ms: int,
+    folder: str,
 ) -> StreamingQuery:
     """Deliver each event that ``opens`` to ``results`` when one ``closes`` it in time, or else to ``timeouts``.
 

@@ -8,8 +8,11 @@ resumes it, and each output receives each row exactly once.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import closing
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -23,6 +26,8 @@ CHECKPOINT = "checkpoint"
 RESULTS = "results"
 QUARANTINE = "quarantine"
 
+COUNT_STATE_ROWS_SETTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+
 _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 
 
@@ -33,6 +38,10 @@ def start_query(writer: DataStreamWriter, spark: SparkSession, folder: str) -> S
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the rows in the state store costs a lookup for every write.
+        COUNT_STATE_ROWS_SETTING: "false",
+        # What a step caches is read once or twice and then dropped.
+        "spark.sql.inMemoryColumnarStorage.compressed": "false",
     }
     if checkpoint.uri().startswith("file:"):
         # On a mounted file system the default manager starts several processes for every file it renames.
@@ -49,16 +58,15 @@ def start_appending(stream: DataFrame, folder: str) -> StreamingQuery:
     return start_query(writer, spark, folder)
 
 
-def start_steps(stream: DataFrame, step: Callable[[MicroBatch], None], folder: str, mode: str = "append") -> StreamingQuery:
+def start_steps(
+    stream: DataFrame, step: Callable[[MicroBatch], None], folder: str, mode: str = "append"
+) -> StreamingQuery:
     """Run ``step`` on each micro-batch. It must give the same rows when it is repeated after a failure."""
     tables = _JobTables(Folder(stream.sparkSession, folder))
 
     def run_step(rows: DataFrame, number: int) -> None:
-        batch = MicroBatch(rows, number, tables)
-        try:
+        with closing(MicroBatch(rows, number, tables)) as batch:
             step(batch)
-        finally:
-            batch.release()
         tables.retire(number)
 
     return start_query(stream.writeStream.outputMode(mode).foreachBatch(run_step), stream.sparkSession, folder)
@@ -115,6 +123,7 @@ class MicroBatch:
 
     State is versioned by batch number, so a repeated batch reads what it read the first time. Unlike in
     ``applyInPandasWithState`` it is a DataFrame, which lets a step split a busy key and stay in the JVM.
+    A batch's writes do not depend on each other, so they run side by side and are awaited at its end.
     """
 
     def __init__(self, delivered: DataFrame, number: int, tables: _JobTables) -> None:
@@ -123,6 +132,8 @@ class MicroBatch:
         self.number = number
         self._tables = tables
         self._cached: list[DataFrame] = []
+        self._writers = ThreadPoolExecutor()
+        self._writes: list[Future] = []
 
     @cached_property
     def is_last(self) -> bool:
@@ -131,7 +142,7 @@ class MicroBatch:
 
     def emit(self, rows: DataFrame, output: str = RESULTS) -> None:
         """Deliver all of this batch's rows for one output."""
-        self._tables.output(output).publish(rows, self.number)
+        self._write(self._tables.output(output).publish, rows)
 
     def kept(self, name: str) -> DataFrame | None:
         """What the previous batch passed to :meth:`keep`; ``None`` in the first."""
@@ -143,9 +154,9 @@ class MicroBatch:
         kept = self.kept(name)
         return rows if kept is None else rows.unionByName(kept)
 
-    def keep(self, name: str, rows: DataFrame) -> DataFrame:
-        """Hand ``rows`` to the next batch and return them as stored. For state that soon runs out, such as open windows."""
-        return self._tables.state(name, SnapshotTable).replace(rows, self.number)
+    def keep(self, name: str, rows: DataFrame) -> None:
+        """Hand ``rows`` to the next batch. For state that soon runs out, such as open windows."""
+        self._write(self._tables.state(name, SnapshotTable).replace, rows)
 
     def recall(self, name: str, keys: Sequence[str], among: DataFrame) -> DataFrame | None:
         """The entries that earlier batches remembered for the keys in ``among``; ``None`` in the first."""
@@ -153,14 +164,23 @@ class MicroBatch:
         return table.read(self.number, among) if table.exists(self.number) else None
 
     def remember(self, name: str, keys: Sequence[str], entries: DataFrame) -> None:
-        """Replace the entries of some keys and leave all others unwritten. For state that lasts, such as user totals."""
-        self._tables.state(name, KeyValueTable, keys).upsert(entries, self.number)
+        """Replace the entries of some keys only. For state that lasts, such as user totals."""
+        self._write(self._tables.state(name, KeyValueTable, keys).upsert, entries)
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Persist ``rows`` until the batch is done."""
         self._cached.append(rows.persist())
         return rows
 
-    def release(self) -> None:
-        while self._cached:
-            self._cached.pop().unpersist()
+    def close(self) -> None:
+        """Wait for the writes, and fail if any of them did."""
+        self._writers.shutdown()
+        for rows in reversed(self._cached):
+            rows.unpersist()
+        for write in self._writes:
+            write.result()
+
+    def _write(self, write: Callable[[DataFrame, int], object], rows: DataFrame) -> None:
+        # The thread joins the query's job group, so stopping the query cancels the write.
+        in_query = inheritable_thread_target(rows.sparkSession)(write)
+        self._writes.append(self._writers.submit(in_query, rows, self.number))

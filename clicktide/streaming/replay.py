@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktide.functions.numeric import count_at_or_below
+from clicktide.functions.numeric import with_range_number
 from clicktide.operators.skew import DEFAULT_MIN_TASK_ROWS
 from clicktide.session import overridden
 from clicktide.storage import Folder, new_path, scratch_folder
@@ -44,7 +44,7 @@ def replay(*tables: DataFrame, order: str | Sequence[str], mark_end: bool = Fals
 def replay_ordered(
     table: DataFrame, order: str, operator: OrderedOperator, output: str | None = None, *, event_time: bool = False
 ) -> DataFrame:
-    """Replay a table through :func:`start_ordered`. ``order`` is its arrival order or, with ``event_time``, its time."""
+    """Replay a table through :func:`start_ordered`. ``order`` is the arrival order, or else the ``event_time``."""
     with replay(table, order=order, mark_end=event_time) as feed:
         clock = feed.clock if event_time else None
         return feed.run(lambda folder: start_ordered(feed.stream, operator, folder, clock), output).read()
@@ -71,7 +71,7 @@ class Replay:
 
         self._folders = [folder / f"table-{index}" for index in range(len(tables))]
         self.streams = [
-            self._stage(table.withColumn(_BATCH, count_at_or_below(F.col(name), cuts, "bigint")), table_folder)
+            self._stage(with_range_number(table, _BATCH, name, cuts), table_folder)
             for table, name, table_folder in zip(tables, orders, self._folders)
         ]
 
@@ -80,8 +80,10 @@ class Replay:
         (only,) = self.streams
         return only
 
-    def run(self, start: Callable[[str], StreamingQuery], output: str | None = None, *, restart: bool = False) -> Outputs:
-        """Start a job in the folder ``output`` and feed it every batch; with ``restart``, stop and resume it halfway."""
+    def run(
+        self, start: Callable[[str], StreamingQuery], output: str | None = None, *, restart: bool = False
+    ) -> Outputs:
+        """Start a job in ``output`` and feed it every batch; with ``restart``, stop and resume it halfway."""
         output = output or new_path(self._spark, "job")
         if (Folder(self._spark, output) / CHECKPOINT).exists():
             raise FileExistsError(f"{output} holds a job that would take this replay for further input")
@@ -100,7 +102,9 @@ class Replay:
             numbered = numbered.withColumn(END_OF_INPUT, F.lit(False)).unionByName(self._end_markers(numbered))
         if self._batches > _MAX_UNSHUFFLED_BATCHES:
             numbered = numbered.hint("rebalance", _BATCH)
-        numbered.write.option("maxRecordsPerFile", self._file_rows).parquet((folder / "staged").path, partitionBy=_BATCH)
+        numbered.write.option("maxRecordsPerFile", self._file_rows).parquet(
+            (folder / "staged").path, partitionBy=_BATCH
+        )
         rows = numbered.drop(_BATCH)
         if not any(name.startswith(_BATCH) for name in (folder / "staged").names()):
             # An empty table still gives the job one batch in which to create its outputs.

@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.operators.ordered import running_sum
 from clicktide.operators.timers import ARRIVAL, TIMER, reporting_periods, timer_row
+from clicktide.session import overridden
 from clicktide.sources.tables import filled
 from clicktide.streaming.clock import EVENT_TIME, EventClock, without_end_marker
 from clicktide.streaming.ordered import Continuation, release_in_time_order
-from clicktide.streaming.queries import MicroBatch, start_steps
+from clicktide.streaming.queries import COUNT_STATE_ROWS_SETTING, MicroBatch, start_appending, start_steps
 
 _POLL_SECONDS = 0.1
 
@@ -36,14 +37,15 @@ def with_wall_clock(stream: DataFrame, time: str = "arrival_ms") -> DataFrame:
     return stream.unionByName(ticks, allowMissingColumns=True).withColumn(time, F.unix_millis(F.current_timestamp()))
 
 
-def wall_clock_timers(stream: DataFrame, key: str, delay_ms: int) -> DataFrame:
-    """Like :func:`event_time_timers` by the machine's clock. ``emitted_ms`` says when each row came out."""
+def start_wall_clock_timers(stream: DataFrame, key: str, delay_ms: int, folder: str) -> StreamingQuery:
+    """Deliver :func:`event_time_timers` by the machine's clock. ``emitted_ms`` says when each row came out."""
     timers = event_time_timers(with_wall_clock(stream.select(key)), EventClock(time="arrival_ms"), key, delay_ms)
-    return timers.withColumn("emitted_ms", F.unix_millis(F.current_timestamp()))
+    with overridden(stream.sparkSession, {COUNT_STATE_ROWS_SETTING: "true"}):
+        return start_appending(timers.withColumn("emitted_ms", F.unix_millis(F.current_timestamp())), folder)
 
 
 def drain_timers(query: StreamingQuery) -> None:
-    """Stop a query over :func:`with_wall_clock` once its input has run dry and its last timer has fired."""
+    """Stop a query of wall-clock timers once its input has run dry and its last timer has fired."""
 
     def is_done() -> bool:
         progress = query.lastProgress
@@ -61,7 +63,9 @@ def drain_timers(query: StreamingQuery) -> None:
         query.stop()
 
 
-def start_periodic_totals(stream: DataFrame, clock: EventClock, key: str, period_ms: int, folder: str) -> StreamingQuery:
+def start_periodic_totals(
+    stream: DataFrame, clock: EventClock, key: str, period_ms: int, folder: str
+) -> StreamingQuery:
     """Report a key's ``total_views`` at ``report_ms``, ``period_ms`` after each event that finds no report pending."""
 
     def step(batch: MicroBatch) -> None:

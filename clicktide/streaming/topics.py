@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.functions.text import decode_utf8, render_event
+from clicktide.operators.skew import broadcast_if_small
 from clicktide.sources.lines import parse_clicks
 from clicktide.streaming.queries import QUARANTINE, MicroBatch, start_steps
 
@@ -37,12 +38,16 @@ def unread_records(batch: MicroBatch, start: DataFrame | None = None) -> DataFra
 
     ``start`` holds the positions for the job's very first batch. Partitions without one are read in full.
     """
-    kept = batch.kept("positions")
-    positions = start if kept is None else kept
-    records, reached = batch.rows, batch.rows.select("partition_id", (F.col("record_offset") + 1).alias("next_offset"))
+    positions = batch.kept("positions")
+    if positions is None and start is not None:
+        positions = batch.cache(start)
+    records = batch.rows
+    reached = records.select("partition_id", (F.col("record_offset") + 1).alias("next_offset"))
     if positions is not None:
         is_unread = F.col("next_offset").isNull() | (F.col("record_offset") >= F.col("next_offset"))
-        records = records.join(positions, "partition_id", "left").where(is_unread).drop("next_offset")
+        records = (
+            records.join(broadcast_if_small(positions), "partition_id", "left").where(is_unread).drop("next_offset")
+        )
         reached = reached.unionByName(positions)
     batch.keep("positions", reached.groupBy("partition_id").agg(F.max("next_offset").alias("next_offset")))
     return records.distinct()
@@ -58,7 +63,9 @@ def start_consumer(records: DataFrame, start: DataFrame, folder: str) -> Streami
     return start_steps(records, step, folder)
 
 
-def start_click_relay(records: DataFrame, folder: str, publish: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
+def start_click_relay(
+    records: DataFrame, folder: str, publish: Callable[[DataFrame], None] | None = None
+) -> StreamingQuery:
     """Render each click line of a topic as an event ``message``, and quarantine other records with their payload.
 
     Messages go to the job's ``results``, exactly once, or to ``publish``, at least once.

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.operators.ranking import top_overall
 from clicktide.sinks.keyvalue import KeyValueStore
-from clicktide.sources.tables import filled
+from clicktide.sources.tables import filled, from_rows
 from clicktide.streaming.queries import MicroBatch, start_steps
 
 
@@ -20,7 +20,9 @@ def start_totals(stream: DataFrame, key: str, name: str, store: KeyValueStore, f
     return start_steps(totals, lambda batch: store.upsert(batch.rows), folder, mode="update")
 
 
-def start_latest_values(stream: DataFrame, key: str, value: str, order: str, store: KeyValueStore, folder: str) -> StreamingQuery:
+def start_latest_values(
+    stream: DataFrame, key: str, value: str, order: str, store: KeyValueStore, folder: str
+) -> StreamingQuery:
     """Upsert each key's latest non-null value from a stream that arrives in ``order``, once per key and batch."""
 
     def step(batch: MicroBatch) -> None:
@@ -37,8 +39,11 @@ def start_leaderboard(stream: DataFrame, item: str, counted: str, places: int, f
 
     def step(batch: MicroBatch) -> None:
         contenders = batch.with_kept("leaders", top_overall(batch.rows, item, places))
-        leaders = top_overall(contenders.groupBy(item).agg(F.max("views").alias("views")), item, places)
-        batch.emit(batch.keep("leaders", leaders))
+        ranking = top_overall(contenders.groupBy(item).agg(F.max("views").alias("views")), item, places)
+        # Computing the batch updates Spark's state, so these few rows are computed just once.
+        leaders = from_rows(ranking.sparkSession, ranking.collect(), ranking.schema)
+        batch.emit(leaders)
+        batch.keep("leaders", leaders)
 
     return start_steps(stream.groupBy(item).agg(F.count(counted).alias("views")), step, folder, mode="update")
 

@@ -61,7 +61,9 @@ def count_in_windows(stream: DataFrame, clock: EventClock, windows: TimeWindows,
     return aggregate_windows(stream, clock, windows, [key], F.col(key).isNotNull(), views=F.count("*"))
 
 
-def traffic_in_windows(stream: DataFrame, clock: EventClock, windows: TimeWindows, visitor: str = "user_id") -> DataFrame:
+def traffic_in_windows(
+    stream: DataFrame, clock: EventClock, windows: TimeWindows, visitor: str = "user_id"
+) -> DataFrame:
     """``views``, exact ``visitors`` and ``views_per_visitor`` per window. State is one row per visitor, not one set."""
     totals = (
         with_window(stream, clock, windows)
@@ -98,5 +100,7 @@ def start_sessions(stream: DataFrame, clock: EventClock, key: str, gap_ms: int,
         )
     )
     # Without this, Spark would send every event of a key to one task before merging any.
-    with overridden(stream.sparkSession, {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}):
+    with overridden(
+        stream.sparkSession, {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    ):
         return start_appending(sessions, folder)

@@ -20,7 +20,9 @@ def grouped(rows):
 
 def ranking_changes(data_dir, places=2):
     counts, top = Counter(), []
-    for seq, user in query(data_dir, "SELECT seq, user_id FROM page_views WHERE user_id || url IS NOT NULL ORDER BY seq"):
+    for seq, user in query(
+        data_dir, "SELECT seq, user_id FROM page_views WHERE user_id || url IS NOT NULL ORDER BY seq"
+    ):
         counts[user] += 1
         contenders = {user, *(name for name, _ in top)}
         before, top = top, sorted(((name, counts[name]) for name in contenders), key=lambda e: (-e[1], e[0]))[:places]
@@ -66,7 +68,9 @@ def payment_decisions(data_dir, app_wait_ms=5_000, provider_wait_ms=0):
 
 
 def account_groups(data_dir):
-    links = query(data_dir, "SELECT user_id, ip FROM login_events WHERE event_type = 'fail' AND user_id || ip IS NOT NULL")
+    links = query(
+        data_dir, "SELECT user_id, ip FROM login_events WHERE event_type = 'fail' AND user_id || ip IS NOT NULL"
+    )
     addresses, users = dict(grouped(links)), dict(grouped(link[::-1] for link in links))
     while addresses:
         group, unvisited = [], [next(iter(addresses))]
@@ -81,7 +85,8 @@ def account_groups(data_dir):
 
 def url_scores(data_dir):
     views = query(
-        data_dir, "SELECT user_id, url, ts_ms FROM page_views WHERE user_id || url || ts_ms IS NOT NULL ORDER BY ts_ms, seq"
+        data_dir,
+        "SELECT user_id, url, ts_ms FROM page_views WHERE user_id || url || ts_ms IS NOT NULL ORDER BY ts_ms, seq",
     )
     moves = {url: [] for _, url, _ in views}
     for _, steps in grouped(views):

@@ -13,9 +13,9 @@ import pyarrow.parquet as pq
 
 from clicktide.sources.tables import SCHEMAS, table_path
 
-USERS = ["u-kiosk"] * 7 + ["u-crawler"] * 2 + ["u-probe", "U-KIOSK", " u-kiosk", "", None, "\xe9", "é", "￮"]
+USERS = ["u-kiosk"] * 7 + ["u-crawler"] * 2 + ["u-probe", "U-KIOSK", " u-kiosk", "", None, "\xe9", "e\u0301", "\uffee"]
 USERS += ["\U0001f98a", "x" * 200, "it's"]
-URLS = ["./start"] * 7 + ["./basket", "./item?id=1", "", None, "null", "?", "??a??", " a ", "￮", "\U0001f98a"]
+URLS = ["./start"] * 7 + ["./basket", "./item?id=1", "", None, "null", "?", "??a??", " a ", "\uffee", "\U0001f98a"]
 URLS += ['"quoted" \\ end\\', "tab\there", "a,b", "two\nlines", "return\r", "long" * 1000]
 ORDERS = ["o-test"] * 12 + [f"o-{number}" for number in range(20)] + ["", " o-1", "O-1", None]
 ACTIONS = ["login"] * 4 + ["pay", "pay", "order", "order", "browse", "Login", "", None]
@@ -33,20 +33,25 @@ DAMAGED_LINES = [
     "u-crawler,./x,1e3",
     "u-crawler,./x,- 5",
     "u-crawler,./x,5\x7f",
-    "u-crawler,./x,١٢",
+    "u-crawler,./x,\u0661\u0662",
     "u-crawler,./x,5\xa0",
-    "u-crawler,./x,5 ",
+    "u-crawler,./x,5\u2028",
     "u-crawler,./x,9223372036854775808",
     "u-crawler,./x,+00000000000000000000000005",
     "u-crawler,./x,5,",
     "u-crawler,#./x,5,extra,fields",
     "\x00u-crawler\x1f,\t./x\x00y\t,\x0b-7\x0c",
-    "﻿u-crawler,./x,5",
+    "\ufeffu-crawler,./x,5",
 ]
 DAMAGED_PAYLOADS = [None, b"", b"a,\xe9t,5", b"a,b,5\xff", b"a,\xf0\x9f\xa6,5\r\n", b"\xed\xa0\x80,b,5", b"a,b,-1"]
-TEXTS = ["", " ", "   ", " a", "a ", "a  b  ", "a\tb", "a\xa0b", "﻿a", "A a \xe9 é a.", "the " * 300]
+TEXTS = ["", " ", "   ", " a", "a ", "a  b  ", "a\tb", "a\xa0b", "\ufeffa", "A a \xe9 e\u0301 a.", "the " * 300]
 
-_ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary(), "timestamp": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 
 def write(folder: Path, **tables: list[tuple]) -> str:
@@ -83,14 +88,18 @@ def build(seed: int = 0, size: int = 900) -> dict[str, list[tuple]]:
     lines = [click_line(time) for _, time, _ in arrivals(size, quick)]
     sent_at = datetime(2025, 3, 9, 5, 29, 59, 999_999, UTC)
     payloads = DAMAGED_PAYLOADS + [line.encode() for line in lines]
-    records = [(3 * at, pick([0, 0, 1, 2, 3]), data, sent_at + timedelta(seconds=at)) for at, data in enumerate(payloads)]
+    records = [
+        (3 * at, pick([0, 0, 1, 2, 3]), data, sent_at + timedelta(seconds=at)) for at, data in enumerate(payloads)
+    ]
     notices = [
         (seq * 7_919 % 1_000_003, pick(ORDERS), "gateway", pick(["success", "declined", "Success", None]), time)
         for seq, (_, time, _) in enumerate(arrivals(size // 2, quick))
     ]
     tables = {
         "page_views": [(seq, pick(USERS), pick(URLS), time, now) for seq, time, now in arrivals(size, quick)],
-        "click_lines": [(at, pick(["web", "web", "mobile", "Web"]), line) for at, line in enumerate(DAMAGED_LINES + lines)],
+        "click_lines": [
+            (at, pick(["web", "web", "mobile", "Web"]), line) for at, line in enumerate(DAMAGED_LINES + lines)
+        ],
         "topic_records": records + rng.choices(records, k=size // 4),
         "group_offsets": [
             (1, "consumer-group", 0, 900),
@@ -103,21 +112,31 @@ def build(seed: int = 0, size: int = 900) -> dict[str, list[tuple]]:
         "saved_last_urls": [("u-kiosk", "./old"), ("gone", ""), ("", "./old")],
         "text_lines": [(3 * at, pick([pick(TEXTS), " ".join(rng.choices("aaabc", k=5))])) for at in range(size // 6)],
         "login_events": [
-            (seq, pick(USERS), pick([None, f"192.0.2.{seq % 251}"]), pick(["fail"] * 7 + ["success"] * 2 + ["FAIL", None]), time)
+            (
+                seq,
+                pick(USERS),
+                pick([None, f"192.0.2.{seq % 251}"]),
+                pick(["fail"] * 7 + ["success"] * 2 + ["FAIL", None]),
+                time,
+            )
             for seq, time, _ in arrivals(size, quick)
         ],
         "order_events": [
             (seq, pick(USERS), pick(ORDERS), pick(["create"] * 3 + ["pay"] * 3 + ["modify", "Pay", None]), time)
             for seq, (_, time, _) in enumerate(arrivals(size // 2, quick) + arrivals(size // 4, slow))
         ],
-        "app_payments": [(seq, pick(ORDERS), pick(["phone", None]), time) for seq, time, _ in arrivals(size // 4, quick)]
+        "app_payments": [
+            (seq, pick(ORDERS), pick(["phone", None]), time) for seq, time, _ in arrivals(size // 4, quick)
+        ]
         + [
             (-100 - at, order, "tablet", time - pick([-1, 0, 1, 2_500, 5_000, 5_001]))
             for at, (_, order, _, _, time) in enumerate(rng.choices(notices, k=size // 2))
             if time is not None
         ],
         "provider_payments": notices + rng.choices(notices, k=size // 8),
-        "user_actions": [(seq, pick(USERS), pick(ACTIONS), rng.randrange(-1, 6) * 1_000) for seq, _, _ in arrivals(size, quick)],
+        "user_actions": [
+            (seq, pick(USERS), pick(ACTIONS), rng.randrange(-1, 6) * 1_000) for seq, _, _ in arrivals(size, quick)
+        ],
         "action_rules": [
             (9, "login", "pay", 0),
             (1, "pay", "pay", 2_000),

@@ -1,7 +1,8 @@
 """Comparing results, and feeding streams by hand."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -40,7 +41,9 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):
-        columns = (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in result.columns)
+        columns = (
+            column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in result.columns
+        )
         result = zip(*(column.to_pylist() for column in columns))
     return [_comparable(row) for row in result]
 
@@ -100,3 +103,12 @@ class Job:
 
     def process(self) -> None:
         drain(self._start(str(self.folder)))
+
+    @contextmanager
+    def running(self) -> Iterator[Callable[[], None]]:
+        """Keep one query running instead, and give a function that processes what has been sent."""
+        running = self._start(str(self.folder))
+        try:
+            yield running.processAllAvailable
+        finally:
+            running.stop()

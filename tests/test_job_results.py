@@ -153,7 +153,9 @@ def test_url_rank_equals_plain_page_rank(spark, data_dir):
 
 @pytest.mark.parametrize("places", [1, 4])
 def test_ranking_changelog_with_other_numbers_of_places(spark, odd_dir, places):
-    assert_rows(rankings.top_users_changelog(spark, odd_dir, places=places), brute_force.ranking_changes(odd_dir, places))
+    assert_rows(
+        rankings.top_users_changelog(spark, odd_dir, places=places), brute_force.ranking_changes(odd_dir, places)
+    )
 
 
 @pytest.mark.parametrize("job", [payments.reconcile_payments, payments.stream_reconcile_payments])

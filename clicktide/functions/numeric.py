@@ -23,22 +23,32 @@ def divide_whole(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def exact_mean(value: Column, frame: WindowSpec | None = None) -> Column:
-    """The mean of a group's or a window frame's non-null integers, cut toward zero.
+def exact_mean(value: Column) -> Column:
+    """Aggregate: the mean of the non-null integers, cut toward zero."""
+    return mean_of_sums(digit_sums(value))
 
-    The values are summed as three digits of base 2 ** 21 and divided by long division. That is exact for
-    up to 2 ** 41 values, and several times faster than summing decimals.
-    """
 
-    def framed(aggregate: Column) -> Column:
-        return aggregate if frame is None else aggregate.over(frame)
+def digit_sums(value: Column, frame: WindowSpec | None = None) -> Column:
+    """Aggregate, over a group or a window frame: the count of the values and the sums of their digits in base 2 ** 21.
 
+    These fit in 64 bits for up to 2 ** 41 values, and add up faster than decimals.
+    """
     value = value.cast("bigint")
-    count = framed(F.count(value))
-    high, middle = F.shiftright(value, 2 * _DIGIT_BITS), F.shiftright(value, _DIGIT_BITS)
+    sums = {
+        "count": F.count(value),
+        "high": F.sum(F.shiftright(value, 2 * _DIGIT_BITS)),
+        "middle": F.sum(F.shiftright(value, _DIGIT_BITS).bitwiseAND(_DIGIT_BASE - 1)),
+        "low": F.sum(value.bitwiseAND(_DIGIT_BASE - 1)),
+    }
+    return F.struct(*((total if frame is None else total.over(frame)).alias(name) for name, total in sums.items()))
+
+
+def mean_of_sums(sums: Column) -> Column:
+    """The mean from :func:`digit_sums` by long division, cut toward zero; null if there were no values."""
+    count = sums["count"]
     quotient = remainder = F.lit(0)
-    for digit in (high, middle.bitwiseAND(_DIGIT_BASE - 1), value.bitwiseAND(_DIGIT_BASE - 1)):
-        dividend = remainder * _DIGIT_BASE + framed(F.sum(digit))
+    for digit in ("high", "middle", "low"):
+        dividend = remainder * _DIGIT_BASE + sums[digit]
         remainder = F.pmod(dividend, count)
         quotient = quotient * _DIGIT_BASE + divide_whole(dividend - remainder, count)
     return F.when(count > 0, quotient + ((quotient < 0) & (remainder > 0)).cast("int"))

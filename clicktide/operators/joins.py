@@ -1,21 +1,20 @@
 """Joins of two event tables on a key and on time.
 
-Time is always part of the shuffle key. A busy key is spread over many tasks that way, and a row is only
-compared with rows close to it in time. Null keys and null times never pair.
+Time is always part of the shuffle key, so a row is only compared with rows close to it in time. Busy keys are
+salted as well, since their rows may all have one time. Null keys and null times never pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import floor_to
 from clicktide.operators.ordered import running_max, with_ordered
+from clicktide.operators.skew import LANE, BusyKeys
 from clicktide.operators.transforms import union_labelled
 from clicktide.operators.windows import BOUNDS, TimeWindows
 from clicktide.sources.tables import filled
@@ -29,7 +28,8 @@ def join_in_windows(
     left: DataFrame, right: DataFrame, key: str, windows: TimeWindows, left_time: str, right_time: str
 ) -> DataFrame:
     """The pairs of rows that share a key and a window."""
-    return windows.assign(left, left_time).join(windows.assign(right, right_time), [key, *BOUNDS])
+    left, right = BusyKeys.find(left, right, key).salt(left, right, key)
+    return windows.assign(left, left_time).join(windows.assign(right, right_time), [key, *BOUNDS, LANE]).drop(LANE)
 
 
 def cogroup_times(key: str, windows: TimeWindows, time: str = "ts_ms", **sides: DataFrame) -> DataFrame:
@@ -81,35 +81,21 @@ class Interval:
 def interval_join(
     events: DataFrame,
     anchors: DataFrame,
-    keys: Sequence[str],
+    key: str,
     interval: Interval,
-    how: str = "inner",
-    also: Column | None = None,
+    busy: BusyKeys = BusyKeys(),
+    also: Sequence[Column] = (),
 ) -> DataFrame:
-    """Join each event to the anchors with its keys whose interval holds it, and for which ``also`` is true.
+    """Pair each event with the anchors of its key whose interval holds it, and that ``also`` meet other conditions.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``, with the events on the left. Events are shuffled once
-    and anchors twice at most, so the larger table should be the events.
+    Events are shuffled once and anchors up to twice, so the larger table should be the events.
     """
-    if how not in ("inner", "left", "semi", "anti"):
-        raise ValueError(f"an interval join cannot be of type {how}")
-    first, last = (interval.bucket(F.col(interval.anchor) + bound) for bound in (interval.lower_ms, interval.upper_ms))
-    touched = F.when(first == last, F.array(first)).otherwise(F.array(first, last))
-    anchor_keys = {key: f"_anchor_{key}" for key in keys}
-    spread = filled(anchors, interval.anchor).withColumnsRenamed(anchor_keys).withColumn(_BUCKET, F.explode(touched))
-    conditions = [F.col(key) == F.col(anchor_key) for key, anchor_key in anchor_keys.items()]
-    conditions += [interval.bucket(F.col(interval.event)) == F.col(_BUCKET), interval.holds()]
-    if also is not None:
-        conditions.append(also)
-    can_pair = reduce(and_, (F.col(name).isNotNull() for name in (*keys, interval.event)))
-    joined = events.where(can_pair).join(spread, conditions, how).drop(*anchor_keys.values(), _BUCKET)
-    if how in ("inner", "semi"):
-        return joined
-    # Events that can never pair skip the shuffle, where they would all meet in one task.
-    return joined.unionByName(events.where(~can_pair), allowMissingColumns=True)
-
-
-def without_partner(anchors: DataFrame, events: DataFrame, key: str, interval: Interval) -> DataFrame:
+    return _join_by_bucket(*busy.salt(events, anchors, key), key, interval, "inner", also)
+
+
+def without_partner(
+    anchors: DataFrame, events: DataFrame, key: str, interval: Interval, busy: BusyKeys = BusyKeys()
+) -> DataFrame:
     """The anchors whose interval holds no event of their key, found without listing any pairs.
 
     An interval covers the end of one bucket and the start of the next, so if it holds any event, it holds
@@ -121,7 +107,22 @@ def without_partner(anchors: DataFrame, events: DataFrame, key: str, interval: I
         .agg(F.array_distinct(F.array(F.min(time), F.max(time))).alias("_extremes"))
         .select(key, F.explode("_extremes").alias(time))
     )
-    return interval_join(anchors, extremes, [key], interval.reversed(), "anti")
+    # Anchors that can never pair skip the shuffle, where they would all meet in one task.
+    can_pair = F.col(key).isNotNull() & F.col(interval.anchor).isNotNull()
+    sides = busy.all_on_left().salt(anchors.where(can_pair), extremes, key)
+    return _join_by_bucket(*sides, key, interval.reversed(), "anti").unionByName(anchors.where(~can_pair))
+
+
+def _join_by_bucket(
+    events: DataFrame, anchors: DataFrame, key: str, interval: Interval, how: str, also: Sequence[Column] = ()
+) -> DataFrame:
+    first, last = (interval.bucket(F.col(interval.anchor) + bound) for bound in (interval.lower_ms, interval.upper_ms))
+    touched = F.when(first == last, F.array(first)).otherwise(F.array(first, last))
+    renamed = {key: "_anchor_key", LANE: "_anchor_lane"}
+    spread = filled(anchors, interval.anchor).withColumnsRenamed(renamed).withColumn(_BUCKET, F.explode(touched))
+    conditions = [F.col(name) == F.col(anchor_name) for name, anchor_name in renamed.items()]
+    conditions += [interval.bucket(F.col(interval.event)) == F.col(_BUCKET), interval.holds(), *also]
+    return events.join(spread, conditions, how).drop(*renamed.values(), _BUCKET, LANE)
 
 
 def join_latest(

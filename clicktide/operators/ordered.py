@@ -23,7 +23,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clicktide.functions.numeric import literal_array, with_range_number
+from clicktide.functions.numeric import digit_sums, literal_array, mean_of_sums, with_range_number
 from clicktide.operators.skew import task_rows
 
 SAMPLES_PER_SLICE = 32
@@ -53,10 +53,18 @@ class Running:
 
 @dataclass(frozen=True, eq=False)
 class Recent:
-    """A function of the current row and at most ``lookback`` rows before it."""
+    """A function of the current row and at most ``lookback`` rows before it.
+
+    Spark computes a window function again for every mention, so arithmetic on its result belongs in ``finish``.
+    """
 
     over: Callable[[WindowSpec], Column]
     lookback: int
+    finish: Callable[[Column], Column] | None = None
+
+    def __post_init__(self) -> None:
+        if self.lookback < 0:
+            raise ValueError("a frame needs at least the current row, and cannot look ahead")
 
 
 def running_sum(value: Column) -> Running:
@@ -85,9 +93,16 @@ def previous(value: Column | str, steps: int = 1) -> Recent:
 
 def trailing(aggregate: Column, rows: int) -> Recent:
     """An aggregate over the last ``rows`` rows, the current one included."""
-    if rows < 1:
-        raise ValueError("a frame needs at least one row")
-    return Recent(lambda window: aggregate.over(window.rowsBetween(1 - rows, Window.currentRow)), rows - 1)
+    return Recent(lambda window: aggregate.over(window.rowsBetween(1 - rows, 0)), rows - 1)
+
+
+def trailing_mean(value: Column, rows: int) -> Recent:
+    """The exact mean of the non-null integers in the last ``rows`` rows, cut toward zero."""
+    return Recent(lambda window: digit_sums(value, window.rowsBetween(1 - rows, 0)), rows - 1, mean_of_sums)
+
+
+def running_of(columns: Mapping[str, Running | Recent]) -> dict[str, Running]:
+    return {name: column for name, column in columns.items() if isinstance(column, Running)}
 
 
 def lookback_of(columns: Mapping[str, Running | Recent]) -> int:
@@ -163,27 +178,19 @@ class Slices:
 
     def annotate(self, rows: DataFrame, **columns: Running | Recent) -> DataFrame:
         """Add the named columns to ``rows``."""
-        running = {name: column for name, column in columns.items() if isinstance(column, Running)}
-        if any(column.lookback > self.lookback for name, column in columns.items() if name not in running):
+        if lookback_of(columns) > self.lookback:
             raise ValueError(f"these slices were planned to look back {self.lookback} rows at most")
-
-        def computed(window: WindowSpec, counted: Column) -> dict[str, Column]:
-            return {
-                name: column.over(window, counted) if name in running else column.over(window)
-                for name, column in columns.items()
-            }
-
         if not self.cuts:
-            return rows.withColumns(computed(Window.partitionBy(*self.keys).orderBy(*self.order), F.lit(True)))
+            return _with_windowed(rows, Window.partitionBy(*self.keys).orderBy(*self.order), columns, F.lit(True))
 
         sliced = self._with_slice(rows)
         window = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
         if self.lookback:
             at_home = F.col(_SLICE) == F.col(_HOME_SLICE)
-            local = self._with_overlap(sliced).withColumns(computed(window, at_home)).where(at_home)
+            local = _with_windowed(self._with_overlap(sliced), window, columns, at_home).where(at_home)
         else:
-            local = sliced.withColumns(computed(window, F.lit(True)))
-        if running:
+            local = _with_windowed(sliced, window, columns, F.lit(True))
+        if running := running_of(columns):
             local = self._add_earlier_slices(local, sliced, running)
         return local.drop(_PLACE, _SLICE, _HOME_SLICE)
 
@@ -236,6 +243,18 @@ class Slices:
         return local.join(F.broadcast(earlier), follows, "left").withColumns(combined).drop(*earlier.columns)
 
 
+def _with_windowed(
+    rows: DataFrame, window: WindowSpec, columns: Mapping[str, Running | Recent], counted: Column
+) -> DataFrame:
+    """Compute the columns within ``window``. Running aggregates take in only the rows that are ``counted``."""
+    computed, finished = {}, {}
+    for name, column in columns.items():
+        computed[name] = column.over(window, counted) if isinstance(column, Running) else column.over(window)
+        if isinstance(column, Recent) and column.finish:
+            finished[name] = column.finish(F.col(name))
+    return rows.withColumns(computed).withColumns(finished)
+
+
 def _nulls_first(row: Sequence) -> list[tuple]:
     return [(value is not None, value) for value in row]
 

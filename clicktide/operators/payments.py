@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clicktide.operators.joins import Interval, interval_join, without_partner
 from clicktide.operators.ordered import previous, with_ordered
+from clicktide.operators.skew import BusyKeys
 from clicktide.operators.transforms import first_match, union_labelled
 from clicktide.session import ship_with_tasks
 from clicktide.sources.tables import filled
@@ -50,15 +51,16 @@ def timely_pairs(app: DataFrame, provider: DataFrame, waits: Waits) -> DataFrame
     records = app.select("order_id", F.col("seq").alias("app_seq"), F.col("ts_ms").alias("app_ts_ms"))
     notices = provider.select("order_id", "notice_id", F.col("ts_ms").alias("provider_ts_ms"), "pay_status").distinct()
     timely = Interval("provider_ts_ms", "app_ts_ms", -waits.app_ms, waits.provider_ms)
-    rows = interval_join(records, notices, ["order_id"], timely, "left").unionByName(
-        without_partner(notices, records, "order_id", timely), allowMissingColumns=True
+    busy = BusyKeys.find(app, provider, "order_id")
+    rows = union_labelled(
+        "outcome",
+        {
+            MATCHED: interval_join(records, notices, "order_id", timely, busy),
+            PROVIDER_MISSING: without_partner(records, notices, "order_id", timely.reversed(), busy),
+            APP_MISSING: without_partner(notices, records, "order_id", timely, busy),
+        },
     )
-    return rows.select("order_id", _outcome(), "app_seq", "app_ts_ms", "notice_id", "provider_ts_ms", "pay_status")
-
-
-def _outcome() -> Column:
-    missing = {PROVIDER_MISSING: F.col("notice_id").isNull(), APP_MISSING: F.col("app_seq").isNull()}
-    return first_match(missing, MATCHED).alias("outcome")
+    return rows.select("order_id", "outcome", "app_seq", "app_ts_ms", "notice_id", "provider_ts_ms", "pay_status")
 
 
 def settlement(orders: DataFrame, app: DataFrame, provider: DataFrame, pay_within_ms: int) -> DataFrame:
@@ -133,10 +135,12 @@ def decisions(played: DataFrame) -> DataFrame:
         own, removed = F.col("kind") == kind, F.col("removed.kind") == kind
         return F.when(own, F.col("record_id")).when(removed, F.col("removed.record_id"))
 
+    missing = {PROVIDER_MISSING: F.col("notice_id").isNull(), APP_MISSING: F.col("app_seq").isNull()}
+    outcome = first_match(missing, MATCHED).alias("outcome")
     return (
         filled(played, "removed")
         .withColumns({"app_seq": record_of(APP), "notice_id": record_of(PROVIDER)})
-        .select("order_id", _outcome(), "app_seq", "notice_id", F.col("ts_ms").alias("decided_ms"))
+        .select("order_id", outcome, "app_seq", "notice_id", F.col("ts_ms").alias("decided_ms"))
     )
 
 

@@ -4,16 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.numeric import exact_mean
-from clicktide.operators.ordered import Ordered, Recent, previous, running_min, with_ordered
-
-
-def trailing_mean(value: Column, rows: int) -> Recent:
-    """The exact mean of the non-null values in the last ``rows`` rows, cut toward zero."""
-    return Recent(lambda window: exact_mean(value, window.rowsBetween(1 - rows, Window.currentRow)), rows - 1)
+from clicktide.operators.ordered import Ordered, previous, running_min, with_ordered
 
 
 def with_rolling_max(

@@ -65,12 +65,18 @@ class BusyKeys:
         busy = sizes.where(F.col("rows") >= _SAMPLES_PER_BUSY_KEY).collect()
         return cls(*(sorted(row[key] for row in busy if row.is_left == side) for side in (True, False)))
 
+    def all_on_left(self) -> BusyKeys:
+        """The same keys, for a join whose left rows must not be copied."""
+        return BusyKeys([*self.left, *self.right])
+
     def salt(self, left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """Add the join key ``LANE``. A busy key's rows take one lane each on its larger side, and all on the other."""
         lanes = _lane_count(left.sparkSession)
 
         def with_lanes(rows: DataFrame, spread: Sequence, copied: Sequence) -> DataFrame:
             own_lane = F.when(F.col(key).isin(list(spread)), lane(lanes, *rows.columns)).otherwise(0)
+            if not copied:
+                return rows.withColumn(LANE, own_lane)
             all_lanes = F.when(F.col(key).isin(list(copied)), F.sequence(F.lit(0), F.lit(lanes - 1)))
             return rows.withColumn(LANE, F.explode(all_lanes.otherwise(F.array(own_lane))))
 

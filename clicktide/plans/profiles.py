@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.time import HOUR, whole_seconds
 from clicktide.operators.changelog import count_changelog
-from clicktide.operators.ordered import Ordered, running_count, running_min, trailing, with_ordered
-from clicktide.operators.rolling import trailing_mean, with_expiring_previous, with_rolling_max
+from clicktide.operators.ordered import Ordered, running_count, running_min, trailing, trailing_mean, with_ordered
+from clicktide.operators.rolling import with_expiring_previous, with_rolling_max
 from clicktide.sources.tables import read_table, read_views
 from clicktide.streaming.replay import replay_ordered
 

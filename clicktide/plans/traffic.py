@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.numeric import exact_mean
 from clicktide.functions.time import HOUR, MINUTE, SECOND
-from clicktide.operators.ordered import Ordered, trailing
-from clicktide.operators.rolling import trailing_mean
+from clicktide.operators.ordered import Ordered, trailing, trailing_mean
 from clicktide.operators.windows import (
     BOUNDS,
     aggregate_every,

@@ -6,7 +6,6 @@ import json
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
 from functools import partial
 from itertools import batched, chain
 
@@ -45,25 +44,18 @@ def _send_chunks(connect: Connect, chunk_rows: int, batches: Iterator[pa.RecordB
     yield pa.record_batch({"chunks": [chunk_no]})
 
 
-@dataclass(frozen=True)
 class ChunkInbox:
     """A shared folder that stands in for the external system, and notes each chunk as a line of JSON."""
 
-    uri: str
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
+        self._folder.create()
+        self.connect: Connect = partial(_open_inbox, self._folder.uri())
 
-    @classmethod
-    def create(cls, spark: SparkSession, path: str) -> ChunkInbox:
-        folder = Folder(spark, path)
-        folder.create()
-        return cls(folder.uri())
-
-    def connector(self) -> Connect:
-        return partial(_open_inbox, self.uri)
-
-    def received(self, spark: SparkSession, schema: StructType) -> DataFrame:
+    def received(self, row_schema: StructType) -> DataFrame:
         """Every row that arrived, as often as it arrived, with its ``chunk_id``."""
-        chunks = spark.read.schema(StructType().add("chunk_id", "string").add("rows", ArrayType(schema))).json(self.uri)
-        return chunks.select(F.inline("rows"), "chunk_id")
+        schema = StructType().add("chunk_id", "string").add("rows", ArrayType(row_schema))
+        return self._folder.spark.read.schema(schema).json(self._folder.path).select(F.inline("rows"), "chunk_id")
 
 
 @contextmanager

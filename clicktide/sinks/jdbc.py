@@ -48,19 +48,21 @@ class JdbcTable:
         return f"`{column}`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else f'"{column}"'
 
 
-def configured_table(spark: SparkSession, table: str, url: str | None = None) -> JdbcTable:
-    """The table at ``url`` or ``spark.clicktide.jdbc.url``, with the other ``spark.clicktide.jdbc.*`` options.
+def configured_table(
+    spark: SparkSession, table: str, url: str | None = None, options: Mapping[str, str] | None = None
+) -> JdbcTable:
+    """A table whose url and options default to the session's ``spark.clicktide.jdbc.*`` settings.
 
-    Without either, a single-process session gets a new embedded Derby database. Executors in other
+    Without any url, a single-process session gets a new embedded Derby database. Executors in other
     processes could not see that one, so any other session has to name its database.
     """
-    options = {
-        name.removeprefix(JDBC_SETTING_PREFIX): value
-        for name, value in spark.conf.getAll.items()
+    settings = {
+        name.removeprefix(JDBC_SETTING_PREFIX): spark.conf.get(name)
+        for name in spark.conf.getAll
         if name.startswith(JDBC_SETTING_PREFIX)
     }
-    configured_url = options.pop("url", None)
-    return JdbcTable(url or configured_url or _embedded_database(spark), table, options)
+    configured_url = settings.pop("url", None)
+    return JdbcTable(url or configured_url or _embedded_database(spark), table, {**settings, **(options or {})})
 
 
 def _embedded_database(spark: SparkSession) -> str:

@@ -23,7 +23,6 @@ def join_within_interval(
     events: DataFrame, anchors: DataFrame, key: str, interval: Interval, clock: EventClock, busy: BusyKeys = BusyKeys()
 ) -> DataFrame:
     """Pair each anchor with the events of its key inside its interval. Rows leave the state once it has passed."""
-    events, anchors = busy.salt(events, anchors, key)
     events = replace(clock, time=interval.event).watermark(events, name="_event_time")
     anchors = replace(clock, time=interval.anchor).watermark(anchors, name="_anchor_time")
     # Spark works out when to drop state from a condition on the two watermarked columns.
@@ -31,8 +30,7 @@ def join_within_interval(
         f"""_event_time >= _anchor_time + INTERVAL {interval.lower_ms} MILLISECONDS
             AND _event_time <= _anchor_time + INTERVAL {interval.upper_ms} MILLISECONDS"""
     )
-    pairs = interval_join(events, anchors, [key, LANE], interval, also=lifetime)
-    return pairs.drop("_event_time", "_anchor_time", LANE)
+    return interval_join(events, anchors, key, interval, busy, also=[lifetime]).drop("_event_time", "_anchor_time")
 
 
 def join_within_windows(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktide.operators.ordered import Ordered, Recent, Running, Slices, lookback_of
+from clicktide.operators.ordered import Ordered, Recent, Running, Slices, lookback_of, running_of
 from clicktide.sources.tables import filled
 from clicktide.streaming.clock import EventClock, is_end_marker, without_end_marker
 from clicktide.streaming.queries import MicroBatch, start_steps
@@ -51,7 +51,7 @@ class Continuation:
         **columns: Running | Recent,
     ) -> DataFrame:
         state, lookback = next(self._state_names), lookback_of(columns)
-        running = {name: column for name, column in columns.items() if isinstance(column, Running)}
+        running = running_of(columns)
         inputs = {f"_input_{name}": column for name, column in running.items()}
         marks = {_FRESH: F.lit(1)} if keys else {_FRESH: F.lit(1), _ONLY_KEY: F.lit(0)}
         state_keys, order = keys or [_ONLY_KEY], [_FRESH, *order]

@@ -9,6 +9,7 @@ from clicktide.operators.custom import TableAggregate, aggregate_to_rows, map_wi
 from clicktide.operators.graph import linked_groups, page_rank
 from clicktide.operators.joins import Interval, interval_join, without_partner
 from clicktide.operators.patterns import action_pairs, match_adjacent, match_rule_in_force
+from clicktide.operators.skew import BusyKeys
 from clicktide.operators.timers import reporting_periods
 from clicktide.operators.windows import BOUNDS, TimeWindows, cumulating, sliding, window_counts, window_traffic
 from clicktide.plans import records, rules_sql
@@ -48,10 +49,10 @@ def test_interval_joins_equal_plain_joins(spark, lower_ms, upper_ms):
 
     events, anchors, interval = side("event", 1), side("anchor", 2), Interval("anchor", "event", lower_ms, upper_ms)
     condition = (events["key"] == anchors["key"]) & interval.holds()
-    for how in ("inner", "left", "semi", "anti"):
-        expected = events.join(anchors, condition, how).drop(anchors["key"])
-        assert_rows(interval_join(events, anchors, ["key"], interval, how), expected)
-    assert_rows(without_partner(anchors, events, "key", interval), anchors.join(events, condition, "anti"))
+    pairs = events.join(anchors, condition).drop(anchors["key"])
+    for busy in (BusyKeys(), BusyKeys(left=[0], right=[1])):
+        assert_rows(interval_join(events, anchors, "key", interval, busy), pairs)
+        assert_rows(without_partner(anchors, events, "key", interval, busy), anchors.join(events, condition, "anti"))
 
 
 def test_each_step_of_a_sequence_has_its_own_condition(spark):

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.operators.skew import lane, shuffle_width, task_rows, with_group_aggregate
+from clicktide.operators.skew import LANE, BusyKeys, with_group_aggregate, with_lanes
+from clicktide.session import overridden
 from clicktide.sources.tables import from_rows
-from clicktide.storage import materialize, scratch_folder
+from clicktide.storage import Folder, materialize, scratch_folder
 
 _ITERATIONS_PER_CHECKPOINT = 5
+_FLOWS_PER_TASK = 1_000_000
 
 # Real nodes are prefixed, so that no name can collide with the hub's.
 _NODE_PREFIX = ">"
@@ -91,19 +93,29 @@ def page_rank(arrivals: DataFrame, node: str, source: str, iterations: int = 20,
         move_count, node_count = moves.agg(F.count("*"), F.count_distinct("target")).first()
         even_share = 1 / max(node_count, 1)
         flows = materialize(_flows(moves, move_count, even_share, damping), "flows", scratch)
+        scores = _iterate(flows, move_count + 2 * node_count + 1, even_share, damping, iterations, scratch)
+        common = scores.where(F.col("node") == _HUB).select("score").scalar()
+        name = F.substr("node", F.lit(len(_NODE_PREFIX) + 1))
+        ranks = scores.where(F.col("node") != _HUB).select(name.alias(node), (F.col("score") + common).alias("score"))
+        return materialize(ranks, "ranks")
+
 
-        # A node with very many outgoing flows has them spread over lanes, each of which gets its score.
-        flow_limit = task_rows(spark, move_count + 2 * node_count + 1)
-        busy = [row.node for row in flows.groupBy("node").count().where(F.col("count") > flow_limit).collect()]
-        width = shuffle_width(spark)
-        lanes = F.when(F.col("node").isin(busy), width).otherwise(1)
-        join_keys = ["node", "lane"] if busy else ["node"]
-        laid_out = flows.withColumn("lane", lane(lanes, "target")).repartition(width, *join_keys).persist()
+def _iterate(
+    flows: DataFrame, max_flows: int, even_share: float, damping: float, iterations: int, scratch: Folder
+) -> DataFrame:
+    """Send the scores along the flows again and again. Only the scores are shuffled; the flows stay where they are."""
+    spark = flows.sparkSession
+    scores = from_rows(spark, [(_HUB, even_share)], "node string, score double")
+    restart = F.when(F.col("target") == _HUB, (1 - damping) * even_share).otherwise(0.0)
+    busy = BusyKeys.find(flows, scores, "node").all_on_left().left
+    join_keys = ["node", LANE] if busy else ["node"]
+    # The layout is fixed for all iterations, so there is nothing for adaptive execution to decide.
+    width = max(spark.sparkContext.defaultParallelism, max_flows // _FLOWS_PER_TASK)
+    with overridden(spark, {"spark.sql.shuffle.partitions": str(width), "spark.sql.adaptive.enabled": "false"}):
+        laid_out = with_lanes(flows, "node", spread=busy, copied={}).repartition(*join_keys).persist()
         try:
-            scores = from_rows(spark, [(_HUB, even_share)], "node string, score double")
-            restart = F.when(F.col("target") == _HUB, (1 - damping) * even_share).otherwise(0.0)
             for iteration in range(1, iterations + 1):
-                senders = scores.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+                senders = with_lanes(scores, "node", spread={}, copied=busy)
                 scores = (
                     laid_out.join(senders.hint("shuffle_hash"), join_keys)
                     .groupBy("target")
@@ -114,11 +126,7 @@ def page_rank(arrivals: DataFrame, node: str, source: str, iterations: int = 20,
                     scores = materialize(scores, "scores", scratch)
         finally:
             laid_out.unpersist()
-
-        common = scores.where(F.col("node") == _HUB).select("score").scalar()
-        name = F.substr("node", F.lit(len(_NODE_PREFIX) + 1))
-        ranks = scores.where(F.col("node") != _HUB).select(name.alias(node), (F.col("score") + common).alias("score"))
-        return materialize(ranks, "ranks")
+    return scores
 
 
 def _flows(moves: DataFrame, move_count: int, even_share: float, damping: float) -> DataFrame:
@@ -129,17 +137,17 @@ def _flows(moves: DataFrame, move_count: int, even_share: float, damping: float)
 
     hub, target = F.lit(_HUB), F.col("target")
     inner = moves.where(F.col("node").isNotNull())
-    links = with_group_aggregate(inner, "node", "leaving", F.sum("moves"), move_count).select(
-        *flow(F.col("node"), target, damping * F.col("moves") / F.col("leaving"))
-    )
+    weighed = with_group_aggregate(inner, "node", "leaving", F.sum("moves"), move_count)
     nodes = moves.select(target).distinct()
     dead_ends = nodes.join(inner.select(F.col("node").alias("target")).distinct(), "target", "anti")
-    own = links.unionByName(dead_ends.select(*flow(target, hub, F.lit(damping * even_share))))
-    # Every node also holds the hub's score, and hands that on along the same flows.
-    shared = (
-        own.unionByName(nodes.select(*flow(hub, target, F.lit(0.0))))
+    return (
+        weighed.select(*flow(F.col("node"), target, damping * F.col("moves") / F.col("leaving")))
+        .unionByName(dead_ends.select(*flow(target, hub, F.lit(damping * even_share))))
+        # Every node also holds the hub's score, and hands that on along the same flows.
+        .withColumn("node", F.explode(F.array("node", hub)))
+        # Empty flows keep the nodes in the result that receive nothing.
+        .unionByName(nodes.select(*flow(hub, target, F.lit(0.0))))
         .unionByName(from_rows(moves.sparkSession, [(_HUB, _HUB, 0.0)], "node string, target string, share double"))
-        .groupBy(target)
+        .groupBy("node", "target")
         .agg(F.sum("share").alias("share"))
     )
-    return own.unionByName(shared.withColumn("node", hub))

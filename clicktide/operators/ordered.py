@@ -22,6 +22,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from clicktide.functions.numeric import digit_sums, literal_array, mean_of_sums, with_range_number
 from clicktide.operators.skew import task_rows
@@ -163,6 +164,8 @@ class Slices:
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int = 0) -> Slices:
         """Choose the cuts from a sample of about ``MAX_SAMPLE_ROWS`` positions at most."""
+        if not all(isinstance(rows.schema[name].dataType, IntegralType) for name in order):
+            raise TypeError(f"the order columns must be integers: {', '.join(order)}")
         total = rows.count()
         stride = max(SAMPLES_PER_SLICE, _OVERLAP_RATIO * lookback)
         slice_rows = max(task_rows(rows.sparkSession, total), stride, total * stride // MAX_SAMPLE_ROWS)

@@ -31,9 +31,8 @@ def top_overall(counts: DataFrame, item: str, places: int, count: str = "views")
     entry = F.struct(-F.col(count), F.col(item).isNull(), item, count)
     leaders = counts.orderBy(*_best_first(item, count)).limit(places)
     ranking = leaders.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return explode_numbered(
-        ranking, F.col("entries"), "place", "entry"
-    ).select("place", f"entry.{item}", f"entry.{count}")
+    numbered = explode_numbered(ranking, F.col("entries"), "place", "entry")
+    return numbered.select("place", f"entry.{item}", f"entry.{count}")
 
 
 def window_top(

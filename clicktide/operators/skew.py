@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,14 +14,13 @@ DEFAULT_MIN_TASK_ROWS = 20_000
 
 MAX_TASK_ROWS = 4_000_000
 MAX_LARGE_GROUPS = 100_000
+MAX_BUSY_KEYS = 1_000
 MAX_BROADCAST_ROWS = 100_000
 
 LANE = "_lane"
 
 _TASKS_PER_CORE = 16
-_MAX_LANES = 256
-_BUSY_KEYS_PER_PARTITION = 4
-_SAMPLES_PER_BUSY_KEY = 30
+_SAMPLES_PER_LANE = 32
 
 
 def task_rows(spark: SparkSession, total_rows: int) -> int:
@@ -50,41 +49,46 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BusyKeys:
-    """The join keys that are too large for one partition, by the side on which each has more rows."""
+    """Join keys that are too large for one task, each with its number of lanes, under the side that has more of it."""
 
-    left: Sequence = ()
-    right: Sequence = ()
+    left: Mapping[object, int] = field(default_factory=dict)
+    right: Mapping[object, int] = field(default_factory=dict)
 
     @classmethod
     def find(cls, left: DataFrame, right: DataFrame, key: str) -> BusyKeys:
-        """The non-null keys that fill a good part of a shuffle partition, judged by a sample of fixed size."""
+        """Judge the non-null keys by a sample, whose size allows for about ``MAX_BUSY_KEYS`` of them at most."""
+        spark = left.sparkSession
         keys = left.select(key, F.lit(1).alias("side")).union(right.select(key, F.lit(-1)))
-        sample_rows = _SAMPLES_PER_BUSY_KEY * _BUSY_KEYS_PER_PARTITION * _lane_count(left.sparkSession)
-        sample = keys.sample(min(1.0, sample_rows / max(1, keys.count())), seed=0).where(F.col(key).isNotNull())
-        sizes = sample.groupBy(key).agg(F.count("*").alias("rows"), (F.sum("side") >= 0).alias("is_left"))
-        busy = sizes.where(F.col("rows") >= _SAMPLES_PER_BUSY_KEY).collect()
-        return cls(*(sorted(row[key] for row in busy if row.is_left == side) for side in (True, False)))
+        total = keys.count()
+        lane_rows = max(task_rows(spark, total), total // MAX_BUSY_KEYS, _SAMPLES_PER_LANE)
+        if total <= lane_rows:
+            return cls()
+        sample = keys.sample(_SAMPLES_PER_LANE / lane_rows, seed=0).where(F.col(key).isNotNull())
+        lanes = F.least(F.ceil(F.count("*") / _SAMPLES_PER_LANE), F.lit(shuffle_width(spark)))
+        sizes = sample.groupBy(key).agg(lanes.alias("lanes"), (F.sum("side") >= 0).alias("is_left"))
+        busy = sizes.where(F.col("lanes") > 1).collect()
+        return cls(*({row[key]: row.lanes for row in busy if row.is_left == side} for side in (True, False)))
 
     def all_on_left(self) -> BusyKeys:
         """The same keys, for a join whose left rows must not be copied."""
-        return BusyKeys([*self.left, *self.right])
+        return BusyKeys({**self.left, **self.right})
 
     def salt(self, left: DataFrame, right: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         """Add the join key ``LANE``. A busy key's rows take one lane each on its larger side, and all on the other."""
-        lanes = _lane_count(left.sparkSession)
+        return with_lanes(left, key, self.left, self.right), with_lanes(right, key, self.right, self.left)
 
-        def with_lanes(rows: DataFrame, spread: Sequence, copied: Sequence) -> DataFrame:
-            own_lane = F.when(F.col(key).isin(list(spread)), lane(lanes, *rows.columns)).otherwise(0)
-            if not copied:
-                return rows.withColumn(LANE, own_lane)
-            all_lanes = F.when(F.col(key).isin(list(copied)), F.sequence(F.lit(0), F.lit(lanes - 1)))
-            return rows.withColumn(LANE, F.explode(all_lanes.otherwise(F.array(own_lane))))
 
-        return with_lanes(left, self.left, self.right), with_lanes(right, self.right, self.left)
+def with_lanes(rows: DataFrame, key: str, spread: Mapping[object, int], copied: Mapping[object, int]) -> DataFrame:
+    """Add ``LANE``: one of its lanes for a ``spread`` key, each of them for a ``copied`` key, and 0 for any other."""
 
+    def lanes_of(busy: Mapping[object, int]) -> Column:
+        if not busy:
+            return F.lit(1)
+        lanes = F.map_from_arrays(F.lit(list(busy)), F.lit(list(busy.values())))
+        return F.when(F.col(key).isin(list(busy)), lanes[F.col(key)]).otherwise(1)
 
-def _lane_count(spark: SparkSession) -> int:
-    return min(shuffle_width(spark), _MAX_LANES)
+    first = lane(lanes_of(spread), *rows.columns)
+    return rows.withColumn(LANE, F.explode(F.sequence(first, first + lanes_of(copied) - 1)) if copied else first)
 
 
 def with_group_aggregate(rows: DataFrame, key: str, name: str, aggregate: Column, max_rows: int) -> DataFrame:

@@ -50,9 +50,8 @@ def approx_delay_quantiles(
 ) -> DataFrame:
     """Estimate hourly percentiles of how late views arrive, to choose a watermark delay and an allowed lateness."""
     delays = read_table(spark, data_dir, "page_views", require=["ts_ms"]).select(
-        floor_to(F.col("arrival_ms"), HOUR).alias("hour_start_ms"), (
-            F.col("arrival_ms") - F.col("ts_ms")
-        ).alias("delay_ms")
+        floor_to(F.col("arrival_ms"), HOUR).alias("hour_start_ms"),
+        (F.col("arrival_ms") - F.col("ts_ms")).alias("delay_ms"),
     )
     estimates = percentiles(delays, "hour_start_ms", "delay_ms", percents)
     return estimates.select("hour_start_ms", "pct", F.col("group_rows").alias("views"), "delay_ms")

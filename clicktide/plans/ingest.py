@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,10 @@ from clicktide.sinks.tables import SnapshotTable
 from clicktide.sources.lines import CLICK_FIELDS, ingest, parse_clicks, read_lines
 from clicktide.sources.tables import filled, read_table, read_views
 from clicktide.storage import new_path
-from clicktide.streaming.queries import QUARANTINE, start_steps
+from clicktide.streaming.queries import QUARANTINE
 from clicktide.streaming.replay import replay
 from clicktide.streaming.topics import RECORD_ID, group_positions, start_click_relay, start_consumer
-from clicktide.streaming.updates import first_copies
+from clicktide.streaming.updates import first_copies, start_updates
 
 
 def parse_click_lines(
@@ -55,13 +57,15 @@ def stream_topic_consume(
     records = read_table(spark, data_dir, "topic_records")
     positions = group_positions(read_table(spark, data_dir, "group_offsets"), group, records)
     with replay(records, order="record_offset") as feed:
-        return feed.run(lambda folder: start_consumer(feed.stream, positions, folder), output).read()
+        start = partial(start_consumer, feed.stream, positions)
+        return feed.run(start, output).read()
 
 
 def stream_topic_etl(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Republish the topic's click lines as rendered events, with a restart on the way, and account for every record."""
     with replay(read_table(spark, data_dir, "topic_records"), order="record_offset") as feed:
-        outputs = feed.run(lambda folder: start_click_relay(feed.stream, folder), output, restart=True)
+        start = partial(start_click_relay, feed.stream)
+        outputs = feed.run(start, output, restart=True)
     outcomes = {"published": outputs.read(), "rejected": outputs.read(QUARANTINE)}
     return union_labelled("outcome", outcomes).select(*RECORD_ID, "outcome", "message")
 
@@ -71,6 +75,4 @@ def stream_drop_resent_views(spark: SparkSession, data_dir: str, *, output: str
     with replay(read_views(spark, data_dir), order="seq") as feed:
         untimed = feed.stream.where(F.col("ts_ms").isNull())
         cleaned = first_copies(filled(feed.stream, "ts_ms"), CLICK_FIELDS, "seq").unionByName(untimed)
-        return feed.run(
-            lambda folder: start_steps(cleaned, lambda batch: batch.emit(batch.rows), folder, "update"), output
-        ).read()
+        return feed.run(partial(start_updates, cleaned), output).read()

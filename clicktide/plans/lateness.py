@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,9 +59,8 @@ def late_side_output(
     spark: SparkSession, data_dir: str, *, policy: LatenessPolicy = URL_COUNT_POLICY, output: str | None = None
 ) -> DataFrame:
     """Recover the click lines that arrived after their window had expired."""
-    clicks = ingest(
-        parse_clicks(read_table(spark, data_dir, "click_lines")), output or new_path(spark, "clicks")
-    ).clicks
+    lines = read_table(spark, data_dir, "click_lines")
+    clicks = ingest(parse_clicks(lines), output or new_path(spark, "clicks")).clicks
     too_late = lateness.with_timeliness(clicks, "line_no", policy).where(F.col("timeliness") == TOO_LATE)
     return too_late.select(
         "line_no", *CLICK_FIELDS, next_multiple(F.col("ts_ms"), policy.size_ms).alias(END), "watermark_ms"
@@ -90,7 +90,8 @@ def stream_late_data_counts(
 ) -> DataFrame:
     """Count raw click lines per url and window on a stream, with a corrected count for each late line."""
     with replay(read_table(spark, data_dir, "click_lines"), order="line_no", mark_end=True) as feed:
-        return feed.run(lambda folder: start_corrected_counts(feed.stream, policy, folder), output).read()
+        start = partial(start_corrected_counts, feed.stream, policy)
+        return feed.run(start, output).read()
 
 
 def late_correction_merge(

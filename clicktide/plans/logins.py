@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from clicktide.functions.time import MINUTE
 from clicktide.operators.graph import linked_groups
 from clicktide.operators.joins import join_latest
-from clicktide.operators.ordered import Ordered
+from clicktide.operators.ordered import Ordered, with_ordered
 from clicktide.operators.patterns import match_adjacent, run_breakers
-from clicktide.sources.tables import read_table
+from clicktide.sources.tables import filled, read_table
 from clicktide.storage import materialize
 from clicktide.streaming.replay import replay_ordered
 
@@ -34,15 +34,15 @@ def login_fail_sequences(spark: SparkSession, data_dir: str, *, failures: int =
 
 def stream_login_fail_alerts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Raise an alert whenever a user fails to sign in three times in a row, on a stream."""
+    return replay_ordered(_attempts(spark, data_dir).drop("ip"), "ts_ms", failure_alerts, output, event_time=True)
 
-    def alerts(attempts: DataFrame, ordered: Ordered) -> DataFrame:
-        stretches = match_adjacent(attempts, "user_id", _EVENT_ORDER, [_failed()] * 3, ordered)
-        times = (
-            F.col("matched")[at]["ts_ms"].alias(f"{name}_ts_ms") for at, name in enumerate(["first", "second", "third"])
-        )
-        return stretches.select(F.col("seq").alias("third_seq"), "user_id", *times)
 
-    return replay_ordered(_attempts(spark, data_dir).drop("ip"), "ts_ms", alerts, output, event_time=True)
+def failure_alerts(attempts: DataFrame, ordered: Ordered = with_ordered) -> DataFrame:
+    """One row per three failed sign-ins in a row. Give this to ``start_ordered`` to run it on a live stream."""
+    stretches = match_adjacent(filled(attempts, "user_id", "ts_ms"), "user_id", _EVENT_ORDER, [_failed()] * 3, ordered)
+    names = ("first_ts_ms", "second_ts_ms", "third_ts_ms")
+    times = (F.col("matched")[at]["ts_ms"].alias(name) for at, name in enumerate(names))
+    return stretches.select(F.col("seq").alias("third_seq"), "user_id", *times)
 
 
 def orders_after_failed_logins(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +34,8 @@ def _orders_and_views(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 def window_join(spark: SparkSession, data_dir: str, *, size_ms: int = 5 * SECOND) -> DataFrame:
     """Pair each order event with the same user's views in the same window."""
-    pairs = join_in_windows(
-        *_orders_and_views(spark, data_dir), "user_id", tumbling(size_ms), "order_ts_ms", "view_ts_ms"
-    )
+    orders, views = _orders_and_views(spark, data_dir)
+    pairs = join_in_windows(orders, views, "user_id", tumbling(size_ms), "order_ts_ms", "view_ts_ms")
     return pairs.select(*_PAIR_IDS, *BOUNDS, *_PAIR_DETAILS)
 
 
@@ -99,11 +100,8 @@ def stream_order_timeouts(
     """Follow created orders on a stream, and deliver the paid ones and the timeouts to separate outputs."""
     creates, pays = (F.col("event_type") == name for name in ("create", "pay"))
     with replay(read_table(spark, data_dir, "order_events"), order="ts_ms", mark_end=True) as feed:
-        outputs = feed.run(
-            lambda folder: start_match_next(
-                feed.stream, feed.clock, "order_id", "seq", creates, pays, within_ms, folder
-            ), output
-        )
+        start = partial(start_match_next, feed.stream, feed.clock, "order_id", "seq", creates, pays, within_ms)
+        outputs = feed.run(start, output)
     return _payment_outcomes(outputs.read().unionByName(outputs.read(TIMEOUTS), allowMissingColumns=True))
 
 

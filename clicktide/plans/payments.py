@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,7 +63,8 @@ def stream_reconcile_payments(
     """Match app records and notices one to one on two streams, and raise an alert when a side stays missing."""
     waits = Waits(app_wait_ms, provider_wait_ms)
     with replay(*_payment_logs(spark, data_dir), order="ts_ms", mark_end=True) as feed:
-        return feed.run(lambda folder: start_reconciliation(*feed.streams, feed.clock, waits, folder), output).read()
+        start = partial(start_reconciliation, *feed.streams, feed.clock, waits)
+        return feed.run(start, output).read()
 
 
 def stream_full_history_join(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -22,9 +22,8 @@ def order_timeout_model(spark: SparkSession, data_dir: str, *, within_ms: int =
     cutoff_ms = _value_at(labelled, "created_ms", (labelled.count() + 1) // 2)
     orders = materialize(with_trail(labelled, read_views(spark, data_dir)), "order-trails")
     model = TimeoutModel.fit(orders.where(F.col("created_ms") <= cutoff_ms - within_ms))
-    return model.score(
-        orders.where(F.col("created_ms") > cutoff_ms)
-    ).select("order_id", "created_ms", "timed_out", "risk")
+    scored = model.score(orders.where(F.col("created_ms") > cutoff_ms))
+    return scored.select("order_id", "created_ms", "timed_out", "risk")
 
 
 def next_action_model(spark: SparkSession, data_dir: str, *, depth: int = 2, training_percent: int = 80) -> DataFrame:

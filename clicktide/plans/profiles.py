@@ -1,7 +1,12 @@
-"""What is known about each user after each of their views."""
+"""What is known about each user after each of their views.
+
+The functions of ``(views, ordered)`` at the end run on a table as they are, and on a live stream by ``start_ordered``.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +14,7 @@ from clicktide.functions.time import HOUR, whole_seconds
 from clicktide.operators.changelog import count_changelog
 from clicktide.operators.ordered import Ordered, running_count, running_min, trailing, trailing_mean, with_ordered
 from clicktide.operators.rolling import with_expiring_previous, with_rolling_max
-from clicktide.sources.tables import read_table, read_views
+from clicktide.sources.tables import filled, read_table, read_views
 from clicktide.streaming.replay import replay_ordered
 
 
@@ -35,55 +40,56 @@ def moving_average(spark: SparkSession, data_dir: str, *, frame_rows: int = 4) -
 
 def moving_frame_stats(spark: SparkSession, data_dir: str, *, frame_rows: int = 4) -> DataFrame:
     """Give each view the mean event time and the longest url among its user's last views."""
-    return _frame_stats(read_views(spark, data_dir, require=["ts_ms"]), frame_rows, with_ordered)
+    return frame_stats(read_views(spark, data_dir), frame_rows=frame_rows)
 
 
 def stream_moving_frame_stats(
     spark: SparkSession, data_dir: str, *, frame_rows: int = 4, output: str | None = None
 ) -> DataFrame:
     """Give each view the mean event time and the longest url among its user's last views, on a stream."""
-    views = read_views(spark, data_dir)
-    return replay_ordered(
-        views, "ts_ms", lambda rows, ordered: _frame_stats(rows, frame_rows, ordered), output, event_time=True
-    )
-
-
-def _frame_stats(views: DataFrame, frame_rows: int, ordered: Ordered) -> DataFrame:
-    measured = views.select("seq", "user_id", "ts_ms", F.length("url").alias("url_length"))
-    frames = {
-        "avg_ts_ms": trailing_mean(F.col("ts_ms"), frame_rows),
-        "max_url_length": trailing(F.max("url_length"), frame_rows),
-    }
-    return ordered(measured, ["user_id"], ["ts_ms", "seq"], **frames).select("seq", "user_id", *frames)
+    operator = partial(frame_stats, frame_rows=frame_rows)
+    return replay_ordered(read_views(spark, data_dir), "ts_ms", operator, output, event_time=True)
 
 
 def user_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each user's updating count of viewed urls as inserts, retractions and updates."""
-    return _count_changes(read_views(spark, data_dir), with_ordered)
+    return count_changes(read_views(spark, data_dir))
 
 
 def stream_user_count_changelog(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Publish each user's updating count as inserts, retractions and updates while the views stream in."""
-    return replay_ordered(read_views(spark, data_dir).drop("ts_ms"), "seq", _count_changes, output)
-
-
-def _count_changes(views: DataFrame, ordered: Ordered) -> DataFrame:
-    return count_changelog(views, "user_id", "seq", "url", ordered)
+    return replay_ordered(read_views(spark, data_dir).drop("ts_ms"), "seq", count_changes, output)
 
 
 def stream_user_profile(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Emit each user's profile after every view on a stream. Together a user's rows are their whole history."""
+    return replay_ordered(read_views(spark, data_dir), "seq", user_profiles, output)
 
-    def profiles(views: DataFrame, ordered: Ordered) -> DataFrame:
-        tracked = ordered(views, ["user_id"], ["seq"], views=running_count(), first=running_min(F.struct("seq", "url")))
-        return tracked.select(
-            "seq",
-            "user_id",
-            F.col("url").alias("last_url"),
-            F.col("ts_ms").alias("last_ts_ms"),
-            "views",
-            F.col("first.url").alias("first_url"),
-            F.concat(F.lit("count: "), F.col("views").cast("string")).alias("count_label"),
-        )
-
-    return replay_ordered(read_views(spark, data_dir, require=["user_id"]), "seq", profiles, output)
+
+def frame_stats(views: DataFrame, ordered: Ordered = with_ordered, frame_rows: int = 4) -> DataFrame:
+    """The mean time and longest url of each view's frame, in event-time order."""
+    measured = filled(views, "ts_ms").select("seq", "user_id", "ts_ms", F.length("url").alias("url_length"))
+    frames = {
+        "avg_ts_ms": trailing_mean(F.col("ts_ms"), frame_rows),
+        "max_url_length": trailing(F.max("url_length"), frame_rows),
+    }
+    return ordered(measured, ["user_id"], ["ts_ms", "seq"], **frames).select("seq", "user_id", *frames)
+
+
+def count_changes(views: DataFrame, ordered: Ordered = with_ordered) -> DataFrame:
+    """The changes to each user's count, in arrival order."""
+    return count_changelog(views, "user_id", "seq", "url", ordered)
+
+
+def user_profiles(views: DataFrame, ordered: Ordered = with_ordered) -> DataFrame:
+    """A known user's profile just after each view, in arrival order."""
+    first = running_min(F.struct("seq", "url"))
+    return ordered(filled(views, "user_id"), ["user_id"], ["seq"], views=running_count(), first=first).select(
+        "seq",
+        "user_id",
+        F.col("url").alias("last_url"),
+        F.col("ts_ms").alias("last_ts_ms"),
+        "views",
+        F.col("first.url").alias("first_url"),
+        F.concat(F.lit("count: "), F.col("views").cast("string")).alias("count_label"),
+    )

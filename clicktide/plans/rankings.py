@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,9 +55,8 @@ def stream_window_top_urls(
     """Report the most viewed urls of each sliding window on a stream, as the window closes."""
     windows = sliding(size_ms, slide_ms)
     with replay(read_views(spark, data_dir).select("url", "ts_ms"), order="ts_ms", mark_end=True) as feed:
-        return feed.run(
-            lambda folder: start_window_top(feed.stream, feed.clock, windows, "url", places, folder), output
-        ).read()
+        start = partial(start_window_top, feed.stream, feed.clock, windows, "url", places)
+        return feed.run(start, output).read()
 
 
 def sliding_top_users(
@@ -85,9 +86,8 @@ def window_top_two_counts(
 def stream_top_users(spark: SparkSession, data_dir: str, *, places: int = 2, output: str | None = None) -> DataFrame:
     """Keep the users with the most viewed urls of all time up to date on a stream."""
     with replay(read_views(spark, data_dir).drop("ts_ms"), order="seq") as feed:
-        return feed.run(
-            lambda folder: start_leaderboard(feed.stream, "user_id", "url", places, folder), output
-        ).read_latest()
+        start = partial(start_leaderboard, feed.stream, "user_id", "url", places)
+        return feed.run(start, output).read_latest()
 
 
 def most_active_user(spark: SparkSession, data_dir: str) -> DataFrame:

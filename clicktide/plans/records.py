@@ -54,9 +54,8 @@ def process_fan_out(
         .otherwise(F.array())
     )
     messages = F.concat(extras, F.array(render_event(user, url, F.col("ts_ms"))))
-    return explode_numbered(
-        read_views(spark, data_dir), messages, "message_no", "message"
-    ).select("seq", "message_no", "message")
+    numbered = explode_numbered(read_views(spark, data_dir), messages, "message_no", "message")
+    return numbered.select("seq", "message_no", "message")
 
 
 def url_length_with_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:

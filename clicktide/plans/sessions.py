@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +33,8 @@ def stream_sessions_restart(
 ) -> DataFrame:
     """Build sessions on a stream that is stopped and restarted while some are still open."""
     with replay(read_views(spark, data_dir).select("user_id", "ts_ms"), order="ts_ms", mark_end=True) as feed:
-        outputs = feed.run(
-            lambda folder: start_sessions(feed.stream, feed.clock, "user_id", gap_ms, folder), output, restart=True
-        )
+        start = partial(start_sessions, feed.stream, feed.clock, "user_id", gap_ms)
+        outputs = feed.run(start, output, restart=True)
     return outputs.read()
 
 

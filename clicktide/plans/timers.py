@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clicktide.functions.time import SECOND
@@ -43,6 +45,5 @@ def stream_periodic_pv(
 ) -> DataFrame:
     """Report each active user's total views at most once per period of event time."""
     with replay(read_views(spark, data_dir).select("user_id", "ts_ms"), order="ts_ms", mark_end=True) as feed:
-        return feed.run(
-            lambda folder: start_periodic_totals(feed.stream, feed.clock, "user_id", period_ms, folder), output
-        ).read()
+        start = partial(start_periodic_totals, feed.stream, feed.clock, "user_id", period_ms)
+        return feed.run(start, output).read()

@@ -99,9 +99,8 @@ def stream_window_uv(
     spark: SparkSession, data_dir: str, *, size_ms: int = 10 * SECOND, output: str | None = None
 ) -> DataFrame:
     """Count unique visitors exactly in event-time windows on a stream."""
-    return stream_window_pv_per_uv(
-        spark, data_dir, size_ms=size_ms, slide_ms=size_ms, output=output
-    ).select(*BOUNDS, "visitors")
+    totals = stream_window_pv_per_uv(spark, data_dir, size_ms=size_ms, slide_ms=size_ms, output=output)
+    return totals.select(*BOUNDS, "visitors")
 
 
 def stream_window_pv_per_uv(

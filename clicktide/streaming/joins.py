@@ -1,7 +1,7 @@
 """Joins of two streams. A pair appears as soon as its second row has arrived.
 
 Spark does not split skewed state partitions by itself. Keys named as ``busy`` are therefore salted. That
-layout is part of the saved state, so a restarted job must name the same keys and number of shuffle partitions.
+layout is part of the saved state, so a restarted job must name the same keys and lanes.
 """
 
 from __future__ import annotations

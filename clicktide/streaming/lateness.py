@@ -76,9 +76,8 @@ def _advance_watermark(batch: MicroBatch, rows: DataFrame, policy: LatenessPolic
 
 def _corrections(closed: DataFrame, late: DataFrame, key: str, order: str) -> DataFrame:
     """One firing per late row, counting on from where its window stood."""
-    entries = closed.withColumns(
-        {"_is_row": F.lit(0), order: F.lit(0)}
-    ).unionByName(late.withColumn("_is_row", F.lit(1)))
+    standings = closed.withColumns({"_is_row": F.lit(0), order: F.lit(0)})
+    entries = standings.unionByName(late.withColumn("_is_row", F.lit(1)))
     counted = with_ordered(
         entries,
         [key, START],

@@ -35,7 +35,6 @@ def start_query(writer: DataStreamWriter, spark: SparkSession, folder: str) -> S
     """Start a query that saves its progress in ``folder``. The session's own settings override the defaults here."""
     checkpoint = Folder(spark, folder) / CHECKPOINT
     defaults = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Counting the rows in the state store costs a lookup for every write.
@@ -43,6 +42,9 @@ def start_query(writer: DataStreamWriter, spark: SparkSession, folder: str) -> S
         # What a step caches is read once or twice and then dropped.
         "spark.sql.inMemoryColumnarStorage.compressed": "false",
     }
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never coalesced, and Spark's 200 are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     if checkpoint.uri().startswith("file:"):
         # On a mounted file system the default manager starts several processes for every file it renames.
         manager = f"{_STREAMING_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"

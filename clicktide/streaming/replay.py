@@ -23,6 +23,7 @@ MIN_BATCHES_SETTING = "spark.clicktide.replay.minBatches"
 DEFAULT_MIN_BATCHES = 3
 
 _BATCH_ROWS_PER_CORE = 2_000_000
+_MAX_BATCHES = 1_000
 _BATCH = "replay_batch"
 
 # Up to this many batches, each task may write to all of them without making too many small files.
@@ -61,7 +62,7 @@ class Replay:
         positions = reduce(DataFrame.union, (table.select(name) for table, name in zip(tables, orders, strict=True)))
         total = positions.count()
         fewest = int(self._spark.conf.get(MIN_BATCHES_SETTING, str(DEFAULT_MIN_BATCHES)))
-        self._batches = max(fewest, ceil(total / (cores * _BATCH_ROWS_PER_CORE)))
+        self._batches = max(fewest, min(_MAX_BATCHES, ceil(total / (cores * _BATCH_ROWS_PER_CORE))))
         self._file_rows = max(DEFAULT_MIN_TASK_ROWS, total // (self._batches * cores))
 
         shares = [number / self._batches for number in range(self._batches)]
@@ -102,13 +103,12 @@ class Replay:
             numbered = numbered.withColumn(END_OF_INPUT, F.lit(False)).unionByName(self._end_markers(numbered))
         if self._batches > _MAX_UNSHUFFLED_BATCHES:
             numbered = numbered.hint("rebalance", _BATCH)
-        numbered.write.option("maxRecordsPerFile", self._file_rows).parquet(
-            (folder / "staged").path, partitionBy=_BATCH
-        )
+        staged = folder / "staged"
+        numbered.write.option("maxRecordsPerFile", self._file_rows).parquet(staged.path, partitionBy=_BATCH)
         rows = numbered.drop(_BATCH)
-        if not any(name.startswith(_BATCH) for name in (folder / "staged").names()):
+        if not any(name.startswith(_BATCH) for name in staged.names()):
             # An empty table still gives the job one batch in which to create its outputs.
-            rows.limit(0).write.parquet((folder / "staged" / f"{_BATCH}=0").path)
+            rows.limit(0).write.parquet((staged / f"{_BATCH}=0").path)
         (folder / "inbox").create()
         return self._spark.readStream.schema(rows.schema).parquet((folder / "inbox" / "*").path)
 

@@ -48,11 +48,17 @@ def start_leaderboard(stream: DataFrame, item: str, counted: str, places: int, f
     return start_steps(stream.groupBy(item).agg(F.count(counted).alias("views")), step, folder, mode="update")
 
 
+def start_updates(result: DataFrame, folder: str) -> StreamingQuery:
+    """Append to the job's ``results`` the rows that each micro-batch adds to or changes in an aggregation."""
+    return start_steps(result, lambda batch: batch.emit(batch.rows), folder, mode="update")
+
+
 def first_copies(stream: DataFrame, identity: Sequence[str], order: str) -> DataFrame:
     """Pass on each distinct ``identity`` once, with its smallest ``order``, from a stream that arrives in that order.
 
     ``dropDuplicates`` would keep an arbitrary copy from within a micro-batch and shuffle all of them. This
     aggregation does neither. Copies may be any time apart, so its state has one entry per distinct row.
+    Deliver it with :func:`start_updates`.
     """
     # In a stream this is the micro-batch's recorded start, which a repeated batch sees again.
     batch_time = F.current_timestamp()

@@ -50,7 +50,7 @@ def test_interval_joins_equal_plain_joins(spark, lower_ms, upper_ms):
     events, anchors, interval = side("event", 1), side("anchor", 2), Interval("anchor", "event", lower_ms, upper_ms)
     condition = (events["key"] == anchors["key"]) & interval.holds()
     pairs = events.join(anchors, condition).drop(anchors["key"])
-    for busy in (BusyKeys(), BusyKeys(left=[0], right=[1])):
+    for busy in (BusyKeys(), BusyKeys(left={0: 3}, right={1: 5})):
         assert_rows(interval_join(events, anchors, "key", interval, busy), pairs)
         assert_rows(without_partner(anchors, events, "key", interval, busy), anchors.join(events, condition, "anti"))
 

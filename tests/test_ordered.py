@@ -89,6 +89,11 @@ def test_a_plan_refuses_to_look_further_back_than_it_was_made_for(events):
         Slices.plan(events, ["user"], ["seq"], lookback=1).annotate(events, lagged=previous("value", 2))
 
 
+def test_an_order_that_could_not_be_cut_is_refused_even_for_few_rows(events):
+    with pytest.raises(TypeError, match="integers"):
+        with_ordered(events.limit(1), [], ["user"], position=running_count())
+
+
 @pytest.mark.parametrize("position", [1, 1_000, ROWS // 2, ROWS])
 def test_nth_smallest_is_exact(events, position):
     assert nth_smallest(events, "time", position) == sorted(row.time for row in events.collect())[position - 1]
@@ -105,7 +110,7 @@ def test_busy_keys_are_spread_on_their_larger_side(spark, events):
         "CASE WHEN id < 2 THEN 'busy' WHEN id < 1000 THEN string(id) ELSE '5' END AS user", "id"
     )
     busy = BusyKeys.find(events, other, "user")
-    assert busy == BusyKeys(left=["busy"], right=["5"])
+    assert busy == BusyKeys(left={"busy": 8}, right={"5": 8})
     left, right = busy.salt(events, other, "user")
     assert left.count() < 1.1 * ROWS
     assert_rows(left.join(right, ["user", LANE]).select("seq", "id"), events.join(other, "user").select("seq", "id"))

@@ -208,9 +208,8 @@ def test_kafka_rows_take_the_shape_of_topic_records(spark, empty_dir):
 
 def test_generated_clicks_are_uniform_and_repeatable(spark):
     clicks = generate_clicks(spark, 6_000, ["ann", "bo"], ["./a", "./b", "./c"])
-    assert [
-        size for *_, size in rows_of(clicks.groupBy("user_id", "url").count())
-    ] == pytest.approx([1_000] * 6, rel=0.15)
+    sizes = [size for *_, size in rows_of(clicks.groupBy("user_id", "url").count())]
+    assert sizes == pytest.approx([1_000] * 6, rel=0.15)
     assert_rows(clicks, generate_clicks(spark, 6_000, ["ann", "bo"], ["./a", "./b", "./c"]))
     live = stream_clicks(spark, 10, ["ann"], ["./a"])
     assert live.isStreaming and live.dtypes == clicks.dtypes

@@ -29,7 +29,7 @@ from clicktide.streaming.queries import CHECKPOINT, QUARANTINE, start_appending,
 from clicktide.streaming.replay import MIN_BATCHES_SETTING
 from clicktide.streaming.timers import event_time_timers
 from clicktide.streaming.topics import start_click_relay, start_consumer
-from clicktide.streaming.updates import first_copies, start_leaderboard
+from clicktide.streaming.updates import first_copies, start_leaderboard, start_updates
 from clicktide.streaming.windows import count_in_windows, start_sessions
 from tests.support import Feed, Job, assert_rows, query, rows_of
 
@@ -168,10 +168,9 @@ def test_a_failed_write_fails_the_query(new_feed, new_job):
     feed = new_feed(EVENTS)
     broken = F.when(F.col("ts_ms") > 0, F.raise_error(F.lit("disk full"))).otherwise(1)
     feed.send(("bo", 10))
+    job = new_job(partial(start_steps, feed.stream, lambda batch: batch.emit(batch.rows.withColumn("x", broken))))
     with pytest.raises(StreamingQueryException, match="disk full"):
-        new_job(
-            partial(start_steps, feed.stream, lambda batch: batch.emit(batch.rows.withColumn("x", broken)))
-        ).process()
+        job.process()
 
 
 def test_a_timeout_appears_when_its_deadline_has_passed(new_feed, new_job):
@@ -250,7 +249,7 @@ def test_the_leaderboard_follows_each_batch(new_feed, new_job):
 def test_a_copy_in_a_later_batch_is_not_passed_on(new_feed, new_job):
     feed = new_feed("seq bigint, url string")
     cleaned = first_copies(without_end_marker(feed.stream), ["url"], "seq")
-    job = new_job(lambda folder: start_steps(cleaned, lambda batch: batch.emit(batch.rows), folder, "update"))
+    job = new_job(partial(start_updates, cleaned))
     feed.send((3, None), (2, "a"), (1, "a"))
     job.process()
     feed.send((4, "a"), (5, None), (6, "b"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.operators.ordered import Ordered, Slices, running_count, running_min, running_sum, with_ordered
+from clicktide.operators.ordered import Ordered, running_count, running_min, running_sum, with_ordered
 from clicktide.storage import materialize
 
 # The values of `change_kind`: a new row, the old state of a changed row, and its new state.
@@ -34,19 +37,26 @@ def count_changelog(rows: DataFrame, key: str, order: str, counted: str, ordered
     return explode_changes(totals, old, F.col("_total"), "views").select(order, "change_kind", key, "views")
 
 
-def top_changelog(rows: DataFrame, item: str, order: str, places: int) -> DataFrame:
+def top_changelog(
+    rows: DataFrame,
+    item: str,
+    order: str,
+    places: int,
+    ordered: Ordered = with_ordered,
+    store: Callable[[DataFrame], DataFrame] = partial(materialize, label="ranking"),
+) -> DataFrame:
     """The changes that each row makes to the ``places`` most frequent non-null items so far.
 
     Counts only grow, so a place only ever gets a better entry, and its holder is a running minimum over
     the entries offered to it. A row offers its item's new count to the first place. The loser there is
     offered to the second place, and so on, until the place that the item held before is reached.
+    ``store`` holds the rows between two places; a micro-batch passes its cache.
     """
-    overall = Slices.plan(rows, [], [order])
-    counted = with_ordered(rows.select(order, item), [item], [order], _count=running_count())
+    counted = ordered(rows.select(order, item), [item], [order], _count=running_count())
     entries = counted.select(order, item, F.struct((-F.col("_count")).alias("rank"), item).alias("_offer"))
     offer, holder = F.col("_offer"), F.col("_holder")
     for place in range(1, places + 1):
-        entries = overall.annotate(materialize(entries, "ranking"), _holder=running_min(offer, before=True))
+        entries = ordered(store(entries), [], [order], _holder=running_min(offer, before=True))
         outcome = F.struct(F.lit(place).alias("place"), holder.alias("old"), F.least(holder, offer).alias("new"))
         entries = entries.withColumns(
             {

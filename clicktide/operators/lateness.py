@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.time import next_multiple
 from clicktide.operators.joins import join_latest
-from clicktide.operators.ordered import running_count, running_max, with_ordered
+from clicktide.operators.ordered import Ordered, running_count, running_max, with_ordered
 from clicktide.operators.transforms import union_labelled
 from clicktide.operators.windows import BOUNDS, END, START, tumbling, window_counts
 from clicktide.sinks.keyvalue import KeyValueTable
@@ -51,13 +51,17 @@ class LatenessPolicy:
         )
 
 
-def with_watermark(rows: DataFrame, order: str, delay_ms: int = 0, time: str = "ts_ms") -> DataFrame:
+def with_watermark(
+    rows: DataFrame, order: str, delay_ms: int = 0, time: str = "ts_ms", ordered: Ordered = with_ordered
+) -> DataFrame:
     """Add the ``watermark_ms`` that each row with a time met; null for the first."""
-    seen = with_ordered(filled(rows, time), [], [order], watermark_ms=running_max(F.col(time), before=True))
+    seen = ordered(filled(rows, time), [], [order], watermark_ms=running_max(F.col(time), before=True))
     return seen.withColumn("watermark_ms", F.try_subtract("watermark_ms", F.lit(delay_ms)))
 
 
-def union_with_watermark(inputs: Mapping[str, DataFrame], order: str, delay_ms: int, time: str = "ts_ms") -> DataFrame:
+def union_with_watermark(
+    inputs: Mapping[str, DataFrame], order: str, delay_ms: int, time: str = "ts_ms", ordered: Ordered = with_ordered
+) -> DataFrame:
     """Merge inputs that share an arrival order, and add the ``watermark_ms`` of the one that is furthest behind.
 
     It is null until every input has delivered a row.
@@ -69,7 +73,7 @@ def union_with_watermark(inputs: Mapping[str, DataFrame], order: str, delay_ms:
     }
     all_started = reduce(and_, (F.col(name).isNotNull() for name in newest))
     watermark_ms = F.when(all_started, F.try_subtract(F.array_min(F.array(*newest)), F.lit(delay_ms)))
-    return with_ordered(merged, [], [order], **newest).withColumn("watermark_ms", watermark_ms).drop("_input", *newest)
+    return ordered(merged, [], [order], **newest).withColumn("watermark_ms", watermark_ms).drop("_input", *newest)
 
 
 def with_timeliness(rows: DataFrame, order: str, policy: LatenessPolicy, time: str = "ts_ms") -> DataFrame:

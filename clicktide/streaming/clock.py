@@ -34,7 +34,9 @@ class EventClock:
     """Where a stream keeps its time, and how far behind the newest row another may arrive.
 
     Spark's watermark starts at the epoch and takes everything up to there as late. A stream with such
-    times names an ``origin_ms`` below them, from which Spark's time is then counted.
+    times names an ``origin_ms`` below them, from which Spark's time is then counted. A time far in the
+    future closes every window before it, and one beyond the range of timestamps fails the query, so a live
+    job should set implausible times aside first.
     """
 
     disorder_ms: int = 0

@@ -34,7 +34,8 @@ def with_wall_clock(stream: DataFrame, time: str = "arrival_ms") -> DataFrame:
     rows keep that clock moving while the stream is idle.
     """
     ticks = stream.sparkSession.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load().select()
-    return stream.unionByName(ticks, allowMissingColumns=True).withColumn(time, F.unix_millis(F.current_timestamp()))
+    ticking = without_end_marker(stream).unionByName(ticks, allowMissingColumns=True)
+    return ticking.withColumn(time, F.unix_millis(F.current_timestamp()))
 
 
 def start_wall_clock_timers(stream: DataFrame, key: str, delay_ms: int, folder: str) -> StreamingQuery:
@@ -45,7 +46,7 @@ def start_wall_clock_timers(stream: DataFrame, key: str, delay_ms: int, folder:
 
 
 def drain_timers(query: StreamingQuery) -> None:
-    """Stop a query of wall-clock timers once its input has run dry and its last timer has fired."""
+    """Stop a query on the wall clock, which counts its state rows, once it has no input and no state left."""
 
     def is_done() -> bool:
         progress = query.lastProgress

@@ -1,10 +1,11 @@
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 
-from clicktide.operators.skew import MIN_TASK_ROWS_SETTING
-from clicktide.session import build_session
+from clicktide.operators.skew import DEFAULT_MIN_TASK_ROWS, MIN_TASK_ROWS_SETTING
+from clicktide.session import build_session, overridden
 from clicktide.storage import SHARED_FOLDER_SETTING
 from tests import odd_tables
 
@@ -47,7 +48,9 @@ def empty_dir(tmp_path_factory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="session", params=["shop_dir", "odd_dir", "empty_dir"])
-def data_dir(request) -> str:
-    """Each set of tables in turn."""
-    return request.getfixturevalue(request.param)
+@pytest.fixture(params=["shop_dir", "odd_dir", "empty_dir"])
+def data_dir(request, spark) -> Iterator[str]:
+    """Each set of tables in turn. The shop's run with the default threshold, so both plans are covered."""
+    settings = {MIN_TASK_ROWS_SETTING: str(DEFAULT_MIN_TASK_ROWS)} if request.param == "shop_dir" else {}
+    with overridden(spark, settings):
+        yield request.getfixturevalue(request.param)

@@ -18,11 +18,6 @@ def shop_dir(scale_dirs):
     return str(scale_dirs / "sf0.1")
 
 
-@pytest.fixture(scope="module", params=["shop_dir", "odd_dir", "empty_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def assert_visitors_close(result, exact):
     estimated = {row[:-1]: row[-1] for row in rows_of(result)}
     assert_rows(estimated, [row[:-1] for row in exact])

@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from clicktide.operators.changelog import top_changelog
 from clicktide.operators.joins import Interval
-from clicktide.operators.lateness import TOO_LATE
+from clicktide.operators.lateness import TOO_LATE, with_watermark
 from clicktide.operators.ordered import running_count, trailing, with_ordered
 from clicktide.operators.patterns import action_pairs, match_rule_in_force
 from clicktide.operators.payments import Waits
@@ -25,9 +26,16 @@ from clicktide.streaming.joins import join_within_interval
 from clicktide.streaming.lateness import start_corrected_counts
 from clicktide.streaming.ordered import LATE_ROWS, Continuation, start_ordered
 from clicktide.streaming.patterns import TIMEOUTS, start_match_next, start_reconciliation
-from clicktide.streaming.queries import CHECKPOINT, QUARANTINE, start_appending, start_steps
+from clicktide.streaming.queries import (
+    CHECKPOINT,
+    COUNT_STATE_ROWS_SETTING,
+    QUARANTINE,
+    Outputs,
+    start_appending,
+    start_steps,
+)
 from clicktide.streaming.replay import MIN_BATCHES_SETTING
-from clicktide.streaming.timers import event_time_timers
+from clicktide.streaming.timers import drain_timers, event_time_timers, with_wall_clock
 from clicktide.streaming.topics import start_click_relay, start_consumer
 from clicktide.streaming.updates import first_copies, start_leaderboard, start_updates
 from clicktide.streaming.windows import count_in_windows, start_sessions
@@ -89,6 +97,16 @@ def test_wall_clock_timers_fire_while_the_stream_is_idle(spark, data_dir):
     assert all(emitted_ms >= time_ms for *_, time_ms, emitted_ms in rows)
 
 
+def test_a_session_on_the_wall_clock_closes_while_the_stream_is_idle(spark, new_feed, tmp_path):
+    feed, folder = new_feed("user_id string"), str(tmp_path / "job")
+    feed.send(("bo",), ("bo",))
+    stream = with_wall_clock(feed.stream)
+    with overridden(spark, {COUNT_STATE_ROWS_SETTING: "true"}):
+        drain_timers(start_sessions(stream, EventClock(time="arrival_ms"), "user_id", 1_500, folder))
+    sessions = Outputs(spark, folder).read()
+    assert_rows(sessions.selectExpr("user_id", "session_end_ms - session_start_ms", "views"), [("bo", 1_500, 2)])
+
+
 def test_an_interval_join_pairs_at_once_and_then_forgets(spark, new_feed, new_job):
     views, orders = new_feed("user_id string, view_ms bigint"), new_feed("user_id string, order_ms bigint")
     around_order = Interval("order_ms", "view_ms", -5_000, 10_000)
@@ -113,6 +131,7 @@ ORDERED_OPERATORS = {
     "count window": lambda rows, ordered: every_nth(
         rows, ["user_id"], ["seq"], 2, ordered, sum=trailing(F.sum("value"), 4)
     ),
+    "watermark": lambda rows, ordered: with_watermark(rows, "seq", 2, "value", ordered),
     "running leader": lambda rows, ordered: with_running_leader(rows, "user_id", "seq", ordered),
 }
 
@@ -136,6 +155,20 @@ def test_ordered_operators_equal_their_batch_form_under_disorder(spark, new_feed
     assert_rows(job.outputs.read(LATE_ROWS), [])
 
 
+def test_the_ranking_changelog_continues_across_batches(spark, new_feed, new_job):
+    schema, views = "seq bigint, user_id string", list(enumerate("bacccabbaa"))
+    feed = new_feed(schema)
+
+    def step(batch):
+        batch.emit(top_changelog(batch.rows, "user_id", "seq", 2, Continuation(batch), batch.cache))
+
+    job = new_job(partial(start_steps, feed.stream, step))
+    for arrivals in batched(views, 5):
+        feed.send(*arrivals)
+        job.process()
+    assert_rows(job.outputs.read(), top_changelog(from_rows(spark, views, schema), "user_id", "seq", 2))
+
+
 def test_rows_behind_the_disorder_bound_go_to_the_late_output(new_feed, new_job):
     feed = new_feed(EVENTS)
     job = new_job(lambda folder: start_ordered(feed.stream, lambda rows, _: rows, folder, EventClock(10)))

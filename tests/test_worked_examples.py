@@ -19,9 +19,20 @@ from clicktide.plans import (
 from tests import odd_tables
 from tests.support import assert_rows
 
-HOME, CART, PRODUCT = "./home", "./cart", "./prod?id=100"
-CLICKS = [("mia", HOME), ("ann", CART), ("bo", PRODUCT), ("bo", CART), ("bo", HOME)]
-CLICKS += [("mia", HOME), ("bo", CART), ("bo", HOME), ("bo", PRODUCT)]
+HOME, CART = "./home", "./cart"
+
+# The sample click log: the user and url of nine views, one per second.
+CLICKS = [
+    ("Mary", "./home"),
+    ("Alice", "./cart"),
+    ("Bob", "./prod?id=100"),
+    ("Bob", "./cart"),
+    ("Bob", "./home"),
+    ("Mary", "./home"),
+    ("Bob", "./cart"),
+    ("Bob", "./home"),
+    ("Bob", "./prod?id=100"),
+]
 
 
 def numbered(rows):
@@ -34,13 +45,12 @@ def views_at(user, *times):
 
 @pytest.fixture(scope="module")
 def click_log(tmp_path_factory):
-    """Nine views, one per second."""
     views = [(seq, user, url, seq * 1_000, seq * 1_000) for seq, user, url in numbered(CLICKS)]
     return odd_tables.write(tmp_path_factory.mktemp("clicks"), page_views=views)
 
 
-def of_bo(result, *columns):
-    return result.where(F.col("user_id") == "bo").select(*columns)
+def of_bob(result, *columns):
+    return result.where(F.col("user_id") == "Bob").select(*columns)
 
 
 def test_top_urls_break_ties_by_url(spark, click_log):
@@ -50,22 +60,24 @@ def test_top_urls_break_ties_by_url(spark, click_log):
 
 
 def test_window_means_and_views_per_visitor(spark, click_log):
-    assert_rows(of_bo(traffic.window_avg_timestamp(spark, click_log), "avg_ts_ms"), [(3_500,), (7_250,)])
+    assert_rows(of_bob(traffic.window_avg_timestamp(spark, click_log), "avg_ts_ms"), [(3_500,), (7_250,)])
     assert_rows(traffic.window_pv_per_uv(spark, click_log).where("window_start_ms = 0"), [(0, 10_000, 9, 3, 3.0)])
 
 
 def test_a_pause_of_exactly_the_gap_continues_a_session(spark, click_log):
-    found = of_bo(sessions.user_sessions(spark, click_log, gap_ms=1_000), "session_start_ms", "session_end_ms", "views")
+    found = of_bob(
+        sessions.user_sessions(spark, click_log, gap_ms=1_000), "session_start_ms", "session_end_ms", "views"
+    )
     assert_rows(found, [(3_000, 6_000, 3), (7_000, 10_000, 3)])
 
 
 def test_frames_hold_the_last_four_views(spark, click_log):
-    frames = of_bo(profiles.moving_frame_stats(spark, click_log), "avg_ts_ms", "max_url_length")
+    frames = of_bob(profiles.moving_frame_stats(spark, click_log), "avg_ts_ms", "max_url_length")
     assert_rows(frames, [(3_000, 13), (3_500, 13), (4_000, 13), (4_750, 13), (6_000, 6), (7_250, 13)])
 
 
 def test_periodic_reports_are_cumulative_and_anchored_at_views(spark, click_log):
-    expected = [("bo", 6_000, 3), ("bo", 10_000, 6), ("mia", 4_000, 1), ("mia", 9_000, 2), ("ann", 5_000, 1)]
+    expected = [("Bob", 6_000, 3), ("Bob", 10_000, 6), ("Mary", 4_000, 1), ("Mary", 9_000, 2), ("Alice", 5_000, 1)]
     assert_rows(timers.stream_periodic_pv(spark, click_log, period_ms=3_000), expected)
 
 
@@ -76,19 +88,21 @@ def test_a_changelog_has_an_insert_per_user_and_a_pair_per_further_view(spark, c
 
 def test_sql_functions(spark, click_log):
     assert_rows(tables.sql_split_url(spark, click_log).select("piece_length"), [(6,)] * 11)
+    hashes = tables.sql_string_hash(spark, click_log).drop("seq").distinct()
+    assert_rows(hashes, [("Mary", 2_390_779), ("Alice", 63_350_368), ("Bob", 66_965)])
     means = tables.sql_weighted_average(spark, click_log).select("user_id", "avg_ts_ms")
-    assert_rows(means, [("bo", 6_000), ("mia", 3_500), ("ann", 2_000)])
+    assert_rows(means, [("Bob", 6_000), ("Mary", 3_500), ("Alice", 2_000)])
 
 
 def test_whoever_draws_level_takes_the_lead(spark, click_log):
     leaders = rankings.most_active_user(spark, click_log).where("seq <= 4 OR seq = 6")
-    expected = [(1, "mia", 1), (2, "ann", 1), (3, "bo", 1), (4, "bo", 2), (6, "bo", 3)]
+    expected = [(1, "Mary", 1), (2, "Alice", 1), (3, "Bob", 1), (4, "Bob", 2), (6, "Bob", 3)]
     assert_rows(leaders.select("seq", "leader_id", "leader_views"), expected)
 
 
 def test_an_interval_includes_both_bounds(spark, tmp_path):
-    views = numbered(views_at("bo", 14_999, 15_000, 30_000, 30_001) + views_at("ann", 20_000))
-    data = odd_tables.write(tmp_path, page_views=views, order_events=[(1, "bo", "o-1", "create", 20_000)])
+    views = numbered(views_at("Bob", 14_999, 15_000, 30_000, 30_001) + views_at("Alice", 20_000))
+    data = odd_tables.write(tmp_path, page_views=views, order_events=[(1, "Bob", "o-1", "create", 20_000)])
     assert_rows(orders.stream_interval_join(spark, data).select("view_ts_ms"), [(15_000,), (30_000,)])
 
 
@@ -100,7 +114,7 @@ def test_a_payment_exactly_at_the_deadline_is_too_late(spark, tmp_path):
         ("a", "pay", 900_999),
         ("b", "pay", 902_000),
     ]
-    data = odd_tables.write(tmp_path, order_events=numbered(("bo", *event) for event in events))
+    data = odd_tables.write(tmp_path, order_events=numbered(("Bob", *event) for event in events))
     outcomes = orders.order_timeouts(spark, data).select("order_id", "outcome", "deadline_ms")
     assert_rows(outcomes, [("a", "paid", 901_000), ("b", "timed_out", 902_000)])
 
@@ -121,25 +135,32 @@ def test_an_alarm_left_by_an_earlier_record_removes_a_later_one(spark, tmp_path)
 
 
 def test_a_success_breaks_a_run_of_failures_and_matches_overlap(spark, tmp_path):
-    attempts = [("ann", kind) for kind in ("fail", "success", "fail", "fail")] + [("bo", "fail")] * 4
+    attempts = [("Alice", kind) for kind in ("fail", "success", "fail", "fail")] + [("Bob", "fail")] * 4
     data = odd_tables.write(
         tmp_path, login_events=[(seq, user, None, kind, seq) for seq, user, kind in numbered(attempts)]
     )
-    assert_rows(logins.login_fail_sequences(spark, data).select("first_seq", "user_id"), [(5, "bo"), (6, "bo")])
+    assert_rows(logins.login_fail_sequences(spark, data).select("first_seq", "user_id"), [(5, "Bob"), (6, "Bob")])
 
 
 def test_a_new_rule_replaces_the_old(spark, tmp_path):
-    steps = [("ann", "login"), ("ann", "pay"), ("bo", "login"), ("bo", "order"), ("mia", "login"), ("mia", "pay")]
+    steps = [
+        ("Alice", "login"),
+        ("Alice", "pay"),
+        ("Bob", "login"),
+        ("Bob", "order"),
+        ("Mary", "login"),
+        ("Mary", "pay"),
+    ]
     actions = [(seq, user, action, seq) for seq, user, action in numbered(steps)]
     data = odd_tables.write(
         tmp_path, user_actions=actions, action_rules=[(1, "login", "pay", 0), (2, "login", "order", 3)]
     )
-    assert_rows(rules.stream_rule_match(spark, data).select("user_id", "rule_id"), [("ann", 1), ("bo", 2)])
+    assert_rows(rules.stream_rule_match(spark, data).select("user_id", "rule_id"), [("Alice", 1), ("Bob", 2)])
 
 
 def test_late_views_give_partial_reports_when_time_next_advances(spark, tmp_path):
     data = odd_tables.write(
-        tmp_path, page_views=numbered(views_at("bo", 1_000, 10_000, 2_000, 10_000, 3_000, 10_001, 4_000))
+        tmp_path, page_views=numbered(views_at("Bob", 1_000, 10_000, 2_000, 10_000, 3_000, 10_001, 4_000))
     )
     reports = lateness.state_window_count(spark, data).select("window_end_ms", "firing", "fired_seq", "views")
     assert_rows(reports, [(10_000, 1, 2, 1), (10_000, 2, 6, 2), (10_000, 3, None, 1), (20_000, 1, None, 3)])

@@ -67,6 +67,6 @@ def condense_weighted(rows: DataFrame, keys: Sequence[str], **pairs: tuple[Colum
         neighbour = mean + F.signum(remainder).cast("bigint")
         at_mean += [mean.alias(f"{name}_value"), (total_weight - F.abs(remainder)).alias(f"{name}_weight")]
         beside_mean += [neighbour.alias(f"{name}_value"), F.abs(remainder).alias(f"{name}_weight")]
-    # Spark would judge these rows by their few bytes and give all the Python calls to a few tasks.
+    # Spark would go by the few bytes of these rows and give all the Python calls to a few tasks.
     groups = rows.groupBy(*keys).agg(*sums).repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
     return groups.select(*keys, F.inline(F.array(F.struct(*at_mean), F.struct(*beside_mean))))

@@ -107,11 +107,11 @@ def _iterate(
     spark = flows.sparkSession
     scores = from_rows(spark, [(_HUB, even_share)], "node string, score double")
     restart = F.when(F.col("target") == _HUB, (1 - damping) * even_share).otherwise(0.0)
-    busy = BusyKeys.find(flows, scores, "node").all_on_left().left
-    join_keys = ["node", LANE] if busy else ["node"]
     # The layout is fixed for all iterations, so there is nothing for adaptive execution to decide.
     width = max(spark.sparkContext.defaultParallelism, max_flows // _FLOWS_PER_TASK)
     with overridden(spark, {"spark.sql.shuffle.partitions": str(width), "spark.sql.adaptive.enabled": "false"}):
+        busy = BusyKeys.find(flows, scores, "node").left
+        join_keys = ["node", LANE] if busy else ["node"]
         laid_out = with_lanes(flows, "node", spread=busy, copied={}).repartition(*join_keys).persist()
         try:
             for iteration in range(1, iterations + 1):

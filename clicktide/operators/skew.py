@@ -8,9 +8,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Below this many rows, splitting a group costs more than it saves.
+# Smaller groups are never split. The default is low, so that a trial on little data shows the plan of a real run.
 MIN_TASK_ROWS_SETTING = "spark.clicktide.skew.minTaskRows"
-DEFAULT_MIN_TASK_ROWS = 20_000
+DEFAULT_MIN_TASK_ROWS = 1_000
 
 MAX_TASK_ROWS = 4_000_000
 MAX_LARGE_GROUPS = 100_000
@@ -20,6 +20,7 @@ MAX_BROADCAST_ROWS = 100_000
 LANE = "_lane"
 
 _TASKS_PER_CORE = 16
+_SAMPLES_PER_BUSY_KEY = 128
 _SAMPLES_PER_LANE = 32
 
 
@@ -28,9 +29,12 @@ def task_rows(spark: SparkSession, total_rows: int) -> int:
 
     At most ``MAX_LARGE_GROUPS`` groups can be larger than this, whatever the input.
     """
-    smallest = int(spark.conf.get(MIN_TASK_ROWS_SETTING, str(DEFAULT_MIN_TASK_ROWS)))
     fair_share = total_rows // (_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    return max(smallest, min(fair_share, MAX_TASK_ROWS), total_rows // MAX_LARGE_GROUPS)
+    return max(_min_task_rows(spark), min(fair_share, MAX_TASK_ROWS), total_rows // MAX_LARGE_GROUPS)
+
+
+def _min_task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_TASK_ROWS_SETTING, str(DEFAULT_MIN_TASK_ROWS)))
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -56,17 +60,17 @@ class BusyKeys:
 
     @classmethod
     def find(cls, left: DataFrame, right: DataFrame, key: str) -> BusyKeys:
-        """Judge the non-null keys by a sample, whose size allows for about ``MAX_BUSY_KEYS`` of them at most."""
+        """Find the non-null keys that would fill a shuffle partition on their own, from a sample of fixed size."""
         spark = left.sparkSession
         keys = left.select(key, F.lit(1).alias("side")).union(right.select(key, F.lit(-1)))
-        total = keys.count()
-        lane_rows = max(task_rows(spark, total), total // MAX_BUSY_KEYS, _SAMPLES_PER_LANE)
-        if total <= lane_rows:
+        total, width = keys.count(), shuffle_width(spark)
+        busy_rows = max(_min_task_rows(spark), total // min(width, MAX_BUSY_KEYS), _SAMPLES_PER_BUSY_KEY)
+        if total <= busy_rows:
             return cls()
-        sample = keys.sample(_SAMPLES_PER_LANE / lane_rows, seed=0).where(F.col(key).isNotNull())
-        lanes = F.least(F.ceil(F.count("*") / _SAMPLES_PER_LANE), F.lit(shuffle_width(spark)))
-        sizes = sample.groupBy(key).agg(lanes.alias("lanes"), (F.sum("side") >= 0).alias("is_left"))
-        busy = sizes.where(F.col("lanes") > 1).collect()
+        sample = keys.sample(_SAMPLES_PER_BUSY_KEY / busy_rows, seed=0).where(F.col(key).isNotNull())
+        sizes = sample.groupBy(key).agg(F.count("*").alias("samples"), (F.sum("side") >= 0).alias("is_left"))
+        lanes = F.least(F.ceil(F.col("samples") / _SAMPLES_PER_LANE), F.lit(width))
+        busy = sizes.where(F.col("samples") > _SAMPLES_PER_BUSY_KEY).withColumn("lanes", lanes).collect()
         return cls(*({row[key]: row.lanes for row in busy if row.is_left == side} for side in (True, False)))
 
     def all_on_left(self) -> BusyKeys:

@@ -103,10 +103,10 @@ def late_correction_merge(
     is_too_late = F.col("timeliness") == TOO_LATE
     with scratch_folder(spark, "timeliness") as scratch:
         views = read_views(spark, data_dir, require=["url"]).drop("user_id")
-        judged = materialize(lateness.with_timeliness(views, "seq", policy), "views", scratch)
-        live = window_counts(judged.where(~is_too_late), tumbling(policy.size_ms), ["url"])
+        classified = materialize(lateness.with_timeliness(views, "seq", policy), "views", scratch)
+        live = window_counts(classified.where(~is_too_late), tumbling(policy.size_ms), ["url"])
         table.upsert(live.select("url", *BOUNDS, F.col("views").alias("live_views"), "views"))
-        missed = SnapshotTable(spark, f"{output}/too_late").replace(judged.where(is_too_late))
+        missed = SnapshotTable(spark, f"{output}/too_late").replace(classified.where(is_too_late))
     lateness.merge_late_rows(table, missed, "url", policy.size_ms)
     repairs = {"inserted": F.col("live_views") == 0, "kept": F.col("live_views") == F.col("views")}
     return table.read().withColumn("repair", first_match(repairs, "updated"))

@@ -17,6 +17,8 @@ from clicktide.sinks.tables import PartLog
 
 ship_with_tasks(__name__)
 
+_VERSION = "_version"
+
 
 class KeyValueStore(Protocol):
     def upsert(self, entries: DataFrame) -> None:
@@ -27,7 +29,7 @@ class KeyValueTable:
     """A store in shared storage. An upsert writes only its own entries, and readers take each key's newest.
 
     After ``compact_after`` upserts the entries are merged into one full copy, so that a read never
-    opens more parts than that.
+    opens more parts than that. The merged parts last until the next merge, for readers that are under way.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16) -> None:
@@ -40,29 +42,29 @@ class KeyValueTable:
         """Set the value of each key in ``entries``. A version that is already stored is kept as it is."""
         if version is None:
             version = max(self._changes.next_number(), self._full_copies.next_number())
-        self._changes.publish(entries, version)
-        if len(self._live_parts(version + 1)) > self._compact_after:
-            self._full_copies.publish(self.read(version + 1), version)
+        self._changes.publish(_stamped(entries, version), version)
+        if sum(map(len, self._live_parts(version + 1).values())) > self._compact_after:
+            self._full_copies.publish(_stamped(self.read(version + 1), version), version)
+            self.retire(version)
 
     def exists(self, before: int | None = None) -> bool:
         return bool(self._live_parts(before))
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """One row per key: now, or just before the given version; all keys, or those found in ``among``."""
-        parts = [log.read([number]).withColumn("_version", F.lit(number)) for log, number in self._live_parts(before)]
+        parts = self._live_parts(before)
         if not parts:
             raise FileNotFoundError(f"nothing has been written to {self._changes.folder.path}")
-        entries = reduce(DataFrame.unionByName, parts)
+        entries = reduce(DataFrame.unionByName, (log.read(numbers) for log, numbers in parts.items()))
         if among is not None:
             wanted = among.select(*(F.col(key).alias(f"_wanted_{key}") for key in self.keys)).distinct()
-            entries = entries.join(
-                wanted, [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in self.keys], "semi"
-            )
-        if len(parts) == 1:
-            return entries.drop("_version")
-        values = [name for name in entries.columns if name not in (*self.keys, "_version")]
-        newest = entries.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_version").alias("_newest"))
-        return newest.select(*self.keys, "_newest.*")
+            is_wanted = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in self.keys]
+            entries = entries.join(wanted, is_wanted, "semi")
+        if sum(map(len, parts.values())) == 1:
+            return entries.drop(_VERSION)
+        values = [name for name in entries.columns if name not in (*self.keys, _VERSION)]
+        newest = entries.groupBy(*self.keys).agg(*(F.max_by(name, _VERSION).alias(name) for name in values))
+        return newest.select(*(name for name in entries.columns if name != _VERSION))
 
     def retire(self, before: int) -> None:
         """Free what this object wrote and ``read(before)`` no longer needs."""
@@ -70,10 +72,15 @@ class KeyValueTable:
             self._full_copies.retire(merged)
             self._changes.retire(merged + 1)
 
-    def _live_parts(self, before: int | None) -> list[tuple[PartLog, int]]:
+    def _live_parts(self, before: int | None) -> dict[PartLog, list[int]]:
+        """The latest full copy and the changes since, as far as there are any."""
         merged = self._full_copies.numbers(before)[-1:]
         later = [number for number in self._changes.numbers(before) if number > max(merged, default=-1)]
-        return [(self._full_copies, number) for number in merged] + [(self._changes, number) for number in later]
+        return {log: numbers for log, numbers in ((self._full_copies, merged), (self._changes, later)) if numbers}
+
+
+def _stamped(entries: DataFrame, version: int) -> DataFrame:
+    return entries.withColumn(_VERSION, F.lit(version).cast("bigint"))
 
 
 @dataclass(frozen=True)

@@ -38,13 +38,14 @@ class RollingArchive:
         self._spool = PartLog(spark, (Folder(spark, path) / "open").path)
         self._finished = PartLog(spark, (Folder(spark, path) / "finished").path)
         self._finished.folder.create()
+        self._first_open = self._finished.next_number()
         self._lock = RLock()
 
     def append(self, lines: DataFrame, batch_number: int) -> None:
         """Add the single text column of a micro-batch to the open files. A repeated batch is ignored."""
         with self._lock:
             self.roll_if_due()
-            if batch_number >= self._finished.next_number() and not lines.isEmpty():
+            if batch_number >= self._first_open and not lines.isEmpty():
                 self._spool.publish_with(lines.write.text, batch_number)
                 self.roll_if_due()
 
@@ -73,12 +74,12 @@ class RollingArchive:
             session.conf.set("spark.sql.files.openCostInBytes", "1")
             lines = session.read.text([self._spool.part(number).path for number in numbers])
             self._finished.publish_with(lines.write.text, numbers[-1])
-            self._spool.retire(numbers[-1] + 1)
+            self._first_open = numbers[-1] + 1
+            self._spool.retire(self._first_open)
 
     def read(self) -> DataFrame:
         """The ``line`` rows of all finished files."""
         return read_lines(self._spark, self._finished.folder.path).drop(PART)
 
     def _open_numbers(self) -> list[int]:
-        first_open = self._finished.next_number()
-        return [number for number in self._spool.numbers() if number >= first_open]
+        return [number for number in self._spool.numbers() if number >= self._first_open]

@@ -93,8 +93,8 @@ def declare_click_table(spark: SparkSession, name: str, path: str) -> None:
     """Declare the view ``name`` over headerless CSV click files, and ``<name>_malformed`` over their bad lines.
 
     The columns are ``user_id``, ``url``, ``ts_ms`` and the computed ``event_time``. The files are split
-    as text because Spark's CSV reader hides blank lines, accepts digits of other scripts, and judges
-    the number of fields by the columns that a query happens to select.
+    as text because Spark's CSV reader hides blank lines, accepts digits of other scripts, and checks
+    the number of fields against the columns that a query happens to select.
     """
     lines = separate(parse_csv_clicks(read_lines(spark, path)))
     lines.clicks.withColumn("event_time", event_time(F.col("ts_ms"))).createOrReplaceTempView(name)

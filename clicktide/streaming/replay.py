@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.functions.numeric import with_range_number
-from clicktide.operators.skew import DEFAULT_MIN_TASK_ROWS
 from clicktide.session import overridden
 from clicktide.storage import Folder, new_path, scratch_folder
 from clicktide.streaming.clock import END_OF_INPUT, EventClock
@@ -24,6 +23,7 @@ DEFAULT_MIN_BATCHES = 3
 
 _BATCH_ROWS_PER_CORE = 2_000_000
 _MAX_BATCHES = 1_000
+_MIN_FILE_ROWS = 20_000
 _BATCH = "replay_batch"
 
 # Up to this many batches, each task may write to all of them without making too many small files.
@@ -63,7 +63,7 @@ class Replay:
         total = positions.count()
         fewest = int(self._spark.conf.get(MIN_BATCHES_SETTING, str(DEFAULT_MIN_BATCHES)))
         self._batches = max(fewest, min(_MAX_BATCHES, ceil(total / (cores * _BATCH_ROWS_PER_CORE))))
-        self._file_rows = max(DEFAULT_MIN_TASK_ROWS, total // (self._batches * cores))
+        self._file_rows = max(_MIN_FILE_ROWS, total // (self._batches * cores))
 
         shares = [number / self._batches for number in range(self._batches)]
         earliest, starts = positions.agg(F.min(order), F.percentile_approx(order, shares, 100 * self._batches)).first()

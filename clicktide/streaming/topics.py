@@ -75,8 +75,8 @@ def start_click_relay(
         clicks = parse_clicks(unread_records(batch).withColumn("line", decode_utf8(F.col("payload"))))
         message = render_event(F.col("user_id"), F.col("url"), F.col("ts_ms"))
         problem = F.when(F.col("payload").isNull(), "no_payload").otherwise(F.coalesce("problem", F.lit("bad_year")))
-        judged = batch.cache(clicks.select(*RECORD_ID, "payload", message.alias("message"), problem.alias("problem")))
-        batch.emit(judged.where(F.col("message").isNull()).drop("message"), QUARANTINE)
-        (publish or batch.emit)(judged.where(F.col("message").isNotNull()).select(*RECORD_ID, "message"))
+        checked = batch.cache(clicks.select(*RECORD_ID, "payload", message.alias("message"), problem.alias("problem")))
+        batch.emit(checked.where(F.col("message").isNull()).drop("message"), QUARANTINE)
+        (publish or batch.emit)(checked.where(F.col("message").isNotNull()).select(*RECORD_ID, "message"))
 
     return start_steps(records, step, folder)

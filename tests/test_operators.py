@@ -93,6 +93,16 @@ def test_page_rank_shares_out_the_score_of_dead_ends(spark):
     assert scores == pytest.approx({"a": common, "": common + 0.85 / 3, "alone": common})
 
 
+def test_page_rank_spreads_a_page_that_links_to_everything(spark):
+    pages = 1_000
+    arrivals = spark.range(pages).selectExpr("string(id) AS url", "if(id > 0, '0', NULL) AS source")
+    portal = 1 / pages
+    for _ in range(6):
+        portal = (0.15 + 0.85 * (1 - portal)) / pages
+    expected = {str(page): (1 - portal) / (pages - 1) for page in range(1, pages)} | {"0": portal}
+    assert dict(rows_of(page_rank(arrivals, "url", "source", iterations=6))) == pytest.approx(expected, rel=1e-10)
+
+
 def test_a_caller_supplies_the_table_aggregate(spark):
     extremes = TableAggregate(
         shrink=lambda values: F.array(F.array_min(values), F.array_max(values)),

@@ -21,7 +21,7 @@ from clicktide.operators.transforms import union_labelled
 from clicktide.operators.windows import BOUNDS, END, START, tumbling, window_counts
 from clicktide.sinks.keyvalue import KeyValueTable
 from clicktide.sources.tables import filled
-from clicktide.storage import materialize
+from clicktide.storage import materialize, scratch_folder
 
 ON_TIME = "on_time"
 LATE = "late"
@@ -112,23 +112,30 @@ def partial_reports(rows: DataFrame, key: str, order: str, size_ms: int, time: s
     key and window.
     """
     fired = f"fired_{order}"
-    marked = materialize(with_watermark(rows.select(key, order, time), order, time=time), "watermarks")
-    # Time has to pass both the window and everything seen so far. Inverted times turn the search for
-    # the first row at or above that point into an as-of join.
-    due_ms = F.greatest(F.col(END), F.col("watermark_ms") + 1)
-    waiting = tumbling(size_ms).assign(marked, time).select(key, *BOUNDS, order, F.bitwise_not(due_ms).alias("_due"))
-    advancing = marked.where(F.col("watermark_ms").isNull() | (F.col(time) > F.col("watermark_ms"))).select(
-        F.bitwise_not(time).alias("_reached"), F.col(order).alias(fired)
-    )
-    reports = (
-        join_latest(waiting, advancing, [], time="_due", row_id=order, since="_reached", version_id=fired)
-        .groupBy(key, *BOUNDS, fired)
-        .agg(F.count("*").alias("views"), F.min(order).alias("_first_row"))
-    )
-    numbered = with_ordered(materialize(reports, "reports"), [key, START], ["_first_row"], firing=running_count())
+    with scratch_folder(rows.sparkSession, "watermarks") as scratch:
+        marked = materialize(with_watermark(rows.select(key, order, time), order, time=time), "rows", scratch)
+        counts = (
+            _with_reporting_row(tumbling(size_ms).assign(marked, time), order, time, fired)
+            .groupBy(key, *BOUNDS, fired)
+            .agg(F.count("*").alias("views"), F.min(order).alias("_first_row"))
+        )
+        reports = materialize(counts, "reports")
+    numbered = with_ordered(reports, [key, START], ["_first_row"], firing=running_count())
     return numbered.select(key, *BOUNDS, "firing", fired, "views")
 
 
+def _with_reporting_row(marked: DataFrame, order: str, time: str, name: str) -> DataFrame:
+    """Add the first row whose time passes both a row's window and everything seen before that row.
+
+    Inverted times turn this forward search into an as-of join.
+    """
+    watermark_ms = F.col("watermark_ms")
+    waiting = marked.withColumn("_due", F.bitwise_not(F.greatest(END, watermark_ms + 1))).drop(time, "watermark_ms")
+    advancing = marked.where(watermark_ms.isNull() | (F.col(time) > watermark_ms))
+    advances = advancing.select(F.bitwise_not(time).alias("_reached"), F.col(order).alias(name))
+    return join_latest(waiting, advances, [], time="_due", row_id=order, since="_reached", version_id=name)
+
+
 def merge_late_rows(table: KeyValueTable, too_late: DataFrame, key: str, size_ms: int, time: str = "ts_ms") -> None:
     """Add all too-late rows to a table of ``live_views`` and ``views`` per key and window.
 

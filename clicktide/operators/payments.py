@@ -27,6 +27,7 @@ APP = 0
 PROVIDER = 1
 APP_ALARM = 2
 PROVIDER_ALARM = 3
+ALARMS = (APP_ALARM, PROVIDER_ALARM)
 
 TIMELINE_ORDER = ("ts_ms", "kind", "record_id")
 
@@ -152,7 +153,7 @@ def _play_by_neighbours(entries: DataFrame) -> DataFrame:
     """
     kind, last, kind_before_last = F.col("kind"), F.col("_last"), F.col("_kind_before_last")
     removes_app = (last["kind"] == APP) & (kind != APP)
-    removes_notice = (last["kind"] == PROVIDER) & ~kind_before_last.eqNullSafe(APP) & (kind >= APP_ALARM)
+    removes_notice = (last["kind"] == PROVIDER) & ~kind_before_last.eqNullSafe(APP) & kind.isin(*ALARMS)
     looked_back = with_ordered(
         entries, ["order_id"], TIMELINE_ORDER, _last=previous(
             F.struct(*TIMELINE_ORDER)
@@ -181,7 +182,7 @@ def _scan_timelines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             happened.append((kind, record_id) not in alarms_never_set)
             if not happened[-1]:
                 alarms_never_set.remove((kind, record_id))
-            elif kind >= APP_ALARM:
+            elif kind in ALARMS:
                 removed, waiting = waiting, None
             elif waiting is not None and waiting[1] != kind:
                 removed, waiting = waiting, None

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 MIN_TASK_ROWS_SETTING = "spark.clicktide.skew.minTaskRows"
 DEFAULT_MIN_TASK_ROWS = 1_000
 
+# As many rows of one group as a task sorts comfortably.
 MAX_TASK_ROWS = 4_000_000
+
+# Bounds on what is broadcast or collected. They change how work is spread, never what it returns.
 MAX_LARGE_GROUPS = 100_000
 MAX_BUSY_KEYS = 1_000
 MAX_BROADCAST_ROWS = 100_000

@@ -10,7 +10,7 @@ from clicktide.models.order_timeout import TimeoutModel, label_orders, with_trai
 from clicktide.operators.ordered import nth_smallest
 from clicktide.plans.orders import PAY_WITHIN_MS
 from clicktide.sources.tables import read_table, read_views
-from clicktide.storage import materialize
+from clicktide.storage import materialize, scratch_folder
 
 
 def order_timeout_model(spark: SparkSession, data_dir: str, *, within_ms: int = PAY_WITHIN_MS) -> DataFrame:
@@ -18,9 +18,11 @@ def order_timeout_model(spark: SparkSession, data_dir: str, *, within_ms: int =
 
     The model learns only from orders whose outcome was known when the first half ended.
     """
-    labelled = materialize(label_orders(read_table(spark, data_dir, "order_events"), within_ms), "orders")
-    cutoff_ms = _value_at(labelled, "created_ms", (labelled.count() + 1) // 2)
-    orders = materialize(with_trail(labelled, read_views(spark, data_dir)), "order-trails")
+    events = read_table(spark, data_dir, "order_events")
+    with scratch_folder(spark, "labels") as scratch:
+        labelled = materialize(label_orders(events, within_ms), "orders", scratch)
+        cutoff_ms = _value_at(labelled, "created_ms", (labelled.count() + 1) // 2)
+        orders = materialize(with_trail(labelled, read_views(spark, data_dir)), "order-trails")
     model = TimeoutModel.fit(orders.where(F.col("created_ms") <= cutoff_ms - within_ms))
     scored = model.score(orders.where(F.col("created_ms") > cutoff_ms))
     return scored.select("order_id", "created_ms", "timed_out", "risk")

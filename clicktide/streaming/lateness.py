@@ -67,21 +67,22 @@ def count_with_corrections(batch: MicroBatch, rows: DataFrame, key: str, order:
 
 def _advance_watermark(batch: MicroBatch, rows: DataFrame, policy: LatenessPolicy) -> tuple[Column, Column]:
     """The watermark before and after this batch; null while no row has arrived."""
-    kept = batch.kept("watermark")
-    was_ms = F.lit(None if kept is None else kept.first()[0]).cast("bigint")
-    now = rows.agg(F.greatest(F.try_subtract(F.max("ts_ms"), F.lit(policy.delay_ms)), was_ms)).first()
-    batch.keep("watermark", from_rows(rows.sparkSession, [now], "watermark_ms bigint"))
-    return was_ms, F.lit(now[0]).cast("bigint")
+    mark_ms = F.try_subtract("ts_ms", F.lit(policy.delay_ms)).alias("watermark_ms")
+    marks = batch.with_kept("watermark", rows.select(mark_ms, F.lit(False).alias("is_kept")))
+    was_ms, now_ms = marks.agg(F.max(F.when(F.col("is_kept"), F.col("watermark_ms"))), F.max("watermark_ms")).first()
+    batch.keep("watermark", from_rows(rows.sparkSession, [(now_ms, True)], marks.schema))
+    return F.lit(was_ms).cast("bigint"), F.lit(now_ms).cast("bigint")
 
 
 def _corrections(closed: DataFrame, late: DataFrame, key: str, order: str) -> DataFrame:
     """One firing per late row, counting on from where its window stood."""
     standings = closed.withColumns({"_is_row": F.lit(0), order: F.lit(0)})
-    entries = standings.unionByName(late.withColumn("_is_row", F.lit(1)))
+    arrivals = late.withColumn("_is_row", F.lit(1))
     counted = with_ordered(
-        entries,
+        standings.unionByName(arrivals),
         [key, START],
         ["_is_row", order],
+        plan_from=arrivals,
         firing=running_sum(F.col(LATE)),
         views=running_sum(F.col(ON_TIME) + F.col(LATE)),
     )

@@ -20,6 +20,11 @@ def floor_to(time_ms: Column, step_ms: int) -> Column:
     return time_ms - F.pmod(time_ms, F.lit(step_ms))
 
 
+def has_floor(time_ms: Column, step_ms: int) -> Column:
+    """Whether :func:`floor_to` stays within 64 bits."""
+    return F.try_subtract(time_ms, F.pmod(time_ms, F.lit(step_ms))).isNotNull()
+
+
 def next_multiple(time_ms: Column, step_ms: int) -> Column:
     """The smallest multiple of ``step_ms`` above the time; null if that exceeds 64 bits."""
     return F.try_add(time_ms, step_ms - F.pmod(time_ms, F.lit(step_ms)))

@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import HOUR, floor_to
+from clicktide.functions.time import HOUR, floor_to, has_floor
 from clicktide.operators.ranking import top_per_group
 from clicktide.operators.transforms import union_labelled
 from clicktide.operators.windows import with_views_per_visitor
 from clicktide.sinks.files import export_lines
 from clicktide.sinks.tables import SnapshotTable
-from clicktide.sources.lines import CLICK_FIELDS, ingest, parse_clicks, read_lines
+from clicktide.sources.lines import CLICK_FIELDS, ingest, parse_clicks, read_lines, require_time
 from clicktide.sources.tables import filled, read_table, read_views
 from clicktide.storage import new_path
 from clicktide.streaming.queries import QUARANTINE
@@ -37,9 +37,8 @@ def hourly_traffic_report(
     """Turn raw click files into a stored report of each hour's views, visitors and top url."""
     output = output or new_path(spark, "hourly-traffic")
     lines = read_lines(spark, source or export_lines(read_table(spark, data_dir, "click_lines")))
-    clicks = ingest(parse_clicks(lines), f"{output}/lines").clicks.withColumn(
-        "hour_start_ms", floor_to(F.col("ts_ms"), HOUR)
-    )
+    parsed = require_time(parse_clicks(lines), has_floor(F.col("ts_ms"), HOUR))
+    clicks = ingest(parsed, f"{output}/lines").clicks.withColumn("hour_start_ms", floor_to(F.col("ts_ms"), HOUR))
     totals = clicks.groupBy("hour_start_ms").agg(
         F.count("*").alias("views"), F.count_distinct("user_id").alias("visitors")
     )

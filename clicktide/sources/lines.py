@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.text import parse_long, strip_padding
@@ -46,6 +46,11 @@ def parse_csv_clicks(lines: DataFrame) -> DataFrame:
     return _with_fields(lines).select(*lines.columns, *texts, "ts_ms", problem.alias("problem"))
 
 
+def require_time(parsed: DataFrame, is_usable: Column) -> DataFrame:
+    """Give a ``problem`` also to lines whose time a job cannot work with, so that one of them does not fail it."""
+    return parsed.withColumn("problem", F.coalesce("problem", F.when(~is_usable, "time_out_of_range")))
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
     names = ("user_id", "url", "_time_text", "_rest")
     fields = {name: strip_padding(F.get("_pieces", index)) for index, name in enumerate(names)}

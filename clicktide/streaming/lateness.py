@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clicktide.functions.time import has_floor, next_multiple
 from clicktide.operators.lateness import LATE, ON_TIME, TOO_LATE, LatenessPolicy, with_watermark
 from clicktide.operators.ordered import running_sum, with_ordered
 from clicktide.operators.windows import BOUNDS, END, START, tumbling
-from clicktide.sources.lines import parse_clicks, separate
+from clicktide.sources.lines import parse_clicks, require_time, separate
 from clicktide.sources.tables import from_rows
 from clicktide.streaming.queries import QUARANTINE, MicroBatch, start_steps
 
@@ -23,9 +24,11 @@ def start_corrected_counts(lines: DataFrame, policy: LatenessPolicy, folder: str
 
     The outputs are ``results`` and ``too_late`` as in :func:`count_with_corrections`, and ``quarantine``.
     """
+    time_ms = F.col("ts_ms")
+    has_window = has_floor(time_ms, policy.size_ms) & next_multiple(time_ms, policy.size_ms).isNotNull()
 
     def step(batch: MicroBatch) -> None:
-        parsed = separate(batch.cache(parse_clicks(batch.rows)))
+        parsed = separate(batch.cache(require_time(parse_clicks(batch.rows), has_window)))
         batch.emit(parsed.quarantine, QUARANTINE)
         count_with_corrections(batch, parsed.clicks, "url", "line_no", policy)
 

@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import MINUTE
+from clicktide.functions.time import HOUR, MINUTE
 from clicktide.operators.lateness import merge_late_rows
 from clicktide.operators.windows import BOUNDS
 from clicktide.plans import delivery, delivery_sql, ingest, lateness, rankings, rankings_sql, tables
@@ -26,6 +26,7 @@ from clicktide.sources.tables import from_rows, read_table, stream_views
 from clicktide.storage import SHARED_FOLDER_SETTING, materialize, scratch_folder, shared_root
 from clicktide.streaming.delivery import start_inserts, watch_archive
 from clicktide.streaming.queries import QUARANTINE, Outputs, drain
+from tests import odd_tables
 from tests.support import assert_rows, query, rows_of
 
 
@@ -69,6 +70,17 @@ def test_strict_parsing_fails_on_a_bad_line_and_publishes_nothing(spark, odd_dir
     assert not SnapshotTable(spark, str(tmp_path)).exists()
 
 
+def test_a_time_whose_window_exceeds_64_bits_is_quarantined(spark, tmp_path):
+    lowest, highest = (f"bo,./a,{time_ms}" for time_ms in (-(2**63), 2**63 - 1))
+    data = odd_tables.write(tmp_path, click_lines=[(1, "web", lowest), (2, "web", highest), (3, "web", "bo,./a,5")])
+    counts = lateness.stream_late_data_counts(spark, data, output=str(tmp_path / "job"))
+    assert_rows(counts, [("./a", 0, 10_000, 0, 1)])
+    rejected = Outputs(spark, str(tmp_path / "job")).read(QUARANTINE).select("line", "problem")
+    assert_rows(rejected, [(lowest, "time_out_of_range"), (highest, "time_out_of_range")])
+    last_hour_ms = (2**63 - 1) // HOUR * HOUR
+    assert_rows(ingest.hourly_traffic_report(spark, data).select("hour_start_ms"), [(0,), (last_hour_ms,)])
+
+
 def test_malformed_csv_lines_are_quarantined_with_their_text(spark, tmp_path):
     source = export_lines(lines(spark, 'bo, "a\\, 1', "bo,,", "", "bo,a,1,", "bo,a,x"))
     exported = tables.csv_table_export(spark, "", user="bo", source=source, output=str(tmp_path))

@@ -130,7 +130,7 @@ class Replay:
             query = start()
         try:
             for number in numbers:
-                if number < self._batches or any(progress.stateOperators for progress in query.recentProgress[-1:]):
+                if number < self._batches or not _is_stateless(query):
                     self._deliver(number)
                     query.processAllAvailable()
         finally:
@@ -141,3 +141,9 @@ class Replay:
             staged = folder / "staged" / f"{_BATCH}={number}"
             if staged.exists():
                 staged.rename_to(folder / "inbox" / str(number))
+
+
+def _is_stateless(query: StreamingQuery) -> bool:
+    """Whether the query is known to keep no state in Spark, and so needs no batch after its end marker."""
+    reports = query.recentProgress
+    return bool(reports) and not any(report.stateOperators for report in reports)

@@ -53,9 +53,9 @@ def drain_timers(query: StreamingQuery) -> None:
         if progress is None or not progress.stateOperators:
             return False
         inputs = [source for source in progress.sources if not source.description.startswith("RateStream")]
-        return not any(source.numInputRows for source in inputs) and not any(
-            state.numRowsTotal for state in progress.stateOperators
-        )
+        new_rows = sum(source.numInputRows for source in inputs)
+        pending_timers = sum(state.numRowsTotal for state in progress.stateOperators)
+        return new_rows == 0 and pending_timers == 0
 
     try:
         while not is_done() and not query.awaitTermination(_POLL_SECONDS):

@@ -31,6 +31,7 @@ from clicktide.llm.runtime import (
     shuffle_partitions,
     stored,
     text_bytes,
+    text_digest,
     whole_groups,
     with_computed,
     with_looked_up,
@@ -108,9 +109,16 @@ def _earliest(contexts: DataFrame) -> DataFrame:
     return contexts.groupBy("context", "lead").agg(origin).select("context", "lead", "origin.*")
 
 
-def _contexts(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
+def _originals(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The documents with suspects, but only the earliest of equal texts: nothing in a later copy can be first."""
+    suspected = texts.join(suspects.hint("shuffle_hash"), _DOCUMENT)
+    earliest = F.min_by(F.struct(*suspected.columns), "doc_id").alias("earliest")
+    return suspected.groupBy(text_digest()).agg(earliest).select("earliest.*")
+
+
+def _contexts(originals: DataFrame, window: int) -> DataFrame:
     """The distinct suspect phrases with the text that their windows reach, and the shard of each."""
-    places = texts.join(suspects.hint("shuffle_hash"), _DOCUMENT).withColumn("place", F.explode("suspects"))
+    places = originals.withColumn("place", F.explode("suspects"))
     place = F.col("place")
     start, windows = F.shiftright(place, 32), F.shiftright(place, 16).bitwiseAND(0xFFFF)
     context = F.substring("text", (start + 1).cast("int"), (windows + window - 1).cast("int"))
@@ -178,7 +186,8 @@ def find_repeats(documents: DataFrame, min_bytes: int = 100, *, max_shard_contex
     texts = documents.where(doc_id.isNotNull()).select(doc_id, _variant().alias("variant"), text_bytes().alias("text"))
     with scratch_folder(documents.sparkSession, "repeat-search") as scratch:
         suspects = stored(_suspects(texts, min_bytes), "suspects", scratch)
-        contexts = stored(_contexts(texts, suspects, min_bytes), "contexts", scratch)
+        originals = stored(_originals(texts, suspects), "originals", scratch)
+        contexts = stored(_contexts(originals, min_bytes), "contexts", scratch)
         firsts = (
             _with_small_shards(contexts, min_bytes, max_shard_contexts, scratch)
             .repartition("shard")

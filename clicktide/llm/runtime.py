@@ -19,8 +19,11 @@ from clicktide.storage import Folder, materialize
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
-# Once a step is stored nothing reads its shuffle again, so Spark may free that disk space at once.
-_STORED_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STORED_STEP_SETTINGS = {
+    # Once a step is stored nothing reads its shuffle again, so Spark may free that disk space at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def text_bytes() -> Column:

@@ -1,6 +1,6 @@
 """A toxicity classifier that is trained not to react to the mere mention of a group.
 
-It is a sparse logistic regression with counterfactual logit pairing (Garg et al., 2019): each labelled text that names
+It is a logistic regression with counterfactual logit pairing (Garg et al., 2019): each labelled text that names
 a group is also rewritten to name other groups, and any change in its score is penalised.
 """
 
@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.llm.arrays import fingerprints, owners, run_heads
+from clicktide.llm.minhash import MinHash
 from clicktide.llm.runtime import Columns, stored, text_bytes, with_block_results
-from clicktide.llm.texts import ALPHANUMERIC, TextBlock, Words, list_lengths, lists, text_blocks
+from clicktide.llm.texts import ALPHANUMERIC, TextBlock, list_lengths, lists, text_blocks
 from clicktide.storage import scratch_folder
 
 # Neutral names of groups of people. Those in one row can stand in for each other.
@@ -33,40 +34,65 @@ IDENTITY_TERMS = (
     ("blind", "deaf", "disabled", "autistic", "elderly", "young"),
 )
 
-_STEM_BYTES = 4
+# A feature's prior weight rises with its log ratio, from where it is about twelve times as common in toxic texts.
+_PRIOR_ONSET = 2.5
+_PRIOR_SLOPE = 1.5
+_PRIOR_BIAS = -3.0
+
+_VECTOR = "array<struct<feature:int,value:float>>"
+_STEM_BYTES = range(3, 9)
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
 
 class ToxicityModel(NamedTuple):
-    """A weight for the presence of each feature: the hash of a word, or of the first four bytes of one."""
+    """A weight for each feature: the hash of a word, or of the first three to eight bytes of one."""
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
 
 
-def _feature_hashes(words: Words) -> tuple[np.ndarray, pa.Array]:
-    """Each occurrence of a feature: its text and its hash."""
-    stems = ~fingerprints(words.data, words.starts, np.minimum(words.ends - words.starts, _STEM_BYTES))
-    return np.tile(owners(words.counts), 2), pa.array(np.append(words.hashes(), stems).view(np.int64))
+class _Sparse(NamedTuple):
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
 
+    def transposed_times(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, self.values * vector[self.rows], self.shape[1])
 
-def _distinct_pairs(texts: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(texts << 32 | numbers)
-    pairs = pairs[run_heads(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    def curvature_bound(self, row_weights: np.ndarray | float) -> np.ndarray:
+        absolute = self._replace(values=np.abs(self.values))
+        return absolute.transposed_times(row_weights * absolute.times(np.ones(self.shape[1])))
 
+    def as_lists(self) -> pa.Array:
+        cells = pa.StructArray.from_arrays([self.columns, self.values], ["feature", "value"])
+        return lists(np.searchsorted(self.rows, np.arange(self.shape[0] + 1)), cells)
 
-def _present(block: TextBlock, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which text has which of the features."""
-    texts, hashes = _feature_hashes(block.words(ALPHANUMERIC))
-    numbers = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
-    return _distinct_pairs(texts[numbers >= 0], numbers[numbers >= 0])
 
+def _vectors(block: TextBlock, features: np.ndarray | None = None) -> tuple[_Sparse, pa.Array]:
+    """A row for each text and a column for each of the features, which by default are all that occur.
 
-def _feature_lists(block: TextBlock, features: np.ndarray) -> pa.Array:
-    texts, numbers = _present(block, features)
-    return lists(np.searchsorted(texts, np.arange(len(block) + 1)), numbers)
+    A value grows with the log of the count. It is up to three times greater in a short text, where one word says more.
+    """
+    words = block.words(ALPHANUMERIC)
+    vocabulary = pa.array(words.hashes()).dictionary_encode()
+    word, example = vocabulary.indices.to_numpy(), np.empty(len(vocabulary.dictionary), np.int64)
+    example[word] = np.arange(len(word))
+    starts, lengths = words.starts[example], (words.ends - words.starts)[example]
+    stems = (~fingerprints(words.data, starts, np.minimum(lengths, size)) for size in _STEM_BYTES)
+    too_short = np.concatenate([lengths < size for size in (0, *_STEM_BYTES)])
+    hashes = pa.array(np.concatenate([vocabulary.dictionary.to_numpy(), *stems]).view(np.int64), mask=too_short)
+    known = hashes.drop_null().unique() if features is None else pa.array(features)
+    numbers = pc.index_in(hashes, known).fill_null(-1).to_numpy().reshape(len(_STEM_BYTES) + 1, len(example))
+    featured = np.flatnonzero((numbers.max(axis=0) >= 0)[word])
+    cells = owners(words.counts)[featured] << 32 | numbers[:, word[featured]]
+    cells, counts = np.unique(cells[cells >= 0], return_counts=True)
+    values = np.log2(1 + counts) * (100 / words.counts.clip(20, 2_000))[cells >> 32] ** 0.25
+    return _Sparse(cells >> 32, cells & 0xFFFFFFFF, values, (len(block), len(known))), known
 
 
 def counterfactuals(text: bytes, places: dict[bytes, tuple[Sequence[bytes], int]], count: int) -> list[bytes]:
@@ -83,78 +109,76 @@ def counterfactuals(text: bytes, places: dict[bytes, tuple[Sequence[bytes], int]
     return [_WORD.sub(lambda word: swapped(word[0], first + number), text) for number in range(count)]
 
 
+def _one_per_family(examples: DataFrame) -> DataFrame:
+    """Keep one of the examples with equal label and lowest shingle hash, lest copies make their words look telling."""
+
+    def lowest_shingle(block: TextBlock) -> Columns:
+        return [[shingles[:1].view(np.int64).sum() for shingles in MinHash().shingle_sets(block)]]
+
+    families = with_block_results(examples, "family bigint", lowest_shingle)
+    return families.groupBy("family", "label").agg(F.max("text").alias("text")).drop("family")
+
+
 def _document_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, block in text_blocks(batch["text"]):
-            texts, hashes = _feature_hashes(block.words(ALPHANUMERIC))
-            numbered = hashes.dictionary_encode()
-            texts, numbers = _distinct_pairs(texts, numbered.indices.to_numpy())
-            labels = batch["label"][rows].to_numpy()[texts]
-            counts = [np.bincount(numbers[labels == label], minlength=len(numbered.dictionary)) for label in (0, 1)]
-            yield pa.record_batch([numbered.dictionary, *counts], ["feature", "clean", "toxic"])
+            vectors, features = _vectors(block)
+            labels = batch["label"][rows].to_numpy()[vectors.rows]
+            counts = [np.bincount(vectors.columns[labels == label], minlength=len(features)) for label in (0, 1)]
+            yield pa.record_batch([features, *counts], ["feature", "clean", "toxic"])
 
 
-def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
-    """The features whose share of toxic examples lies the most standard errors above that of all examples."""
+def _telling_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose share of toxic examples lies the most standard errors above that of all examples.
+
+    Each comes with the log of how much more common it is among the toxic ones.
+    """
     base = examples.agg((F.sum("label") + 0.5) / (F.count("*") + 1)).first()[0] or 0.5
     counts = examples.mapInArrow(_document_frequencies, "feature bigint, clean bigint, toxic bigint")
     totals = counts.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     clean, toxic = F.col("clean"), F.col("toxic")
     excess = (toxic - base * (clean + toxic)) / F.sqrt(clean + toxic)
+    log_ratio = F.log((toxic / base + 2) / (clean / (1 - base) + 2))
     promising = totals.where((toxic > 1) & (toxic / base > 2 * clean / (1 - base)))
-    best = promising.orderBy(excess.desc(), "feature").limit(limit).select("feature")
-    return np.sort(np.array([feature for (feature,) in best.collect()], np.int64))
-
-
-class _Sparse(NamedTuple):
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-    shape: tuple[int, int]
-
-    def times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
-
-    def transposed_times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * vector[self.rows], self.shape[1])
-
-    def curvature_bound(self, row_weights: np.ndarray) -> np.ndarray:
-        absolute = self._replace(values=np.abs(self.values))
-        return absolute.transposed_times(row_weights * absolute.times(np.ones(self.shape[1])))
+    best = promising.orderBy(excess.desc(), "feature").limit(limit).select("feature", log_ratio).collect()
+    return np.array([row[0] for row in best], np.int64), np.array([row[1] for row in best])
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _fit(patterns: pa.Table, width: int, pairing: float, sparsity: float, steps: int = 1_500) -> np.ndarray:
-    """Minimise log loss, pairing penalty and L1 norm by accelerated proximal steps. The last weight is the bias."""
-    labels, counts = patterns["label"].to_numpy(), patterns["count"].to_numpy()
-    present, swapped = (patterns[name].combine_chunks() for name in ("present", "swapped"))
+def _fit(examples: pa.Table, log_ratios: np.ndarray, pairing: float, shrinkage: float, steps: int = 1_500) -> np.ndarray:
+    """Minimise log loss, pairing penalty and distance from a prior by accelerated steps. The last weight is the bias.
+
+    Abusive words come in company, so the loss alone would let them share one weight. The prior gives a feature that is
+    all but absent from clean texts enough weight to count by itself.
+    """
+    width, labels = len(log_ratios), examples["label"].to_numpy()
+    vectors, swapped = (examples[name].combine_chunks() for name in ("vector", "swapped"))
 
-    def cells(number_lists: pa.Array) -> np.ndarray:
-        return owners(list_lengths(number_lists)) << 32 | number_lists.flatten().to_numpy()
+    def cells(vector_lists: pa.Array, sign: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        columns, values = (field.to_numpy() for field in vector_lists.flatten().flatten())
+        return owners(list_lengths(vector_lists)) << 32 | columns, sign * values
 
-    def matrix(added: np.ndarray, subtracted: np.ndarray, height: int) -> _Sparse:
-        both, signs = np.append(added, subtracted), np.repeat([1.0, -1.0], [len(added), len(subtracted)])
-        return _Sparse(both >> 32, both & 0xFFFFFFFF, signs, (height, width + 1))
+    def added_up(height: int, *parts: tuple[np.ndarray, np.ndarray]) -> _Sparse:
+        places, values = map(np.concatenate, zip(*parts))
+        places, which = np.unique(places, return_inverse=True)
+        return _Sparse(places >> 32, places & 0xFFFFFFFF, np.bincount(which, values), (height, width + 1))
 
-    design = matrix(np.append(cells(present), np.arange(len(labels)) << 32 | width), np.zeros(0, np.int64), len(labels))
+    design = added_up(len(labels), cells(vectors), (np.arange(len(labels)) << 32 | width, np.ones(len(labels))))
     original = owners(list_lengths(swapped))
-    before, after = cells(present.take(original)), cells(swapped.flatten())
-    changes = matrix(np.setdiff1d(before, after), np.setdiff1d(after, before), len(original))
-    pair_weights = 2 * pairing * counts[original] / list_lengths(swapped)[original]
-
-    # A weak pull towards no weight and a low bias defines the result when a class has no example.
-    prior, pull = np.append(np.zeros(width), -3.0), 0.01
-    step = 1 / (design.curvature_bound(counts / 4) + changes.curvature_bound(pair_weights) + pull)
-    shrinkage = step * np.append(np.full(width, sparsity), 0)
+    changes = added_up(len(original), cells(vectors.take(original)), cells(swapped.flatten(), -1))
+    pair_weights = 2 * pairing / list_lengths(swapped)[original]
+
+    prior = np.append(_PRIOR_SLOPE * np.maximum(log_ratios - _PRIOR_ONSET, 0), _PRIOR_BIAS)
+    pull = np.append(np.full(width, shrinkage), 0.01)
+    step = 1 / (design.curvature_bound(1 / 4) + changes.curvature_bound(pair_weights) + pull)
     weights = ahead = prior
     for number in range(steps):
-        gradient = design.transposed_times(counts * (_sigmoid(design.times(ahead)) - labels)) + pull * (ahead - prior)
+        gradient = design.transposed_times(_sigmoid(design.times(ahead)) - labels) + pull * (ahead - prior)
         gradient += changes.transposed_times(pair_weights * changes.times(ahead))
-        moved = ahead - step * gradient
-        previous, weights = weights, moved - moved.clip(-shrinkage, shrinkage)
+        previous, weights = weights, ahead - step * gradient
         ahead = weights + number / (number + 3) * (weights - previous)
     return weights
 
@@ -166,15 +190,15 @@ def fit_toxicity(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = 1.0,
     swaps: int = 3,
-    sparsity: float = 0.2,
+    shrinkage: float = 0.3,
     max_examples: int = 30_000,
-    max_features: int = 1_024,
+    max_features: int = 2_048,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a value of ``toxic`` in ``labels``.
 
     At most ``max_examples`` are used, chosen by a hash of their id. Spark counts their features and keeps the
-    ``max_features`` most telling; only the distinct patterns of those are fetched for the fit. ``pairing`` weighs the
-    squared change in logit over ``swaps`` rewritten versions against the log loss, and ``sparsity`` the L1 norm.
+    ``max_features`` most telling; only the sparse vectors of those are fetched for the fit. ``pairing`` weighs the
+    squared change in logit over ``swaps`` rewritten versions against the log loss, and ``shrinkage`` the prior.
 
     Null labels and ids are ignored. An id counts once, with its highest label and its greatest text. Without any
     labelled document, the model gives every text a low score.
@@ -187,27 +211,26 @@ def fit_toxicity(
     places = {term: (row, place) for row in rows for place, term in enumerate(row)}
 
     with scratch_folder(documents.sparkSession, "toxicity-fit") as scratch:
-        examples = stored(texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")), "examples", scratch)
-        features = _telling_features(examples, max_features)
+        examples = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+        examples = stored(_one_per_family(examples), "examples", scratch)
+        features, log_ratios = _telling_features(examples, max_features)
 
         def describe(block: TextBlock) -> Columns:
             versions = pa.array([counterfactuals(text, places, swaps) for text in block.texts], pa.list_(pa.binary()))
-            swapped = _feature_lists(TextBlock(versions.flatten().to_pylist()), features)
-            return _feature_lists(block, features), lists(versions.offsets.to_numpy(), swapped)
+            swapped = _vectors(TextBlock(versions.flatten().to_pylist()), features)[0].as_lists()
+            return _vectors(block, features)[0].as_lists(), lists(versions.offsets.to_numpy(), swapped)
 
-        described = with_block_results(examples, "present array<int>, swapped array<array<int>>", describe)
-        patterns = described.groupBy("present", "swapped", "label").count()
-        patterns = patterns.withColumn("order", F.xxhash64(F.to_json(F.struct("*")))).toArrow().sort_by("order")
-    *weights, bias = _fit(patterns, len(features), pairing, sparsity)
-    used = np.flatnonzero(weights)
-    return ToxicityModel(features[used], np.array(weights)[used], float(bias))
+        described = with_block_results(examples, f"vector {_VECTOR}, swapped array<{_VECTOR}>", describe)
+        fetched = described.withColumn("order", F.xxhash64("text", "label")).drop("text").toArrow()
+    weights = _fit(fetched.sort_by("order"), log_ratios, pairing, shrinkage)
+    return ToxicityModel(features, weights[:-1], float(weights[-1]))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, judged on the whole text alone. A null or empty text gets that of the bias."""
 
     def score(block: TextBlock) -> Columns:
-        texts, numbers = _present(block, model.features)
-        return [_sigmoid(model.bias + np.bincount(texts, model.weights[numbers], len(block)))]
+        vectors, _ = _vectors(block, model.features)
+        return [_sigmoid(model.bias + vectors.times(model.weights))]
 
     return with_block_results(documents, "score double", score)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.llm.runtime import stored
+from clicktide.llm.runtime import join_totals, stored
 from clicktide.storage import Folder
 
 
@@ -19,13 +19,13 @@ def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
 
 def large_star(links: DataFrame) -> DataFrame:
     """Each node hands its higher neighbours over to its lowest one."""
-    joined = links.join(_lowest_neighbours(links, "low"), "low", "left")
+    joined = join_totals(links, _lowest_neighbours(links, "low"), "low", "left")
     return joined.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def small_star(links: DataFrame) -> DataFrame:
     """Each node keeps only its lowest neighbour, and hands its other lower neighbours over to that one."""
-    joined = links.join(_lowest_neighbours(links, "high"), "high")
+    joined = join_totals(links, _lowest_neighbours(links, "high"), "high")
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 

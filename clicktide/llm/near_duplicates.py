@@ -25,6 +25,7 @@ from clicktide.llm.components import connected_components
 from clicktide.llm.minhash import MinHash
 from clicktide.llm.runtime import (
     Columns,
+    join_totals,
     shuffle_partitions,
     stored,
     text_bytes,
@@ -59,7 +60,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """The members of all buckets that have several, with the lowest of them as ``home``."""
     members = sketches.select("doc_id", "weight", F.explode("buckets").alias("bucket"))
     spread = members.groupBy("bucket").agg(F.min("doc_id").alias("home"), F.max("doc_id").alias("highest"))
-    return members.join(spread.where("home < highest").drop("highest").hint("shuffle_hash"), "bucket")
+    return join_totals(members, spread.where("home < highest").drop("highest"), "bucket")
 
 
 def _block_counts(visits: DataFrame, block_bytes: int) -> DataFrame:
@@ -82,7 +83,7 @@ def _tiles(visits: DataFrame, block_counts: DataFrame, *, guests_meet: bool) ->
     last_partner = F.when(is_host, guests).otherwise(guests + hosts) - 1
     tile = F.xxhash64("home", F.least(block, "partner"), F.greatest(block, "partner"))
     return (
-        visits.join(block_counts, "home")
+        join_totals(visits, block_counts, "home")
         .withColumn("block", F.when(is_host, guests + F.pmod(lot, hosts)).otherwise(F.pmod(lot, guests)))
         .withColumn("partner", F.explode(F.sequence(first_partner, last_partner)))
         .where("partner != block")
@@ -121,7 +122,7 @@ def _unsettled_visits(members: DataFrame, components: DataFrame, scratch: Folder
     shares = known.groupBy("bucket", "component").count()
     largest = F.max_by("component", F.struct("count", "component")).alias("home")
     homes = shares.groupBy("bucket").agg(largest, F.count("*").alias("components")).where("components > 1")
-    return known.join(homes, "bucket").select("home", "doc_id", "component", "weight").distinct()
+    return join_totals(known, homes, "bucket").select("home", "doc_id", "component", "weight").distinct()
 
 
 def _components(texts: DataFrame, sketches: DataFrame, copies: DataFrame, minhash: MinHash, block_bytes: int, scratch: Folder) -> DataFrame:

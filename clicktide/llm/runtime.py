@@ -23,6 +23,7 @@ _STORED_STEP_SETTINGS = {
     # Once a step is stored nothing reads its shuffle again, so Spark may free that disk space at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
@@ -139,6 +140,14 @@ def stored(rows: DataFrame, label: str, parent: Folder | None = None) -> DataFra
         return materialize(rows, label, parent)
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregation by ``key`` in such a way that Spark splits a hot key over several tasks.
+
+    It does that only if both sides come straight from a shuffle, so a generator hides that one is partitioned already.
+    """
+    return rows.join(totals.withColumn(key, F.explode(F.array(key))).hint("shuffle_hash"), key, how)
+
+
 def sample_texts(documents: DataFrame, size: int) -> DataFrame:
     """About ``size`` whole texts drawn from all over the table, as a binary column ``text``."""
     fraction = min(1.0, size / max(documents.count(), 1))

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicktide.llm.runtime import shuffle_partitions, stored, text_bytes, text_digest, with_looked_up
+from clicktide.llm.runtime import join_totals, shuffle_partitions, stored, text_bytes, text_digest, with_looked_up
 from clicktide.storage import Folder, scratch_folder
 
 RECORD_OVERHEAD_BYTES = 8
@@ -35,17 +35,17 @@ def _numbered(rows: DataFrame, name: str, identity: Sequence[str], *, within=(),
 def _edges(nodes: DataFrame, links: DataFrame | None, scratch: Folder) -> DataFrame:
     """Every link in both directions. Equal texts form a star, so a group of n copies has n - 1 links."""
     hubs = nodes.groupBy("digest").agg(F.min("node").alias("other"), F.count("*").alias("copies")).where("copies > 1")
-    pairs = nodes.join(hubs, "digest").select("node", "other")
+    pairs = join_totals(nodes, hubs, "digest").select("node", "other")
     if links is not None:
         numbers = nodes.groupBy("doc_id").agg(F.min("node").alias("node"))
-        named = links.select("doc_id", "linked_id").join(numbers, "doc_id")
-        named = named.join(numbers.toDF("linked_id", "other"), "linked_id").select("node", "other")
+        named = join_totals(links.select("doc_id", "linked_id"), numbers, "doc_id")
+        named = join_totals(named, numbers.toDF("linked_id", "other"), "linked_id").select("node", "other")
         ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
         pairs = pairs.union(named).select(*ends).distinct()
     both_ways = pairs.where("node != other").selectExpr("stack(2, node, other, other, node) AS (node, neighbour)")
     both_ways = stored(both_ways, "links", scratch)
     degrees = both_ways.groupBy("node").count()
-    edges = both_ways.join(degrees, "node").join(degrees.toDF("neighbour", "their_count"), "neighbour")
+    edges = join_totals(join_totals(both_ways, degrees, "node"), degrees.toDF("neighbour", "their_count"), "neighbour")
     is_busier = (F.col("count") > F.col("their_count")) | (
         (F.col("count") == F.col("their_count")) & (F.col("node") < F.col("neighbour"))
     )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.numeric import divide_whole, widen
 from clicktide.functions.text import split_pieces_sql, string_hash_sql
 from clicktide.session import ship_with_tasks
 
@@ -22,7 +22,8 @@ def register_functions(spark: SparkSession) -> None:
     ``LATERAL`` joins. Both are written in SQL, so Catalyst inlines them.
 
     ``weighted_avg(value, weight)`` is an aggregate. Spark only lets Python define those, and hands
-    them each group whole; run :func:`condense_weighted` first wherever a group may be large.
+    them each group whole. Wherever a group may be large, and on streams, use ``weighted_mean`` from
+    :mod:`clicktide.functions.numeric`, which gives the same result from built-in sums.
     """
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION string_hash(text STRING) RETURNS INT
@@ -37,36 +38,7 @@ def register_functions(spark: SparkSession) -> None:
 
 
 def _weighted_avg(values: pa.Array, weights: pa.Array) -> int:
-    total = total_weight = 0
-    for value, weight in zip(values.to_pylist(), weights.to_pylist()):
-        if value is not None and weight is not None:
-            total += value * weight
-            total_weight += weight
-    if total_weight == 0:
-        return None
-    magnitude = abs(total) // abs(total_weight)
-    return magnitude if (total < 0) == (total_weight < 0) else -magnitude
-
-
-def condense_weighted(rows: DataFrame, keys: Sequence[str], **pairs: tuple[Column, Column]) -> DataFrame:
-    """Shrink each group to two rows on which ``weighted_avg`` gives the same answer as on all of them.
-
-    This is the map-side step that Python aggregates lack. Each named (value, weight) pair becomes
-    the columns ``<name>_value`` and ``<name>_weight``. The two rows keep the group's exact sum of
-    products, which may exceed 64 bits, and its sum of weights, which may not.
-    """
-    sums, at_mean, beside_mean = [], [], []
-    for name, (value, weight) in pairs.items():
-        total, total_weight = F.col(f"{name}_total"), F.col(f"{name}_weight")
-        sums += [
-            F.sum(widen(value) * weight).alias(f"{name}_total"),
-            F.sum(F.when(value.isNotNull(), weight)).alias(f"{name}_weight"),
-        ]
-        mean = F.when(total_weight != 0, divide_whole(total, total_weight))
-        remainder = (total - widen(mean) * total_weight).cast("bigint")
-        neighbour = mean + F.signum(remainder).cast("bigint")
-        at_mean += [mean.alias(f"{name}_value"), (total_weight - F.abs(remainder)).alias(f"{name}_weight")]
-        beside_mean += [neighbour.alias(f"{name}_value"), F.abs(remainder).alias(f"{name}_weight")]
-    # Spark would go by the few bytes of these rows and give all the Python calls to a few tasks.
-    groups = rows.groupBy(*keys).agg(*sums).repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-    return groups.select(*keys, F.inline(F.array(F.struct(*at_mean), F.struct(*beside_mean))))
+    exact_values, exact_weights = (column.cast(pa.decimal256(19, 0)) for column in (values, weights))
+    total = int(pc.sum(pc.multiply(exact_values, exact_weights), min_count=0).as_py())
+    total_weight = int(pc.sum(exact_weights.filter(values.is_valid()), min_count=0).as_py())
+    return int(Fraction(total, total_weight)) if total_weight else None

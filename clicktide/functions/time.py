@@ -14,15 +14,26 @@ HOUR = 60 * MINUTE
 # 9999-12-31 23:59:59.999 UTC, the last instant with a four-digit year.
 LAST_CALENDAR_MS = 253_402_300_799_999
 
+EARLIEST_MS = -(2**63)
+LATEST_MS = 2**63 - 1
+
+
+def shifted(time_ms: Column, by_ms: int) -> Column:
+    """The time plus ``by_ms``, stopping at the ends of 64 bits. For comparing with other times, not for results."""
+    if by_ms >= 0:
+        return F.when(time_ms > LATEST_MS - by_ms, LATEST_MS).otherwise(time_ms + by_ms)
+    return F.when(time_ms < EARLIEST_MS - by_ms, EARLIEST_MS).otherwise(time_ms + by_ms)
+
 
 def floor_to(time_ms: Column, step_ms: int) -> Column:
-    """The greatest multiple of ``step_ms`` at or below the time, also before 1970."""
-    return time_ms - F.pmod(time_ms, F.lit(step_ms))
+    """The first time of the same step, also before 1970: a multiple of ``step_ms``, or the earliest time of all."""
+    is_below_all = time_ms < EARLIEST_MS + -EARLIEST_MS % step_ms
+    return F.when(is_below_all, EARLIEST_MS).otherwise(time_ms - F.pmod(time_ms, F.lit(step_ms)))
 
 
-def has_floor(time_ms: Column, step_ms: int) -> Column:
-    """Whether :func:`floor_to` stays within 64 bits."""
-    return F.try_subtract(time_ms, F.pmod(time_ms, F.lit(step_ms))).isNotNull()
+def last_multiple(time_ms: Column, step_ms: int) -> Column:
+    """The greatest multiple of ``step_ms`` at or below the time; null if that exceeds 64 bits."""
+    return F.try_subtract(time_ms, F.pmod(time_ms, F.lit(step_ms)))
 
 
 def next_multiple(time_ms: Column, step_ms: int) -> Column:

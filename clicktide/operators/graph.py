@@ -110,7 +110,7 @@ def _iterate(
     # The layout is fixed for all iterations, so there is nothing for adaptive execution to decide.
     width = max(spark.sparkContext.defaultParallelism, max_flows // _FLOWS_PER_TASK)
     with overridden(spark, {"spark.sql.shuffle.partitions": str(width), "spark.sql.adaptive.enabled": "false"}):
-        busy = BusyKeys.find(flows, scores, "node").left
+        busy = BusyKeys.find(flows, scores, "node", count_pairs=False).left
         join_keys = ["node", LANE] if busy else ["node"]
         laid_out = with_lanes(flows, "node", spread=busy, copied={}).repartition(*join_keys).persist()
         try:

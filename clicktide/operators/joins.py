@@ -12,11 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import floor_to
+from clicktide.functions.time import floor_to, shifted
 from clicktide.operators.ordered import running_max, with_ordered
 from clicktide.operators.skew import LANE, BusyKeys
 from clicktide.operators.transforms import union_labelled
-from clicktide.operators.windows import BOUNDS, TimeWindows
+from clicktide.operators.windows import BOUNDS, WINDOW, TimeWindows, with_joinable_window
 from clicktide.sources.tables import filled
 
 SIDE = "_side"
@@ -28,8 +28,12 @@ def join_in_windows(
     left: DataFrame, right: DataFrame, key: str, windows: TimeWindows, left_time: str, right_time: str
 ) -> DataFrame:
     """The pairs of rows that share a key and a window."""
-    left, right = BusyKeys.find(left, right, key).salt(left, right, key)
-    return windows.assign(left, left_time).join(windows.assign(right, right_time), [key, *BOUNDS, LANE]).drop(LANE)
+    busy = BusyKeys.find(left, right, key, buckets=[floor_to(F.col(time), windows.size_ms) for time in (left_time, right_time)])
+    left, right = (
+        with_joinable_window(windows.assign(rows, time))
+        for rows, time in zip(busy.salt(left, right, key), (left_time, right_time))
+    )
+    return left.join(right, [key, LANE, WINDOW]).select("*", f"{WINDOW}.*").drop(LANE, WINDOW)
 
 
 def cogroup_times(key: str, windows: TimeWindows, time: str = "ts_ms", **sides: DataFrame) -> DataFrame:
@@ -67,7 +71,8 @@ class Interval:
             raise ValueError("an interval's lower bound must not exceed its upper bound")
 
     def holds(self) -> Column:
-        return F.col(self.event).between(F.col(self.anchor) + self.lower_ms, F.col(self.anchor) + self.upper_ms)
+        anchor, event = F.col(self.anchor), F.col(self.event)
+        return F.try_subtract(event, anchor).between(self.lower_ms, self.upper_ms)
 
     def reversed(self) -> Interval:
         """The same condition, seen from the other side."""
@@ -77,6 +82,10 @@ class Interval:
         """Buckets are as long as the interval, which therefore touches two of them at most."""
         return floor_to(time_ms, self.upper_ms - self.lower_ms + 1)
 
+    def busy_keys(self, events: DataFrame, anchors: DataFrame, key: str) -> BusyKeys:
+        """The keys that have too many rows or pairs in one bucket."""
+        return BusyKeys.find(events, anchors, key, buckets=[self.bucket(F.col(time)) for time in (self.event, self.anchor)])
+
 
 def interval_join(
     events: DataFrame,
@@ -116,7 +125,8 @@ def without_partner(
 def _join_by_bucket(
     events: DataFrame, anchors: DataFrame, key: str, interval: Interval, how: str, also: Sequence[Column] = ()
 ) -> DataFrame:
-    first, last = (interval.bucket(F.col(interval.anchor) + bound) for bound in (interval.lower_ms, interval.upper_ms))
+    anchor_ms = F.col(interval.anchor)
+    first, last = (interval.bucket(shifted(anchor_ms, bound)) for bound in (interval.lower_ms, interval.upper_ms))
     touched = F.when(first == last, F.array(first)).otherwise(F.array(first, last))
     renamed = {key: "_anchor_key", LANE: "_anchor_lane"}
     spread = filled(anchors, interval.anchor).withColumnsRenamed(renamed).withColumn(_BUCKET, F.explode(touched))

@@ -14,7 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import next_multiple
+from clicktide.functions.time import EARLIEST_MS, LATEST_MS, next_multiple, shifted
 from clicktide.operators.joins import join_latest
 from clicktide.operators.ordered import Ordered, running_count, running_max, with_ordered
 from clicktide.operators.transforms import union_labelled
@@ -99,7 +99,7 @@ def compare_delays(
 
 def emitted_counts(rows: DataFrame, key: str, order: str, policy: LatenessPolicy, time: str = "ts_ms") -> DataFrame:
     """The latest ``views`` that a live job has reported per non-null key and window. Open windows give nothing."""
-    final_watermark_ms = rows.agg(F.max(time) - policy.delay_ms).scalar()
+    final_watermark_ms = rows.agg(shifted(F.max(time), -policy.delay_ms)).scalar()
     accepted = filled(with_timeliness(rows, order, policy, time), key).where(F.col("timeliness") != TOO_LATE)
     return window_counts(accepted, tumbling(policy.size_ms), [key], time).where(F.col(END) <= final_watermark_ms)
 
@@ -119,9 +119,9 @@ def partial_reports(rows: DataFrame, key: str, order: str, size_ms: int, time: s
             .groupBy(key, *BOUNDS, fired)
             .agg(F.count("*").alias("views"), F.min(order).alias("_first_row"))
         )
-        reports = materialize(counts, "reports")
-    numbered = with_ordered(reports, [key, START], ["_first_row"], firing=running_count())
-    return numbered.select(key, *BOUNDS, "firing", fired, "views")
+        reports = materialize(counts, "counts", scratch)
+        numbered = with_ordered(reports, [key, START], ["_first_row"], firing=running_count())
+        return materialize(numbered.select(key, *BOUNDS, "firing", fired, "views"), "reports")
 
 
 def _with_reporting_row(marked: DataFrame, order: str, time: str, name: str) -> DataFrame:
@@ -130,9 +130,10 @@ def _with_reporting_row(marked: DataFrame, order: str, time: str, name: str) ->
     Inverted times turn this forward search into an as-of join.
     """
     watermark_ms = F.col("watermark_ms")
-    waiting = marked.withColumn("_due", F.bitwise_not(F.greatest(END, watermark_ms + 1))).drop(time, "watermark_ms")
-    advancing = marked.where(watermark_ms.isNull() | (F.col(time) > watermark_ms))
-    advances = advancing.select(F.bitwise_not(time).alias("_reached"), F.col(order).alias(name))
+    passed_ms = F.greatest(F.coalesce(F.col(END) - 1, F.lit(LATEST_MS)), watermark_ms)
+    waiting = marked.withColumn("_due", F.bitwise_not(passed_ms)).drop(time, "watermark_ms")
+    advancing = marked.where(F.col(time) > F.coalesce(watermark_ms, F.lit(EARLIEST_MS)))
+    advances = advancing.select(F.bitwise_not(F.col(time) - 1).alias("_reached"), F.col(order).alias(name))
     return join_latest(waiting, advances, [], time="_due", row_id=order, since="_reached", version_id=name)
 
 

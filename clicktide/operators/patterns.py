@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.functions.numeric import with_range_number
+from clicktide.functions.time import shifted
 from clicktide.operators.joins import join_latest
 from clicktide.operators.ordered import Ordered, Slices, previous, running_max, running_min, running_sum, with_ordered
 from clicktide.operators.skew import broadcast_if_small
@@ -48,14 +49,14 @@ def match_next(
     backwards = {f"_{name}_backwards": F.bitwise_not(name) for name in order}
     event = F.struct(*order, *(name for name in events.columns if name not in (key, *order)))
     relevant = events.where(opens | closes).withColumns(backwards)
-    deadline_ms = F.col(time) + within_ms
+    in_time = F.col("_next")[time] <= shifted(F.col(time), within_ms - 1)
     return (
         with_ordered(relevant, [key], list(backwards), _next=running_min(F.when(closes, event), before=True))
         .where(opens)
         .select(
             *events.columns,
-            deadline_ms.alias("deadline_ms"),
-            F.when(F.col("_next")[time] < deadline_ms, F.col("_next")).alias("closed_by"),
+            F.try_add(time, F.lit(within_ms)).alias("deadline_ms"),
+            F.when(in_time, F.col("_next")).alias("closed_by"),
         )
     )
 

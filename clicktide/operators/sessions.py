@@ -10,22 +10,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import floor_to
+from clicktide.functions.time import floor_to, shifted
 
 _BUCKET = "_bucket_ms"
 
 
 def sessionize(events: DataFrame, key: str, gap_ms: int, time: str = "ts_ms") -> DataFrame:
-    """One row per session: ``session_start_ms``, ``session_end_ms`` (last event plus gap) and ``views``."""
-    buckets = (
-        events.where(F.col(time).isNotNull())
-        .groupBy(key, floor_to(F.col(time), gap_ms).alias(_BUCKET))
-        .agg(F.min(time).alias("first_ms"), F.max(time).alias("last_ms"), F.count("*").alias("views"))
+    """One row per session: ``session_start_ms``, ``session_end_ms`` (last event plus gap) and ``views``.
+
+    An end that would not fit in 64 bits is null.
+    """
+    instants = {"first_ms": F.col(time), "last_ms": F.col(time), "views": F.lit(1)}
+    return join_stretches(events.where(F.col(time).isNotNull()).withColumns(instants), key, gap_ms)
+
+
+def join_stretches(stretches: DataFrame, key: str, gap_ms: int) -> DataFrame:
+    """Like :func:`sessionize`, from disjoint stretches of ``views`` without a pause from ``first_ms`` to ``last_ms``."""
+    buckets = stretches.groupBy(key, floor_to(F.col("first_ms"), gap_ms).alias(_BUCKET)).agg(
+        F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), F.sum("views").alias("views")
     )
     return (
         _with_session_start(buckets, key, gap_ms)
         .groupBy(key, "session_start_ms")
-        .agg((F.max("last_ms") + gap_ms).alias("session_end_ms"), F.sum("views").alias("views"))
+        .agg(F.try_add(F.max("last_ms"), F.lit(gap_ms)).alias("session_end_ms"), F.sum("views").alias("views"))
     )
 
 
@@ -51,7 +58,8 @@ def sessions_with_goal(views: DataFrame, goals: DataFrame, gap_ms: int) -> DataF
     )
     # A goal within one gap after a view lies in that view's bucket or in the next.
     next_goal_ms = F.lead("first_goal_ms").over(_by_bucket("user_id"))
-    reaches_goal = (F.col("last_goal_ms") >= F.col("first_ms")) | (next_goal_ms < F.col("last_ms") + gap_ms)
+    last_chance_ms = shifted(F.col("last_ms"), gap_ms - 1)
+    reaches_goal = (F.col("last_goal_ms") >= F.col("first_ms")) | (next_goal_ms <= last_chance_ms)
     viewed = buckets.withColumn("reaches_goal", reaches_goal).where(F.col("views") > 0)
     return (
         _with_session_start(viewed, "user_id", gap_ms)
@@ -69,6 +77,6 @@ def _by_bucket(key: str) -> WindowSpec:
 
 
 def _with_session_start(buckets: DataFrame, key: str, gap_ms: int) -> DataFrame:
-    continues = F.col("first_ms") <= F.lag("last_ms").over(_by_bucket(key)) + gap_ms
+    continues = shifted(F.col("first_ms"), -gap_ms) <= F.lag("last_ms").over(_by_bucket(key))
     marked = buckets.withColumn("_opens_ms", F.when(continues, None).otherwise(F.col("first_ms")))
     return marked.withColumn("session_start_ms", F.max("_opens_ms").over(_by_bucket(key)))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ LANE = "_lane"
 
 _TASKS_PER_CORE = 16
 _SAMPLES_PER_BUSY_KEY = 128
-_SAMPLES_PER_LANE = 32
+_SAMPLES_PER_SIDE = 16
+_LANES_PER_SHARE = 4
 
 
 def task_rows(spark: SparkSession, total_rows: int) -> int:
@@ -62,19 +64,31 @@ class BusyKeys:
     right: Mapping[object, int] = field(default_factory=dict)
 
     @classmethod
-    def find(cls, left: DataFrame, right: DataFrame, key: str) -> BusyKeys:
-        """Find the non-null keys that would fill a shuffle partition on their own, from a sample of fixed size."""
+    def find(
+        cls, left: DataFrame, right: DataFrame, key: str, *, buckets: Sequence[Column] = (), count_pairs: bool = True
+    ) -> BusyKeys:
+        """Find the non-null keys whose rows and pairs would fill a shuffle partition on their own, from a sample.
+
+        ``buckets`` is what else the two sides are joined on, such as a time window; a key is then rated by its
+        fullest bucket. Pairs need no counting if one side has each key only once.
+        """
         spark = left.sparkSession
-        keys = left.select(key, F.lit(1).alias("side")).union(right.select(key, F.lit(-1)))
+        sides = zip((left, right), buckets or (F.lit(0),) * 2, (True, False), strict=True)
+        keys = DataFrame.union(*(rows.select(key, bucket, F.lit(side)) for rows, bucket, side in sides))
+        keys = keys.toDF("key", "bucket", "is_left")
         total, width = keys.count(), shuffle_width(spark)
-        busy_rows = max(_min_task_rows(spark), total // min(width, MAX_BUSY_KEYS), _SAMPLES_PER_BUSY_KEY)
-        if total <= busy_rows:
-            return cls()
-        sample = keys.sample(_SAMPLES_PER_BUSY_KEY / busy_rows, seed=0).where(F.col(key).isNotNull())
-        sizes = sample.groupBy(key).agg(F.count("*").alias("samples"), (F.sum("side") >= 0).alias("is_left"))
-        lanes = F.least(F.ceil(F.col("samples") / _SAMPLES_PER_LANE), F.lit(width))
-        busy = sizes.where(F.col("samples") > _SAMPLES_PER_BUSY_KEY).withColumn("lanes", lanes).collect()
-        return cls(*({row[key]: row.lanes for row in busy if row.is_left == side} for side in (True, False)))
+        share = max(_min_task_rows(spark), total // min(width, MAX_BUSY_KEYS), _SAMPLES_PER_BUSY_KEY)
+        # A key can make a full share of pairs from only its square root in rows, and has to show even then.
+        fraction = min(1.0, max(_SAMPLES_PER_BUSY_KEY / share, count_pairs * _SAMPLES_PER_SIDE / sqrt(share)))
+        sampled = keys.sample(fraction, seed=0).where("key IS NOT NULL").groupBy("key", "bucket")
+        sizes = sampled.agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
+        left_rows, right_rows = (F.greatest(side, F.lit(1)) / fraction for side in ("left", "right"))
+        work = left_rows + right_rows + int(count_pairs) * left_rows * right_rows
+        load = F.struct(work.alias("work"), (F.col("left") >= F.col("right")).alias("is_left"))
+        fullest = sizes.where(work > share).groupBy("key").agg(F.max(load).alias("load")).select("key", "load.*")
+        busy = fullest.orderBy(F.desc("work"), "key").limit(MAX_BUSY_KEYS).collect()
+        lanes = {row.key: min(ceil(_LANES_PER_SHARE * row.work / share), width) for row in busy}
+        return cls(*({row.key: lanes[row.key] for row in busy if row.is_left == side} for side in (True, False)))
 
     def all_on_left(self) -> BusyKeys:
         """The same keys, for a join whose left rows must not be copied."""

@@ -1,8 +1,8 @@
 """Time windows and count windows over stored events.
 
 Windows are half-open, aligned to the epoch and described by ``window_start_ms`` and ``window_end_ms``.
-They are computed on plain integers, so any clock reading works, however broken. Rows without a time
-are in no window.
+They are computed on plain integers, so any clock reading works, however broken; a bound that would not fit
+in 64 bits is null. Rows without a time are in no window.
 """
 
 from __future__ import annotations
@@ -15,14 +15,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.numeric import divide_whole
-from clicktide.functions.time import floor_to
+from clicktide.functions.time import floor_to, last_multiple, next_multiple
 from clicktide.operators.ordered import Ordered, Recent, running_count, with_ordered
 
 START = "window_start_ms"
 END = "window_end_ms"
 BOUNDS = (START, END)
 
+WINDOW = "_window"
+
 _PANE = "_pane_ms"
+_DISTANCE = "_distance_ms"
 
 # Copying each row into this many windows is cheaper than a shuffle that adds up its pane first.
 _DIRECT_OVERLAP = 2
@@ -52,17 +55,21 @@ class TimeWindows:
 
     def assign(self, rows: DataFrame, time: str) -> DataFrame:
         """One copy of each row for every window that holds it, with the window's bounds."""
-        time_ms, step = F.col(time), F.lit(self.step_ms)
+        time_ms, step = F.col(time).cast("bigint"), F.lit(self.step_ms)
         timed = rows.where(time_ms.isNotNull())
-        latest_start = floor_to(time_ms, self.step_ms)
-        if self.growing:
-            ends = F.sequence(latest_start + step, F.col(START) + self.size_ms, step)
-            return timed.withColumn(START, floor_to(time_ms, self.size_ms)).withColumn(END, F.explode(ends))
         if self.step_ms == self.size_ms:
-            start = latest_start
+            return timed.withColumns({START: last_multiple(time_ms, self.size_ms), END: next_multiple(time_ms, self.size_ms)})
+        into_step, distance = F.pmod(time_ms, step), F.col(_DISTANCE)
+        if self.growing:
+            to_ends = F.sequence(step - into_step, self.size_ms - F.pmod(time_ms, F.lit(self.size_ms)), step)
+            # Windows with the same start and no end are one window.
+            copies = timed.withColumn(_DISTANCE, F.explode(to_ends))
+            copies = copies.where((time_ms < 0) | F.try_add(time_ms, distance - step).isNotNull())
+            bounds = {START: last_multiple(time_ms, self.size_ms), END: F.try_add(time_ms, distance)}
         else:
-            start = F.explode(F.sequence(floor_to(time_ms - self.size_ms, self.step_ms) + step, latest_start, step))
-        return timed.withColumn(START, start).withColumn(END, F.col(START) + self.size_ms)
+            copies = timed.withColumn(_DISTANCE, F.explode(F.sequence(into_step, F.lit(self.size_ms - 1), step)))
+            bounds = {START: F.try_subtract(time_ms, distance), END: F.try_add(time_ms, self.size_ms - distance)}
+        return copies.withColumns(bounds).drop(_DISTANCE)
 
 
 def tumbling(size_ms: int) -> TimeWindows:
@@ -80,6 +87,11 @@ def cumulating(size_ms: int, step_ms: int) -> TimeWindows:
     return TimeWindows(size_ms, step_ms, growing=True)
 
 
+def with_joinable_window(windowed: DataFrame) -> DataFrame:
+    """Pack the bounds into the struct ``WINDOW``, which equals another even where both have a null bound."""
+    return windowed.withColumn(WINDOW, F.struct(*BOUNDS)).drop(*BOUNDS)
+
+
 def as_instants(windowed: DataFrame) -> DataFrame:
     """Turn the millisecond bounds into the timestamps ``window_start`` and ``window_end``."""
     return windowed.select(
@@ -116,7 +128,8 @@ def window_traffic(rows: DataFrame, windows: TimeWindows, visitor: str = "user_i
         .groupBy(_PANE, "_away_ms")
         .agg(F.sum("views").alias("views"), F.count(visitor).alias("visitors"))
     )
-    new_visitors = F.when(F.col(_PANE) - F.col("_away_ms") < F.col(START), F.col("visitors")).otherwise(0)
+    into_window_ms = F.coalesce(F.col(_PANE) - F.col(START), F.col(_PANE) - F.col(END) + windows.size_ms)
+    new_visitors = F.when(into_window_ms < F.col("_away_ms"), F.col("visitors")).otherwise(0)
     totals = (
         windows.assign(panes, _PANE)
         .groupBy(*BOUNDS)
@@ -151,9 +164,12 @@ def aggregate_every(
 
 
 def every_nth(
-    rows: DataFrame, keys: Sequence[
-        str
-    ], order: Sequence[str], slide: int, ordered: Ordered = with_ordered, **frames: Recent
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    slide: int,
+    ordered: Ordered = with_ordered,
+    **frames: Recent,
 ) -> DataFrame:
     """Every ``slide``-th row of a key, numbered by ``window_no``, with the named functions of its last rows."""
     framed = ordered(rows, keys, order, _position=running_count(), **frames).where(F.col("_position") % slide == 0)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.operators.ordered import Ordered, running_count, running_min, running_sum, with_ordered
-from clicktide.storage import materialize
+from clicktide.storage import materialize, scratch_folder
 
 # The values of `change_kind`: a new row, the old state of a changed row, and its new state.
 INSERT = "+I"
@@ -43,15 +43,20 @@ def top_changelog(
     order: str,
     places: int,
     ordered: Ordered = with_ordered,
-    store: Callable[[DataFrame], DataFrame] = partial(materialize, label="ranking"),
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The changes that each row makes to the ``places`` most frequent non-null items so far.
 
     Counts only grow, so a place only ever gets a better entry, and its holder is a running minimum over
     the entries offered to it. A row offers its item's new count to the first place. The loser there is
     offered to the second place, and so on, until the place that the item held before is reached.
-    ``store`` holds the rows between two places; a micro-batch passes its cache.
+    ``store`` holds the rows between two places; a micro-batch passes its cache. By default they go to scratch
+    tables, and only the result is kept.
     """
+    if store is None:
+        with scratch_folder(rows.sparkSession, "places") as scratch:
+            in_scratch = partial(materialize, label="offers", parent=scratch)
+            return materialize(top_changelog(rows, item, order, places, ordered, in_scratch), "ranking-changes")
     counted = ordered(rows.select(order, item), [item], [order], _count=running_count())
     entries = counted.select(order, item, F.struct((-F.col("_count")).alias("rank"), item).alias("_offer"))
     offer, holder = F.col("_offer"), F.col("_holder")

@@ -197,6 +197,16 @@ class Slices:
             local = self._add_earlier_slices(local, sliced, running)
         return local.drop(_PLACE, _SLICE, _HOME_SLICE)
 
+    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of each row's slice, which rises with the order; null for keys that need no cut."""
+        return self._with_slice(rows).withColumn(name, F.when(self._may_be_cut(), F.col(_SLICE))).drop(_PLACE, _SLICE)
+
+    def moved_to(self, places: DataFrame) -> Slices:
+        """Slices that begin at the given rows instead, of which there may be one for each present slice."""
+        width, found = len(self.keys), places.select(self._position().alias("at")).select("at.*").collect()
+        cuts = (_Cut(row[:width], row[width:], row[width:]) for row in sorted(found, key=_nulls_first))
+        return Slices(self.keys, self.order, 0, tuple(cuts))
+
     def _position(self) -> Column:
         fields = [F.col(key).cast("string") for key in self.keys] + [F.col(name).cast("bigint") for name in self.order]
         return F.struct(*(field.alias(f"f{index}") for index, field in enumerate(fields)))

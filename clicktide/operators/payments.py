@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.functions.time import shifted
 from clicktide.operators.joins import Interval, interval_join, without_partner
-from clicktide.operators.ordered import previous, with_ordered
+from clicktide.operators.ordered import Slices, previous, running_max, with_ordered
 from clicktide.operators.skew import BusyKeys
 from clicktide.operators.transforms import first_match, union_labelled
 from clicktide.session import ship_with_tasks
@@ -52,7 +53,7 @@ def timely_pairs(app: DataFrame, provider: DataFrame, waits: Waits) -> DataFrame
     records = app.select("order_id", F.col("seq").alias("app_seq"), F.col("ts_ms").alias("app_ts_ms"))
     notices = provider.select("order_id", "notice_id", F.col("ts_ms").alias("provider_ts_ms"), "pay_status").distinct()
     timely = Interval("provider_ts_ms", "app_ts_ms", -waits.app_ms, waits.provider_ms)
-    busy = BusyKeys.find(app, provider, "order_id")
+    busy = BusyKeys.find(app, provider, "order_id", buckets=[timely.bucket(F.col("ts_ms"))] * 2)
     rows = union_labelled(
         "outcome",
         {
@@ -85,7 +86,7 @@ def settlement(orders: DataFrame, app: DataFrame, provider: DataFrame, pay_withi
         "charged_unpaid": paid_ms.isNull() & (charges == 1),
         "unpaid": paid_ms.isNull(),
         "unconfirmed": (F.col("app_records") == 0) | (charges == 0),
-        "paid_late": paid_ms >= created_ms + pay_within_ms,
+        "paid_late": paid_ms > shifted(created_ms, pay_within_ms - 1),
     }
     return (
         filled(evidence, "order_id")
@@ -113,10 +114,11 @@ def payment_records(app: DataFrame, provider: DataFrame) -> DataFrame:
 
 
 def timeline(records: DataFrame, waits: Waits) -> DataFrame:
-    """The distinct usable records, and for each the alarm that it sets if it has to wait."""
+    """The distinct usable records, and for each the alarm that it sets if it has to wait, at the last time at most."""
     distinct = filled(records, "order_id", "ts_ms").select("order_id", *TIMELINE_ORDER).distinct()
-    wait_ms = F.when(F.col("kind") == APP, waits.app_ms).otherwise(waits.provider_ms)
-    alarm = F.struct((F.col("ts_ms") + wait_ms).alias("ts_ms"), (F.col("kind") + _TO_ALARM).alias("kind"), "record_id")
+    app_due_ms, provider_due_ms = (shifted(F.col("ts_ms"), wait_ms) for wait_ms in (waits.app_ms, waits.provider_ms))
+    due_ms = F.when(F.col("kind") == APP, app_due_ms).otherwise(provider_due_ms)
+    alarm = F.struct(due_ms.alias("ts_ms"), (F.col("kind") + _TO_ALARM).alias("kind"), "record_id")
     return distinct.select("order_id", F.inline(F.array(F.struct(*TIMELINE_ORDER), alarm)))
 
 
@@ -126,7 +128,7 @@ def play_timeline(entries: DataFrame, waits: Waits) -> DataFrame:
     An order has room for one waiting record. A record of the other side removes it as a match, a record of
     the same side silently replaces it, and any alarm of the order removes it as unanswered.
     """
-    return _play_by_neighbours(entries) if waits.provider_ms == 0 else _play_in_sequence(entries)
+    return _play_by_neighbours(entries) if waits.provider_ms == 0 else _play_in_sequence(entries, waits)
 
 
 def decisions(played: DataFrame) -> DataFrame:
@@ -154,23 +156,30 @@ def _play_by_neighbours(entries: DataFrame) -> DataFrame:
     kind, last, kind_before_last = F.col("kind"), F.col("_last"), F.col("_kind_before_last")
     removes_app = (last["kind"] == APP) & (kind != APP)
     removes_notice = (last["kind"] == PROVIDER) & ~kind_before_last.eqNullSafe(APP) & kind.isin(*ALARMS)
-    looked_back = with_ordered(
-        entries, ["order_id"], TIMELINE_ORDER, _last=previous(
-            F.struct(*TIMELINE_ORDER)
-        ), _kind_before_last=previous(kind, 2)
-    )
+    neighbours = {"_last": previous(F.struct(*TIMELINE_ORDER)), "_kind_before_last": previous(kind, 2)}
+    looked_back = with_ordered(entries, ["order_id"], TIMELINE_ORDER, **neighbours)
     return looked_back.select(*entries.columns, F.when(removes_app | removes_notice, last).alias("removed"))
 
 
-def _play_in_sequence(entries: DataFrame) -> DataFrame:
-    """When both sides wait, each step depends on all before it, so an order's entries stream through one task."""
-    ordered = entries.repartition("order_id").sortWithinPartitions("order_id", *TIMELINE_ORDER)
+def with_episode(entries: DataFrame, waits: Waits) -> DataFrame:
+    """Add ``episode_ms``: when the order last woke from a pause longer than any wait, after which nothing waits."""
+    slices, time_ms = Slices.plan(entries, ["order_id"], TIMELINE_ORDER, lookback=1), F.col("ts_ms")
+    continues = F.col("_previous_ms") >= shifted(time_ms, -max(waits.app_ms, waits.provider_ms))
+    spaced = slices.annotate(entries, _previous_ms=previous(time_ms))
+    wakes_ms = F.when(continues, None).otherwise(time_ms)
+    return slices.annotate(spaced, episode_ms=running_max(wakes_ms)).drop("_previous_ms")
+
+
+def _play_in_sequence(entries: DataFrame, waits: Waits) -> DataFrame:
+    """When both sides wait, each step depends on all since the last pause, so an episode streams through one task."""
+    episodes = with_episode(entries, waits).repartition("order_id", "episode_ms")
+    ordered = episodes.sortWithinPartitions("order_id", *TIMELINE_ORDER)
     schema = f"order_id string, ts_ms bigint, kind int, record_id bigint, removed {_REMOVED_TYPE}"
     return ordered.select("order_id", *TIMELINE_ORDER).mapInArrow(_scan_timelines, schema)
 
 
 def _scan_timelines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every record is followed by its own alarm, so nothing carries over from one order to the next."""
+    """Every record is followed by its own alarm, so nothing carries over from one episode to the next."""
     removed_type = pa.struct([("ts_ms", pa.int64()), ("kind", pa.int32()), ("record_id", pa.int64())])
     waiting = None
     alarms_never_set = set()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,11 +42,18 @@ def window_top(
     return top_per_group(window_counts(rows, windows, [item], time, counted), BOUNDS, item, places)
 
 
-def with_running_leader(rows: DataFrame, item: str, order: str, ordered: Ordered = with_ordered) -> DataFrame:
+def with_running_leader(
+    rows: DataFrame,
+    item: str,
+    order: str,
+    ordered: Ordered = with_ordered,
+    store: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Add each item's ``item_count`` so far, and the ``leader`` with its ``leader_count`` after that row.
 
-    Whoever draws level takes the lead.
+    Whoever draws level takes the lead. The counts are read twice, so ``store`` should hold them in a table or cache.
     """
     counted = ordered(rows, [item], [order], item_count=running_count())
+    counted = store(counted) if store else counted
     led = ordered(counted, [], [order], plan_from=rows, _lead=running_max(F.struct("item_count", order, item)))
     return led.withColumns({"leader": F.col("_lead")[item], "leader_count": F.col("_lead.item_count")}).drop("_lead")

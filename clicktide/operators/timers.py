@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import floor_to
+from clicktide.functions.time import LATEST_MS, floor_to
+from clicktide.operators.ordered import Slices
 from clicktide.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -26,7 +27,7 @@ def timer_row(key: str, kind: str, time_ms: Column) -> list[Column]:
 
 def arrivals_and_timers(events: DataFrame, key: str, time: str, delay_ms: int) -> DataFrame:
     """An ``arrival`` row per event, and a ``timer`` row ``delay_ms`` later. Equal timers of a key are one."""
-    timers = events.select(*timer_row(key, TIMER, F.col(time) + delay_ms)).distinct()
+    timers = events.select(*timer_row(key, TIMER, F.try_add(time, F.lit(delay_ms)))).distinct()
     return events.select(*timer_row(key, ARRIVAL, F.col(time))).unionByName(timers)
 
 
@@ -34,19 +35,61 @@ def reporting_periods(events: DataFrame, key: str, period_ms: int) -> DataFrame:
     """Cut each key's events, given as ``ts_ms`` and a number of ``views``, into periods in the same form.
 
     A period starts at the first event that no earlier period covers, and covers ``period_ms`` more, inclusively.
-    Each start depends on the one before, so a key has to be walked in order. The events are counted and packed
-    by time beforehand, in parallel, which leaves the walk one binary search per period of elapsed time.
+    Each start depends on the one before, so events have to be walked in order. They are counted and packed by time
+    beforehand, which leaves one binary search per period, and a busy key is walked in slices side by side.
     """
+    ticks = events.groupBy(key, "ts_ms").agg(F.sum("views").alias("views"))
     packed = (
-        events.groupBy(key, "ts_ms")
-        .agg(F.sum("views").alias("views"))
-        .groupBy(key, floor_to(F.col("ts_ms"), period_ms).alias("bucket_ms"))
+        period_slices(events, key, period_ms)
+        .numbered(ticks, "slice")
+        .groupBy(key, "slice", floor_to(F.col("ts_ms"), period_ms).alias("bucket_ms"))
         .agg(F.sort_array(F.collect_list(F.struct("ts_ms", "views"))).alias("ticks"))
-        .repartition(key)
-        .sortWithinPartitions(key, "bucket_ms")
+        .repartition(key, "slice")
+        .sortWithinPartitions(key, "slice", "bucket_ms")
     )
-    schema = f"`{key}` {events.schema[key].dataType.simpleString()}, ts_ms bigint, views bigint"
-    return packed.select(key, "ticks").mapInArrow(partial(_walk_periods, period_ms), schema)
+    return packed.select(key, "ticks").mapInArrow(partial(_walk_periods, period_ms), ticks.schema)
+
+
+def period_slices(events: DataFrame, key: str, period_ms: int) -> Slices:
+    """Cut busy keys exactly where periods start, even if they never pause.
+
+    Each of their slices works out, for every event that might start its first period, where its last one would
+    start. Chaining those answers, one step per slice, tells which event does.
+    """
+    slices = Slices.plan(events, [key], ["ts_ms"])
+    if not slices.cuts:
+        return slices
+
+    def outcomes(ticks: pa.Table) -> pa.Table:
+        times = np.sort(ticks["ts_ms"].to_numpy())
+        following = np.searchsorted(times, np.minimum(times, LATEST_MS - period_ms) + period_ms, "right")
+        last = np.where(following < len(times), following, np.arange(len(times)))
+        for _ in range(len(times).bit_length()):
+            last = last[last]
+        possible = slice(following[0] + 1)
+        answers = {"entries": [times[possible]], "exits": [times[last[possible]]]}
+        return pa.table({key: ticks[key][:1], "slice": ticks["slice"][:1], **answers})
+
+    key_field = f"`{key}` {events.schema[key].dataType.simpleString()}"
+    times = slices.numbered(events.select(key, "ts_ms"), "slice").where("slice IS NOT NULL").distinct()
+    answers = times.groupBy(key, "slice").applyInArrow(
+        outcomes, f"{key_field}, slice int, entries array<bigint>, exits array<bigint>"
+    )
+    in_order = answers.repartition(key).sortWithinPartitions(key, "slice").drop("slice")
+    return slices.moved_to(in_order.mapInArrow(partial(_chain_slices, period_ms), f"{key_field}, ts_ms bigint"))
+
+
+def _chain_slices(period_ms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    open_key, covered_ms = None, None
+    for batch in batches:
+        starts = []
+        for key, entries, exits in zip(batch[0].to_pylist(), batch["entries"], batch["exits"]):
+            times = entries.as_py()
+            entry = bisect_right(times, covered_ms) if covered_ms is not None and key == open_key else 0
+            if entry < len(times):
+                starts.append((key, times[entry]))
+                open_key, covered_ms = key, exits[entry].as_py() + period_ms
+        yield pa.RecordBatch.from_struct_array(pa.array(starts, pa.struct([batch.schema[0], ("ts_ms", pa.int64())])))
 
 
 def _walk_periods(period_ms: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

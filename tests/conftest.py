@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         # Makes even small tables take the paths that split busy keys.
         MIN_TASK_ROWS_SETTING: "40",
     }
-    session = build_session("local[*]", settings)
+    # Samples and slices follow the number of cores, so it is fixed.
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

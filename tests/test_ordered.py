@@ -15,7 +15,9 @@ from clicktide.operators.ordered import (
     trailing,
     with_ordered,
 )
+from clicktide.operators.payments import Waits, timeline, with_episode
 from clicktide.operators.skew import LANE, BusyKeys, with_group_aggregate
+from clicktide.operators.timers import period_slices, reporting_periods
 from clicktide.session import overridden
 from tests.support import assert_rows
 
@@ -105,8 +107,9 @@ def test_group_aggregate_equals_a_plain_window(events):
     assert_rows(with_group_aggregate(keyed, "user", "total", F.sum("time"), ROWS), expected)
 
 
-def test_busy_keys_are_spread_on_their_larger_side(spark, events):
-    other = spark.range(3_000).selectExpr(
+@pytest.mark.parametrize("partitions", [2, 3, 4, 8, 16])
+def test_busy_keys_are_spread_on_their_larger_side(spark, events, partitions):
+    other = spark.range(3_000, numPartitions=partitions).selectExpr(
         "CASE WHEN id < 2 THEN 'busy' WHEN id < 1000 THEN string(id) ELSE '5' END AS user", "id"
     )
     busy = BusyKeys.find(events, other, "user")
@@ -114,3 +117,36 @@ def test_busy_keys_are_spread_on_their_larger_side(spark, events):
     left, right = busy.salt(events, other, "user")
     assert left.count() < 1.1 * ROWS
     assert_rows(left.join(right, ["user", LANE]).select("seq", "id"), events.join(other, "user").select("seq", "id"))
+
+
+def test_a_key_with_few_rows_but_most_pairs_is_busy_unless_time_keeps_them_apart(spark):
+    rows = spark.range(500_000).selectExpr("if(id % 300 = 0, 'pairs', string(id)) AS key", "id")
+    with overridden(spark, {"spark.sql.shuffle.partitions": "200"}):
+        busy = BusyKeys.find(rows, rows, "key")
+        assert {**busy.left, **busy.right} == {"pairs": 200}
+        assert BusyKeys.find(rows, rows, "key", buckets=[F.expr("id div 1000")] * 2) == BusyKeys()
+
+
+def test_a_user_who_never_pauses_is_cut_exactly_where_periods_start(spark):
+    views = spark.range(ROWS).selectExpr(
+        "if(id % 3 = 0, 'busy', string(id % 500)) AS user", "id + hash(id) % 3 AS ts_ms", "1 AS views"
+    )
+    periods = []
+    for user, time, _ in sorted(views.collect()):
+        if not periods or periods[-1][0] != user or time > periods[-1][1] + 10:
+            periods.append([user, time, 0])
+        periods[-1][2] += 1
+    assert_rows(reporting_periods(views, "user", 10), periods)
+    tasks = period_slices(views, "user", 10).numbered(views, "slice").groupBy("user", "slice").count()
+    assert tasks.agg(F.max("count")).first()[0] < ROWS / 30
+
+
+def test_a_busy_order_is_played_in_episodes_when_both_sides_wait(spark):
+    records = spark.range(ROWS).selectExpr(
+        "if(id % 3 = 0, 'busy', string(id % 500)) AS order_id",
+        "id + id div 90 * 50 AS ts_ms",
+        "int(id % 2) AS kind",
+        "id AS record_id",
+    )
+    tasks = with_episode(timeline(records, Waits(20, 20)), Waits(20, 20)).groupBy("order_id", "episode_ms").count()
+    assert tasks.agg(F.max("count")).first()[0] == 60

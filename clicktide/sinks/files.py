@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.storage import Folder, new_path
+from clicktide.storage import Folder, materialize, new_path, scratch_folder
 
-_BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\ufeff"
 
 # `monotonically_increasing_id` counts the rows of a partition in its low 33 bits.
 _ROW_IN_PARTITION_MASK = (1 << 33) - 1
@@ -24,14 +26,25 @@ def export_lines(lines: DataFrame, path: str | None = None) -> str:
     path = path or new_path(lines.sparkSession, "lines")
     line = F.col("line")
     row_in_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
-    needs_mark = (row_in_file == 0) & line.startswith(_BYTE_ORDER_MARK)
-    protected = F.when(needs_mark, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+    needs_mark = (row_in_file == 0) & line.startswith(BYTE_ORDER_MARK)
+    protected = F.when(needs_mark, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
     # The generator keeps Spark from numbering literal rows before it has dealt them to partitions.
     in_tasks = lines.select(F.explode(F.array(line)).alias("line"))
     in_tasks.select(protected.alias("line")).write.option("maxRecordsPerFile", 0).text(path)
     return path
 
 
+def over_text_files(
+    lines: Callable[[], DataFrame], source: str | None, compute: Callable[[str], DataFrame]
+) -> DataFrame:
+    """Apply ``compute`` to the text files at ``source``, or else to an export of ``lines`` that is freed afterwards."""
+    if source:
+        return compute(source)
+    table = lines()
+    with scratch_folder(table.sparkSession, "export") as scratch:
+        return materialize(compute(export_lines(table, (scratch / "lines").path)), "result")
+
+
 def declare_csv_table(spark: SparkSession, name: str, schema: str, path: str) -> None:
     """Declare a headerless CSV table in a folder, for ``INSERT INTO`` and ``SELECT``. Empty fields are null."""
     Folder(spark, path).create()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote, urlparse
 
@@ -32,16 +32,18 @@ class JdbcTable:
         options = {"batchsize": "10000", "numPartitions": str(self.max_connections), **self.options}
         rows.write.jdbc(self.url, self.table, mode="append", properties=options)
 
-    def read(self, spark: SparkSession, spread_by: str) -> DataFrame:
-        """Read the table over several connections.
+    def read(self, spark: SparkSession, ranges: Sequence[str]) -> DataFrame:
+        """Read the table over one connection for each of ``ranges``.
 
-        ``spread_by`` is an expression in the database's SQL that gives every row an integer of at least 0.
+        They are conditions in the database's SQL of which every row meets exactly one, at best on an indexed column.
         """
+        options = {"fetchsize": "10000", **self.options}
+        return spark.read.jdbc(self.url, self.table, predicates=list(ranges), properties=options)
+
+    def remainders(self, spark: SparkSession, number: str) -> list[str]:
+        """Ranges for a table without an index, each of which costs a full scan. ``number`` must not be negative."""
         connections = min(self.max_connections, spark.sparkContext.defaultParallelism)
-        shares = [f"MOD({spread_by}, {connections}) = {share}" for share in range(connections)]
-        return spark.read.jdbc(
-            self.url, self.table, predicates=shares, properties={"fetchsize": "10000", **self.options}
-        )
+        return [f"MOD({number}, {connections}) = {share}" for share in range(connections)]
 
     def quote(self, column: str) -> str:
         """The column's name as this database wants it in SQL."""

@@ -5,15 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from importlib import import_module
+from itertools import batched
 from typing import Any, Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clicktide.session import ship_with_tasks
 from clicktide.sinks.tables import PartLog
+from clicktide.sources.tables import from_rows
 
 ship_with_tasks(__name__)
 
@@ -24,6 +28,22 @@ class KeyValueStore(Protocol):
     def upsert(self, entries: DataFrame) -> None:
         """Set the value of each key in ``entries``, which holds one row per key."""
 
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+
+    def content(self, spark: SparkSession, schema: str) -> DataFrame:
+        """All entries, which were written with this schema; none if nothing was written yet."""
+
+
+def open_store(spark: SparkSession, location: str | KeyValueStore, key: str) -> KeyValueStore:
+    """``redis://<server>#<name>`` is a Redis hash, and any other text the folder of a table."""
+    if not isinstance(location, str):
+        return location
+    if location.startswith(("redis://", "rediss://")):
+        url, _, name = location.partition("#")
+        return RedisHash(partial(import_module("redis").from_url, url), name)
+    return KeyValueTable(spark, location, [key])
+
 
 class KeyValueTable:
     """A store in shared storage. An upsert writes only its own entries, and readers take each key's newest.
@@ -66,6 +86,9 @@ class KeyValueTable:
         newest = entries.groupBy(*self.keys).agg(*(F.max_by(name, _VERSION).alias(name) for name in values))
         return newest.select(*(name for name in entries.columns if name != _VERSION))
 
+    def content(self, spark: SparkSession, schema: str) -> DataFrame:
+        return self.read() if self.exists() else from_rows(spark, [], schema)
+
     def retire(self, before: int) -> None:
         """Free what this object wrote and ``read(before)`` no longer needs."""
         for merged in self._full_copies.numbers(before)[-1:]:
@@ -87,15 +110,34 @@ def _stamped(entries: DataFrame, version: int) -> DataFrame:
 class RedisHash:
     """A Redis hash, written from the executors with one ``HSET`` per Arrow batch.
 
-    ``connect`` returns a client with the ``hset`` and ``close`` methods of the ``redis`` package, for
-    example ``functools.partial(redis.Redis, host=...)``. Entries have a key and a value column.
+    ``connect`` returns a client with ``hset``, ``hscan_iter``, ``exists`` and ``close`` as in the ``redis`` package,
+    for example ``functools.partial(redis.Redis, host=...)``. The first column of an entry is its key. One more is
+    stored as text, and several as a JSON object.
     """
 
     connect: Callable[[], Any]
     name: str
 
     def upsert(self, entries: DataFrame) -> None:
-        entries.mapInArrow(self._send, "sent bigint").write.format("noop").mode("append").save()
+        key, *values = entries.columns
+        pairs = entries.select(key, F.to_json(F.struct(*values)) if len(values) > 1 else values[0])
+        pairs.mapInArrow(self._send, "sent bigint").write.format("noop").mode("append").save()
+
+    def exists(self) -> bool:
+        with closing(self.connect()) as client:
+            return bool(client.exists(self.name))
+
+    def content(self, spark: SparkSession, schema: str) -> DataFrame:
+        """A hash lives on one server and has one cursor, so one task streams it. A scan may repeat an entry."""
+        key, *values = StructType.fromDDL(schema)
+        scanned = spark.range(1, numPartitions=1).mapInArrow(self._scan, "key string, value string").distinct()
+        value = F.from_json("value", StructType(values)) if len(values) > 1 else F.struct("value")
+        return scanned.select("key", F.inline(F.array(value.cast(StructType(values))))).withColumnRenamed("key", key.name)
+
+    def _scan(self, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with closing(self.connect()) as client:
+            for pairs in batched(client.hscan_iter(self.name), 10_000):
+                yield pa.record_batch([pa.array(column, pa.string()) for column in zip(*pairs)], ["key", "value"])
 
     def _send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(self.connect()) as client:

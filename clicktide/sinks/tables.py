@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from clicktide.storage import Folder, OwnFolder
 
@@ -62,6 +63,11 @@ class PartLog:
             reader = reader.schema(self._schema)
         return reader.parquet(*(self.part(number).path for number in numbers))
 
+    def stream(self, schema: str | StructType) -> DataFrame:
+        """The rows of the Parquet parts as they are published. A part is never split between micro-batches."""
+        self.folder.create()
+        return self.folder.spark.readStream.schema(schema).parquet((self.folder / f"{self._prefix}*").path)
+
     def retire(self, before: int) -> None:
         """Remove the parts below ``before`` that this object wrote. Parts of earlier runs are left alone."""
         for number in [number for number in self._written if number < before]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,14 @@ class KafkaTopic:
     name: str
     client_settings: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def at(cls, location: str) -> KafkaTopic:
+        """The topic at ``kafka://<servers>/<name>``."""
+        scheme, servers, name, *_ = urlsplit(location)
+        if scheme != "kafka" or not servers or not name.strip("/"):
+            raise ValueError(f"{location!r} is not of the form kafka://<servers>/<name>")
+        return cls(servers, name.strip("/"))
+
     def options(self) -> dict[str, str]:
         settings = {"bootstrap.servers": self.servers, **self.client_settings}
         return {f"kafka.{setting}": value for setting, value in settings.items()}

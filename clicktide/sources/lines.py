@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from clicktide.functions.text import parse_long, strip_padding
 from clicktide.functions.time import event_time
 from clicktide.sinks.tables import SnapshotTable
-from clicktide.sources.tables import file_stream
+from clicktide.sources.tables import file_stream, from_rows
 
 CLICK_FIELDS = ("user_id", "url", "ts_ms")
+READING_ORDER = ("file_no", "block_start", "row_no")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One ``line`` per line of the UTF-8 text files at ``path``."""
     return spark.read.schema("line string").text(path)
 
@@ -25,6 +27,23 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     return file_stream(spark, "line string").text(path)
 
 
+def stream_placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`stream_lines`, with what :func:`with_reading_order` needs to know of each line's file."""
+    place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block_start")
+    return stream_lines(spark, path).select("line", *place)
+
+
+def with_reading_order(placed: DataFrame) -> DataFrame:
+    """Add the integers ``READING_ORDER`` to an unshuffled micro-batch. Files go by name, and numbers in that by value.
+
+    The names of one batch's files, which Spark has listed already, are fetched and broadcast.
+    """
+    files = [file for (file,) in placed.select("file").distinct().collect()]
+    files.sort(key=lambda file: re.sub(r"\d+", lambda digits: digits[0].zfill(20), file))
+    numbers = from_rows(placed.sparkSession, enumerate(files), "file_no int, file string")
+    return placed.withColumn("row_no", F.monotonically_increasing_id()).join(F.broadcast(numbers), "file")
+
+
 def parse_clicks(lines: DataFrame) -> DataFrame:
     """Add ``user_id``, ``url``, ``ts_ms`` and ``problem`` to a table or stream with a ``line`` column.
 

@@ -1,4 +1,9 @@
-"""Event time on streams."""
+"""Event time on streams.
+
+Times are any 64-bit number of milliseconds, but Spark's watermark is a timestamp that starts in 1970 and ends some
+290,000 years later. So results are computed on the integers, and a timestamp only tells Spark when one is due. Times
+outside its range are pinned to the nearer end: what belongs to them comes out no earlier than it should, and whole.
+"""
 
 from __future__ import annotations
 
@@ -8,13 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EVENT_TIME = "event_time"
+DUE = "_due"
 
 # Spark never tells a query that its input has ended, so the last windows would stay open. A bounded
 # stream therefore has this boolean column, and ends with a marker row in which it is true.
 END_OF_INPUT = "end_of_input"
 
-# Close to the last instant that a Spark timestamp can hold.
-_END_OF_TIME_MS = 9 * 10**15
+# The times that the watermark tells apart, and that of the end marker, which is far beyond them.
+FIRST_INSTANT_MS = 1
+LAST_INSTANT_MS = 90 * 10**14
+END_OF_TIME_MS = 92 * 10**14
 
 
 def duration(length_ms: int) -> str:
@@ -29,39 +37,49 @@ def without_end_marker(stream: DataFrame) -> DataFrame:
     return stream.where(~is_end_marker(stream)).drop(END_OF_INPUT)
 
 
+def _pinned(time_ms: Column) -> Column:
+    return F.greatest(F.least(time_ms, F.lit(LAST_INSTANT_MS)), F.lit(FIRST_INSTANT_MS))
+
+
+def due_at(watermarked: DataFrame, time_ms: Column) -> DataFrame:
+    """Replace ``EVENT_TIME`` by ``DUE``. Spark holds state with that key until the watermark reaches ``time_ms``.
+
+    A null stands for a time beyond 64 bits.
+    """
+    due = F.timestamp_millis(_pinned(time_ms)).alias(DUE, metadata=watermarked.schema[EVENT_TIME].metadata)
+    return watermarked.select("*", due).drop(EVENT_TIME)
+
+
 @dataclass(frozen=True)
 class EventClock:
     """Where a stream keeps its time, and how far behind the newest row another may arrive.
 
-    Spark's watermark starts at the epoch and takes everything up to there as late. A stream with such
-    times names an ``origin_ms`` below them, from which Spark's time is then counted. A time far in the
-    future closes every window before it, and one beyond the range of timestamps fails the query, so a live
-    job should set implausible times aside first.
+    If the column ``arrival`` numbers the rows, each is held against all rows before it, so which are late does not
+    depend on micro-batches. A time far in the future closes every window before it, so a live job should set
+    implausible times aside first.
     """
 
     disorder_ms: int = 0
     time: str = "ts_ms"
-    origin_ms: int = 0
+    arrival: str | None = None
 
     def watermark(
-        self, stream: DataFrame, keep: Column | None = None, name: str = EVENT_TIME, ahead_ms: int = 0
+        self, stream: DataFrame, keep: Column | None = None, name: str = EVENT_TIME, *, keep_marker: bool = False
     ) -> DataFrame:
-        """Add the watermarked timestamp ``name``, which lies ``ahead_ms`` after each row's time.
+        """Add the watermarked timestamp ``name``.
 
         Rows without a time are dropped. Rows that fail ``keep`` move the watermark and are dropped then.
         """
         is_end = is_end_marker(stream)
-        instant_ms = F.when(is_end, _END_OF_TIME_MS).otherwise(F.col(self.time) - self.origin_ms + ahead_ms)
+        instant_ms = F.when(is_end, END_OF_TIME_MS).otherwise(_pinned(F.col(self.time)))
         # Spark drops a row exactly at the watermark; the extra millisecond lets ties in.
         stamped = (
-            stream.where(F.col(self.time).isNotNull())
+            stream.withColumn(self.time, F.when(is_end, 0).otherwise(F.col(self.time)))
+            .where(F.col(self.time).isNotNull())
             .withColumn(name, F.timestamp_millis(instant_ms))
-            .withWatermark(name, duration(self.disorder_ms + ahead_ms + 1))
+            .withWatermark(name, duration(self.disorder_ms + 1))
         )
         # Only a filter that mentions the timestamp is not moved in front of the watermark.
-        never = F.col(name) > F.timestamp_millis(F.lit(_END_OF_TIME_MS))
-        return stamped.where((~is_end if keep is None else ~is_end & keep) | never).drop(END_OF_INPUT)
-
-    def to_ms(self, instant: Column) -> Column:
-        """A timestamp of this clock as epoch milliseconds."""
-        return F.unix_millis(instant) + self.origin_ms
+        never = F.col(name) > F.timestamp_millis(F.lit(END_OF_TIME_MS))
+        kept = stamped.where(F.when(is_end, keep_marker).otherwise(True if keep is None else keep) | never)
+        return kept.withColumn(END_OF_INPUT, is_end) if keep_marker else kept.drop(END_OF_INPUT)

@@ -6,7 +6,8 @@ layout is part of the saved state, so a restarted job must name the same keys an
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,24 @@ from pyspark.sql import functions as F
 from clicktide.operators.joins import SIDE, Interval, interval_join, list_times
 from clicktide.operators.skew import LANE, BusyKeys
 from clicktide.operators.transforms import union_labelled
-from clicktide.operators.windows import TimeWindows
-from clicktide.streaming.clock import EventClock
-from clicktide.streaming.windows import window_bounds, with_window
+from clicktide.operators.windows import BOUNDS, WINDOW, TimeWindows, with_joinable_window
+from clicktide.sinks.tables import SnapshotTable
+from clicktide.sources.tables import from_rows
+from clicktide.storage import Folder
+from clicktide.streaming.clock import DUE, EventClock
+from clicktide.streaming.windows import with_window
+
+
+def saved_busy_keys(job: Folder, find: Callable[[], BusyKeys]) -> BusyKeys:
+    """The string keys that the job in this folder salts: what ``find`` gave when it was first started."""
+    table = SnapshotTable(job.spark, (job / "state" / "busy-keys").path)
+    if table.exists():
+        rows = table.read().collect()
+        return BusyKeys(*({row.key: row.lanes for row in rows if row.side == side} for side in ("left", "right")))
+    busy = find()
+    rows = [(side, *entry) for side, lanes in asdict(busy).items() for entry in lanes.items()]
+    table.replace(from_rows(job.spark, rows, "side string, key string, lanes int"))
+    return busy
 
 
 def join_within_interval(
@@ -25,10 +41,11 @@ def join_within_interval(
     """Pair each anchor with the events of its key inside its interval. Rows leave the state once it has passed."""
     events = replace(clock, time=interval.event).watermark(events, name="_event_time")
     anchors = replace(clock, time=interval.anchor).watermark(anchors, name="_anchor_time")
-    # Spark works out when to drop state from a condition on the two watermarked columns.
+    # Spark works out when to drop state from a condition on the two watermarked columns. Those are equal for
+    # times outside the watermark's range, so it has to allow for that.
     lifetime = F.expr(
-        f"""_event_time >= _anchor_time + INTERVAL {interval.lower_ms} MILLISECONDS
-            AND _event_time <= _anchor_time + INTERVAL {interval.upper_ms} MILLISECONDS"""
+        f"""_event_time >= _anchor_time + INTERVAL {min(interval.lower_ms, 0)} MILLISECONDS
+            AND _event_time <= _anchor_time + INTERVAL {max(interval.upper_ms, 0)} MILLISECONDS"""
     )
     return interval_join(events, anchors, key, interval, busy, also=[lifetime]).drop("_event_time", "_anchor_time")
 
@@ -44,20 +61,18 @@ def join_within_windows(
 ) -> DataFrame:
     """Pair the rows that share a key and a window. The left time is the clock's. A closed window leaves the state."""
     left, right = busy.salt(left, right, key)
-    right = with_window(right, replace(clock, time=right_time), windows)
-    pairs = with_window(left, clock, windows).join(right, [key, LANE, "window"])
-    return pairs.withColumns(window_bounds(clock, windows)).drop("window", LANE)
+    right = with_joinable_window(with_window(right, replace(clock, time=right_time), windows))
+    pairs = with_joinable_window(with_window(left, clock, windows)).join(right, [key, LANE, DUE, WINDOW])
+    return pairs.select("*", f"{WINDOW}.*").drop(LANE, DUE, WINDOW)
 
 
 def cogroup_within_windows(key: str, windows: TimeWindows, clock: EventClock, **sides: DataFrame) -> DataFrame:
     """Per non-null key and window, one ascending list of times for each side. The slowest side closes the window."""
     windowed = {
-        name: with_window(stream, clock, windows, F.col(key).isNotNull()).select(key, "window", clock.time)
+        name: with_window(stream, clock, windows, F.col(key).isNotNull()).select(key, *BOUNDS, DUE, clock.time)
         for name, stream in sides.items()
     }
-    bounds = window_bounds(clock, windows)
-    grouped = list_times(union_labelled(SIDE, windowed), [key, "window"], clock.time, list(sides))
-    return grouped.withColumns(bounds).select(key, *bounds, *sides)
+    return list_times(union_labelled(SIDE, windowed), [key, *BOUNDS, DUE], clock.time, list(sides)).drop(DUE)
 
 
 def join_all_history(left: DataFrame, right: DataFrame, key: str, busy: BusyKeys = BusyKeys()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Window counts that are corrected for late rows.
+"""Window counts on disordered streams, which account for every late row.
 
 Spark's watermark moves once per micro-batch and silently drops what is behind it. Here every row meets its
 own watermark, so results do not depend on batch boundaries, and nothing is dropped unseen.
@@ -6,29 +6,83 @@ own watermark, so results do not depend on batch boundaries, and nothing is drop
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktide.functions.time import has_floor, next_multiple
-from clicktide.operators.lateness import LATE, ON_TIME, TOO_LATE, LatenessPolicy, with_watermark
-from clicktide.operators.ordered import running_sum, with_ordered
+from clicktide.functions.text import render_url_count
+from clicktide.functions.time import EARLIEST_MS, in_calendar, next_multiple, shifted
+from clicktide.operators.lateness import LATE, ON_TIME, TOO_LATE, LatenessPolicy
+from clicktide.operators.ordered import running_max, running_sum, with_ordered
+from clicktide.operators.transforms import union_labelled
 from clicktide.operators.windows import BOUNDS, END, START, tumbling
+from clicktide.sinks.tables import PartLog
 from clicktide.sources.lines import parse_clicks, require_time, separate
-from clicktide.sources.tables import from_rows
+from clicktide.streaming.clock import EventClock
+from clicktide.streaming.progress import ENDED, LATE_ROWS, Progress, advance, release_in_time_order
 from clicktide.streaming.queries import QUARANTINE, MicroBatch, start_steps
 
+OUT_OF_TURN = "out_of_turn"
+
+# Line numbers only rise, so a feed's next line is at least one beyond its last.
+_LINE_ORDER = EventClock(disorder_ms=-1, time="line_no")
+
+
+def with_stream_watermark(
+    batch: MicroBatch, rows: DataFrame, order: str, delay_ms: int, inputs: Sequence[Column] = ()
+) -> tuple[DataFrame, Progress]:
+    """Add the ``watermark_ms`` of the slowest input that each row met; the earliest time until all have begun."""
+    progress = advance(batch, "watermark", rows, EventClock(delay_ms), inputs)
+    times = [F.when(part, F.col("ts_ms")) for part in inputs or [F.lit(True)]]
+    in_batch = {f"_newest_{number}": running_max(time_ms, before=True) for number, time_ms in enumerate(times)}
+    newest = (F.greatest(name, F.lit(before), F.lit(EARLIEST_MS)) for name, before in zip(in_batch, progress.newest_before))
+    watermark_ms = shifted(F.array_min(F.array(*newest)), -delay_ms)
+    marked = with_ordered(rows, [], [order], **in_batch).select(*rows.columns, watermark_ms.alias("watermark_ms"))
+    return batch.cache(marked), progress
+
+
+def start_count_export(
+    feeds: Mapping[str, DataFrame], size_ms: int, delay_ms: int, files: PartLog, folder: str
+) -> StreamingQuery:
+    """Count the click lines of several feeds per url and window, and add each closed window to ``files`` as text.
+
+    The feeds share the order ``line_no``, and lines wait until every feed has caught up with them. The other outputs
+    are ``quarantine``, ``late`` for lines whose window had closed, and ``out_of_turn`` for those that break the order.
+    """
+    inputs = [F.col("input") == name for name in feeds]
+    time_ms = F.col("ts_ms")
+    has_dates = in_calendar(time_ms) & in_calendar(next_multiple(time_ms, size_ms))
+
+    def export(lines: DataFrame, number: int) -> None:
+        files.publish_with(lines.write.text, number)
+
+    def step(batch: MicroBatch) -> None:
+        released = release_in_time_order(batch, _LINE_ORDER, inputs, OUT_OF_TURN)
+        parsed = separate(batch.cache(require_time(parse_clicks(released.rows), has_dates)))
+        batch.emit(parsed.quarantine, QUARANTINE)
+        marked, progress = with_stream_watermark(batch, parsed.clicks, "line_no", delay_ms, inputs)
+        windowed, is_late = tumbling(size_ms).assign(marked, "ts_ms"), F.col("watermark_ms") >= F.col(END)
+        batch.emit(windowed.where(is_late), LATE_ROWS)
+
+        tallies = batch.with_kept("windows", windowed.where(~is_late).select("url", *BOUNDS, F.lit(1).alias("views")))
+        counts = batch.cache(tallies.groupBy("url", *BOUNDS).agg(F.sum("views").alias("views")))
+        is_closed = (F.col(END) <= progress.horizon_ms) | F.lit(released.horizon_ms == ENDED)
+        batch.write(export, counts.where(is_closed).select(render_url_count(*map(F.col, ("url", "views", *BOUNDS)))))
+        batch.keep("windows", counts.where(~is_closed))
+
+    return start_steps(union_labelled("input", feeds), step, folder)
+
 
 def start_corrected_counts(lines: DataFrame, policy: LatenessPolicy, folder: str) -> StreamingQuery:
     """Count raw click lines, which arrive in ``line_no`` order, per url and window.
 
     The outputs are ``results`` and ``too_late`` as in :func:`count_with_corrections`, and ``quarantine``.
     """
-    time_ms = F.col("ts_ms")
-    has_window = has_floor(time_ms, policy.size_ms) & next_multiple(time_ms, policy.size_ms).isNotNull()
 
     def step(batch: MicroBatch) -> None:
-        parsed = separate(batch.cache(require_time(parse_clicks(batch.rows), has_window)))
+        parsed = separate(batch.cache(parse_clicks(batch.rows)))
         batch.emit(parsed.quarantine, QUARANTINE)
         count_with_corrections(batch, parsed.clicks, "url", "line_no", policy)
 
@@ -40,9 +94,8 @@ def count_with_corrections(batch: MicroBatch, rows: DataFrame, key: str, order:
 
     Rows that come after that go to the ``too_late`` output. The state is two counts per unexpired window.
     """
-    was_ms, now_ms = _advance_watermark(batch, rows, policy)
-    marked = with_watermark(rows, order, policy.delay_ms).withColumn("watermark_ms", F.greatest("watermark_ms", was_ms))
-    marked = batch.cache(marked)
+    marked, progress = with_stream_watermark(batch, rows, order, policy.delay_ms)
+    was_ms, now_ms = F.lit(progress.reached_ms), F.lit(progress.horizon_ms)
     timeliness = policy.timeliness(F.col("ts_ms"), F.col("watermark_ms"))
     batch.emit(marked.where(timeliness == TOO_LATE), TOO_LATE)
 
@@ -68,15 +121,6 @@ def count_with_corrections(batch: MicroBatch, rows: DataFrame, key: str, order:
     batch.keep("windows", remaining.where(~policy.has_expired(F.col(END), now_ms) & F.lit(not batch.is_last)))
 
 
-def _advance_watermark(batch: MicroBatch, rows: DataFrame, policy: LatenessPolicy) -> tuple[Column, Column]:
-    """The watermark before and after this batch; null while no row has arrived."""
-    mark_ms = F.try_subtract("ts_ms", F.lit(policy.delay_ms)).alias("watermark_ms")
-    marks = batch.with_kept("watermark", rows.select(mark_ms, F.lit(False).alias("is_kept")))
-    was_ms, now_ms = marks.agg(F.max(F.when(F.col("is_kept"), F.col("watermark_ms"))), F.max("watermark_ms")).first()
-    batch.keep("watermark", from_rows(rows.sparkSession, [(now_ms, True)], marks.schema))
-    return F.lit(was_ms).cast("bigint"), F.lit(now_ms).cast("bigint")
-
-
 def _corrections(closed: DataFrame, late: DataFrame, key: str, order: str) -> DataFrame:
     """One firing per late row, counting on from where its window stood."""
     standings = closed.withColumns({"_is_row": F.lit(0), order: F.lit(0)})

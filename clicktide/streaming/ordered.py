@@ -8,39 +8,39 @@ earlier batches knew about each key. Busy keys are split exactly as in a batch j
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
+from functools import partial
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktide.operators.ordered import Ordered, Recent, Running, Slices, lookback_of, running_of
-from clicktide.sources.tables import filled
-from clicktide.streaming.clock import EventClock, is_end_marker, without_end_marker
-from clicktide.streaming.queries import MicroBatch, start_steps
+from clicktide.operators.ordered import Recent, Running, Slices, lookback_of, running_of
+from clicktide.streaming.clock import EventClock
+from clicktide.streaming.keyed import KeyedState, start_keyed_steps
+from clicktide.streaming.progress import release_in_time_order
+from clicktide.streaming.queries import MicroBatch
 
-LATE_ROWS = "late"
-
-OrderedOperator = Callable[[DataFrame, Ordered], DataFrame]
+OrderedOperator = Callable[[DataFrame, "Continuation"], DataFrame]
 
 _FRESH = "_fresh"
 _TAIL = "_tail"
 _ONLY_KEY = "_only_key"
 
-_START_OF_TIME = -(2**63)
-_END_OF_TIME = 2**63 - 1
-
 
 class Continuation:
     """Stands in for ``with_ordered`` within one micro-batch, as if all earlier batches came before its rows.
 
-    A key's state is its running totals and its last few rows, which are put in front of its new ones.
+    A key's state is its running totals and its last few rows, which are put in front of its new ones. It lives in
+    Spark's state store, for one call per step with the keys of ``state``. Calls without keys have a single such row,
+    which is simply handed to the next batch.
     """
 
-    def __init__(self, batch: MicroBatch) -> None:
-        self._batch = batch
-        self._state_names = (f"ordered-{number}" for number in count())
+    def __init__(self, batch: MicroBatch, state: KeyedState | None = None) -> None:
+        self.cache = batch.cache
+        self._batch, self._unused_state = batch, state
+        self._names = (f"ordered-{number}" for number in count())
 
     def __call__(
         self,
@@ -50,23 +50,33 @@ class Continuation:
         plan_from: DataFrame | None = None,
         **columns: Running | Recent,
     ) -> DataFrame:
-        state, lookback = next(self._state_names), lookback_of(columns)
-        running = running_of(columns)
+        lookback, running = lookback_of(columns), running_of(columns)
         inputs = {f"_input_{name}": column for name, column in running.items()}
         marks = {_FRESH: F.lit(1)} if keys else {_FRESH: F.lit(1), _ONLY_KEY: F.lit(0)}
         state_keys, order = keys or [_ONLY_KEY], [_FRESH, *order]
 
         pool = rows.withColumns(marks | {name: column.value for name, column in inputs.items()})
         fresh = (rows if plan_from is None else plan_from).withColumns(marks)
-        earlier = self._batch.recall(state, state_keys, among=fresh)
-        if earlier is not None:
-            pool = pool.unionByName(self._batch.cache(_unpack(earlier, state_keys, inputs)), allowMissingColumns=True)
-        self._batch.remember(state, state_keys, _pack(pool, state_keys, order, inputs, lookback))
+        if keys:
+            state = self._claim_state(keys)
+            earlier, save = state.of(fresh, _pack(pool, keys, order, inputs, lookback).schema), state.update
+        else:
+            name = next(self._names)
+            earlier, save = self._batch.kept(name), partial(self._batch.keep, name)
+        if self._batch.number and earlier is not None:
+            pool = pool.unionByName(self.cache(_unpack(earlier, state_keys, inputs)), allowMissingColumns=True)
+        save(_pack(pool, state_keys, order, inputs, lookback))
 
         resumed = {name: replace(column, value=F.col(f"_input_{name}")) for name, column in running.items()}
         annotated = Slices.plan(fresh, keys, order, lookback).annotate(pool, **(columns | resumed))
         return annotated.where(F.col(_FRESH) == 1).select(*rows.columns, *columns)
 
+    def _claim_state(self, keys: Sequence[str]) -> KeyedState:
+        state, self._unused_state = self._unused_state, None
+        if state is None or state.keys != list(keys):
+            raise ValueError(f"this step has no state left that is keyed by {', '.join(keys)}")
+        return state
+
 
 def _pack(
     pool: DataFrame, keys: Sequence[str], order: Sequence[str], inputs: Mapping[str, Running], lookback: int
@@ -92,52 +102,23 @@ def _unpack(state: DataFrame, keys: Sequence[str], inputs: Mapping[str, Running]
 
 
 def start_ordered(
-    stream: DataFrame, operator: OrderedOperator, folder: str, clock: EventClock | None = None
+    stream: DataFrame,
+    operator: OrderedOperator,
+    folder: str,
+    clock: EventClock | None = None,
+    keys: Sequence[str] = ("user_id",),
 ) -> StreamingQuery:
-    """Deliver what ``operator(rows, ordered)`` gives on the whole stream, batch by batch.
+    """Deliver what ``operator(rows, ordered)`` gives on the whole stream, batch by batch, with state by ``keys``.
 
     Without a clock the order is that of arrival. With one, rows wait until they are in event-time order.
     """
 
-    def step(batch: MicroBatch) -> None:
-        rows = batch.rows if clock is None else release_in_time_order(batch, clock).rows
-        batch.emit(operator(rows, Continuation(batch)))
-
-    return start_steps(stream, step, folder)
-
-
-@dataclass(frozen=True)
-class Released:
-    """The ``rows`` whose turn has come. No row with a time below ``horizon_ms`` will follow them."""
+    def step(batch: MicroBatch, state: KeyedState) -> None:
+        rows = batch.rows
+        if clock is not None:
+            released = release_in_time_order(batch, clock)
+            rows = released.rows
+            state.expect(released.held)
+        batch.emit(operator(rows, Continuation(batch, state)))
 
-    rows: DataFrame
-    horizon_ms: int
-
-    def covers(self, time_ms: Column) -> Column:
-        """Whether every row up to and including that time has been released by now."""
-        return time_ms < self.horizon_ms
-
-
-def release_in_time_order(batch: MicroBatch, clock: EventClock, inputs: Sequence[Column] = ()) -> Released:
-    """Hold rows back until no earlier one can arrive. Rows that come after their turn go to the ``late`` output.
-
-    If the stream is a union, ``inputs`` has one condition for each of its parts, and the slowest sets the pace.
-    """
-    time_ms, is_end = F.col(clock.time), is_end_marker(batch.delivered)
-    seen = batch.with_kept("held", filled(batch.delivered, clock.time).withColumn("_is_held", F.lit(False)))
-
-    def horizon(among: Column) -> Column:
-        promised_ms = F.when(is_end, _END_OF_TIME).otherwise(time_ms - clock.disorder_ms)
-        by_input = (F.max(F.when(among & part, promised_ms)) for part in inputs or [F.lit(True)])
-        return F.array_min(F.array(*(F.coalesce(newest, F.lit(_START_OF_TIME)) for newest in by_input)))
-
-    # Each input's newest row or end marker is always held, so the held rows tell how far the last batch got.
-    reached_ms, horizon_ms, oldest_ms = seen.agg(
-        horizon(F.col("_is_held")), horizon(F.lit(True)), F.min(F.when(~is_end, time_ms))
-    ).first()
-
-    if batch.number == 0 or (oldest_ms is not None and oldest_ms < reached_ms):
-        batch.emit(batch.rows.where(time_ms < reached_ms), LATE_ROWS)
-    batch.keep("held", seen.where(is_end | (time_ms >= horizon_ms)).withColumn("_is_held", F.lit(True)))
-    due = without_end_marker(seen).where((time_ms >= reached_ms) & (time_ms < horizon_ms))
-    return Released(due.drop("_is_held"), horizon_ms)
+    return start_keyed_steps(stream, keys, step, folder)

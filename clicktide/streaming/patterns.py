@@ -1,4 +1,4 @@
-"""Event sequences on streams that involve waiting: deadlines and payment matching."""
+"""Event sequences on streams that involve waiting: deadlines, payment matching and attribution."""
 
 from __future__ import annotations
 
@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.operators import payments
+from clicktide.operators.joins import join_latest
 from clicktide.operators.patterns import match_next
+from clicktide.operators.transforms import union_labelled
 from clicktide.sources.tables import filled
-from clicktide.streaming.clock import EventClock
-from clicktide.streaming.ordered import release_in_time_order
+from clicktide.streaming.clock import END_OF_INPUT, EventClock, without_end_marker
+from clicktide.streaming.progress import release_in_time_order
 from clicktide.streaming.queries import MicroBatch, start_steps
 
 TIMEOUTS = "timeouts"
 
+# The values of `role` in an attribution.
+GOAL = "goal"
+TOUCH = "touch"
+
 
 def start_match_next(
     stream: DataFrame,
@@ -65,3 +71,29 @@ def start_reconciliation(
         batch.keep("timelines", alarms.drop("removed").unionByName(waiting))
 
     return start_steps(payments.payment_records(app, provider), step, folder)
+
+
+def start_attribution(
+    goals: DataFrame, touches: DataFrame, clock: EventClock, key: str, within_ms: int, folder: str
+) -> StreamingQuery:
+    """Deliver each goal with the struct ``touch``: the latest of its key from up to ``within_ms`` before, or null.
+
+    The clock's ``arrival`` orders each stream and breaks ties. Rows that are late on their own stream go to ``late``,
+    with their ``role``. The state is the rows that await their turn, and each key's last touch while it can count.
+    """
+    time, arrival = clock.time, clock.arrival
+    is_goal = F.col("role") == GOAL
+    touch = F.struct(time, arrival, *(name for name in touches.columns if name not in (key, time, arrival, END_OF_INPUT)))
+
+    def step(batch: MicroBatch) -> None:
+        released = release_in_time_order(batch, clock, inputs=[is_goal, ~is_goal])
+        due = released.rows.where(is_goal).select(*without_end_marker(goals).columns)
+        seen = batch.with_kept("touches", filled(released.rows, key).where(~is_goal).select(key, touch.alias(TOUCH)))
+        versions = seen.select("*", F.col(TOUCH)[time].alias("_touched_ms"), F.col(TOUCH)[arrival].alias("_touch_no"))
+        latest = join_latest(due, versions, [key], time, arrival, since="_touched_ms", version_id="_touch_no")
+        is_recent = F.try_subtract(time, "_touched_ms") <= within_ms
+        batch.emit(latest.select(*due.columns, F.when(is_recent, F.col(TOUCH)).alias(TOUCH)))
+        fresh = seen.where(~released.covers(F.try_add(F.col(TOUCH)[time], F.lit(within_ms))))
+        batch.keep("touches", fresh.groupBy(key).agg(F.max(TOUCH).alias(TOUCH)))
+
+    return start_steps(union_labelled("role", {GOAL: goals, TOUCH: touches}), step, folder)

@@ -1,7 +1,7 @@
 """Starting streaming queries, and the tables that they keep.
 
-A job owns one folder: ``checkpoint`` holds Spark's progress and state, ``state`` the tables that a step
-carries between micro-batches, and every other entry is an output. Starting a job on the same folder
+A job owns one folder: ``checkpoint`` holds Spark's progress and state, ``state`` the rows that a step
+hands to the next micro-batch, and every other entry is an output. Starting a job on the same folder
 resumes it, and each output receives each row exactly once.
 """
 
@@ -10,17 +10,19 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import closing
+from copy import copy
 from functools import cached_property
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from clicktide.session import overridden
-from clicktide.sinks.keyvalue import KeyValueTable
 from clicktide.sinks.tables import PART, PartLog, SnapshotTable
 from clicktide.storage import Folder
-from clicktide.streaming.clock import is_end_marker, without_end_marker
+from clicktide.streaming.clock import END_OF_INPUT, is_end_marker, without_end_marker
 
 CHECKPOINT = "checkpoint"
 RESULTS = "results"
@@ -88,6 +90,43 @@ class Outputs:
         parts = PartLog(self._folder.spark, (self._folder / output).path)
         return parts.read(parts.numbers()[-1:])
 
+    def stream(self, schema: str | StructType, output: str = RESULTS) -> DataFrame:
+        """What a step emits, as the input of another query."""
+        return PartLog(self._folder.spark, (self._folder / output).path).stream(schema)
+
+
+class Chain:
+    """Queries of which each reads what those before it deliver, started in turn and handled like a single one."""
+
+    def __init__(self, *starts: Callable[[], StreamingQuery]) -> None:
+        self._queries: list[StreamingQuery] = []
+        try:
+            for start in starts:
+                self._queries.append(start())
+        except BaseException:
+            self.stop()
+            raise
+
+    @property
+    def isActive(self) -> bool:
+        return all(query.isActive for query in self._queries)
+
+    @property
+    def recentProgress(self) -> list:
+        return self._queries[-1].recentProgress
+
+    def processAllAvailable(self) -> None:
+        for query in self._queries:
+            query.processAllAvailable()
+
+    def awaitTermination(self) -> None:
+        while not any(query.awaitTermination(1) for query in self._queries):
+            continue
+
+    def stop(self) -> None:
+        for query in self._queries:
+            query.stop()
+
 
 def drain(*queries: StreamingQuery) -> None:
     """Let the queries work through all available input, then stop them."""
@@ -104,14 +143,14 @@ class _JobTables:
 
     def __init__(self, folder: Folder) -> None:
         self._folder = folder
-        self._state: dict[str, SnapshotTable | KeyValueTable] = {}
+        self._state: dict[str, SnapshotTable] = {}
 
     def output(self, name: str) -> PartLog:
         return PartLog(self._folder.spark, (self._folder / name).path)
 
-    def state(self, name: str, table_type: type, *arguments) -> SnapshotTable | KeyValueTable:
+    def state(self, name: str) -> SnapshotTable:
         if name not in self._state:
-            self._state[name] = table_type(self._folder.spark, (self._folder / "state" / name).path, *arguments)
+            self._state[name] = SnapshotTable(self._folder.spark, (self._folder / "state" / name).path)
         return self._state[name]
 
     def retire(self, batch_number: int) -> None:
@@ -123,8 +162,8 @@ class _JobTables:
 class MicroBatch:
     """The new ``rows`` of a stream, with the job's outputs and state.
 
-    State is versioned by batch number, so a repeated batch reads what it read the first time. Unlike in
-    ``applyInPandasWithState`` it is a DataFrame, which lets a step split a busy key and stay in the JVM.
+    Rows that have to wait are kept under the batch's number, so a repeated batch reads what it read the first
+    time. State that lasts belongs in Spark's state store instead; see :mod:`clicktide.streaming.keyed`.
     A batch's writes do not depend on each other, so they run side by side and are awaited at its end.
     """
 
@@ -140,15 +179,26 @@ class MicroBatch:
     @cached_property
     def is_last(self) -> bool:
         """Whether this batch ends a bounded stream."""
-        return self.delivered.where(is_end_marker(self.delivered)).count() > 0
+        return END_OF_INPUT in self.delivered.columns and self.delivered.where(END_OF_INPUT).count() > 0
+
+    def narrowed_to(self, delivered: DataFrame) -> MicroBatch:
+        """The same batch, with only a part of what was delivered."""
+        narrowed = copy(self)
+        narrowed.delivered, narrowed.rows = delivered, without_end_marker(delivered)
+        return narrowed
+
+    def relay(self, rows: DataFrame) -> None:
+        """Emit results for another query to read, and pass on the end marker if this batch has one."""
+        markers = self.delivered.where(is_end_marker(self.delivered)).select(F.lit(True).alias(END_OF_INPUT))
+        self.emit(rows.withColumn(END_OF_INPUT, F.lit(False)).unionByName(markers, allowMissingColumns=True))
 
     def emit(self, rows: DataFrame, output: str = RESULTS) -> None:
         """Deliver all of this batch's rows for one output."""
-        self._write(self._tables.output(output).publish, rows)
+        self.write(self._tables.output(output).publish, rows)
 
     def kept(self, name: str) -> DataFrame | None:
         """What the previous batch passed to :meth:`keep`; ``None`` in the first."""
-        table = self._tables.state(name, SnapshotTable)
+        table = self._tables.state(name)
         return table.read(self.number) if table.exists(self.number) else None
 
     def with_kept(self, name: str, rows: DataFrame) -> DataFrame:
@@ -158,16 +208,7 @@ class MicroBatch:
 
     def keep(self, name: str, rows: DataFrame) -> None:
         """Hand ``rows`` to the next batch. For state that soon runs out, such as open windows."""
-        self._write(self._tables.state(name, SnapshotTable).replace, rows)
-
-    def recall(self, name: str, keys: Sequence[str], among: DataFrame) -> DataFrame | None:
-        """The entries that earlier batches remembered for the keys in ``among``; ``None`` in the first."""
-        table = self._tables.state(name, KeyValueTable, keys)
-        return table.read(self.number, among) if table.exists(self.number) else None
-
-    def remember(self, name: str, keys: Sequence[str], entries: DataFrame) -> None:
-        """Replace the entries of some keys only. For state that lasts, such as user totals."""
-        self._write(self._tables.state(name, KeyValueTable, keys).upsert, entries)
+        self.write(self._tables.state(name).replace, rows)
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Persist ``rows`` until the batch is done."""
@@ -182,7 +223,8 @@ class MicroBatch:
         for write in self._writes:
             write.result()
 
-    def _write(self, write: Callable[[DataFrame, int], object], rows: DataFrame) -> None:
+    def write(self, write: Callable[[DataFrame, int], object], rows: DataFrame) -> None:
+        """Call ``write`` with the rows and the batch's number, beside the batch's other writes."""
         # The thread joins the query's job group, so stopping the query cancels the write.
         in_query = inheritable_thread_target(rows.sparkSession)(write)
         self._writes.append(self._writers.submit(in_query, rows, self.number))

@@ -1,8 +1,13 @@
-"""Feeding stored tables to streaming jobs, for backfills and for trying a job on history."""
+"""Feeding stored tables to streaming jobs, for backfills and for trying a job on history.
+
+The tables are staged in batches inside the job's folder, and stay there until the job has taken them all. So a job
+that failed goes on where it stopped when it is called again with the same ``output``.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import time
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 from math import ceil
@@ -11,12 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktide.functions.numeric import with_range_number
+from clicktide.functions.numeric import literal_array, with_range_number
 from clicktide.session import overridden
-from clicktide.storage import Folder, new_path, scratch_folder
+from clicktide.sinks.files import BYTE_ORDER_MARK
+from clicktide.sources.lines import stream_placed_lines
+from clicktide.storage import Folder, OwnFolder
 from clicktide.streaming.clock import END_OF_INPUT, EventClock
+from clicktide.streaming.feeds import Feed, Start, with_markers
 from clicktide.streaming.ordered import OrderedOperator, start_ordered
-from clicktide.streaming.queries import CHECKPOINT, Outputs, start_appending
+from clicktide.streaming.progress import start_screening
+from clicktide.streaming.queries import CHECKPOINT, Chain, Outputs
 
 MIN_BATCHES_SETTING = "spark.clicktide.replay.minBatches"
 DEFAULT_MIN_BATCHES = 3
@@ -25,125 +34,240 @@ _BATCH_ROWS_PER_CORE = 2_000_000
 _MAX_BATCHES = 1_000
 _MIN_FILE_ROWS = 20_000
 _BATCH = "replay_batch"
+_PICK_UP_SECONDS = 30
 
 # Up to this many batches, each task may write to all of them without making too many small files.
 _MAX_UNSHUFFLED_BATCHES = 8
 
 
 @contextmanager
-def replay(*tables: DataFrame, order: str | Sequence[str], mark_end: bool = False) -> Iterator[Replay]:
-    """Offer tables as streams whose micro-batches follow each other in the integer column ``order``.
+def replay(
+    *tables: DataFrame,
+    order: str | Sequence[str],
+    output: str | None = None,
+    mark_end: bool = False,
+    in_step: bool = True,
+    restart: bool = False,
+    repeatable: bool = False,
+) -> Iterator[Replay]:
+    """Offer tables to the job in ``output`` as streams whose micro-batches follow the integer column ``order``.
+
+    ``order`` may name a different column for each table. ``in_step`` cuts all at the same values, and otherwise each
+    is cut evenly by itself. Rows are not sorted within a batch, just as on a live source. With ``mark_end`` the
+    streams end in a marker that closes all windows and timers. ``restart`` stops and resumes the job halfway. A
+    finished job is refused, unless it is ``repeatable`` because it knows the rows that it has seen.
+    """
+    orders = [order] * len(tables) if isinstance(order, str) else list(order)
+    with Replay(tables[0], orders[0], output, mark_end, restart, repeatable) as feed:
+        feed.stage(partial(_stage_tables, tables, orders, in_step, mark_end))
+        shapes = (table.withColumn(END_OF_INPUT, F.lit(False)) if mark_end else table for table in tables)
+        reader = feed.folder.spark.readStream
+        feed.streams = [reader.schema(shape.schema).parquet(feed.inbox(index)) for index, shape in enumerate(shapes)]
+        yield feed
+
+
+@contextmanager
+def replay_text(lines: DataFrame, output: str | None = None) -> Iterator[Replay]:
+    """Replay ``line`` in ``line_no`` order as text files, which end in a marker. See ``stream_placed_lines``."""
+    spark = lines.sparkSession
+    with Replay(lines, "line_no", output, mark_end=True) as feed:
+        feed.stage(partial(_stage_text, lines))
+        markers = spark.readStream.schema(f"{END_OF_INPUT} boolean").parquet(feed.inbox(1))
+        feed.streams = [with_markers(stream_placed_lines(spark, feed.inbox(0)), markers)]
+        yield feed
+
 
-    ``order`` may name a different column for each table. All are cut at the same values, so they advance
-    together. Rows are not sorted within a batch, just as on a live source. With ``mark_end`` the streams end
-    in a marker that closes all windows and timers.
+@contextmanager
+def replay_events(
+    *tables: DataFrame,
+    times: str | Sequence[str] = "ts_ms",
+    disorder_ms: int | None,
+    output: str | None,
+    mark_end: bool = True,
+    restart: bool = False,
+) -> Iterator[Replay]:
+    """Replay tables for a job on Spark's watermark, without their column ``seq``.
+
+    Without ``disorder_ms`` they come in event-time order, and no row is late. With it they come in the order of
+    ``seq``, and every row is either used or listed in the job's ``input-<n>/late``.
     """
-    with scratch_folder(tables[0].sparkSession, "replay") as folder:
-        yield Replay(tables, [order] * len(tables) if isinstance(order, str) else order, mark_end, folder)
+    times = [times] * len(tables) if isinstance(times, str) else list(times)
+    options = {"output": output, "mark_end": mark_end, "restart": restart}
+    if disorder_ms is None:
+        with replay(*(table.drop("seq") for table in tables), order=times, **options) as feed:
+            yield feed
+        return
+    with replay(*tables, order="seq", in_step=False, **options) as feed:
+        feed.clock = EventClock(disorder_ms, times[0])
+        for index, (arriving, time_column) in enumerate(zip(list(feed.streams), times)):
+            folder = (feed.folder / f"input-{index}").path
+            feed.upstream.append(partial(start_screening, arriving, EventClock(disorder_ms, time_column, "seq"), folder))
+            feed.streams[index] = Outputs(feed.folder.spark, folder).stream(arriving.schema).drop("seq")
+        yield feed
 
 
 def replay_ordered(
     table: DataFrame, order: str, operator: OrderedOperator, output: str | None = None, *, event_time: bool = False
 ) -> DataFrame:
     """Replay a table through :func:`start_ordered`. ``order`` is the arrival order, or else the ``event_time``."""
-    with replay(table, order=order, mark_end=event_time) as feed:
+    with replay(table, order=order, output=output, mark_end=True) as feed:
         clock = feed.clock if event_time else None
-        return feed.run(lambda folder: start_ordered(feed.stream, operator, folder, clock), output).read()
-
-
-class Replay:
-    """Tables staged in batches, the ``streams`` that will receive them, and a ``clock`` that suits their order."""
-
-    def __init__(self, tables: Sequence[DataFrame], orders: Sequence[str], mark_end: bool, folder: Folder) -> None:
-        self._spark = folder.spark
-        self._mark_end = mark_end
-        cores = self._spark.sparkContext.defaultParallelism
-        order = orders[0]
-        positions = reduce(DataFrame.union, (table.select(name) for table, name in zip(tables, orders, strict=True)))
-        total = positions.count()
-        fewest = int(self._spark.conf.get(MIN_BATCHES_SETTING, str(DEFAULT_MIN_BATCHES)))
-        self._batches = max(fewest, min(_MAX_BATCHES, ceil(total / (cores * _BATCH_ROWS_PER_CORE))))
-        self._file_rows = max(_MIN_FILE_ROWS, total // (self._batches * cores))
-
-        shares = [number / self._batches for number in range(self._batches)]
-        earliest, starts = positions.agg(F.min(order), F.percentile_approx(order, shares, 100 * self._batches)).first()
-        self.clock = EventClock(time=order, origin_ms=min(0, (earliest or 0) - 1))
-        cuts = (starts or [])[1:]
-
-        self._folders = [folder / f"table-{index}" for index in range(len(tables))]
-        self.streams = [
-            self._stage(with_range_number(table, _BATCH, name, cuts), table_folder)
-            for table, name, table_folder in zip(tables, orders, self._folders)
-        ]
-
-    @property
-    def stream(self) -> DataFrame:
-        (only,) = self.streams
-        return only
-
-    def run(
-        self, start: Callable[[str], StreamingQuery], output: str | None = None, *, restart: bool = False
-    ) -> Outputs:
-        """Start a job in ``output`` and feed it every batch; with ``restart``, stop and resume it halfway."""
-        output = output or new_path(self._spark, "job")
-        if (Folder(self._spark, output) / CHECKPOINT).exists():
-            raise FileExistsError(f"{output} holds a job that would take this replay for further input")
-        stop_at = self._batches // 2 if restart else 0
+        return feed.run(lambda folder: start_ordered(feed.stream, operator, folder, clock)).read()
+
+
+class Replay(Feed):
+    """Staged batches, the ``streams`` that will receive them, and a ``clock`` that suits their order."""
+
+    def __init__(
+        self, table: DataFrame, order: str, output: str | None, mark_end: bool, restart=False, repeatable=False
+    ) -> None:
+        super().__init__(table.sparkSession, output)
+        self.clock = EventClock(time=order)
+        self.upstream = []
+        self._mark_end, self._restart = mark_end, restart
+        self._root = self.folder / "replay"
+        self._pass = sum(name.startswith("finished-") for name in self._root.names())
+        self._staged = self._root / f"staged-{self._pass}"
+        self._own: list[OwnFolder] = []
+        if (self._pass and not repeatable) or ((self.folder / CHECKPOINT).exists() and not self._root.exists()):
+            raise FileExistsError(f"{self.folder.path} holds a job that would take this replay for further input")
+
+    def __enter__(self) -> Replay:
+        return self
+
+    def __exit__(self, error_type, *_) -> None:
+        """After a success, free the copy of the input if this call made it."""
+        if error_type is None:
+            (self._root / f"finished-{self._pass}").create()
+            for folder in self._own:
+                folder.remove()
+
+    def stage(self, write) -> None:
+        """Have ``write`` fill a folder with ``<index>/replay_batch=<number>``, unless an earlier call did."""
+        if not self._staged.exists():
+            draft = self._root.new_child("_draft")
+            try:
+                write(draft)
+                self._own.append(draft.moved_to(self._staged))
+            finally:
+                draft.remove()
+
+    def inbox(self, index: int) -> str:
+        """The pattern of the folders in which a table's batches appear."""
+        (self._root / f"inbox-{index}").create()
+        return (self._root / f"inbox-{index}" / "*").path
+
+    def run(self, start: Start) -> Outputs:
+        names = (name for index in self._staged.names() for name in (self._staged / index).names())
+        numbers = sorted({int(name.partition("=")[2]) for name in names if name.startswith(_BATCH)})
+        flush = numbers.pop() if self._mark_end and numbers else None
+        stop_at = len(numbers) // 2 if self._restart else 0
         if stop_at:
-            self._feed(partial(start, output), range(stop_at))
-        self._feed(partial(start, output), range(stop_at, self._batches + self._mark_end))
-        return Outputs(self._spark, output)
-
-    def append(self, result: DataFrame, output: str | None = None) -> DataFrame:
-        """Run a streaming DataFrame over these streams into files, and return all its rows."""
-        return self.run(partial(start_appending, result), output).read()
-
-    def _stage(self, numbered: DataFrame, folder: Folder) -> DataFrame:
-        if self._mark_end:
-            numbered = numbered.withColumn(END_OF_INPUT, F.lit(False)).unionByName(self._end_markers(numbered))
-        if self._batches > _MAX_UNSHUFFLED_BATCHES:
-            numbered = numbered.hint("rebalance", _BATCH)
-        staged = folder / "staged"
-        numbered.write.option("maxRecordsPerFile", self._file_rows).parquet(staged.path, partitionBy=_BATCH)
-        rows = numbered.drop(_BATCH)
-        if not any(name.startswith(_BATCH) for name in staged.names()):
-            # An empty table still gives the job one batch in which to create its outputs.
-            rows.limit(0).write.parquet((staged / f"{_BATCH}=0").path)
-        (folder / "inbox").create()
-        return self._spark.readStream.schema(rows.schema).parquet((folder / "inbox" / "*").path)
-
-    def _end_markers(self, numbered: DataFrame) -> DataFrame:
-        """Markers for the last batch and one more, in which Spark acts on the final watermark.
-
-        Their other columns are filled where possible, since Spark moves null checks ahead of the watermark.
-        """
-        fields = [field for field in numbered.schema if field.name != _BATCH]
-        return self._spark.range(self._batches - 1, self._batches + 1, numPartitions=1).select(
-            *(F.lit("0").try_cast(field.dataType).alias(field.name) for field in fields),
-            F.col("id").cast("int").alias(_BATCH),
-            F.lit(True).alias(END_OF_INPUT),
-        )
-
-    def _feed(self, start: Callable[[], StreamingQuery], numbers: range) -> None:
+            self._feed(start, numbers[:stop_at], None)
+        self._feed(start, numbers[stop_at:], flush)
+        return self.outputs
+
+    def _feed(self, start: Start, numbers: Sequence[int], flush: int | None) -> None:
         # The next batch follows at once, so there is no need for an empty one to act on each new watermark.
-        with overridden(self._spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-            query = start()
+        with overridden(self.folder.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+            start_job = partial(start, self.folder.path)
+            query = Chain(*self.upstream, start_job) if self.upstream else start_job()
         try:
             for number in numbers:
-                if number < self._batches or not _is_stateless(query):
-                    self._deliver(number)
+                planned = self._planned_batches()
+                self._deliver(number)
+                if isinstance(query, Chain) or not self._picks_up(query, planned):
                     query.processAllAvailable()
+            query.processAllAvailable()
+            if flush is not None and _may_have_watermark(query):
+                self._deliver(flush)
+                query.processAllAvailable()
+            if not query.isActive:
+                raise InterruptedError(f"the job in {self.folder.path} was stopped; call it again to resume it")
         finally:
             query.stop()
 
+    def _planned_batches(self) -> set[str]:
+        return set(filter(str.isdigit, (self.folder / CHECKPOINT / "offsets").names()))
+
+    def _picks_up(self, query: StreamingQuery, planned: set[str]) -> bool:
+        """Wait a while for the query to begin another micro-batch. The next one can then be put ready at once."""
+        deadline = time.monotonic() + _PICK_UP_SECONDS
+        while self._planned_batches() <= planned:
+            if query.awaitTermination(0.02) or time.monotonic() > deadline:
+                return False
+        return True
+
     def _deliver(self, number: int) -> None:
-        for folder in self._folders:
-            staged = folder / "staged" / f"{_BATCH}={number}"
-            if staged.exists():
-                staged.rename_to(folder / "inbox" / str(number))
+        for index in self._staged.names():
+            batch = self._staged / index / f"{_BATCH}={number}"
+            target = self._root / f"inbox-{index}" / f"{self._pass}-{number}"
+            if batch.exists():
+                batch.rename_to(target)
+                if self._own:
+                    self._own.append(OwnFolder(target.spark, target.path))
 
 
-def _is_stateless(query: StreamingQuery) -> bool:
-    """Whether the query is known to keep no state in Spark, and so needs no batch after its end marker."""
+def _may_have_watermark(query: StreamingQuery | Chain) -> bool:
+    """A query known to have none needs no batch after its end marker."""
     reports = query.recentProgress
-    return bool(reports) and not any(report.stateOperators for report in reports)
+    return not reports or any("watermark" in report.eventTime for report in reports)
+
+
+def _plan_batches(positions: DataFrame) -> tuple[int, list[int]]:
+    """In one pass, the number of positions and the values at which each thousandth of them begins."""
+    shares = literal_array([number / _MAX_BATCHES for number in range(_MAX_BATCHES)], "double")
+    total, starts = positions.agg(F.count("*"), F.percentile_approx(positions[0], shares, 4 * _MAX_BATCHES)).first()
+    return total, starts or [0] * _MAX_BATCHES
+
+
+def _batch_count(table: DataFrame, total: int) -> tuple[int, int]:
+    """How many batches to make of ``total`` rows, and how many rows to put into a file."""
+    spark = table.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    fewest = int(spark.conf.get(MIN_BATCHES_SETTING, str(DEFAULT_MIN_BATCHES)))
+    batches = max(fewest, min(_MAX_BATCHES, ceil(total / (cores * _BATCH_ROWS_PER_CORE))))
+    return batches, max(_MIN_FILE_ROWS, total // (batches * cores))
+
+
+def _with_batch(table: DataFrame, order: str, starts: Sequence[int], batches: int) -> DataFrame:
+    return with_range_number(table, _BATCH, order, [starts[at * len(starts) // batches] for at in range(1, batches)])
+
+
+def _end_markers(table: DataFrame, batches: int) -> DataFrame:
+    """Markers for the last batch and one more, in which Spark acts on the final watermark.
+
+    Their other columns are filled where possible, since Spark moves null checks ahead of the watermark.
+    """
+    return table.sparkSession.range(batches - 1, batches + 1, numPartitions=1).select(
+        *(F.lit("0").try_cast(field.dataType).alias(field.name) for field in table.schema),
+        F.col("id").cast("int").alias(_BATCH),
+        F.lit(True).alias(END_OF_INPUT),
+    )
+
+
+def _stage_tables(tables: Sequence[DataFrame], orders: list[str], in_step: bool, mark_end: bool, draft: Folder) -> None:
+    positions = [table.select(order) for table, order in zip(tables, orders, strict=True)]
+    plans = list(map(_plan_batches, [reduce(DataFrame.union, positions)] if in_step else positions))
+    batches, file_rows = _batch_count(tables[0], sum(total for total, _ in plans))
+    for index, (table, order) in enumerate(zip(tables, orders)):
+        numbered, folder = _with_batch(table, order, plans[0 if in_step else index][1], batches), draft / str(index)
+        if mark_end:
+            numbered = numbered.withColumn(END_OF_INPUT, F.lit(False)).unionByName(_end_markers(table, batches))
+        if batches > _MAX_UNSHUFFLED_BATCHES:
+            numbered = numbered.hint("rebalance", _BATCH)
+        numbered.write.option("maxRecordsPerFile", file_rows).parquet(folder.path, partitionBy=_BATCH)
+        if not any(name.startswith(_BATCH) for name in folder.names()):
+            # An empty table still gives the job one batch in which to create its outputs.
+            table.limit(0).write.parquet((folder / f"{_BATCH}=0").path)
+
+
+def _stage_text(lines: DataFrame, draft: Folder) -> None:
+    total, starts = _plan_batches(lines.select("line_no"))
+    batches, file_rows = _batch_count(lines, total)
+    # Readers drop a byte order mark at the start of a file. Behind a space, which parsers trim, it stays.
+    line = F.when(F.col("line").startswith(BYTE_ORDER_MARK), F.concat(F.lit(" "), "line")).otherwise(F.col("line"))
+    numbered = _with_batch(lines, "line_no", starts, max(batches, 2))
+    in_order = numbered.repartitionByRange(total // file_rows + 1, "line_no").sortWithinPartitions(_BATCH, "line_no")
+    in_order.select(_BATCH, line).write.partitionBy(_BATCH).text((draft / "0").path)
+    _end_markers(lines.select(), max(batches, 2)).write.parquet((draft / "1").path, partitionBy=_BATCH)

@@ -10,9 +10,11 @@ from clicktide.operators.ordered import running_sum
 from clicktide.operators.timers import ARRIVAL, TIMER, reporting_periods, timer_row
 from clicktide.session import overridden
 from clicktide.sources.tables import filled
-from clicktide.streaming.clock import EVENT_TIME, EventClock, without_end_marker
-from clicktide.streaming.ordered import Continuation, release_in_time_order
-from clicktide.streaming.queries import COUNT_STATE_ROWS_SETTING, MicroBatch, start_appending, start_steps
+from clicktide.streaming.clock import DUE, EventClock, due_at, without_end_marker
+from clicktide.streaming.keyed import KeyedState, start_keyed_steps
+from clicktide.streaming.ordered import Continuation
+from clicktide.streaming.progress import release_in_time_order
+from clicktide.streaming.queries import COUNT_STATE_ROWS_SETTING, MicroBatch, start_appending
 
 _POLL_SECONDS = 0.1
 
@@ -23,8 +25,9 @@ def event_time_timers(stream: DataFrame, clock: EventClock, key: str, delay_ms:
     A pending timer is a group of an aggregation, which Spark holds back until the watermark reaches its time.
     """
     arrivals = filled(without_end_marker(stream), key, clock.time).select(*timer_row(key, ARRIVAL, F.col(clock.time)))
-    pending = clock.watermark(stream, F.col(key).isNotNull(), ahead_ms=delay_ms).groupBy(key, EVENT_TIME).count()
-    return arrivals.unionByName(pending.select(*timer_row(key, TIMER, clock.to_ms(F.col(EVENT_TIME)))))
+    timed = clock.watermark(stream, F.col(key).isNotNull()).withColumn("due_ms", F.try_add(clock.time, F.lit(delay_ms)))
+    pending = due_at(timed, F.col("due_ms")).groupBy(key, "due_ms", DUE).count()
+    return arrivals.unionByName(pending.select(*timer_row(key, TIMER, F.col("due_ms"))))
 
 
 def with_wall_clock(stream: DataFrame, time: str = "arrival_ms") -> DataFrame:
@@ -69,15 +72,18 @@ def start_periodic_totals(
 ) -> StreamingQuery:
     """Report a key's ``total_views`` at ``report_ms``, ``period_ms`` after each event that finds no report pending."""
 
-    def step(batch: MicroBatch) -> None:
+    def step(batch: MicroBatch, state: KeyedState) -> None:
         released = release_in_time_order(batch, clock)
         events = filled(released.rows, key).select(key, F.col(clock.time).alias("ts_ms"), F.lit(1).alias("views"))
         # A period that is not due yet goes on as a single event at its start.
         periods = batch.cache(reporting_periods(batch.with_kept("periods", events), key, period_ms))
-        report_ms = F.col("ts_ms") + period_ms
-        batch.keep("periods", periods.where(~released.covers(report_ms)))
+        report_ms = F.try_add("ts_ms", F.lit(period_ms))
+        pending = periods.where(~released.covers(report_ms))
+        batch.keep("periods", pending)
+        state.expect(pending)
+        state.expect(released.held)
         due = periods.where(released.covers(report_ms))
-        totals = Continuation(batch)(due, [key], ["ts_ms"], total_views=running_sum(F.col("views")))
+        totals = Continuation(batch, state)(due, [key], ["ts_ms"], total_views=running_sum(F.col("views")))
         batch.emit(totals.select(key, report_ms.alias("report_ms"), "total_views"))
 
-    return start_steps(stream, step, folder)
+    return start_keyed_steps(stream, [key], step, folder)

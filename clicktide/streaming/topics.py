@@ -11,13 +11,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from clicktide.functions.numeric import divide_whole, widen
 from clicktide.functions.text import decode_utf8, render_event
 from clicktide.operators.skew import broadcast_if_small
+from clicktide.sinks.keyvalue import KeyValueStore
 from clicktide.sources.lines import parse_clicks
+from clicktide.streaming.keyed import KeyedState, start_keyed_steps
 from clicktide.streaming.queries import QUARANTINE, MicroBatch, start_steps
 
 RECORD_ID = ("partition_id", "record_offset")
+USER_TOTALS_SCHEMA = "user_id string, views bigint, max_ts_ms bigint, max_url string, avg_ts_ms bigint"
 
 
 def group_positions(commits: DataFrame, group: str, records: DataFrame) -> DataFrame:
@@ -68,7 +73,7 @@ def start_click_relay(
 ) -> StreamingQuery:
     """Render each click line of a topic as an event ``message``, and quarantine other records with their payload.
 
-    Messages go to the job's ``results``, exactly once, or to ``publish``, at least once.
+    Messages go to the job's ``results``, exactly once, and to ``publish``, at least once.
     """
 
     def step(batch: MicroBatch) -> None:
@@ -77,6 +82,38 @@ def start_click_relay(
         problem = F.when(F.col("payload").isNull(), "no_payload").otherwise(F.coalesce("problem", F.lit("bad_year")))
         checked = batch.cache(clicks.select(*RECORD_ID, "payload", message.alias("message"), problem.alias("problem")))
         batch.emit(checked.where(F.col("message").isNull()).drop("message"), QUARANTINE)
-        (publish or batch.emit)(checked.where(F.col("message").isNotNull()).select(*RECORD_ID, "message"))
+        messages = checked.where(F.col("message").isNotNull()).select(*RECORD_ID, "message")
+        batch.emit(messages)
+        if publish:
+            publish(messages)
 
     return start_steps(records, step, folder)
+
+
+def start_user_totals(records: DataFrame, store: KeyValueStore, folder: str) -> StreamingQuery:
+    """Keep each user's totals over the topic's click lines in ``store``, and quarantine other records.
+
+    The sums live in Spark's state, and the store is only ever given their current values. So a micro-batch that is
+    repeated after a failure writes the same entries again, and counts nothing twice.
+    """
+    is_valid = F.col("problem").isNull()
+    parsed = parse_clicks(records.select(*RECORD_ID, "payload", decode_utf8(F.col("payload")).alias("line")))
+    kept = {"user_id": F.when(is_valid, F.col("user_id")), "payload": F.when(~is_valid, F.col("payload"))}
+    latest_first = F.struct(F.bitwise_not("ts_ms").alias("age"), *RECORD_ID, "ts_ms", "url")
+
+    def add_up(parts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("views", "time_sum"))
+        return parts.groupBy("user_id").agg(*sums, F.min("latest").alias("latest"))
+
+    def step(batch: MicroBatch, state: KeyedState) -> None:
+        unread = batch.cache(unread_records(batch))
+        batch.emit(unread.where(~is_valid).select(*RECORD_ID, "payload", "problem"), QUARANTINE)
+        shares = unread.where(is_valid).select("user_id", F.lit(1), widen(F.col("ts_ms")), latest_first)
+        shares = shares.toDF("user_id", "views", "time_sum", "latest")
+        totals = batch.cache(add_up(shares.unionByName(state.of(shares, add_up(shares).schema))))
+        state.update(totals)
+        mean = divide_whole(F.col("time_sum"), F.col("views"))
+        entries = totals.select("user_id", "views", "latest.ts_ms", "latest.url", mean)
+        store.upsert(entries.toDF(*StructType.fromDDL(USER_TOTALS_SCHEMA).names))
+
+    return start_keyed_steps(parsed.withColumns(kept).drop("line"), ["user_id"], step, folder)

@@ -16,8 +16,12 @@ from clicktide.streaming.queries import MicroBatch, start_steps
 
 def start_totals(stream: DataFrame, key: str, name: str, store: KeyValueStore, folder: str) -> StreamingQuery:
     """Count the rows of each key as ``name``, and upsert the totals that a micro-batch has changed."""
-    totals = stream.groupBy(key).agg(F.count("*").alias(name))
-    return start_steps(totals, lambda batch: store.upsert(batch.rows), folder, mode="update")
+    return start_upserts(stream.groupBy(key).agg(F.count("*").alias(name)), store, folder)
+
+
+def start_upserts(aggregated: DataFrame, store: KeyValueStore, folder: str) -> StreamingQuery:
+    """Upsert the rows of a streaming aggregation that each micro-batch has changed."""
+    return start_steps(aggregated, lambda batch: store.upsert(batch.rows), folder, mode="update")
 
 
 def start_latest_values(

@@ -12,31 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clicktide.functions.time import floor_to
 from clicktide.operators.ranking import top_per_group
-from clicktide.operators.windows import BOUNDS, END, START, TimeWindows, with_views_per_visitor
+from clicktide.operators.sessions import join_stretches
+from clicktide.operators.windows import BOUNDS, END, TimeWindows, with_views_per_visitor
 from clicktide.session import overridden
-from clicktide.streaming.clock import EVENT_TIME, EventClock, duration
-from clicktide.streaming.queries import start_appending, start_steps
+from clicktide.streaming.clock import DUE, END_OF_INPUT, FIRST_INSTANT_MS, LAST_INSTANT_MS, EventClock, due_at, duration
+from clicktide.streaming.queries import MicroBatch, start_steps
 
 
 def with_window(stream: DataFrame, clock: EventClock, windows: TimeWindows, keep: Column | None = None) -> DataFrame:
-    """One copy of each row for every ``window`` that holds it."""
-    offset_ms = -clock.origin_ms % windows.step_ms
-    window = F.window(EVENT_TIME, duration(windows.size_ms), duration(windows.step_ms), duration(offset_ms))
-    windowed = clock.watermark(stream, keep).withColumn("window", window).drop(EVENT_TIME)
-    # A growing window is the sliding window with the same end, without the part before its start.
-    return windowed.where(F.col(clock.time) >= window_bounds(clock, windows)[START]) if windows.growing else windowed
-
-
-def window_bounds(clock: EventClock, windows: TimeWindows) -> dict[str, Column]:
-    """The bounds of the ``window`` column in epoch milliseconds."""
-    end_ms = clock.to_ms(F.col("window.end"))
-    return {START: floor_to(end_ms - 1, windows.size_ms) if windows.growing else end_ms - windows.size_ms, END: end_ms}
-
-
-def _bound_columns(clock: EventClock, windows: TimeWindows) -> list[Column]:
-    return [bound.alias(name) for name, bound in window_bounds(clock, windows).items()]
+    """One copy of each row for every window that holds it, with the window's bounds and when it is ``DUE``."""
+    return due_at(windows.assign(clock.watermark(stream, keep), clock.time), F.col(END))
 
 
 def aggregate_windows(
@@ -50,9 +36,9 @@ def aggregate_windows(
     """The named aggregates per key and window, over the rows that pass ``keep``."""
     return (
         with_window(stream, clock, windows, keep)
-        .groupBy(*keys, "window")
+        .groupBy(*keys, *BOUNDS, DUE)
         .agg(*(column.alias(name) for name, column in aggregates.items()))
-        .select(*keys, *_bound_columns(clock, windows), *aggregates)
+        .drop(DUE)
     )
 
 
@@ -67,40 +53,57 @@ def traffic_in_windows(
     """``views``, exact ``visitors`` and ``views_per_visitor`` per window. State is one row per visitor, not one set."""
     totals = (
         with_window(stream, clock, windows)
-        .groupBy(visitor, "window")
+        .groupBy(visitor, *BOUNDS, DUE)
         .agg(F.count("*").alias("views"))
-        .groupBy("window")
+        .groupBy(*BOUNDS, DUE)
         .agg(F.sum("views").alias("views"), F.count(visitor).alias("visitors"))
     )
-    return with_views_per_visitor(totals.select(*_bound_columns(clock, windows), "views", "visitors"))
+    return with_views_per_visitor(totals.drop(DUE))
 
 
 def start_window_top(
     stream: DataFrame, clock: EventClock, windows: TimeWindows, item: str, places: int, folder: str
 ) -> StreamingQuery:
-    """Deliver each window's most frequent non-null items.
+    """Deliver each window's most frequent non-null items."""
+    return start_ranking(count_in_windows(stream, clock, windows, item), item, places, folder)
 
-    All counts of a window come out in the same micro-batch, so they are ranked there and need no state.
-    """
-    counts = count_in_windows(stream, clock, windows, item)
+
+def start_ranking(counts: DataFrame, item: str, places: int, folder: str) -> StreamingQuery:
+    """All counts of a window come out in the same micro-batch, so they are ranked there and need no state."""
     return start_steps(counts, lambda batch: batch.emit(top_per_group(batch.rows, BOUNDS, item, places)), folder)
 
 
 def start_sessions(stream: DataFrame, clock: EventClock, key: str, gap_ms: int, folder: str) -> StreamingQuery:
-    """Deliver each session of a non-null key once no further event can extend it."""
-    sessions = (
-        clock.watermark(stream, F.col(key).isNotNull())
-        .groupBy(key, F.session_window(EVENT_TIME, duration(gap_ms)))
-        .agg(F.count("*").alias("views"))
-        .select(
-            key,
-            clock.to_ms(F.col("session_window.start")).alias("session_start_ms"),
-            clock.to_ms(F.col("session_window.end")).alias("session_end_ms"),
-            "views",
-        )
+    """Deliver each session of a non-null key once no further event can extend it.
+
+    Spark cannot tell times outside the watermark's range apart, so it only counts each of those. They are joined into
+    sessions, with each other and with the sessions that reach the range's ends, when the input ends.
+    """
+    time_ms, is_end = F.col(clock.time), F.col(END_OF_INPUT)
+    watermarked = clock.watermark(stream, F.col(key).isNotNull(), keep_marker=True)
+    outside_ms = F.when(~time_ms.between(FIRST_INSTANT_MS, LAST_INSTANT_MS), time_ms)
+    stretches = (
+        due_at(watermarked, F.when(~is_end, time_ms))
+        .withColumn("outside_ms", outside_ms)
+        .groupBy(key, "outside_ms", END_OF_INPUT, F.session_window(DUE, duration(gap_ms)))
+        .agg(F.min(time_ms).alias("first_ms"), F.max(time_ms).alias("last_ms"), F.count("*").alias("views"))
+        .drop("session_window")
     )
+    at_edge = (F.col("first_ms") <= FIRST_INSTANT_MS + gap_ms) | (F.col("last_ms") >= LAST_INSTANT_MS - gap_ms)
+    bounds = F.col("first_ms").alias("session_start_ms"), (F.col("last_ms") + gap_ms).alias("session_end_ms")
+
+    def step(batch: MicroBatch) -> None:
+        batch.cache(batch.delivered)
+        closed = batch.with_kept("edges", batch.rows)
+        if not closed.where("outside_ms IS NOT NULL").count():
+            batch.emit(closed.select(key, *bounds, "views"))
+            return
+        whole = closed.where(~at_edge).select(key, *bounds, "views")
+        batch.emit(whole.union(join_stretches(closed.where(at_edge), key, gap_ms)) if batch.is_last else whole)
+        batch.keep("edges", closed.where(at_edge & F.lit(not batch.is_last)))
+
     # Without this, Spark would send every event of a key to one task before merging any.
     with overridden(
         stream.sparkSession, {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     ):
-        return start_appending(sessions, folder)
+        return start_steps(stretches, step, folder)

@@ -4,14 +4,15 @@ CALENDAR = "ts_ms BETWEEN 0 AND 253402300799999"
 
 
 def floor_to(time: str, step: int) -> str:
-    return f"({time} - ({time} % {step} + {step}) % {step})"
+    return f"try_cast({time}::HUGEINT - ({time} % {step} + {step}) % {step} AS BIGINT)"
 
 
 def windowed(rows: str, size: int, slide: int | None = None, time: str = "ts_ms") -> str:
     """A subquery with one copy of each row per window that holds it."""
     slide = slide or size
+    start = f"{time}::HUGEINT - ({time} % {slide} + {slide}) % {slide} - back * {slide}"
     return f"""(
-        SELECT *, {floor_to(time, slide)} - back * {slide} AS window_start_ms, window_start_ms + {size} AS window_end_ms
+        SELECT *, try_cast({start} AS BIGINT) AS window_start_ms, try_cast({start} + {size} AS BIGINT) AS window_end_ms
         FROM (SELECT *, unnest(range({size // slide})) AS back FROM {rows} WHERE {time} IS NOT NULL)
     )"""
 
@@ -20,6 +21,11 @@ def newest_before(order: str, time: str = "ts_ms") -> str:
     return f"max({time}) OVER (ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
+def with_lateness(rows: str, disorder: int) -> str:
+    """A subquery that adds ``is_late`` to rows that arrive in the order of ``seq``."""
+    return f"(SELECT *, coalesce(ts_ms::HUGEINT + {disorder} < {newest_before('seq')}, false) AS is_late FROM {rows})"
+
+
 def pieces(text: str, delimiter: str) -> str:
     return f"""CASE WHEN {text} != '' AND rtrim({text}, '{delimiter}') = '' THEN []
                     ELSE string_split(rtrim({text}, '{delimiter}'), '{delimiter}') END"""
@@ -44,7 +50,7 @@ VALID_CLICKS = f"""(
 )"""
 
 CSV_CLICKS = f"""(
-    SELECT nullif(fields[1], '') AS user_id, nullif(fields[2], '') AS url, ts_ms
+    SELECT line_no, nullif(fields[1], '') AS user_id, nullif(fields[2], '') AS url, ts_ms
     FROM {with_fields("click_lines")} WHERE len(fields) = 3 AND (fields[3] = '' OR ts_ms IS NOT NULL)
 )"""
 

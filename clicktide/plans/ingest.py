@@ -2,23 +2,35 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import HOUR, floor_to, has_floor
+from clicktide.functions.time import HOUR, last_multiple
 from clicktide.operators.ranking import top_per_group
 from clicktide.operators.transforms import union_labelled
 from clicktide.operators.windows import with_views_per_visitor
 from clicktide.sinks.files import export_lines
+from clicktide.sinks.keyvalue import KeyValueStore, open_store
 from clicktide.sinks.tables import SnapshotTable
-from clicktide.sources.lines import CLICK_FIELDS, ingest, parse_clicks, read_lines, require_time
+from clicktide.sources.kafka import KafkaTopic
+from clicktide.sources.lines import CLICK_FIELDS, ingest, parse_clicks, read_lines
 from clicktide.sources.tables import filled, read_table, read_views
-from clicktide.storage import new_path
+from clicktide.sources.topics import Topic, open_topic
+from clicktide.storage import new_path, scratch_folder
+from clicktide.streaming.feeds import IDLE, Feed, follow
 from clicktide.streaming.queries import QUARANTINE
 from clicktide.streaming.replay import replay
-from clicktide.streaming.topics import RECORD_ID, group_positions, start_click_relay, start_consumer
+from clicktide.streaming.topics import (
+    RECORD_ID,
+    USER_TOTALS_SCHEMA,
+    group_positions,
+    start_click_relay,
+    start_consumer,
+    start_user_totals,
+)
 from clicktide.streaming.updates import first_copies, start_updates
 
 
@@ -36,42 +48,82 @@ def hourly_traffic_report(
 ) -> DataFrame:
     """Turn raw click files into a stored report of each hour's views, visitors and top url."""
     output = output or new_path(spark, "hourly-traffic")
-    lines = read_lines(spark, source or export_lines(read_table(spark, data_dir, "click_lines")))
-    parsed = require_time(parse_clicks(lines), has_floor(F.col("ts_ms"), HOUR))
-    clicks = ingest(parsed, f"{output}/lines").clicks.withColumn("hour_start_ms", floor_to(F.col("ts_ms"), HOUR))
+    with scratch_folder(spark, "export") as scratch:
+        source = source or export_lines(read_table(spark, data_dir, "click_lines"), scratch.path)
+        clicks = ingest(parse_clicks(read_lines(spark, source)), f"{output}/lines").clicks
+    clicks = clicks.withColumn("hour_start_ms", last_multiple(F.col("ts_ms"), HOUR))
     totals = clicks.groupBy("hour_start_ms").agg(
         F.count("*").alias("views"), F.count_distinct("user_id").alias("visitors")
     )
     url_counts = clicks.groupBy("hour_start_ms", F.col("url").alias("top_url")).agg(F.count("*").alias("top_url_views"))
     top_urls = top_per_group(url_counts, ["hour_start_ms"], "top_url", 1, "top_url_views").drop("place")
-    return SnapshotTable(spark, f"{output}/report").replace(
-        with_views_per_visitor(totals).join(top_urls, "hour_start_ms")
-    )
+    top_urls = top_urls.withColumnRenamed("hour_start_ms", "hour")
+    report = with_views_per_visitor(totals).join(top_urls, F.col("hour_start_ms").eqNullSafe(F.col("hour")))
+    return SnapshotTable(spark, f"{output}/report").replace(report.drop("hour"))
+
+
+def _topic_feed(
+    spark: SparkSession, data_dir: str, topic: str | Topic | None, until: str, output: str | None, restart: bool = True
+) -> AbstractContextManager[Feed]:
+    """Follow the topic, or without one replay ``topic_records``. Jobs keep their offsets, so both may be repeated."""
+    if topic:
+        return follow(open_topic(topic).stream(spark, "earliest"), output=output, until=until)
+    records = read_table(spark, data_dir, "topic_records")
+    return replay(records, order="record_offset", output=output, restart=restart, repeatable=True)
 
 
 def stream_topic_consume(
-    spark: SparkSession, data_dir: str, *, group: str = "consumer-group", output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    group: str = "consumer-group",
+    topic: str | Topic | None = None,
+    until: str = IDLE,
+    output: str | None = None,
 ) -> DataFrame:
-    """Read the topic's records as text, from where a consumer group left off."""
-    records = read_table(spark, data_dir, "topic_records")
+    """Read the topic's records as text, from where a consumer group left off or the job in ``output`` got to."""
+    records = open_topic(topic).read(spark) if topic else read_table(spark, data_dir, "topic_records")
     positions = group_positions(read_table(spark, data_dir, "group_offsets"), group, records)
-    with replay(records, order="record_offset") as feed:
-        start = partial(start_consumer, feed.stream, positions)
-        return feed.run(start, output).read()
+    with _topic_feed(spark, data_dir, topic, until, output, restart=False) as feed:
+        return feed.run(partial(start_consumer, feed.stream, positions)).read()
 
 
-def stream_topic_etl(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Republish the topic's click lines as rendered events, with a restart on the way, and account for every record."""
-    with replay(read_table(spark, data_dir, "topic_records"), order="record_offset") as feed:
-        start = partial(start_click_relay, feed.stream)
-        outputs = feed.run(start, output, restart=True)
+def stream_topic_etl(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topic: str | Topic | None = None,
+    publish_to: str | KafkaTopic | None = None,
+    until: str = IDLE,
+    output: str | None = None,
+) -> DataFrame:
+    """Republish the topic's click lines as rendered events, across restarts, and account for every record."""
+    target = KafkaTopic.at(publish_to) if isinstance(publish_to, str) else publish_to
+    with _topic_feed(spark, data_dir, topic, until, output) as feed:
+        outputs = feed.run(partial(start_click_relay, feed.stream, publish=target and target.publish))
     outcomes = {"published": outputs.read(), "rejected": outputs.read(QUARANTINE)}
     return union_labelled("outcome", outcomes).select(*RECORD_ID, "outcome", "message")
 
 
+def stream_topic_user_totals(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topic: str | Topic | None = None,
+    store: str | KeyValueStore | None = None,
+    until: str = IDLE,
+    output: str | None = None,
+) -> DataFrame:
+    """Keep each user's totals over a click topic in a key-value store, counting every record once across failures."""
+    with _topic_feed(spark, data_dir, topic, until, output) as feed:
+        totals = open_store(spark, store or (feed.folder / "store").path, "user_id")
+        feed.run(partial(start_user_totals, feed.stream, totals))
+    return totals.content(spark, USER_TOTALS_SCHEMA)
+
+
 def stream_drop_resent_views(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Pass each view on only the first time it arrives. Views without a time cannot be told apart, and all pass."""
-    with replay(read_views(spark, data_dir), order="seq") as feed:
+    with replay(read_views(spark, data_dir), order="seq", output=output) as feed:
         untimed = feed.stream.where(F.col("ts_ms").isNull())
         cleaned = first_copies(filled(feed.stream, "ts_ms"), CLICK_FIELDS, "seq").unionByName(untimed)
-        return feed.run(partial(start_updates, cleaned), output).read()
+        return feed.run(partial(start_updates, cleaned)).read()

@@ -22,7 +22,8 @@ HOURLY_TRAFFIC = f"""
         SELECT hour_start_ms, url AS top_url, count(*) AS top_url_views FROM clicks GROUP BY hour_start_ms, url
         QUALIFY row_number() OVER (PARTITION BY hour_start_ms ORDER BY count(*) DESC, url) = 1
     )
-    SELECT * FROM totals JOIN top_urls USING (hour_start_ms)
+    SELECT totals.*, top_url, top_url_views
+    FROM totals JOIN top_urls ON totals.hour_start_ms IS NOT DISTINCT FROM top_urls.hour_start_ms
 """
 
 FIRST_VIEW_COPIES = """

@@ -14,11 +14,12 @@ from clicktide.operators.lateness import TOO_LATE, LatenessPolicy
 from clicktide.operators.transforms import first_match, union_labelled
 from clicktide.operators.windows import BOUNDS, END, tumbling, window_counts
 from clicktide.sinks.keyvalue import KeyValueTable
-from clicktide.sinks.tables import SnapshotTable
-from clicktide.sources.lines import CLICK_FIELDS, ingest, parse_clicks
-from clicktide.sources.tables import read_table, read_views
+from clicktide.sinks.tables import PartLog, SnapshotTable
+from clicktide.sources.lines import CLICK_FIELDS, ingest, parse_clicks, read_lines
+from clicktide.sources.tables import file_stream, read_table, read_views
 from clicktide.storage import materialize, new_path, scratch_folder
-from clicktide.streaming.lateness import start_corrected_counts
+from clicktide.streaming.feeds import IDLE, follow
+from clicktide.streaming.lateness import start_corrected_counts, start_count_export
 from clicktide.streaming.replay import replay
 
 URL_COUNT_POLICY = LatenessPolicy(size_ms=10 * SECOND, delay_ms=2 * SECOND, allowed_ms=MINUTE)
@@ -28,7 +29,8 @@ def watermark_audit(spark: SparkSession, data_dir: str, *, delay_ms: int = 0) ->
     """Show the watermark that each view met on arrival, and how far behind it the view was."""
     marked = lateness.with_watermark(read_views(spark, data_dir).select("seq", "ts_ms"), "seq", delay_ms)
     watermark_ms, time_ms = F.col("watermark_ms"), F.col("ts_ms")
-    return marked.withColumn("behind_ms", F.when(watermark_ms > time_ms, watermark_ms - time_ms).otherwise(0))
+    behind_ms = F.when(watermark_ms > time_ms, F.try_subtract(watermark_ms, time_ms)).otherwise(0)
+    return marked.withColumn("behind_ms", behind_ms)
 
 
 def watermark_delay_report(
@@ -89,9 +91,39 @@ def stream_late_data_counts(
     spark: SparkSession, data_dir: str, *, policy: LatenessPolicy = URL_COUNT_POLICY, output: str | None = None
 ) -> DataFrame:
     """Count raw click lines per url and window on a stream, with a corrected count for each late line."""
-    with replay(read_table(spark, data_dir, "click_lines"), order="line_no", mark_end=True) as feed:
-        start = partial(start_corrected_counts, feed.stream, policy)
-        return feed.run(start, output).read()
+    with replay(read_table(spark, data_dir, "click_lines"), order="line_no", output=output, mark_end=True) as feed:
+        return feed.run(partial(start_corrected_counts, feed.stream, policy)).read()
+
+
+def stream_feed_counts_export(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    size_ms: int = 10 * SECOND,
+    delay_ms: int = 2 * SECOND,
+    web_feed: str | None = None,
+    other_feed: str | None = None,
+    until: str = IDLE,
+    files: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Count two disordered click feeds per url and window under their joint watermark, and export that as text.
+
+    The feeds are growing folders of Parquet files with ``line_no`` and ``line``, or else a replay of ``click_lines``.
+    The text goes to ``files``. A later call with the same job folder ``output`` goes on with the open windows.
+    """
+    if bool(web_feed) != bool(other_feed):
+        raise ValueError("name both feeds or neither")
+    if web_feed:
+        streams = (file_stream(spark, "line_no bigint, line string").parquet(path) for path in (web_feed, other_feed))
+        source = follow(*streams, output=output, until=until, mark_end=True)
+    else:
+        lines, is_web = read_table(spark, data_dir, "click_lines"), F.col("feed") == "web"
+        source = replay(lines.where(is_web), lines.where(~is_web), order="line_no", output=output, mark_end=True)
+    with source as feed:
+        exported = PartLog(spark, files or (feed.folder / "files").path, prefix="batch-")
+        feed.run(partial(start_count_export, dict(zip(("web", "other"), feed.streams)), size_ms, delay_ms, exported))
+    return read_lines(spark, [exported.part(number).path for number in exported.numbers()])
 
 
 def late_correction_merge(

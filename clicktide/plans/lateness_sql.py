@@ -4,7 +4,10 @@ from clicktide.plans.common_sql import VALID_CLICKS, newest_before, windowed
 
 _URL_VIEWS = "(SELECT * FROM page_views WHERE url IS NOT NULL)"
 
-_MARKED_CLICKS = f"(SELECT *, {newest_before('line_no')} - 2000 AS watermark_ms FROM {windowed(VALID_CLICKS, 10000)})"
+_MARKED_CLICKS = f"""(
+    SELECT *, try_cast(({newest_before("line_no")})::HUGEINT - 2000 AS BIGINT) AS watermark_ms
+    FROM {windowed(VALID_CLICKS, 10000)}
+)"""
 
 WATERMARKS_MET = f"""
     SELECT *, greatest(coalesce(watermark_ms - ts_ms, 0), 0) AS behind_ms
@@ -72,11 +75,13 @@ CORRECTED_COUNTS = f"""
     late AS (
         SELECT url, window_start_ms, window_end_ms,
                row_number() OVER (PARTITION BY url, window_start_ms ORDER BY line_no) AS firing
-        FROM marked WHERE watermark_ms - window_end_ms BETWEEN 0 AND 59999
+        FROM marked WHERE watermark_ms::HUGEINT - window_end_ms BETWEEN 0 AND 59999
     )
     SELECT * FROM on_time
     UNION ALL
-    SELECT late.*, coalesce(views, 0) + late.firing FROM late LEFT JOIN on_time USING (url, window_start_ms)
+    SELECT late.*, coalesce(views, 0) + late.firing
+    FROM late LEFT JOIN on_time
+        ON late.url = on_time.url AND late.window_start_ms IS NOT DISTINCT FROM on_time.window_start_ms
 """
 
 REPAIRED_COUNTS = f"""
@@ -86,3 +91,18 @@ REPAIRED_COUNTS = f"""
     FROM (SELECT *, {newest_before("seq")} - 2000 AS watermark_ms FROM {windowed(_URL_VIEWS, 10000)})
     GROUP BY url, window_start_ms, window_end_ms
 """
+
+_DATE_FORMAT = "'%Y-%m-%d %H:%M:%S.%g'"
+
+RENDERED_FEED_COUNTS = f"""
+    SELECT 'UrlViewCount{{url=''' || url || ''', count=' || count(*)
+           || ', windowStart=' || strftime(epoch_ms(window_start_ms), {_DATE_FORMAT})
+           || ', windowEnd=' || strftime(epoch_ms(window_end_ms), {_DATE_FORMAT}) || '}}' AS line
+    FROM (
+        SELECT *, {newest_before("line_no", "CASE WHEN feed = 'web' THEN ts_ms END")} AS web_ms,
+                  {newest_before("line_no", "CASE WHEN feed != 'web' THEN ts_ms END")} AS other_ms
+        FROM {windowed(VALID_CLICKS, 10000)} WHERE window_start_ms >= 0 AND window_end_ms <= 253402300799999
+    )
+    WHERE web_ms IS NULL OR other_ms IS NULL OR least(web_ms, other_ms) - 2000 < window_end_ms
+    GROUP BY url, window_start_ms, window_end_ms
+"""

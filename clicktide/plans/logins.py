@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import MINUTE
+from clicktide.functions.time import MINUTE, SECOND
 from clicktide.operators.graph import linked_groups
 from clicktide.operators.joins import join_latest
 from clicktide.operators.ordered import Ordered, with_ordered
 from clicktide.operators.patterns import match_adjacent, run_breakers
+from clicktide.operators.transforms import union_labelled
 from clicktide.sources.tables import filled, read_table
-from clicktide.storage import materialize
-from clicktide.streaming.replay import replay_ordered
+from clicktide.storage import materialize, scratch_folder
+from clicktide.streaming.clock import EventClock
+from clicktide.streaming.ordered import start_ordered
+from clicktide.streaming.progress import LATE_ROWS
+from clicktide.streaming.replay import replay, replay_ordered
 
 _EVENT_ORDER = ("ts_ms", "seq")
+_EARLIER_TIMES = ("first_ts_ms", "second_ts_ms")
 
 
 def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,15 +41,26 @@ def login_fail_sequences(spark: SparkSession, data_dir: str, *, failures: int =
 
 def stream_login_fail_alerts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Raise an alert whenever a user fails to sign in three times in a row, on a stream."""
-    return replay_ordered(_attempts(spark, data_dir).drop("ip"), "ts_ms", failure_alerts, output, event_time=True)
+    alerts = replay_ordered(_attempts(spark, data_dir).drop("ip"), "ts_ms", third_failures, output, event_time=True)
+    return alerts.selectExpr("seq AS third_seq", "user_id", *_EARLIER_TIMES, "ts_ms AS third_ts_ms")
+
 
+def stream_disordered_login_alerts(
+    spark: SparkSession, data_dir: str, *, disorder_ms: int = 2 * SECOND, output: str | None = None
+) -> DataFrame:
+    """Raise the three-failure alerts on sign-ins that arrive out of order, and list those that came too late."""
+    clock = EventClock(disorder_ms, arrival="seq")
+    with replay(_attempts(spark, data_dir), order="seq", output=output, mark_end=True) as feed:
+        outputs = feed.run(partial(start_ordered, feed.stream, third_failures, clock=clock))
+    rows = union_labelled("kind", {"alert": outputs.read(), "late": outputs.read(LATE_ROWS)})
+    return rows.select("seq", "kind", "user_id", "ip", "event_type", "ts_ms", *_EARLIER_TIMES)
 
-def failure_alerts(attempts: DataFrame, ordered: Ordered = with_ordered) -> DataFrame:
-    """One row per three failed sign-ins in a row. Give this to ``start_ordered`` to run it on a live stream."""
+
+def third_failures(attempts: DataFrame, ordered: Ordered = with_ordered) -> DataFrame:
+    """Each third failed sign-in in a row, with the times of the two before. ``start_ordered`` runs it on a stream."""
     stretches = match_adjacent(filled(attempts, "user_id", "ts_ms"), "user_id", _EVENT_ORDER, [_failed()] * 3, ordered)
-    names = ("first_ts_ms", "second_ts_ms", "third_ts_ms")
-    times = (F.col("matched")[at]["ts_ms"].alias(name) for at, name in enumerate(names))
-    return stretches.select(F.col("seq").alias("third_seq"), "user_id", *times)
+    times = (F.col("matched")[at]["ts_ms"].alias(name) for at, name in enumerate(_EARLIER_TIMES))
+    return stretches.select(*attempts.columns, *times)
 
 
 def orders_after_failed_logins(
@@ -60,12 +78,11 @@ def orders_after_failed_logins(
         .where(F.col("event_type") == "create")
         .select(F.col("seq").alias("create_seq"), "order_id", "user_id", F.col("ts_ms").alias("created_ms"))
     )
-    joined = join_latest(
-        creations, materialize(
-            suspects, "suspects"
-        ), ["user_id"], "created_ms", "create_seq", since="login_ms", version_id="login_seq"
-    )
-    return joined.where(F.col("created_ms") < F.col("login_ms") + within_ms).drop("login_seq")
+    with scratch_folder(spark, "suspect-logins") as scratch:
+        suspects = materialize(suspects, "logins", scratch)
+        joined = join_latest(creations, suspects, ["user_id"], "created_ms", "create_seq", "login_ms", "login_seq")
+        flagged = joined.where(F.try_subtract("created_ms", "login_ms") < within_ms).drop("login_seq")
+        return materialize(flagged, "flagged-orders")
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

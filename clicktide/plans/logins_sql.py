@@ -1,5 +1,7 @@
 """The results of :mod:`clicktide.plans.logins` in DuckDB SQL."""
 
+from clicktide.plans.common_sql import with_lateness
+
 _ATTEMPTS = "(SELECT * FROM login_events WHERE user_id IS NOT NULL AND ts_ms IS NOT NULL)"
 
 _THREE_FAILURES = f"""(
@@ -17,6 +19,17 @@ FAILURE_ALERTS = f"""
     FROM {_THREE_FAILURES}
 """
 
+ALERTS_AND_LATE_ATTEMPTS = f"""
+    WITH judged AS {with_lateness(_ATTEMPTS, 2000)}
+    SELECT seq, 'alert' AS kind, user_id, ip, event_type, ts_ms,
+           lag(ts_ms, 2) OVER by_time AS first_ts_ms, lag(ts_ms) OVER by_time AS second_ts_ms
+    FROM judged WHERE NOT is_late
+    WINDOW by_time AS (PARTITION BY user_id ORDER BY ts_ms, seq)
+    QUALIFY count(*) FILTER (event_type = 'fail') OVER (by_time ROWS 2 PRECEDING) = 3
+    UNION ALL
+    SELECT seq, 'late', user_id, ip, event_type, ts_ms, NULL, NULL FROM judged WHERE is_late
+"""
+
 ORDERS_AFTER_SUSPECT_LOGINS = f"""
     WITH suspects AS (
         SELECT *, number - 1 - lag(number, 1, 0) OVER (PARTITION BY user_id ORDER BY number) AS failures

@@ -7,15 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.time import MINUTE, SECOND
+from clicktide.functions.time import MINUTE, SECOND, floor_to
 from clicktide.operators.joins import Interval, cogroup_times, join_in_windows
 from clicktide.operators.patterns import match_next
 from clicktide.operators.skew import BusyKeys
+from clicktide.operators.transforms import union_labelled
 from clicktide.operators.windows import BOUNDS, tumbling
 from clicktide.sources.tables import read_table, read_views
-from clicktide.streaming.joins import cogroup_within_windows, join_within_interval, join_within_windows
-from clicktide.streaming.patterns import TIMEOUTS, start_match_next
-from clicktide.streaming.replay import replay
+from clicktide.streaming.clock import EventClock
+from clicktide.streaming.joins import cogroup_within_windows, join_within_interval, join_within_windows, saved_busy_keys
+from clicktide.streaming.patterns import GOAL, TIMEOUTS, start_attribution, start_match_next
+from clicktide.streaming.progress import LATE_ROWS
+from clicktide.streaming.replay import replay, replay_events
 
 PAY_WITHIN_MS = 15 * MINUTE
 
@@ -27,8 +30,8 @@ def _orders_and_views(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     orders = read_table(spark, data_dir, "order_events", require=["user_id", "ts_ms"])
     views = read_views(spark, data_dir, require=["user_id", "ts_ms"])
     return (
-        orders.withColumnsRenamed({"seq": "order_seq", "ts_ms": "order_ts_ms"}),
-        views.withColumnsRenamed({"seq": "view_seq", "ts_ms": "view_ts_ms"}),
+        orders.withColumn("order_seq", F.col("seq")).withColumnRenamed("ts_ms", "order_ts_ms"),
+        views.withColumn("view_seq", F.col("seq")).withColumnRenamed("ts_ms", "view_ts_ms"),
     )
 
 
@@ -40,14 +43,21 @@ def window_join(spark: SparkSession, data_dir: str, *, size_ms: int = 5 * SECOND
 
 
 def stream_window_join(
-    spark: SparkSession, data_dir: str, *, size_ms: int = 5 * SECOND, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    size_ms: int = 5 * SECOND,
+    disorder_ms: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Pair order events with the same user's views in the same window, on two streams."""
     orders, views = _orders_and_views(spark, data_dir)
-    busy_users = BusyKeys.find(orders, views, "user_id")
-    with replay(orders, views, order=["order_ts_ms", "view_ts_ms"]) as feed:
+    times = ["order_ts_ms", "view_ts_ms"]
+    find_busy = partial(BusyKeys.find, orders, views, "user_id", buckets=[floor_to(F.col(t), size_ms) for t in times])
+    with replay_events(orders, views, times=times, disorder_ms=disorder_ms, output=output, mark_end=False) as feed:
+        busy_users = saved_busy_keys(feed.folder, find_busy)
         pairs = join_within_windows(*feed.streams, "user_id", tumbling(size_ms), feed.clock, "view_ts_ms", busy_users)
-        return feed.append(pairs.select(*_PAIR_IDS, *BOUNDS, *_PAIR_DETAILS), output)
+        return feed.append(pairs.select(*_PAIR_IDS, *BOUNDS, *_PAIR_DETAILS))
 
 
 def window_cogroup(spark: SparkSession, data_dir: str, *, size_ms: int = 5 * SECOND) -> DataFrame:
@@ -57,16 +67,19 @@ def window_cogroup(spark: SparkSession, data_dir: str, *, size_ms: int = 5 * SEC
 
 
 def stream_window_cogroup(
-    spark: SparkSession, data_dir: str, *, size_ms: int = 5 * SECOND, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    size_ms: int = 5 * SECOND,
+    disorder_ms: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """List each user's order events and views side by side per window, on two streams."""
-    tables = (read_table(spark, data_dir, name).select("user_id", "ts_ms") for name in ("order_events", "page_views"))
-    with replay(*tables, order="ts_ms", mark_end=True) as feed:
-        orders, views = feed.streams
-        return feed.append(
-            cogroup_within_windows("user_id", tumbling(size_ms), feed.clock, order_times=orders, view_times=views),
-            output,
-        )
+    names = {"order_times": "order_events", "view_times": "page_views"}
+    tables = (read_table(spark, data_dir, table).select("seq", "user_id", "ts_ms") for table in names.values())
+    with replay_events(*tables, disorder_ms=disorder_ms, output=output) as feed:
+        sides = dict(zip(names, feed.streams))
+        return feed.append(cogroup_within_windows("user_id", tumbling(size_ms), feed.clock, **sides))
 
 
 def stream_interval_join(
@@ -75,16 +88,44 @@ def stream_interval_join(
     *,
     before_ms: int = 5 * SECOND,
     after_ms: int = 10 * SECOND,
+    disorder_ms: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Join each new order to its user's views from shortly before to shortly after it, on two streams."""
     orders, views = _orders_and_views(spark, data_dir)
     creations = orders.where(F.col("event_type") == "create").drop("event_type")
     around_order = Interval("order_ts_ms", "view_ts_ms", -before_ms, after_ms)
-    busy_users = BusyKeys.find(views, creations, "user_id")
-    with replay(views, creations, order=["view_ts_ms", "order_ts_ms"]) as feed:
+    times = ["view_ts_ms", "order_ts_ms"]
+    with replay_events(views, creations, times=times, disorder_ms=disorder_ms, output=output, mark_end=False) as feed:
+        busy_users = saved_busy_keys(feed.folder, partial(around_order.busy_keys, views, creations, "user_id"))
         pairs = join_within_interval(*feed.streams, "user_id", around_order, feed.clock, busy_users)
-        return feed.append(pairs.select(*_PAIR_IDS, *_PAIR_DETAILS), output)
+        return feed.append(pairs.select(*_PAIR_IDS, *_PAIR_DETAILS))
+
+
+def stream_order_attribution(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    within_ms: int = 2 * MINUTE,
+    disorder_ms: int = 5 * SECOND,
+    output: str | None = None,
+) -> DataFrame:
+    """Credit each new order to the page its user viewed last, on two disordered streams; late rows are set aside."""
+    orders = read_table(spark, data_dir, "order_events", require=["user_id", "ts_ms"])
+    creations = orders.where(F.col("event_type") == "create").drop("event_type")
+    views = read_views(spark, data_dir, require=["user_id", "ts_ms"])
+    clock = EventClock(disorder_ms, arrival="seq")
+    with replay(creations, views, order="seq", output=output, mark_end=True, in_step=False) as feed:
+        outputs = feed.run(partial(start_attribution, *feed.streams, clock, "user_id", within_ms))
+    decided = outputs.read()
+    outcomes = {
+        "attributed": decided.where("touch IS NOT NULL"),
+        "unattributed": decided.where("touch IS NULL"),
+        "late": outputs.read(LATE_ROWS).where(F.col("role") == GOAL),
+    }
+    return union_labelled("outcome", outcomes).selectExpr(
+        "seq AS order_seq", "order_id", "user_id", "outcome", "touch.seq AS view_seq", "touch.url"
+    )
 
 
 def order_timeouts(spark: SparkSession, data_dir: str, *, within_ms: int = PAY_WITHIN_MS) -> DataFrame:
@@ -99,9 +140,9 @@ def stream_order_timeouts(
 ) -> DataFrame:
     """Follow created orders on a stream, and deliver the paid ones and the timeouts to separate outputs."""
     creates, pays = (F.col("event_type") == name for name in ("create", "pay"))
-    with replay(read_table(spark, data_dir, "order_events"), order="ts_ms", mark_end=True) as feed:
+    with replay(read_table(spark, data_dir, "order_events"), order="ts_ms", output=output, mark_end=True) as feed:
         start = partial(start_match_next, feed.stream, feed.clock, "order_id", "seq", creates, pays, within_ms)
-        outputs = feed.run(start, output)
+        outputs = feed.run(start)
     return _payment_outcomes(outputs.read().unionByName(outputs.read(TIMEOUTS), allowMissingColumns=True))
 
 

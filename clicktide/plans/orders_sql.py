@@ -1,6 +1,6 @@
 """The results of :mod:`clicktide.plans.orders` in DuckDB SQL."""
 
-from clicktide.plans.common_sql import windowed
+from clicktide.plans.common_sql import windowed, with_lateness
 
 SAME_WINDOW_PAIRS = f"""
     SELECT o.seq AS order_seq, v.seq AS view_seq, user_id, window_start_ms, window_end_ms,
@@ -39,3 +39,15 @@ PAYMENT_OUTCOMES = """
            if(pay_seq IS NULL, 'timed_out', 'paid') AS outcome, ts_ms + 900000 AS deadline_ms, pay_seq, paid_ms
     FROM answered
 """
+
+_KNOWN = "user_id IS NOT NULL AND ts_ms IS NOT NULL"
+
+LAST_VIEWS_BEFORE_ORDERS = f"""
+    SELECT o.seq AS order_seq, order_id, o.user_id,
+           CASE WHEN o.is_late THEN 'late' WHEN v.seq IS NULL THEN 'unattributed' ELSE 'attributed' END AS outcome,
+           v.seq AS view_seq, url
+    FROM {with_lateness(f"order_events WHERE event_type = 'create' AND {_KNOWN}", 5000)} o
+    LEFT JOIN {with_lateness(f"page_views WHERE {_KNOWN}", 5000)} v
+        ON o.user_id = v.user_id AND NOT o.is_late AND NOT v.is_late AND o.ts_ms::HUGEINT - v.ts_ms BETWEEN 0 AND 120000
+    QUALIFY row_number() OVER (PARTITION BY o.seq ORDER BY v.ts_ms DESC, v.seq DESC) = 1
+"""

@@ -14,8 +14,8 @@ from clicktide.operators.skew import BusyKeys
 from clicktide.operators.transforms import union_labelled
 from clicktide.plans.orders import PAY_WITHIN_MS
 from clicktide.sources.tables import read_table
-from clicktide.storage import materialize
-from clicktide.streaming.joins import join_all_history
+from clicktide.storage import materialize, scratch_folder
+from clicktide.streaming.joins import join_all_history, saved_busy_keys
 from clicktide.streaming.patterns import start_reconciliation
 from clicktide.streaming.replay import replay
 
@@ -49,7 +49,9 @@ def reconcile_payments(
     """Rebuild from the history the one-to-one matches and alerts that the streaming reconciliation gives."""
     waits = Waits(app_wait_ms, provider_wait_ms)
     entries = payments.timeline(payments.payment_records(*_payment_logs(spark, data_dir)), waits)
-    return payments.decisions(payments.play_timeline(materialize(entries, "timelines"), waits))
+    with scratch_folder(spark, "timelines") as scratch:
+        played = payments.play_timeline(materialize(entries, "entries", scratch), waits)
+        return materialize(payments.decisions(played), "decisions")
 
 
 def stream_reconcile_payments(
@@ -62,9 +64,8 @@ def stream_reconcile_payments(
 ) -> DataFrame:
     """Match app records and notices one to one on two streams, and raise an alert when a side stays missing."""
     waits = Waits(app_wait_ms, provider_wait_ms)
-    with replay(*_payment_logs(spark, data_dir), order="ts_ms", mark_end=True) as feed:
-        start = partial(start_reconciliation, *feed.streams, feed.clock, waits)
-        return feed.run(start, output).read()
+    with replay(*_payment_logs(spark, data_dir), order="ts_ms", output=output, mark_end=True) as feed:
+        return feed.run(partial(start_reconciliation, *feed.streams, feed.clock, waits)).read()
 
 
 def stream_full_history_join(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -72,9 +73,9 @@ def stream_full_history_join(spark: SparkSession, data_dir: str, *, output: str
     app, provider = _payment_logs(spark, data_dir)
     records = app.select("order_id", F.col("seq").alias("app_seq"), F.col("ts_ms").alias("app_ts_ms"))
     notices = provider.select("order_id", "notice_id", F.col("ts_ms").alias("provider_ts_ms"))
-    busy_orders = BusyKeys.find(records, notices, "order_id")
-    with replay(records, notices, order=["app_ts_ms", "provider_ts_ms"]) as feed:
-        return feed.append(join_all_history(*feed.streams, "order_id", busy_orders), output)
+    with replay(records, notices, order=["app_ts_ms", "provider_ts_ms"], output=output) as feed:
+        busy_orders = saved_busy_keys(feed.folder, partial(BusyKeys.find, records, notices, "order_id"))
+        return feed.append(join_all_history(*feed.streams, "order_id", busy_orders))
 
 
 def order_settlement_report(spark: SparkSession, data_dir: str, *, within_ms: int = PAY_WITHIN_MS) -> DataFrame:

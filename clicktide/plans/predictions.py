@@ -22,10 +22,10 @@ def order_timeout_model(spark: SparkSession, data_dir: str, *, within_ms: int =
     with scratch_folder(spark, "labels") as scratch:
         labelled = materialize(label_orders(events, within_ms), "orders", scratch)
         cutoff_ms = _value_at(labelled, "created_ms", (labelled.count() + 1) // 2)
-        orders = materialize(with_trail(labelled, read_views(spark, data_dir)), "order-trails")
-    model = TimeoutModel.fit(orders.where(F.col("created_ms") <= cutoff_ms - within_ms))
-    scored = model.score(orders.where(F.col("created_ms") > cutoff_ms))
-    return scored.select("order_id", "created_ms", "timed_out", "risk")
+        orders = materialize(with_trail(labelled, read_views(spark, data_dir)), "order-trails", scratch)
+        model = TimeoutModel.fit(orders.where(F.col("created_ms") <= cutoff_ms - within_ms))
+        scored = model.score(orders.where(F.col("created_ms") > cutoff_ms))
+        return materialize(scored.select("order_id", "created_ms", "timed_out", "risk"), "order-risks")
 
 
 def next_action_model(spark: SparkSession, data_dir: str, *, depth: int = 2, training_percent: int = 80) -> DataFrame:
@@ -33,8 +33,10 @@ def next_action_model(spark: SparkSession, data_dir: str, *, depth: int = 2, tra
     actions = read_table(spark, data_dir, "user_actions", require=["user_id", "action_name"]).drop("arrival_ms")
     last_training_seq = _value_at(actions, "seq", actions.count() * training_percent // 100)
     is_training = F.coalesce(F.col("seq") <= last_training_seq, F.lit(False))
-    examples = materialize(with_history(actions, depth), "action-histories")
-    return NextActionModel.fit(examples.where(is_training), depth).predict(examples.where(~is_training)).drop("history")
+    with scratch_folder(spark, "examples") as scratch:
+        examples = materialize(with_history(actions, depth), "action-histories", scratch)
+        model = NextActionModel.fit(examples.where(is_training), depth)
+        return materialize(model.predict(examples.where(~is_training)).drop("history"), "predicted-actions")
 
 
 def _value_at(rows: DataFrame, column: str, position: int) -> Column:

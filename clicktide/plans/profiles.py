@@ -20,8 +20,12 @@ from clicktide.streaming.replay import replay_ordered
 
 def rolling_max_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each user's greatest event time so far, with their first url and the url that holds that time."""
-    views = read_views(spark, data_dir, require=["user_id", "ts_ms"])
-    return with_rolling_max(views, "user_id", "seq", value="ts_ms", payload="url").drop("url", "ts_ms")
+    return rolling_maxima(read_views(spark, data_dir))
+
+
+def stream_rolling_max_view(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Emit each user's greatest event time so far, and the urls that go with it, after every view on a stream."""
+    return replay_ordered(read_views(spark, data_dir), "seq", rolling_maxima, output)
 
 
 def expiring_last_url(spark: SparkSession, data_dir: str, *, ttl_ms: int = HOUR) -> DataFrame:
@@ -66,6 +70,12 @@ def stream_user_profile(spark: SparkSession, data_dir: str, *, output: str | Non
     return replay_ordered(read_views(spark, data_dir), "seq", user_profiles, output)
 
 
+def rolling_maxima(views: DataFrame, ordered: Ordered = with_ordered) -> DataFrame:
+    """A known user's greatest time just after each timed view, in arrival order."""
+    tracked = with_rolling_max(filled(views, "user_id", "ts_ms"), "user_id", "seq", "ts_ms", "url", ordered)
+    return tracked.drop("url", "ts_ms")
+
+
 def frame_stats(views: DataFrame, ordered: Ordered = with_ordered, frame_rows: int = 4) -> DataFrame:
     """The mean time and longest url of each view's frame, in event-time order."""
     measured = filled(views, "ts_ms").select("seq", "user_id", "ts_ms", F.length("url").alias("url_length"))

@@ -16,10 +16,13 @@ from clicktide.operators.ranking import window_top, with_running_leader
 from clicktide.operators.windows import END, as_instants, sliding, tumbling, window_counts
 from clicktide.sinks.tables import SnapshotTable
 from clicktide.sources.tables import read_dated_views, read_views
-from clicktide.storage import new_path
-from clicktide.streaming.replay import replay
+from clicktide.storage import materialize, new_path
+from clicktide.streaming.ordered import Continuation
+from clicktide.streaming.replay import replay, replay_events, replay_ordered
 from clicktide.streaming.updates import start_leaderboard
-from clicktide.streaming.windows import start_window_top
+from clicktide.streaming.windows import aggregate_windows, start_ranking, start_window_top
+
+_LEADER_NAMES = {"item_count": "user_views", "leader": "leader_id", "leader_count": "leader_views"}
 
 
 def sliding_top_urls(
@@ -50,13 +53,13 @@ def stream_window_top_urls(
     size_ms: int = 10 * SECOND,
     slide_ms: int = 5 * SECOND,
     places: int = 2,
+    disorder_ms: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Report the most viewed urls of each sliding window on a stream, as the window closes."""
     windows = sliding(size_ms, slide_ms)
-    with replay(read_views(spark, data_dir).select("url", "ts_ms"), order="ts_ms", mark_end=True) as feed:
-        start = partial(start_window_top, feed.stream, feed.clock, windows, "url", places)
-        return feed.run(start, output).read()
+    with replay_events(read_views(spark, data_dir).drop("user_id"), disorder_ms=disorder_ms, output=output) as feed:
+        return feed.run(partial(start_window_top, feed.stream, feed.clock, windows, "url", places)).read()
 
 
 def sliding_top_users(
@@ -73,10 +76,27 @@ def window_top_users(spark: SparkSession, data_dir: str, *, size_ms: int = 10 *
     )
 
 
+def stream_window_top_users(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    size_ms: int = 10 * SECOND,
+    places: int = 2,
+    disorder_ms: int | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Report the users who viewed the most urls in each window on a stream, as the window closes."""
+    with replay_events(read_dated_views(spark, data_dir), disorder_ms=disorder_ms, output=output) as feed:
+        counts = aggregate_windows(feed.stream, feed.clock, tumbling(size_ms), ["user_id"], views=F.count("url"))
+        return as_instants(feed.run(partial(start_ranking, counts, "user_id", places)).read())
+
+
 def window_top_two_counts(
-    spark: SparkSession, data_dir: str, *, size_ms: int = 10 * SECOND, aggregate: TableAggregate = largest_values(
-        2, "views"
-    )
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    size_ms: int = 10 * SECOND,
+    aggregate: TableAggregate = largest_values(2, "views"),
 ) -> DataFrame:
     """Turn the per-user view counts of each window into rows, by default the two largest."""
     counts = window_counts(read_dated_views(spark, data_dir), tumbling(size_ms), ["user_id"], counted="url")
@@ -85,16 +105,25 @@ def window_top_two_counts(
 
 def stream_top_users(spark: SparkSession, data_dir: str, *, places: int = 2, output: str | None = None) -> DataFrame:
     """Keep the users with the most viewed urls of all time up to date on a stream."""
-    with replay(read_views(spark, data_dir).drop("ts_ms"), order="seq") as feed:
-        start = partial(start_leaderboard, feed.stream, "user_id", "url", places)
-        return feed.run(start, output).read_latest()
+    with replay(read_views(spark, data_dir).drop("ts_ms"), order="seq", output=output) as feed:
+        return feed.run(partial(start_leaderboard, feed.stream, "user_id", "url", places)).read_latest()
 
 
 def most_active_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every view, give its user's count and name the user who leads."""
     views = read_views(spark, data_dir, require=["user_id"]).select("seq", "user_id")
-    names = {"item_count": "user_views", "leader": "leader_id", "leader_count": "leader_views"}
-    return with_running_leader(views, "user_id", "seq").withColumnsRenamed(names)
+    led = with_running_leader(views, "user_id", "seq", store=partial(materialize, label="user-counts"))
+    return led.withColumnsRenamed(_LEADER_NAMES)
+
+
+def stream_most_active_user(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """After every view on a stream, give its user's count and name the user who leads."""
+
+    def leaders(views: DataFrame, ordered: Continuation) -> DataFrame:
+        return with_running_leader(views, "user_id", "seq", ordered, ordered.cache).withColumnsRenamed(_LEADER_NAMES)
+
+    views = read_views(spark, data_dir, require=["user_id"]).select("seq", "user_id")
+    return replay_ordered(views, "seq", leaders, output)
 
 
 def top_users_changelog(spark: SparkSession, data_dir: str, *, places: int = 2) -> DataFrame:
@@ -102,12 +131,24 @@ def top_users_changelog(spark: SparkSession, data_dir: str, *, places: int = 2)
     return top_changelog(read_views(spark, data_dir, require=["user_id", "url"]), "user_id", "seq", places)
 
 
+def stream_top_users_changelog(
+    spark: SparkSession, data_dir: str, *, places: int = 2, output: str | None = None
+) -> DataFrame:
+    """Publish every change to the all-time ranking of users while the views stream in."""
+
+    def changes(views: DataFrame, ordered: Continuation) -> DataFrame:
+        return top_changelog(views, "user_id", "seq", places, ordered, ordered.cache)
+
+    views = read_views(spark, data_dir, require=["user_id", "url"]).select("seq", "user_id")
+    return replay_ordered(views, "seq", changes, output)
+
+
 def url_rank(
     spark: SparkSession, data_dir: str, *, max_pause_ms: int = 2 * MINUTE, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Score urls by how much navigation flows through them: PageRank over users' moves from page to page."""
     views = read_views(spark, data_dir, require=["user_id", "url", "ts_ms"])
     steps = with_ordered(views, ["user_id"], ["ts_ms", "seq"], last_url=previous("url"), last_ms=previous("ts_ms"))
-    is_move = (F.col("last_url") != F.col("url")) & (F.col("ts_ms") <= F.col("last_ms") + max_pause_ms)
+    is_move = (F.col("last_url") != F.col("url")) & (F.try_subtract("ts_ms", "last_ms") <= max_pause_ms)
     arrivals = steps.select("url", F.when(is_move, F.col("last_url")).alias("from_url"))
     return page_rank(arrivals, "url", "from_url", iterations, damping)

@@ -1,14 +1,18 @@
-"""Two-step behaviour rules over users' actions."""
+"""Behaviour rules and funnels over users' actions."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clicktide.functions.time import MINUTE
+from clicktide.operators.funnels import steps_reached
 from clicktide.operators.ordered import Ordered
 from clicktide.operators.patterns import action_pairs, count_rule_hits, match_rule_in_force
 from clicktide.sources.tables import from_rows, read_table
+from clicktide.storage import scratch_folder
 from clicktide.streaming.replay import replay_ordered
 
 
@@ -31,3 +35,23 @@ def stream_rule_match(spark: SparkSession, data_dir: str, *, output: str | None
         return matched.select("seq", "user_id", "rule_id", "action1", "action2")
 
     return replay_ordered(read_table(spark, data_dir, "user_actions", require=["user_id"]), "seq", matches, output)
+
+
+def purchase_funnel(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    steps: Sequence[str] = ("browse", "add", "order", "pay"),
+    within_ms: int = 15 * MINUTE,
+) -> DataFrame:
+    """Count the starts and users that reach each step in time, to show where the others drop out."""
+    actions = read_table(spark, data_dir, "user_actions", require=["user_id"])
+    conditions = [F.col("action_name") == name for name in steps]
+    with scratch_folder(spark, "funnel") as scratch:
+        starts = steps_reached(actions, "user_id", ["arrival_ms", "seq"], conditions, within_ms, scratch)
+        reached = starts.select("user_id", F.explode(F.sequence(F.lit(1), "steps")).alias("step_no"))
+        counted = reached.groupBy("step_no").agg(F.count("*"), F.count_distinct("user_id")).collect()
+    counts = {step_no: rest for step_no, *rest in counted}
+    rows = [(step_no, name, *counts.get(step_no, (0, 0))) for step_no, name in enumerate(steps, start=1)]
+    funnel = from_rows(spark, rows, "step_no int, action_name string, starts bigint, users bigint")
+    return funnel.withColumn("conversion_rate", F.try_divide("users", F.lit(rows[0][-1])))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clicktide.functions.time import MINUTE
 from clicktide.operators.sessions import sessionize, sessions_with_goal
 from clicktide.sources.tables import read_table, read_views
-from clicktide.streaming.replay import replay
+from clicktide.streaming.replay import replay_events
 from clicktide.streaming.windows import start_sessions
 
 SESSION_GAP_MS = 2 * MINUTE
@@ -29,13 +29,17 @@ def arrival_sessions(spark: SparkSession, data_dir: str, *, gap_ms: int = SESSIO
 
 
 def stream_sessions_restart(
-    spark: SparkSession, data_dir: str, *, gap_ms: int = SESSION_GAP_MS, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    gap_ms: int = SESSION_GAP_MS,
+    disorder_ms: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Build sessions on a stream that is stopped and restarted while some are still open."""
-    with replay(read_views(spark, data_dir).select("user_id", "ts_ms"), order="ts_ms", mark_end=True) as feed:
-        start = partial(start_sessions, feed.stream, feed.clock, "user_id", gap_ms)
-        outputs = feed.run(start, output, restart=True)
-    return outputs.read()
+    views = read_views(spark, data_dir).drop("url")
+    with replay_events(views, disorder_ms=disorder_ms, output=output, restart=True) as feed:
+        return feed.run(partial(start_sessions, feed.stream, feed.clock, "user_id", gap_ms)).read()
 
 
 def session_conversion(spark: SparkSession, data_dir: str, *, gap_ms: int = SESSION_GAP_MS) -> DataFrame:

@@ -3,12 +3,13 @@
 
 def _sessions(time: str) -> str:
     return f"""(
-        SELECT user_id, min({time}) AS session_start_ms, max({time}) + 120000 AS session_end_ms, count(*) AS views,
+        SELECT user_id, min({time}) AS session_start_ms,
+               try_cast(max({time})::HUGEINT + 120000 AS BIGINT) AS session_end_ms, count(*) AS views,
                first(url ORDER BY {time}, seq) AS entry_url
         FROM (
             SELECT *, count(*) FILTER (pause > 120000) OVER (PARTITION BY user_id ORDER BY {time}, seq) AS session_no
             FROM (
-                SELECT *, {time} - lag({time}) OVER (PARTITION BY user_id ORDER BY {time}, seq) AS pause
+                SELECT *, {time}::HUGEINT - lag({time}) OVER (PARTITION BY user_id ORDER BY {time}, seq) AS pause
                 FROM page_views WHERE user_id IS NOT NULL AND {time} IS NOT NULL
             )
         )

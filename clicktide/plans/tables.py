@@ -2,23 +2,44 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.functions.sql import condense_weighted, register_functions
+from clicktide.functions.numeric import exact_mean, weighted_mean
+from clicktide.functions.sql import register_functions
 from clicktide.functions.time import SECOND
 from clicktide.operators.transforms import union_labelled
-from clicktide.operators.windows import as_instants, cumulating, sliding, window_counts
-from clicktide.sinks.files import declare_csv_table, export_lines
+from clicktide.operators.windows import cumulating
+from clicktide.sinks.files import declare_csv_table, export_lines, over_text_files
+from clicktide.sinks.keyvalue import KeyValueTable
 from clicktide.sinks.tables import SnapshotTable
-from clicktide.sources.lines import declare_click_table
+from clicktide.sources.lines import declare_click_table, stream_placed_lines
 from clicktide.sources.tables import read_dated_views, read_table, read_views, stream_views
-from clicktide.storage import new_path
+from clicktide.storage import new_path, scratch_folder
+from clicktide.streaming.clock import duration
+from clicktide.streaming.feeds import IDLE, follow
 from clicktide.streaming.queries import Outputs, drain, start_appending
+from clicktide.streaming.replay import replay_text
+from clicktide.streaming.tables import start_window_report
+from clicktide.streaming.updates import start_upserts
+
+
+def _query_clicks(spark: SparkSession, data_dir: str, source: str | None, sql: str, **args: object) -> DataFrame:
+    """Run SQL over the table ``csv_clicks``, declared on the files at ``source`` or an export of ``click_lines``."""
+
+    def query(path: str) -> DataFrame:
+        declare_click_table(spark, "csv_clicks", path)
+        return spark.sql(sql, args=args)
+
+    return over_text_files(partial(read_table, spark, data_dir, "click_lines"), source, query)
 
 
-def _declare_clicks(spark: SparkSession, data_dir: str, source: str | None) -> None:
-    declare_click_table(spark, "csv_clicks", source or export_lines(read_table(spark, data_dir, "click_lines")))
+def _query_views(spark: SparkSession, data_dir: str, sql: str, **args: object) -> DataFrame:
+    """Run SQL over ``{views}``, the dated views with their ``event_time``."""
+    views = read_dated_views(spark, data_dir).withColumn("event_time", F.timestamp_millis("ts_ms"))
+    return spark.sql(sql, args=args, views=views)
 
 
 def csv_table_export(
@@ -26,44 +47,75 @@ def csv_table_export(
 ) -> DataFrame:
     """Insert one user's rows from raw CSV click files into a CSV table, and quarantine the malformed lines."""
     output = output or new_path(spark, "csv-export")
-    _declare_clicks(spark, data_dir, source)
-    SnapshotTable(spark, f"{output}/quarantine").replace(spark.table("csv_clicks_malformed"))
-    spark.table("csv_clicks").where(F.col("user_id") == user).createOrReplaceTempView("chosen_clicks")
-    declare_csv_table(spark, "exported_clicks", "user_id string, url string", f"{output}/clicks")
-    spark.sql("INSERT INTO exported_clicks SELECT user_id, url FROM chosen_clicks")
+    with scratch_folder(spark, "export") as scratch:
+        source = source or export_lines(read_table(spark, data_dir, "click_lines"), scratch.path)
+        declare_click_table(spark, "csv_clicks", source)
+        SnapshotTable(spark, f"{output}/quarantine").replace(spark.table("csv_clicks_malformed"))
+        spark.table("csv_clicks").where(F.col("user_id") == user).createOrReplaceTempView("chosen_clicks")
+        declare_csv_table(spark, "exported_clicks", "user_id string, url string", f"{output}/clicks")
+        spark.sql("INSERT INTO exported_clicks SELECT user_id, url FROM chosen_clicks")
     return spark.table("exported_clicks")
 
 
 def csv_table_user_counts(spark: SparkSession, data_dir: str, *, source: str | None = None) -> DataFrame:
     """Count each user's clicks in SQL, over a table declared on raw CSV files."""
-    _declare_clicks(spark, data_dir, source)
-    return spark.sql("SELECT user_id, count(*) AS views, count(url) AS url_views FROM csv_clicks GROUP BY user_id")
+    sql = "SELECT user_id, count(*) AS views, count(url) AS url_views FROM csv_clicks GROUP BY user_id"
+    return _query_clicks(spark, data_dir, source, sql)
 
 
 def sql_tumble_counts(
     spark: SparkSession, data_dir: str, *, size: str = "10 seconds", source: str | None = None
 ) -> DataFrame:
     """Count each user's clicks per window of the CSV table's computed event time."""
-    _declare_clicks(spark, data_dir, source)
-    return spark.sql(
-        """SELECT user_id, window.start AS window_start, window.end AS window_end, count(*) AS views
-           FROM csv_clicks GROUP BY user_id, window(event_time, :size)""",
-        args={"size": size},
-    )
+    sql = """SELECT user_id, window.start AS window_start, window.end AS window_end, count(*) AS views
+             FROM csv_clicks GROUP BY user_id, window(event_time, :size)"""
+    return _query_clicks(spark, data_dir, source, sql, size=size)
 
 
 def sql_hop_counts(
     spark: SparkSession, data_dir: str, *, size_ms: int = 10 * SECOND, slide_ms: int = 5 * SECOND
 ) -> DataFrame:
     """Count each user's views in overlapping windows, with the bounds as timestamps."""
-    return as_instants(window_counts(read_dated_views(spark, data_dir), sliding(size_ms, slide_ms), ["user_id"]))
+    sql = """SELECT user_id, window.start AS window_start, window.end AS window_end, count(*) AS views
+             FROM {views} GROUP BY user_id, window(event_time, :size, :slide)"""
+    return _query_views(spark, data_dir, sql, size=duration(size_ms), slide=duration(slide_ms))
 
 
 def sql_cumulate_counts(
     spark: SparkSession, data_dir: str, *, size_ms: int = 10 * SECOND, step_ms: int = 5 * SECOND
 ) -> DataFrame:
     """Count each user's views in windows that share a start and grow step by step."""
-    return as_instants(window_counts(read_dated_views(spark, data_dir), cumulating(size_ms, step_ms), ["user_id"]))
+    windows = cumulating(size_ms, step_ms)
+    sql = """SELECT user_id, timestamp_millis(start_ms) AS window_start, timestamp_millis(end_ms) AS window_end,
+                    count(*) AS views
+             FROM (SELECT user_id, ts_ms, ts_ms - ts_ms % :size AS start_ms FROM {views})
+             LATERAL VIEW explode(sequence(ts_ms - ts_ms % :step + :step, start_ms + :size, :step)) AS end_ms
+             GROUP BY user_id, start_ms, end_ms"""
+    return _query_views(spark, data_dir, sql, size=windows.size_ms, step=windows.step_ms)
+
+
+def stream_sql_window_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    size_ms: int = 10 * SECOND,
+    step_ms: int = 5 * SECOND,
+    delay_ms: int = SECOND,
+    places: int = 2,
+    source: str | None = None,
+    until: str = IDLE,
+    output: str | None = None,
+) -> DataFrame:
+    """Count each user's clicks in tumbling, hopping and cumulating windows, in SQL over a watermarked CSV stream.
+
+    It follows the files at ``source``, whose names must rise as they arrive, or else replays ``click_lines``.
+    """
+    if source:
+        lines = follow(stream_placed_lines(spark, source), output=output, until=until, mark_end=True)
+    else:
+        lines = replay_text(read_table(spark, data_dir, "click_lines"), output)
+    with lines as feed:
+        return feed.run(partial(start_window_report, feed.stream, size_ms, step_ms, delay_ms, places)).read()
 
 
 def sql_string_hash(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,21 +135,27 @@ def sql_split_url(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sql_weighted_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each user's mean event time, plain and weighted by url length, through the aggregate ``weighted_avg``."""
-    register_functions(spark)
+def _mean_times(views: DataFrame) -> DataFrame:
     time_ms = F.col("ts_ms")
-    return spark.sql(
-        """SELECT user_id,
-                  weighted_avg(plain_value, plain_weight) AS avg_ts_ms,
-                  weighted_avg(by_length_value, by_length_weight) AS weighted_ts_ms
-           FROM {times} GROUP BY user_id""",
-        times=condense_weighted(
-            read_views(spark, data_dir), ["user_id"], plain=(time_ms, F.lit(1)), by_length=(time_ms, F.length("url"))
-        ),
+    return views.groupBy("user_id").agg(
+        exact_mean(time_ms).alias("avg_ts_ms"), weighted_mean(time_ms, F.length("url")).alias("weighted_ts_ms")
     )
 
 
+def sql_weighted_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each user's mean event time, plain and weighted by url length, and offer SQL users ``weighted_avg``."""
+    register_functions(spark)
+    return _mean_times(read_views(spark, data_dir))
+
+
+def stream_weighted_average(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Keep each user's plain and weighted mean event time up to date as files are added to the views."""
+    with follow(stream_views(spark, data_dir), output=output) as feed:
+        means, table = _mean_times(feed.stream), KeyValueTable(spark, (feed.folder / "means").path, ["user_id"])
+        feed.run(partial(start_upserts, means, table))
+    return table.content(spark, means.schema.toDDL())
+
+
 def stream_sql_views(
     spark: SparkSession, data_dir: str, *, user: str = "u-probe", output: str | None = None
 ) -> DataFrame:

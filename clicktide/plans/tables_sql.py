@@ -1,6 +1,6 @@
 """The results of :mod:`clicktide.plans.tables` in DuckDB SQL."""
 
-from clicktide.plans.common_sql import CALENDAR, CSV_CLICKS, INSTANT_BOUNDS, pieces, windowed
+from clicktide.plans.common_sql import CALENDAR, CSV_CLICKS, INSTANT_BOUNDS, newest_before, pieces, windowed
 from clicktide.plans.traffic_sql import GROWING_WINDOWS
 
 
@@ -18,6 +18,25 @@ HOPPING_COUNTS = _user_counts(windowed("page_views", 10000, 5000))
 
 CUMULATING_COUNTS = _user_counts(GROWING_WINDOWS)
 
+WINDOW_REPORT = f"""
+    WITH marked AS (
+        SELECT *, {newest_before("line_no")} // 1000 * 1000 - 1000 AS watermark_ms FROM {CSV_CLICKS} WHERE {CALENDAR}
+    ),
+    windows AS (
+        SELECT 'tumble' AS window_kind, * FROM {windowed("marked", 10000)}
+        UNION ALL SELECT 'hop', * FROM {windowed("marked", 10000, 5000)}
+        UNION ALL SELECT 'cumulate', * FROM {windowed("marked", 10000)}
+        UNION ALL SELECT 'cumulate', * FROM {windowed("marked", 5000)} WHERE window_start_ms % 10000 = 0
+    ),
+    ranked AS (
+        SELECT window_kind, {INSTANT_BOUNDS}, user_id, count(*) AS views,
+               row_number() OVER (PARTITION BY window_kind, window_end_ms ORDER BY count(url) DESC, user_id) AS rank
+        FROM windows WHERE coalesce(watermark_ms < window_end_ms, true)
+        GROUP BY window_kind, window_start_ms, window_end_ms, user_id
+    )
+    SELECT * EXCLUDE (rank), CASE WHEN window_kind = 'tumble' AND rank <= 2 THEN rank::INT END AS place FROM ranked
+"""
+
 USER_HASHES = """
     WITH units AS (
         SELECT seq, user_id, flatten([

@@ -11,7 +11,7 @@ from clicktide.operators.timers import arrivals_and_timers
 from clicktide.sources.tables import read_table, read_views, stream_views
 from clicktide.storage import new_path
 from clicktide.streaming.queries import Outputs
-from clicktide.streaming.replay import replay
+from clicktide.streaming.replay import replay, replay_events
 from clicktide.streaming.timers import drain_timers, event_time_timers, start_periodic_totals, start_wall_clock_timers
 
 FOLLOW_UP_MS = 10 * SECOND
@@ -24,11 +24,16 @@ def arrival_time_timers(spark: SparkSession, data_dir: str, *, delay_ms: int = F
 
 
 def stream_event_time_timers(
-    spark: SparkSession, data_dir: str, *, delay_ms: int = FOLLOW_UP_MS, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    delay_ms: int = FOLLOW_UP_MS,
+    disorder_ms: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Acknowledge each view, and fire a follow-up for its user when event time is ten seconds on."""
-    with replay(read_views(spark, data_dir).select("user_id", "ts_ms"), order="ts_ms", mark_end=True) as feed:
-        return feed.append(event_time_timers(feed.stream, feed.clock, "user_id", delay_ms), output)
+    with replay_events(read_views(spark, data_dir).drop("url"), disorder_ms=disorder_ms, output=output) as feed:
+        return feed.append(event_time_timers(feed.stream, feed.clock, "user_id", delay_ms))
 
 
 def stream_wall_clock_timers(
@@ -44,6 +49,6 @@ def stream_periodic_pv(
     spark: SparkSession, data_dir: str, *, period_ms: int = 10 * SECOND, output: str | None = None
 ) -> DataFrame:
     """Report each active user's total views at most once per period of event time."""
-    with replay(read_views(spark, data_dir).select("user_id", "ts_ms"), order="ts_ms", mark_end=True) as feed:
-        start = partial(start_periodic_totals, feed.stream, feed.clock, "user_id", period_ms)
-        return feed.run(start, output).read()
+    views = read_views(spark, data_dir).select("user_id", "ts_ms")
+    with replay(views, order="ts_ms", output=output, mark_end=True) as feed:
+        return feed.run(partial(start_periodic_totals, feed.stream, feed.clock, "user_id", period_ms)).read()

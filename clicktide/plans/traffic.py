@@ -19,7 +19,7 @@ from clicktide.operators.windows import (
     window_traffic,
 )
 from clicktide.sources.tables import read_table, read_views
-from clicktide.streaming.replay import replay, replay_ordered
+from clicktide.streaming.replay import replay_events, replay_ordered
 from clicktide.streaming.windows import count_in_windows, traffic_in_windows
 
 
@@ -67,19 +67,31 @@ def sliding_count_windows(spark: SparkSession, data_dir: str, *, size: int = 10,
 
 
 def stream_user_window_counts(
-    spark: SparkSession, data_dir: str, *, size_ms: int = 5 * SECOND, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    size_ms: int = 5 * SECOND,
+    disorder_ms: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Count each user's views in event-time windows on a stream."""
-    with replay(read_views(spark, data_dir).select("user_id", "ts_ms"), order="ts_ms", mark_end=True) as feed:
-        return feed.append(count_in_windows(feed.stream, feed.clock, tumbling(size_ms), "user_id"), output)
+    views = read_views(spark, data_dir).select("seq", "user_id", "ts_ms")
+    with replay_events(views, disorder_ms=disorder_ms, output=output) as feed:
+        return feed.append(count_in_windows(feed.stream, feed.clock, tumbling(size_ms), "user_id"))
 
 
 def stream_url_view_count(
-    spark: SparkSession, data_dir: str, *, size_ms: int = 10 * SECOND, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    size_ms: int = 10 * SECOND,
+    disorder_ms: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Count each url's views in event-time windows on a stream."""
-    with replay(read_views(spark, data_dir).select("url", "ts_ms"), order="ts_ms", mark_end=True) as feed:
-        return feed.append(count_in_windows(feed.stream, feed.clock, tumbling(size_ms), "url"), output)
+    views = read_views(spark, data_dir).select("seq", "url", "ts_ms")
+    with replay_events(views, disorder_ms=disorder_ms, output=output) as feed:
+        return feed.append(count_in_windows(feed.stream, feed.clock, tumbling(size_ms), "url"))
 
 
 def stream_cumulate_counts(
@@ -88,18 +100,27 @@ def stream_cumulate_counts(
     *,
     size_ms: int = 10 * SECOND,
     step_ms: int = 5 * SECOND,
+    disorder_ms: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Report each user's views of the current window early, step by step, on a stream."""
-    with replay(read_views(spark, data_dir).select("user_id", "ts_ms"), order="ts_ms", mark_end=True) as feed:
-        return feed.append(count_in_windows(feed.stream, feed.clock, cumulating(size_ms, step_ms), "user_id"), output)
+    views = read_views(spark, data_dir).select("seq", "user_id", "ts_ms")
+    with replay_events(views, disorder_ms=disorder_ms, output=output) as feed:
+        return feed.append(count_in_windows(feed.stream, feed.clock, cumulating(size_ms, step_ms), "user_id"))
 
 
 def stream_window_uv(
-    spark: SparkSession, data_dir: str, *, size_ms: int = 10 * SECOND, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    size_ms: int = 10 * SECOND,
+    disorder_ms: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Count unique visitors exactly in event-time windows on a stream."""
-    totals = stream_window_pv_per_uv(spark, data_dir, size_ms=size_ms, slide_ms=size_ms, output=output)
+    totals = stream_window_pv_per_uv(
+        spark, data_dir, size_ms=size_ms, slide_ms=size_ms, disorder_ms=disorder_ms, output=output
+    )
     return totals.select(*BOUNDS, "visitors")
 
 
@@ -109,11 +130,13 @@ def stream_window_pv_per_uv(
     *,
     size_ms: int = 10 * SECOND,
     slide_ms: int = 2 * SECOND,
+    disorder_ms: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Measure page views per unique visitor in sliding windows on a stream."""
-    with replay(read_views(spark, data_dir).select("user_id", "ts_ms"), order="ts_ms", mark_end=True) as feed:
-        return feed.append(traffic_in_windows(feed.stream, feed.clock, sliding(size_ms, slide_ms)), output)
+    views = read_views(spark, data_dir).select("seq", "user_id", "ts_ms")
+    with replay_events(views, disorder_ms=disorder_ms, output=output) as feed:
+        return feed.append(traffic_in_windows(feed.stream, feed.clock, sliding(size_ms, slide_ms)))
 
 
 def stream_avg_every_five(spark: SparkSession, data_dir: str, *, size: int = 5, output: str | None = None) -> DataFrame:

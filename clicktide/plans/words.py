@@ -6,24 +6,25 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from clicktide.operators.ordered import running_count, with_ordered
 from clicktide.operators.transforms import split_words
-from clicktide.sinks.files import export_lines
+from clicktide.sinks.files import over_text_files
 from clicktide.sinks.keyvalue import KeyValueTable
 from clicktide.sources.lines import read_lines, stream_lines
 from clicktide.sources.tables import read_table
-from clicktide.storage import new_path
-from clicktide.streaming.queries import drain
+from clicktide.streaming.feeds import IDLE, follow
 from clicktide.streaming.replay import replay
 from clicktide.streaming.updates import start_totals
 
 
 def word_count(spark: SparkSession, data_dir: str, *, source: str | None = None) -> DataFrame:
     """Count every word in the text files at ``source``, by default an export of ``text_lines``."""
-    lines = read_lines(spark, source or export_lines(read_table(spark, data_dir, "text_lines")))
-    return split_words(lines).groupBy("word").agg(F.count("*").alias("occurrences"))
+
+    def count(path: str) -> DataFrame:
+        return split_words(read_lines(spark, path)).groupBy("word").agg(F.count("*").alias("occurrences"))
+
+    return over_text_files(partial(read_table, spark, data_dir, "text_lines"), source, count)
 
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,21 +34,17 @@ def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_word_count(
-    spark: SparkSession, data_dir: str, *, source: str | None = None, output: str | None = None
+    spark: SparkSession, data_dir: str, *, source: str | None = None, until: str = IDLE, output: str | None = None
 ) -> DataFrame:
     """Keep word totals up to date as text files appear at ``source``, or over a replay of ``text_lines``.
 
     Running it again with the same ``source`` and ``output`` reads only the new files.
     """
-    output = output or new_path(spark, "word-totals")
-    totals = KeyValueTable(spark, f"{output}/totals", ["word"])
-
-    def start(lines: DataFrame, folder: str) -> StreamingQuery:
-        return start_totals(split_words(lines), "word", "occurrences", totals, folder)
-
     if source:
-        drain(start(stream_lines(spark, source), output))
+        lines = follow(stream_lines(spark, source), output=output, until=until)
     else:
-        with replay(read_table(spark, data_dir, "text_lines"), order="line_no") as feed:
-            feed.run(partial(start, feed.stream), output)
-    return totals.read()
+        lines = replay(read_table(spark, data_dir, "text_lines"), order="line_no", output=output)
+    with lines as feed:
+        totals = KeyValueTable(spark, (feed.folder / "totals").path, ["word"])
+        feed.run(partial(start_totals, split_words(feed.stream), "word", "occurrences", totals))
+    return totals.content(spark, "word string, occurrences bigint")

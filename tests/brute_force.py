@@ -4,6 +4,7 @@ import heapq
 import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from fractions import Fraction
 from itertools import pairwise, zip_longest
 
 from tests.support import query
@@ -124,3 +125,38 @@ def relayed_messages(data_dir):
             yield partition, offset, "published", f"Event{{user='{user}', url='{url}', timestamp={instant}}}"
         else:
             yield partition, offset, "rejected", None
+
+
+def user_totals(data_dir):
+    clicks = []
+    for partition, offset, text, _ in _decoded_records(data_dir):
+        user, url, time, *_ = [field.strip(PADDING) for field in (text or "").split(",")] + ["", ""]
+        if re.fullmatch("[+-]?[0-9]+", time) and -(2**63) <= int(time) < 2**63:
+            clicks.append((user, int(time), -partition, -offset, url))
+    for user, own in grouped(clicks):
+        time, *_, url = max(own)
+        yield user, len(own), time, url, int(Fraction(sum(click[0] for click in own), len(own)))
+
+
+def funnel(data_dir, steps=("browse", "add", "order", "pay"), within_ms=900_000):
+    actions = "SELECT user_id, action_name, arrival_ms FROM user_actions WHERE user_id NOTNULL ORDER BY arrival_ms, seq"
+    reached = [[] for _ in steps]
+    for user, own in grouped(query(data_dir, actions)):
+        for start, (first, began_ms) in enumerate(own):
+            depth = int(first == steps[0])
+            for name, time in own[start + 1 :]:
+                depth += 0 < depth < len(steps) and name == steps[depth] and time - began_ms < within_ms
+            for users in reached[:depth]:
+                users.append(user)
+    for number, (name, users) in enumerate(zip(steps, reached), start=1):
+        yield number, name, len(users), len(set(users)), len(set(users)) / len(set(reached[0])) if reached[0] else None
+
+
+def split_late(rows, disorder_ms, time_at):
+    """The timely and the late ones of rows in arrival order. Those without a time are neither."""
+    timely, late, newest = [], [], float("-inf")
+    for row in rows:
+        if row[time_at] is not None:
+            (late if row[time_at] < newest - disorder_ms else timely).append(row)
+            newest = max(newest, row[time_at])
+    return timely, late

@@ -1,7 +1,7 @@
 """Small tables full of awkward rows. All users, addresses and damaged lines are made up for the tests.
 
-One key holds a third of each table, many rows are copies, and times sit on window bounds, before 1970 and
-after 9999.
+One key holds a third of each table, many rows are copies, and times sit on window bounds, before 1970,
+after 9999 and beyond the range of timestamps.
 """
 
 import random
@@ -18,7 +18,8 @@ USERS += ["\U0001f98a", "x" * 200, "it's"]
 URLS = ["./start"] * 7 + ["./basket", "./item?id=1", "", None, "null", "?", "??a??", " a ", "\uffee", "\U0001f98a"]
 URLS += ['"quoted" \\ end\\', "tab\there", "a,b", "two\nlines", "return\r", "long" * 1000]
 ORDERS = ["o-test"] * 12 + [f"o-{number}" for number in range(20)] + ["", " o-1", "O-1", None]
-ACTIONS = ["login"] * 4 + ["pay", "pay", "order", "order", "browse", "Login", "", None]
+ACTIONS = ["login"] * 4 + ["pay", "pay", "order", "order", "browse", "add", "Login", "", None]
+ABSURD_TIMES = [253_402_300_800_000, 1_741_975_200_000_000, 90 * 10**14, 91 * 10**14, 17 * 10**17, -17 * 10**17]
 DAMAGED_LINES = [
     "",
     " ",
@@ -75,8 +76,8 @@ def build(seed: int = 0, size: int = 900) -> dict[str, list[tuple]]:
             now += pick(steps) if rng.random() < 0.97 else pick([119_999, 120_000, 120_001, 900_000, 3_600_000])
             now -= now % pick([1, 500])
             time = now - pick([0] * 12 + [1, -1, 2_000, 5_000, 12_000, 62_000, 72_000, 400_000])
-            far_future = pick([253_402_300_799_999, 253_402_300_800_000, 1_741_975_200_000_000])
-            rows.append((seq, pick([time] * 15 + [None, 7_000, 7_000]) if position < count - 3 else far_future, now))
+            absurd = ABSURD_TIMES[position % len(ABSURD_TIMES)] + pick([0, 0, -1, 1_000, -60_000, 100_000])
+            rows.append((seq, pick([time] * 15 + [None, 7_000, 7_000]) if position < count * 0.9 else absurd, now))
         return rows
 
     def click_line(time: int | None) -> str:
@@ -148,3 +149,15 @@ def build(seed: int = 0, size: int = 900) -> dict[str, list[tuple]]:
     for rows in tables.values():
         rng.shuffle(rows)
     return tables
+
+
+def build_extremes() -> dict[str, list[tuple]]:
+    """A few rows of one user at both ends of the 64-bit range."""
+    lowest, highest = -(2**63), 2**63 - 1
+    times = list(enumerate([lowest, lowest + 20_000, lowest + 1, 5, highest - 3_000, highest, highest, 5, lowest]))
+    return {
+        "page_views": [(seq, "bo", "./start", time, 0) for seq, time in times],
+        "click_lines": [(seq, "web", f"bo, ./start, {time}") for seq, time in times],
+        "login_events": [(seq, "bo", None, "fail", time) for seq, time in times],
+        "order_events": [(seq, "bo", "o-1", "create", time) for seq, time in times],
+    }

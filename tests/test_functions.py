@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicktide.functions.numeric import exact_mean, weighted_mean, with_range_number
-from clicktide.functions.sql import condense_weighted, register_functions
+from clicktide.functions.sql import register_functions
 from clicktide.functions.text import parse_long, render_url_count, split_pieces, string_hash
 from clicktide.functions.time import LAST_CALENDAR_MS, floor_to, format_utc, next_multiple
 from clicktide.sources.tables import from_rows
@@ -95,7 +95,7 @@ def test_exact_mean_is_cut_toward_zero_and_survives_overflow(spark):
     assert_rows(means, enumerate([int(Fraction(sum(values), len(values))) for values in groups] + [None]))
 
 
-def test_all_three_weighted_means_agree(spark):
+def test_both_weighted_means_agree_on_raw_rows(spark):
     groups = {
         "plain": ([(10, 1), (20, 3), (None, 9), (9, None)], 17),
         "negative": ([(-10, 1), (-20, 3)], -17),
@@ -110,7 +110,5 @@ def test_all_three_weighted_means_agree(spark):
     )
     expected = [(name, mean) for name, (_, mean) in groups.items()]
     register_functions(spark)
-    condensed = condense_weighted(pairs, ["k"], x=(F.col("v"), F.col("w")))
     assert_rows(pairs.groupBy("k").agg(weighted_mean(F.col("v"), F.col("w"))), expected)
     assert_rows(spark.sql("SELECT k, weighted_avg(v, w) FROM {t} GROUP BY k", t=pairs), expected)
-    assert_rows(spark.sql("SELECT k, weighted_avg(x_value, x_weight) FROM {t} GROUP BY k", t=condensed), expected)

@@ -34,7 +34,7 @@ from clicktide.plans import (
     words,
     words_sql,
 )
-from tests import brute_force
+from tests import brute_force, odd_tables
 from tests.support import assert_rows, assert_same_table, rows_of, run_sql
 
 SQL_VERSIONS = {
@@ -75,9 +75,11 @@ SQL_VERSIONS = {
     rankings.stream_window_top_urls: rankings_sql.SLIDING_TOP_URLS,
     rankings.sliding_top_users: rankings_sql.SLIDING_TOP_USERS,
     rankings.window_top_users: rankings_sql.WINDOW_TOP_USERS,
+    rankings.stream_window_top_users: rankings_sql.WINDOW_TOP_USERS,
     rankings.window_top_two_counts: rankings_sql.WINDOW_LARGEST_COUNTS,
     rankings.stream_top_users: rankings_sql.OVERALL_TOP_USERS,
     rankings.most_active_user: rankings_sql.RUNNING_LEADERS,
+    rankings.stream_most_active_user: rankings_sql.RUNNING_LEADERS,
     lateness.watermark_audit: lateness_sql.WATERMARKS_MET,
     lateness.watermark_delay_report: lateness_sql.TIMELINESS_BY_DELAY,
     lateness.closed_window_counts: lateness_sql.CLOSED_WINDOW_COUNTS,
@@ -85,12 +87,14 @@ SQL_VERSIONS = {
     lateness.late_side_output: lateness_sql.TOO_LATE_LINES,
     lateness.union_feeds_watermark: lateness_sql.COMBINED_WATERMARKS,
     lateness.stream_late_data_counts: lateness_sql.CORRECTED_COUNTS,
+    lateness.stream_feed_counts_export: lateness_sql.RENDERED_FEED_COUNTS,
     lateness.late_correction_merge: lateness_sql.REPAIRED_COUNTS,
     orders.window_join: orders_sql.SAME_WINDOW_PAIRS,
     orders.stream_window_join: orders_sql.SAME_WINDOW_PAIRS,
     orders.window_cogroup: orders_sql.TIMES_SIDE_BY_SIDE,
     orders.stream_window_cogroup: orders_sql.TIMES_SIDE_BY_SIDE,
     orders.stream_interval_join: orders_sql.VIEWS_AROUND_ORDERS,
+    orders.stream_order_attribution: orders_sql.LAST_VIEWS_BEFORE_ORDERS,
     orders.order_timeouts: orders_sql.PAYMENT_OUTCOMES,
     orders.stream_order_timeouts: orders_sql.PAYMENT_OUTCOMES,
     payments.connect_payment_feeds: payments_sql.LABELLED_PAYMENTS,
@@ -99,10 +103,12 @@ SQL_VERSIONS = {
     payments.order_settlement_report: payments_sql.ORDER_VERDICTS,
     logins.login_fail_sequences: logins_sql.FAILURE_STRETCHES,
     logins.stream_login_fail_alerts: logins_sql.FAILURE_ALERTS,
+    logins.stream_disordered_login_alerts: logins_sql.ALERTS_AND_LATE_ATTEMPTS,
     logins.orders_after_failed_logins: logins_sql.ORDERS_AFTER_SUSPECT_LOGINS,
     rules.literal_rule_counts: rules_sql.RULE_HITS,
     rules.stream_rule_match: rules_sql.RULE_MATCHES,
     profiles.rolling_max_view: profiles_sql.ROLLING_MAXIMA,
+    profiles.stream_rolling_max_view: profiles_sql.ROLLING_MAXIMA,
     profiles.expiring_last_url: profiles_sql.REMEMBERED_URLS,
     profiles.moving_average: profiles_sql.MOVING_MEAN_TIMES,
     profiles.moving_frame_stats: profiles_sql.MOVING_FRAME_STATS,
@@ -117,19 +123,24 @@ SQL_VERSIONS = {
     tables.sql_tumble_counts: tables_sql.TUMBLING_COUNTS,
     tables.sql_hop_counts: tables_sql.HOPPING_COUNTS,
     tables.sql_cumulate_counts: tables_sql.CUMULATING_COUNTS,
+    tables.stream_sql_window_report: tables_sql.WINDOW_REPORT,
     tables.sql_string_hash: tables_sql.USER_HASHES,
     tables.sql_split_url: tables_sql.URL_PIECES,
     tables.sql_weighted_average: tables_sql.WEIGHTED_MEAN_TIMES,
+    tables.stream_weighted_average: tables_sql.WEIGHTED_MEAN_TIMES,
     tables.stream_sql_views: tables_sql.ALL_AND_CHOSEN_VIEWS,
 }
 
 PYTHON_VERSIONS = {
     ingest.stream_topic_consume: brute_force.consumed_messages,
     ingest.stream_topic_etl: brute_force.relayed_messages,
+    ingest.stream_topic_user_totals: brute_force.user_totals,
     logins.linked_accounts: brute_force.account_groups,
     payments.reconcile_payments: brute_force.payment_decisions,
     payments.stream_reconcile_payments: brute_force.payment_decisions,
     rankings.top_users_changelog: brute_force.ranking_changes,
+    rankings.stream_top_users_changelog: brute_force.ranking_changes,
+    rules.purchase_funnel: brute_force.funnel,
     timers.stream_periodic_pv: brute_force.periodic_totals,
 }
 
@@ -163,3 +174,28 @@ def test_ranking_changelog_with_other_numbers_of_places(spark, odd_dir, places):
 def test_reconciliation_with_other_waiting_times(spark, odd_dir, job, app_wait_ms, provider_wait_ms):
     waits = {"app_wait_ms": app_wait_ms, "provider_wait_ms": provider_wait_ms}
     assert_rows(job(spark, odd_dir, **waits), brute_force.payment_decisions(odd_dir, **waits))
+
+
+@pytest.mark.parametrize("steps, within_ms", [(["login", "login", "order", "pay"], 1_000), (["pay"], 0)])
+def test_funnel_with_other_steps(spark, odd_dir, steps, within_ms):
+    funnel = rules.purchase_funnel(spark, odd_dir, steps=steps, within_ms=within_ms)
+    assert_rows(funnel, brute_force.funnel(odd_dir, steps, within_ms))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingest.hourly_traffic_report,
+        lateness.stream_late_data_counts,
+        logins.stream_login_fail_alerts,
+        orders.stream_window_join,
+        orders.window_join,
+        sessions.stream_sessions_restart,
+        sessions.user_sessions,
+        traffic.stream_window_pv_per_uv,
+        traffic.window_pv_per_uv,
+    ],
+)
+def test_times_at_the_very_ends_of_64_bits(spark, tmp_path, job):
+    data_dir = odd_tables.write(tmp_path, **odd_tables.build_extremes())
+    assert_same_table(job(spark, data_dir).toArrow(), run_sql(data_dir, SQL_VERSIONS[job]))

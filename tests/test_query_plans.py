@@ -13,6 +13,8 @@ SHUFFLES = {
     tables.sql_split_url: 0,
     tables.sql_string_hash: 0,
     tables.sql_hop_counts: 1,
+    tables.sql_cumulate_counts: 1,
+    tables.sql_weighted_average: 1,
     traffic.window_avg_timestamp: 1,
     profiles.moving_frame_stats: 1,
     profiles.expiring_last_url: 1,
@@ -56,3 +58,8 @@ def test_a_ranking_is_cut_before_its_shuffle(plan_of):
 
 def test_slice_totals_read_only_the_busy_keys(plan_of):
     assert re.search(r"PushedFilters: .*(In|EqualTo)\(user_id,.*u-kiosk", plan_of(traffic.count_windows))
+
+
+def test_the_running_leader_reads_stored_counts_instead_of_sorting_users_again(plan_of):
+    plan = plan_of(rankings.most_active_user)
+    assert "page_views" not in plan and "hashpartitioning(user_id" not in plan

@@ -120,7 +120,7 @@ def test_a_store_keeps_the_newest_values_through_compaction(spark, tmp_path):
 
 def test_applying_the_whole_stream_again_leaves_the_store_as_it_is(spark, odd_dir, tmp_path):
     for _ in range(2):
-        stored = delivery.stream_last_url_upsert(spark, odd_dir, store_path=str(tmp_path))
+        stored = delivery.stream_last_url_upsert(spark, odd_dir, store=str(tmp_path))
         assert_rows(stored, query(odd_dir, delivery_sql.LAST_URLS))
 
 
@@ -142,9 +142,9 @@ def test_a_redis_hash_receives_every_entry(spark, tmp_path):
 def test_database_appends_keep_what_the_table_holds(spark, odd_dir, tmp_path):
     table = configured_table(spark, "clicks")
     drain(start_inserts(stream_views(spark, odd_dir).select("user_id", "url"), table, str(tmp_path)))
-    assert_rows(
-        delivery.database_append(spark, odd_dir, url=table.url), query(odd_dir, delivery_sql.USERS_AND_URLS) * 2
-    )
+    ranges = ['"url" IS NULL', '"url" IS NOT NULL']
+    held = delivery.database_append(spark, odd_dir, url=table.url, read_ranges=ranges)
+    assert_rows(held, query(odd_dir, delivery_sql.USERS_AND_URLS) * 2)
 
 
 def test_connection_settings_come_from_the_session(spark):

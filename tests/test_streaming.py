@@ -23,9 +23,11 @@ from clicktide.session import overridden
 from clicktide.sources.tables import SCHEMAS, from_rows
 from clicktide.streaming.clock import EventClock, without_end_marker
 from clicktide.streaming.joins import join_within_interval
+from clicktide.streaming.keyed import start_keyed_steps
 from clicktide.streaming.lateness import start_corrected_counts
-from clicktide.streaming.ordered import LATE_ROWS, Continuation, start_ordered
+from clicktide.streaming.ordered import Continuation, start_ordered
 from clicktide.streaming.patterns import TIMEOUTS, start_match_next, start_reconciliation
+from clicktide.streaming.progress import LATE_ROWS
 from clicktide.streaming.queries import (
     CHECKPOINT,
     COUNT_STATE_ROWS_SETTING,
@@ -159,10 +161,10 @@ def test_the_ranking_changelog_continues_across_batches(spark, new_feed, new_job
     schema, views = "seq bigint, user_id string", list(enumerate("bacccabbaa"))
     feed = new_feed(schema)
 
-    def step(batch):
-        batch.emit(top_changelog(batch.rows, "user_id", "seq", 2, Continuation(batch), batch.cache))
+    def step(batch, state):
+        batch.emit(top_changelog(batch.rows, "user_id", "seq", 2, Continuation(batch, state), batch.cache))
 
-    job = new_job(partial(start_steps, feed.stream, step))
+    job = new_job(partial(start_keyed_steps, feed.stream, ["user_id"], step))
     for arrivals in batched(views, 5):
         feed.send(*arrivals)
         job.process()
@@ -182,12 +184,12 @@ def test_rows_behind_the_disorder_bound_go_to_the_late_output(new_feed, new_job)
 def test_a_batch_that_fails_after_writing_is_repeated_without_effect(new_feed, new_job):
     feed, failures = new_feed(EVENTS), [RuntimeError("lost before the commit")]
 
-    def step(batch):
-        batch.emit(Continuation(batch)(batch.rows, ["user_id"], ["ts_ms"], position=running_count()))
-        if batch.number == 1 and failures:
+    def step(batch, state):
+        batch.emit(Continuation(batch, state)(batch.rows, ["user_id"], ["ts_ms"], position=running_count()))
+        if batch.number and failures:
             raise failures.pop()
 
-    job = new_job(partial(start_steps, feed.stream, step))
+    job = new_job(partial(start_keyed_steps, feed.stream, ["user_id"], step))
     feed.send(("bo", 10))
     job.process()
     feed.send(("bo", 20))
@@ -197,6 +199,26 @@ def test_a_batch_that_fails_after_writing_is_repeated_without_effect(new_feed, n
     assert_rows(job.step(), [("bo", 10, 1), ("bo", 20, 2), ("bo", 30, 3)])
 
 
+def test_keyed_state_is_in_the_state_store_and_a_small_batch_touches_little_of_it(spark, new_feed, tmp_path):
+    feed, folder = new_feed(EVENTS), tmp_path / "job"
+
+    def positions(rows, ordered):
+        return ordered(rows, ["user_id"], ["ts_ms"], position=running_count())
+
+    running = start_ordered(feed.stream, positions, str(folder))
+    try:
+        for rows in ([(str(user), 1) for user in range(1_000)], [("7", 2)]):
+            feed.send(*rows)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    later = [report for report in running.recentProgress if report.batchId >= 2 and report.numInputRows]
+    assert later and all(report.stateOperators[0].numRowsUpdated == 1 and report.numInputRows <= 2 for report in later)
+    assert spark.read.format("statestore").load(str(folder / CHECKPOINT)).count() == 1_000
+    assert spark.read.parquet(str(folder / "state" / "changes")).count() == 1
+    assert_rows(Outputs(spark, str(folder)).read().where("ts_ms = 2"), [("7", 2, 2)])
+
+
 def test_a_failed_write_fails_the_query(new_feed, new_job):
     feed = new_feed(EVENTS)
     broken = F.when(F.col("ts_ms") > 0, F.raise_error(F.lit("disk full"))).otherwise(1)

@@ -175,7 +175,9 @@ def format_chats(
     )
 
 
-def _read_back(batches: Iterable[pa.RecordBatch], template: ChatTemplate, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _read_back(
+    batches: Iterable[pa.RecordBatch], template: ChatTemplate, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     def summary(conv_id: int | None, sections: Iterable[dict]) -> dict:
         turns, loss, turn_count, loss_chars, formatted_chars = sha256(), sha256(), 0, 0, 0
         for section in sections:

@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from clicktide.llm.arrays import merge_spans, offsets_of, owners, ranges
 from clicktide.llm.fm_index import PADDING, FMIndex
-from clicktide.llm.runtime import Columns, PerWorker, stored, text_bytes, text_digest, with_block_results, with_looked_up
+from clicktide.llm.runtime import (
+    Columns,
+    PerWorker,
+    stored,
+    text_bytes,
+    text_digest,
+    with_block_results,
+    with_looked_up,
+)
 from clicktide.llm.texts import ALPHANUMERIC, SPANS, TextBlock
 from clicktide.storage import scratch_folder
 
@@ -77,7 +85,9 @@ def _broadcast(items: DataFrame, window_words: int) -> PerWorker:
     return PerWorker(items.sparkSession, _Benchmark, *(column.to_pylist() for column in table.columns), window_words)
 
 
-def _searched(documents: DataFrame, benchmark: PerWorker, shard_bytes: int, known: DataFrame | None = None) -> DataFrame:
+def _searched(
+    documents: DataFrame, benchmark: PerWorker, shard_bytes: int, known: DataFrame | None = None
+) -> DataFrame:
     """Search for one block of the benchmark, and merge in what is ``known`` of each text from other blocks."""
     earlier = F.lit(None).cast("array<string>"), F.lit(None).cast(SPANS)
     if known is not None:

@@ -78,9 +78,12 @@ def document_shards(spark: SparkSession, data_dir: str, *, shards: int = 24) ->
     )
 
 
-def token_counts(spark: SparkSession, data_dir: str, *, tokenizer: str = WORD_TOKENIZER, limit: int = 2048) -> DataFrame:
+def token_counts(
+    spark: SparkSession, data_dir: str, *, tokenizer: str = WORD_TOKENIZER, limit: int = 2048
+) -> DataFrame:
     """Count each document's tokens, and flag those that exceed a context of ``limit``."""
-    counted = count_tokens(read_text_table(spark, data_dir).withColumn("n_bytes", _n_bytes()), tokenizer_path(tokenizer))
+    documents = read_text_table(spark, data_dir).withColumn("n_bytes", _n_bytes())
+    counted = count_tokens(documents, tokenizer_path(tokenizer))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 

@@ -14,7 +14,8 @@ WITH texts AS (
         range(1, len(words) - width + 2), lambda i: array_to_string(words[i:i + width - 1], ' '))) AS phrase
     FROM (SELECT *, least(len(words), 10) AS width FROM split WHERE kind = 'item' AND len(words) > 0)
 ), numbered AS (
-    SELECT id AS doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split WHERE kind = 'document'
+    SELECT id AS doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM split WHERE kind = 'document'
 ), following AS (
     SELECT doc_id, place,
            list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words

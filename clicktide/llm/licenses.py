@@ -87,7 +87,8 @@ class _Scanner:
         """The runs of whole words near ``start`` that match a notice: edits, first word, end word and notice."""
         slack, length = self._notices[number].max_edits, len(self._phrases[number])
         end = start + length + 1
-        low, high, end_low, end_high = bounds.searchsorted([start - slack, start + slack + 1, end - slack, end + slack + 1])
+        low, high = bounds.searchsorted([start - slack, start + slack + 1])
+        end_low, end_high = bounds.searchsorted([end - slack, end + slack + 1])
         for first in range(low, high):
             for last in range(max(end_low, first + 1), end_high):
                 passage = text[bounds[first] : bounds[last] - 1]

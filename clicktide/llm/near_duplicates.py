@@ -51,7 +51,8 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
         short_signatures = list(map(bytes, mix(signatures.astype(np.uint64)).astype(np.uint8)))
         return list(map(len, sets)), np.maximum(block.lengths, _LEAST_WEIGHT), short_signatures, buckets
 
-    sketched = with_block_results(texts, "n_shingles bigint, weight bigint, signature binary, buckets array<bigint>", sketch)
+    fields = "n_shingles bigint, weight bigint, signature binary, buckets array<bigint>"
+    sketched = with_block_results(texts, fields, sketch)
     shared = [F.first(name).alias(name) for name in ("n_shingles", "weight", "signature", "buckets")]
     return sketched.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *shared)
 
@@ -125,7 +126,9 @@ def _unsettled_visits(members: DataFrame, components: DataFrame, scratch: Folder
     return join_totals(known, homes, "bucket").select("home", "doc_id", "component", "weight").distinct()
 
 
-def _components(texts: DataFrame, sketches: DataFrame, copies: DataFrame, minhash: MinHash, block_bytes: int, scratch: Folder) -> DataFrame:
+def _components(
+    texts: DataFrame, sketches: DataFrame, copies: DataFrame, minhash: MinHash, block_bytes: int, scratch: Folder
+) -> DataFrame:
     members = stored(_shared_buckets(sketches), "members", scratch)
     wanted = sketches.select("doc_id", "digest", "signature").join(members.select("doc_id").distinct(), "doc_id")
     candidates = texts.join(wanted.hint("shuffle_hash"), ["doc_id", "digest"]).dropDuplicates(["digest"])
@@ -139,12 +142,15 @@ def _components(texts: DataFrame, sketches: DataFrame, copies: DataFrame, minhas
     cut_homes = block_counts.where("guest_blocks > 1")
     if cut_homes.isEmpty():
         return components
-    visits = stored(_unsettled_visits(members.join(cut_homes, "home", "left_semi"), components, scratch), "visits", scratch)
+    in_cut_buckets = members.join(cut_homes, "home", "left_semi")
+    visits = stored(_unsettled_visits(in_cut_buckets, components, scratch), "visits", scratch)
     tiles = _tiles(visits, _block_counts(visits, block_bytes), guests_meet=True)
     return connected_components(_verified_links(tiles, candidates, minhash).union(components), scratch)
 
 
-def find_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash(), *, block_bytes: int = 4 << 20) -> DataFrame:
+def find_near_duplicates(
+    documents: DataFrame, minhash: MinHash = MinHash(), *, block_bytes: int = 4 << 20
+) -> DataFrame:
     """Add ``n_shingles``, ``component_id``, the lowest ``doc_id`` reachable over links, and ``kept`` for that one.
 
     Words are runs of characters other than ASCII white space, with A to Z folded. Every link is confirmed on the full

@@ -134,5 +134,6 @@ class Compatibility:
             apart[pair[crossed]] = False
             left_first = left_rank <= right_rank
             going = ~crossed & (np.minimum(left_rank, right_rank) < _NEVER)
-            pair, left_step, right_step = pair[going], (left_step + left_first)[going], (right_step + ~left_first)[going]
+            left_step, right_step = left_step + left_first, right_step + ~left_first
+            pair, left_step, right_step = pair[going], left_step[going], right_step[going]
         return apart

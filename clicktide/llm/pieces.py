@@ -122,16 +122,18 @@ class Decoder:
             piece = model.id_to_piece(token)
             if model.is_byte(token):
                 return bytes([int(piece[1:-1], 16)])
-            return (piece.replace(SPACE_MARK, " ") if piece in ordinary and not leading else model.decode([token])).encode()
+            if piece in ordinary and not leading:
+                return piece.replace(SPACE_MARK, " ").encode()
+            return model.decode([token]).encode()
 
         self._size = len(model)
         self._visible = ~np.array([model.is_control(token) for token in range(self._size)])
         self._surfaces = pa.array([surface(token, leading) for leading in (False, True) for token in range(self._size)])
 
     def decode(self, id_lists: pa.Array) -> list[str]:
-        offsets, ids = offsets_of(list_lengths(id_lists)), id_lists.flatten().fill_null(NONE).to_numpy().astype(np.int64)
+        ids = id_lists.flatten().fill_null(NONE).to_numpy().astype(np.int64)
         visible = np.flatnonzero((ids >= 0) & (ids < self._size) & self._visible[ids % self._size])
-        offsets, ids = np.searchsorted(visible, offsets), ids[visible]
+        offsets, ids = np.searchsorted(visible, offsets_of(list_lengths(id_lists))), ids[visible]
         # A text's first piece loses the space that the encoder put before it.
         ids[offsets[:-1][np.diff(offsets) > 0]] += self._size
         joined = pc.binary_join(lists(offsets, self._surfaces.take(ids)), b"")

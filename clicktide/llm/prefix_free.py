@@ -14,7 +14,16 @@ from typing import NamedTuple
 
 import numpy as np
 
-from clicktide.llm.arrays import ODD_MULTIPLIER, in_longer_run, leading_bytes, octets, offsets_of, owners, ranges, run_heads
+from clicktide.llm.arrays import (
+    ODD_MULTIPLIER,
+    in_longer_run,
+    leading_bytes,
+    octets,
+    offsets_of,
+    owners,
+    ranges,
+    run_heads,
+)
 from clicktide.llm.texts import TextBlock
 
 HASHED_BYTES = 8

@@ -64,7 +64,8 @@ def _sight(documents: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarr
             found[name] = documents[name][rows].to_numpy()[text]
         found["place"] = (phrases.starts - block.offsets[text]) << 32 | phrases.windows << 16 | phrases.leads
         sightings.append(found)
-        hashes.append(fingerprints(block.data, phrases.starts + phrases.leads, np.full(len(text), trigger_width(window))))
+        widths = np.full(len(text), trigger_width(window))
+        hashes.append(fingerprints(block.data, phrases.starts + phrases.leads, widths))
     return np.concatenate(sightings), np.concatenate(hashes)
 
 
@@ -76,7 +77,8 @@ def _bucketed_sightings(batches: Iterable[pa.RecordBatch], window: int, buckets:
             order = np.argsort(hashes, kind="stable")
             heads = run_heads(hashes[order])
             later = order[~heads]
-            hashes[later] = mix(mix(sightings["doc_id"][later].view(np.uint64)) + sightings["place"][later].view(np.uint64))
+            ids, places = (sightings[name][later].view(np.uint64) for name in ("doc_id", "place"))
+            hashes[later] = mix(mix(ids) + places)
             sightings["key"] = hashes >> np.uint64(33) << np.uint64(1)
             sightings["key"][order[in_longer_run(heads)]] |= _KNOWN_TO_RECUR
             bucket = ((hashes & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)).astype(np.int64)
@@ -100,7 +102,8 @@ def _suspects(texts: DataFrame, window: int) -> DataFrame:
     phrases = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) / phrase_bytes
     buckets = max(4 * shuffle_partitions(texts.sparkSession), math.ceil(phrases / _BUCKET_SIGHTINGS))
     sight = partial(_bucketed_sightings, window=window, buckets=buckets)
-    places = texts.mapInArrow(sight, "bucket bigint, sightings binary").groupBy("bucket").applyInArrow(_recurring, _PLACES)
+    sightings = texts.mapInArrow(sight, "bucket bigint, sightings binary")
+    places = sightings.groupBy("bucket").applyInArrow(_recurring, _PLACES)
     return places.groupBy(*_DOCUMENT).agg(F.collect_set("place").alias("suspects"))
 
 
@@ -122,7 +125,7 @@ def _contexts(originals: DataFrame, window: int) -> DataFrame:
     place = F.col("place")
     start, windows = F.shiftright(place, 32), F.shiftright(place, 16).bitwiseAND(0xFFFF)
     context = F.substring("text", (start + 1).cast("int"), (windows + window - 1).cast("int"))
-    cut = places.select(*_DOCUMENT, start.alias("start"), context.alias("context"), place.bitwiseAND(0xFFFF).alias("lead"))
+    cut = places.withColumns({"start": start, "context": context, "lead": place.bitwiseAND(0xFFFF)})
     trigger = F.substring("context", (F.col("lead") + 1).cast("int"), trigger_width(window))
     return _earliest(cut).withColumn("shard", F.xxhash64(trigger))
 

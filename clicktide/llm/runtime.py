@@ -55,7 +55,9 @@ def with_looked_up(rows: DataFrame, table: DataFrame, **keys: Column) -> DataFra
     return joined.select(*columns_except(rows, added), *(F.col(found + name).alias(name) for name in added))
 
 
-def with_computed(rows: DataFrame, fields: str, compute: Callable[..., Iterable[Columns]], *inputs: Column) -> DataFrame:
+def with_computed(
+    rows: DataFrame, fields: str, compute: Callable[..., Iterable[Columns]], *inputs: Column
+) -> DataFrame:
     """Add ``fields``, which ``compute`` yields from Arrow arrays of ``inputs`` in one or more consecutive parts.
 
     Only the inputs travel to Python.

@@ -50,7 +50,8 @@ def _edges(nodes: DataFrame, links: DataFrame | None, scratch: Folder) -> DataFr
         (F.col("count") == F.col("their_count")) & (F.col("node") < F.col("neighbour"))
     )
     crowd = F.log(4.0, "their_count").cast("int")
-    return stored(edges.select("node", "neighbour", is_busier.alias("is_busier"), crowd.alias("crowd")), "edges", scratch)
+    edges = edges.select("node", "neighbour", is_busier.alias("is_busier"), crowd.alias("crowd"))
+    return stored(edges, "edges", scratch)
 
 
 def _wishes(edges: DataFrame, placed: DataFrame) -> DataFrame:
@@ -110,7 +111,9 @@ def _propagate(edges: DataFrame, capacities: list[int], max_steps: int, scratch:
     return placed
 
 
-def assign_shards(documents: DataFrame, shards: int, links: DataFrame | None = None, *, max_steps: int = 8) -> DataFrame:
+def assign_shards(
+    documents: DataFrame, shards: int, links: DataFrame | None = None, *, max_steps: int = 8
+) -> DataFrame:
     """Give each row's ``doc_id``, ``digest``, ``size``, ``text_crc32``, ``shard`` and ``slot``, gapless from 0.
 
     The row counts of any two shards are at most one apart. Equal texts are linked, and so are the ids in ``links``,

@@ -136,7 +136,8 @@ def count_tokens(
     A null or empty text has 0 tokens, and bytes that are not UTF-8 count as replacement characters.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    whole, *parts = _encoded_lengths(_load(definition), [_PROBE, *pre_tokens(TextBlock([_PROBE])).strings().to_pylist()])
+    probes = [_PROBE, *pre_tokens(TextBlock([_PROBE])).strings().to_pylist()]
+    whole, *parts = _encoded_lengths(_load(definition), probes)
     if whole != sum(parts):
         raise ValueError(f"{tokenizer_file} makes tokens that reach across words, so they cannot be counted apart")
     table = frequent_lengths(documents, definition, table_entries, sample_size)

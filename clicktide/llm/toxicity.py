@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.llm.arrays import fingerprints, owners, run_heads
+from clicktide.llm.arrays import fingerprints, owners
 from clicktide.llm.minhash import MinHash
 from clicktide.llm.runtime import Columns, stored, text_bytes, with_block_results
 from clicktide.llm.texts import ALPHANUMERIC, TextBlock, list_lengths, lists, text_blocks
@@ -148,7 +148,9 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _fit(examples: pa.Table, log_ratios: np.ndarray, pairing: float, shrinkage: float, steps: int = 1_500) -> np.ndarray:
+def _fit(
+    examples: pa.Table, log_ratios: np.ndarray, pairing: float, shrinkage: float, steps: int = 1_500
+) -> np.ndarray:
     """Minimise log loss, pairing penalty and distance from a prior by accelerated steps. The last weight is the bias.
 
     Abusive words come in company, so the loss alone would let them share one weight. The prior gives a feature that is

@@ -78,7 +78,8 @@ def quality_measures(text: str | None) -> tuple[int, ...]:
     words = spaced_words(text)
     lines = [line for line in (text or "").split("\n") if spaced_words(line)]
     counts = Counter(windows(words, 8))
-    repeated = {start + step for start, window in enumerate(windows(words, 8)) if counts[window] > 1 for step in range(8)}
+    starts = [start for start, window in enumerate(windows(words, 8)) if counts[window] > 1]
+    repeated = {start + step for start in starts for step in range(8)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 

@@ -28,12 +28,17 @@ def as_benchmark(spark, items):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 4), max_size=200), st.lists(st.lists(st.integers(1, 9), min_size=1, max_size=4), min_size=1))
+@given(
+    st.lists(st.integers(1, 4), max_size=200),
+    st.lists(st.lists(st.integers(1, 9), min_size=1, max_size=4), min_size=1),
+)
 def test_the_index_finds_every_occurrence(text, phrases):
     padded = np.array([[PADDING] * (4 - len(phrase)) + phrase for phrase in phrases])
     found = sorted(zip(*FMIndex(np.array(text, np.int32)).find(padded)))
     places = range(len(text))
-    assert found == [(n, at) for n, phrase in enumerate(phrases) for at in places if text[at : at + len(phrase)] == phrase]
+    assert found == [
+        (n, at) for n, phrase in enumerate(phrases) for at in places if text[at : at + len(phrase)] == phrase
+    ]
 
 
 @pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 2_000, "broadcast_bytes": 400}], ids=["whole", "in blocks"])

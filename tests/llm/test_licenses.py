@@ -13,7 +13,8 @@ def test_matches_carry_spans_and_edits(spark):
     documents = as_documents(spark, texts).coalesce(1).sortWithinPartitions("doc_id")
     found = by_id(scan_licenses(documents), "notices")
     assert found[2] == found[3] == []
-    assert [(match.label, match.word, match.edits, texts[1].encode()[match.start : match.end]) for match in found[1]] == [
+    data = texts[1].encode()
+    assert [(match.label, match.word, match.edits, data[match.start : match.end]) for match in found[1]] == [
         ("mit", 2, 1, b"MIT-Licence"),
         ("gpl", 5, 2, b"Genral  Pubic\nLicense"),
     ]

@@ -30,10 +30,12 @@ def test_no_link_is_lost_in_buckets_that_are_cut_into_many_tiles(spark):
 
 
 def test_the_threshold_is_inclusive_and_rows_with_odd_ids_are_defined(spark):
-    rows = [(1, "a b c d e"), (2, "A b c d"), (3, "a b c"), (4, "x"), (4, "x"), (5, "x"), (5, "y"), (6, "y"), (None, "x")]
+    rows = [(1, "a b c d e"), (2, "A b c d"), (3, "a b c")]
+    rows += [(4, "x"), (4, "x"), (5, "x"), (5, "y"), (6, "y"), (None, "x")]
     found = find_near_duplicates(as_documents(spark, rows), MinHash(1)).collect()
     assert len(found) == len(rows)
-    assert {(row.doc_id, row.component_id) for row in found} == {(1, 1), (2, 1), (3, 3), (4, 4), (5, 4), (6, 4), (None, None)}
+    components = {1: 1, 2: 1, 3: 3, 4: 4, 5: 4, 6: 4, None: None}
+    assert {(row.doc_id, row.component_id) for row in found} == components.items()
     assert {row.doc_id for row in found if row.kept} == {1, 3, 4, None}
 
 

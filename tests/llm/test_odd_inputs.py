@@ -50,7 +50,8 @@ def test_nulls_repeated_rows_broken_bytes_and_clashing_names(spark, added):
 @pytest.mark.parametrize("added", OPERATORS)
 @pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["no rows", "no text"])
 def test_tables_with_nothing_in_them(spark, added, rows):
-    assert len(OPERATORS[added](from_rows(spark, rows, "doc_id bigint, text string")).select(added).collect()) == len(rows)
+    documents = from_rows(spark, rows, "doc_id bigint, text string")
+    assert len(OPERATORS[added](documents).select(added).collect()) == len(rows)
 
 
 @pytest.mark.parametrize("added", MAP_ONLY)

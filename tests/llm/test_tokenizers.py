@@ -20,7 +20,8 @@ from tests.llm.brute_force import digest
 from tests.llm.corpus import by_id
 
 FRAGMENTS = [*" \n\t\r.,!'=-_1aeésİΣ漢▁\u0301\u00a0\u2003\u0085\x1f", "   ", "'s", "the", "ing", "<|endoftext|>", "<s>"]
-tricky_texts = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=60).map("".join), min_size=1)
+fragments = st.sampled_from(FRAGMENTS) | st.text(max_size=3)
+tricky_texts = st.lists(st.lists(fragments, max_size=60).map("".join), min_size=1)
 
 
 @pytest.fixture(scope="module")

@@ -43,7 +43,8 @@ def test_held_out_labels_do_not_reach_the_model(spark, shop_dir, tmp_path):
     scores = jobs.toxicity_scores(spark, shop_dir)
     spark.read.parquet(f"{shop_dir}/documents.parquet").write.parquet(str(tmp_path / "documents.parquet"))
     labels = spark.read.parquet(f"{shop_dir}/labels.parquet").join(scores, "doc_id")
-    labels.selectExpr("doc_id", "IF(held_out, 1 - toxic, toxic) AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    flipped = labels.selectExpr("doc_id", "IF(held_out, 1 - toxic, toxic) AS toxic")
+    flipped.write.parquet(str(tmp_path / "labels.parquet"))
     assert by_id(jobs.toxicity_scores(spark, str(tmp_path)), "score") == by_id(scores, "score")
 
 

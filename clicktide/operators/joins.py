@@ -28,7 +28,8 @@ def join_in_windows(
     left: DataFrame, right: DataFrame, key: str, windows: TimeWindows, left_time: str, right_time: str
 ) -> DataFrame:
     """The pairs of rows that share a key and a window."""
-    busy = BusyKeys.find(left, right, key, buckets=[floor_to(F.col(time), windows.size_ms) for time in (left_time, right_time)])
+    buckets = [floor_to(F.col(time), windows.size_ms) for time in (left_time, right_time)]
+    busy = BusyKeys.find(left, right, key, buckets=buckets)
     left, right = (
         with_joinable_window(windows.assign(rows, time))
         for rows, time in zip(busy.salt(left, right, key), (left_time, right_time))
@@ -84,7 +85,8 @@ class Interval:
 
     def busy_keys(self, events: DataFrame, anchors: DataFrame, key: str) -> BusyKeys:
         """The keys that have too many rows or pairs in one bucket."""
-        return BusyKeys.find(events, anchors, key, buckets=[self.bucket(F.col(time)) for time in (self.event, self.anchor)])
+        buckets = [self.bucket(F.col(time)) for time in (self.event, self.anchor)]
+        return BusyKeys.find(events, anchors, key, buckets=buckets)
 
 
 def interval_join(

@@ -25,7 +25,7 @@ def sessionize(events: DataFrame, key: str, gap_ms: int, time: str = "ts_ms") ->
 
 
 def join_stretches(stretches: DataFrame, key: str, gap_ms: int) -> DataFrame:
-    """Like :func:`sessionize`, from disjoint stretches of ``views`` without a pause from ``first_ms`` to ``last_ms``."""
+    """Like :func:`sessionize`, from disjoint runs of ``views`` between ``first_ms`` and ``last_ms``."""
     buckets = stretches.groupBy(key, floor_to(F.col("first_ms"), gap_ms).alias(_BUCKET)).agg(
         F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), F.sum("views").alias("views")
     )

@@ -58,7 +58,8 @@ class TimeWindows:
         time_ms, step = F.col(time).cast("bigint"), F.lit(self.step_ms)
         timed = rows.where(time_ms.isNotNull())
         if self.step_ms == self.size_ms:
-            return timed.withColumns({START: last_multiple(time_ms, self.size_ms), END: next_multiple(time_ms, self.size_ms)})
+            bounds = {START: last_multiple(time_ms, self.size_ms), END: next_multiple(time_ms, self.size_ms)}
+            return timed.withColumns(bounds)
         into_step, distance = F.pmod(time_ms, step), F.col(_DISTANCE)
         if self.growing:
             to_ends = F.sequence(step - into_step, self.size_ms - F.pmod(time_ms, F.lit(self.size_ms)), step)

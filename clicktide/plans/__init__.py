@@ -3,6 +3,10 @@
 A job is a function of ``(spark, data_dir)`` that returns a DataFrame; its other parameters are keywords with
 defaults. Jobs named ``stream_*`` run a streaming query over the stored tables to the end and return what it
 delivered. A job that writes takes an ``output`` folder, and otherwise uses a new one in the shared folder.
+A streaming job that failed resumes when it is called again with the same ``output``.
+
+``disorder_ms`` feeds a job in arrival order and lists the rows that lag further as late. A job that can be pointed at a
+live source follows it ``until`` it is "idle", until the "end", which also closes all windows, or until "stopped".
 
 Beside each module, a ``*_sql`` module states the same results in plain DuckDB SQL for the tests.
 """

@@ -3,10 +3,11 @@
 from clicktide.plans.common_sql import windowed, with_lateness
 
 SAME_WINDOW_PAIRS = f"""
-    SELECT o.seq AS order_seq, v.seq AS view_seq, user_id, window_start_ms, window_end_ms,
+    SELECT o.seq AS order_seq, v.seq AS view_seq, o.user_id, o.window_start_ms, o.window_end_ms,
            order_id, o.ts_ms AS order_ts_ms, url, v.ts_ms AS view_ts_ms
     FROM {windowed("order_events", 5000)} o
-    JOIN {windowed("page_views", 5000)} v USING (user_id, window_start_ms, window_end_ms)
+    JOIN {windowed("page_views", 5000)} v
+        ON o.user_id = v.user_id AND o.window_start_ms IS NOT DISTINCT FROM v.window_start_ms
 """
 
 _BOTH_SIDES = """(

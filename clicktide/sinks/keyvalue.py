@@ -132,7 +132,7 @@ class RedisHash:
         key, *values = StructType.fromDDL(schema)
         scanned = spark.range(1, numPartitions=1).mapInArrow(self._scan, "key string, value string").distinct()
         value = F.from_json("value", StructType(values)) if len(values) > 1 else F.struct("value")
-        return scanned.select("key", F.inline(F.array(value.cast(StructType(values))))).withColumnRenamed("key", key.name)
+        return scanned.select(F.col("key").alias(key.name), F.inline(F.array(value.cast(StructType(values)))))
 
     def _scan(self, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(self.connect()) as client:

@@ -37,7 +37,8 @@ def with_stream_watermark(
     progress = advance(batch, "watermark", rows, EventClock(delay_ms), inputs)
     times = [F.when(part, F.col("ts_ms")) for part in inputs or [F.lit(True)]]
     in_batch = {f"_newest_{number}": running_max(time_ms, before=True) for number, time_ms in enumerate(times)}
-    newest = (F.greatest(name, F.lit(before), F.lit(EARLIEST_MS)) for name, before in zip(in_batch, progress.newest_before))
+    earlier = map(F.lit, progress.newest_before)
+    newest = (F.greatest(name, before, F.lit(EARLIEST_MS)) for name, before in zip(in_batch, earlier))
     watermark_ms = shifted(F.array_min(F.array(*newest)), -delay_ms)
     marked = with_ordered(rows, [], [order], **in_batch).select(*rows.columns, watermark_ms.alias("watermark_ms"))
     return batch.cache(marked), progress

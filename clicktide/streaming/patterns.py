@@ -11,7 +11,7 @@ from clicktide.operators.joins import join_latest
 from clicktide.operators.patterns import match_next
 from clicktide.operators.transforms import union_labelled
 from clicktide.sources.tables import filled
-from clicktide.streaming.clock import END_OF_INPUT, EventClock, without_end_marker
+from clicktide.streaming.clock import EventClock, without_end_marker
 from clicktide.streaming.progress import release_in_time_order
 from clicktide.streaming.queries import MicroBatch, start_steps
 
@@ -83,7 +83,7 @@ def start_attribution(
     """
     time, arrival = clock.time, clock.arrival
     is_goal = F.col("role") == GOAL
-    touch = F.struct(time, arrival, *(name for name in touches.columns if name not in (key, time, arrival, END_OF_INPUT)))
+    touch = F.struct(time, arrival, *without_end_marker(touches).drop(key, time, arrival).columns)
 
     def step(batch: MicroBatch) -> None:
         released = release_in_time_order(batch, clock, inputs=[is_goal, ~is_goal])

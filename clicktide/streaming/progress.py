@@ -37,7 +37,9 @@ class Progress:
     oldest_ms: int | None
 
 
-def advance(batch: MicroBatch, name: str, rows: DataFrame, clock: EventClock, inputs: Sequence[Column] = ()) -> Progress:
+def advance(
+    batch: MicroBatch, name: str, rows: DataFrame, clock: EventClock, inputs: Sequence[Column] = ()
+) -> Progress:
     """Take this batch's ``rows`` into the progress kept as ``name``: one row with each input's newest time.
 
     If the stream is a union, ``inputs`` has one condition for each of its parts, and the slowest sets the pace.
@@ -46,7 +48,7 @@ def advance(batch: MicroBatch, name: str, rows: DataFrame, clock: EventClock, in
     time_ms = F.when(~is_end, F.col(clock.time))
     facts = {f"newest_{number}": F.when(part, time_ms) for number, part in parts}
     facts |= {f"ended_{number}": part & is_end for number, part in parts}
-    fresh = rows.select(*(fact.alias(key) for key, fact in facts.items()), time_ms.alias("time"), F.lit(False).alias("kept"))
+    fresh = rows.select(*facts.values(), time_ms, F.lit(False)).toDF(*facts, "time", "kept")
 
     def summary(among: Column) -> Column:
         return F.struct(*(F.max(F.when(among, F.col(key))).alias(key) for key in facts))

@@ -101,7 +101,8 @@ def replay_events(
         feed.clock = EventClock(disorder_ms, times[0])
         for index, (arriving, time_column) in enumerate(zip(list(feed.streams), times)):
             folder = (feed.folder / f"input-{index}").path
-            feed.upstream.append(partial(start_screening, arriving, EventClock(disorder_ms, time_column, "seq"), folder))
+            clock = EventClock(disorder_ms, time_column, arrival="seq")
+            feed.upstream.append(partial(start_screening, arriving, clock, folder))
             feed.streams[index] = Outputs(feed.folder.spark, folder).stream(arriving.schema).drop("seq")
         yield feed
 

@@ -58,7 +58,8 @@ def start_click_table(lines: DataFrame, name: str, delay_ms: int, folder: str) -
     # The end marker passes every window, and lands in one that never closes.
     end_of_time = F.timestamp_millis(F.lit(END_OF_TIME_MS))
     clicks = Outputs(lines.sparkSession, folder).stream(_CLICK_SCHEMA)
-    timed = clicks.withColumn(EVENT_TIME, F.when(F.col(END_OF_INPUT), end_of_time).otherwise(event_time(F.col("ts_ms"))))
+    instant = F.when(F.col(END_OF_INPUT), end_of_time).otherwise(event_time(F.col("ts_ms")))
+    timed = clicks.withColumn(EVENT_TIME, instant)
     timed.withWatermark(EVENT_TIME, duration(delay_ms)).createOrReplaceTempView(name)
     return start_steps(lines, step, folder)
 

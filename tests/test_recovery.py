@@ -35,7 +35,9 @@ def halves(data_dir, sql):
 @pytest.mark.parametrize(
     "job", [ingest.stream_topic_user_totals, delivery.stream_last_url_upsert, logins.stream_disordered_login_alerts]
 )
-def test_a_job_that_fails_halfway_and_is_called_again_equals_an_unbroken_run(spark, odd_dir, tmp_path, monkeypatch, job):
+def test_a_job_that_fails_halfway_and_is_called_again_equals_an_unbroken_run(
+    spark, odd_dir, tmp_path, monkeypatch, job
+):
     close, closed = MicroBatch.close, count(1)
 
     def close_and_fail_once(batch):
@@ -71,7 +73,8 @@ def test_totals_follow_a_growing_topic_into_a_redis_hash(spark, odd_dir, tmp_pat
             pass
 
     (tmp_path / "topic").mkdir()
-    options = {"topic": str(tmp_path / "topic"), "store": RedisHash(FileClient, "totals"), "output": str(tmp_path / "job")}
+    store = RedisHash(FileClient, "totals")
+    options = {"topic": str(tmp_path / "topic"), "store": store, "output": str(tmp_path / "job")}
     for number, records in enumerate(halves(odd_dir, "FROM topic_records ORDER BY record_offset")):
         pq.write_table(records, tmp_path / "topic" / f"{number}.parquet")
         totals = ingest.stream_topic_user_totals(spark, "", **options)

@@ -87,28 +87,42 @@ def _room(placed: DataFrame, capacities: list[int]) -> list[int]:
     return [capacity - loads.get(shard, 0) for shard, capacity in enumerate(capacities)]
 
 
-def _propagate(edges: DataFrame, capacities: list[int], max_steps: int, scratch: Folder) -> DataFrame:
-    """The shard of each linked node. No two neighbours move in the same step, so every move lowers the cut."""
+def _moves(movers: DataFrame, room: list[int]) -> DataFrame:
+    """The movers that their quota has a place for, those who gain most first."""
+    queued = _numbered(movers, "turn", ["node"], within=["shard", "target"], first_by=["cost", "crowd"])
+    return queued.join(_quotas(movers, F.lit(room)), ["shard", "target"]).where("turn < quota").select("node", "target")
+
+
+def _can_anyone_move(wishes: DataFrame, room: list[int]) -> bool:
+    """Whether a wanted shard has room, or two shards have nodes to swap."""
+    routes = wishes.groupBy(F.least("shard", "target"), F.greatest("shard", "target"))
+    is_open = (F.max(F.lit(room)[F.col("target")]) > 0) | (F.min("target") < F.max("target"))
+    return routes.agg(is_open.alias("is_open")).where("is_open").count() > 0
+
+
+def _propagate(edges: DataFrame, capacities: list[int], max_steps: int, scratch: Folder) -> tuple[DataFrame, list[int]]:
+    """The shard of each linked node, and the room left. Neighbours never move together, so each move lowers the cut."""
     start = edges.select("node", (F.col("node") % len(capacities)).cast("int").alias("shard")).distinct()
-    placed, idle_steps = stored(start, "placed", scratch), 0
+    placed, wishes = stored(start, "placed", scratch), None
+    room = _room(placed, capacities)
     for step in range(max_steps):
-        wishes = stored(_wishes(edges, placed), "wishes", scratch)
-        if wishes.isEmpty():
-            break
+        was_idle = wishes is not None
+        if not was_idle:
+            wishes = stored(_wishes(edges, placed), "wishes", scratch)
+            if not _can_anyone_move(wishes, room):
+                break
         # Of two neighbours that both wish to move, the busier one waits in even steps and the other in odd ones.
         yielding = edges.where(F.col("is_busier") == (step % 2 == 0))
         waiting = yielding.join(wishes.select(F.col("node").alias("neighbour")), "neighbour").select("node").distinct()
         movers = stored(wishes.join(waiting, "node", "left_anti"), "movers", scratch)
-        queued = _numbered(movers, "turn", ["node"], within=["shard", "target"], first_by=["cost", "crowd"])
-        quotas = _quotas(movers, F.lit(_room(placed, capacities)))
-        moves = queued.join(quotas, ["shard", "target"]).where("turn < quota").select("node", "target")
-        moves = stored(moves, "moves", scratch)
-        idle_steps = idle_steps + 1 if moves.isEmpty() else 0
-        if idle_steps == 2:
+        moves = stored(_moves(movers, room), "moves", scratch)
+        if not moves.isEmpty():
+            moved = placed.join(moves, "node", "left").select("node", F.coalesce("target", "shard").alias("shard"))
+            placed, wishes = stored(moved, "placed", scratch), None
+            room = _room(placed, capacities)
+        elif was_idle:
             break
-        moved = placed.join(moves, "node", "left").select("node", F.coalesce("target", "shard").alias("shard"))
-        placed = stored(moved, "placed", scratch)
-    return placed
+    return placed, room
 
 
 def assign_shards(
@@ -132,10 +146,10 @@ def assign_shards(
         nodes = stored(_numbered(stored(described, "facts", scratch), "node", ["doc_id", "digest"]), "nodes", scratch)
         per_shard, larger_shards = divmod(nodes.count(), shards)
         capacities = [per_shard + (shard < larger_shards) for shard in range(shards)]
-        placed = _propagate(_edges(nodes, links, scratch), capacities, max_steps, scratch)
+        placed, room = _propagate(_edges(nodes, links, scratch), capacities, max_steps, scratch)
 
         unlinked = _numbered(nodes.join(placed, "node", "left_anti"), "turn", ["node"])
-        full_shards = F.filter(F.lit(list(accumulate(_room(placed, capacities)))), lambda end: end <= F.col("turn"))
+        full_shards = F.filter(F.lit(list(accumulate(room))), lambda end: end <= F.col("turn"))
         filling = unlinked.withColumn("shard", F.size(full_shards)).drop("turn")
         assigned = stored(nodes.join(placed, "node").unionByName(filling), "shards")
     return _numbered(assigned, "slot", ["node"], within=["shard"]).select(*facts, "shard", "slot")

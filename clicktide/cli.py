@@ -8,7 +8,8 @@ import importlib
 import inspect
 import json
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,15 +19,20 @@ from clicktide.session import build_session
 Job = Callable[..., DataFrame]
 
 
-def find_jobs() -> dict[str, Job]:
-    """Every public function of ``(spark, data_dir)`` in :mod:`clicktide.plans`, by name."""
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Every public function of ``(spark, data_dir)`` that the module defines, by name."""
     jobs = {}
-    for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
-            is_job = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-            if is_job and function.__module__ == info.name and not name.startswith("_"):
-                jobs[name] = function
-    return dict(sorted(jobs.items()))
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        is_job = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if is_job and function.__module__ == module.__name__ and not name.startswith("_"):
+            jobs[name] = function
+    return jobs
+
+
+def find_jobs() -> dict[str, Job]:
+    """The jobs in :mod:`clicktide.plans`, by name."""
+    names = (info.name for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."))
+    return dict(sorted(job for name in names for job in jobs_in(importlib.import_module(name)).items()))
 
 
 def parse_options(job: Job, assignments: Sequence[str]) -> dict[str, object]:
@@ -66,8 +72,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser, jobs = _parser(), find_jobs()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    parser, jobs = _parser(), jobs or find_jobs()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
         for name, job in jobs.items():

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,10 +88,14 @@ def shared_root(spark: SparkSession) -> Folder:
         return Folder(spark, path)
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    return Folder(spark, _temporary_folder())
+
+
+@cache
+def _temporary_folder() -> str:
     temporary = tempfile.mkdtemp(prefix="clicktide-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    context.setCheckpointDir(temporary)
-    return Folder(spark, context.getCheckpointDir())
+    return f"file:{temporary}"
 
 
 def new_path(spark: SparkSession, label: str) -> str:

@@ -154,7 +154,8 @@ def find_near_duplicates(
     """Add ``n_shingles``, ``component_id``, the lowest ``doc_id`` reachable over links, and ``kept`` for that one.
 
     Words are runs of characters other than ASCII white space, with A to Z folded. Every link is confirmed on the full
-    sets of shingle hashes. A tile holds two blocks of about ``block_bytes``.
+    sets of shingle hashes. A tile holds two blocks of about ``block_bytes``. ``documents`` is read several times, so
+    it should be a stored table.
 
     A text without words has no shingles and no links. Rows that share an id are one document, with the links of all
     its texts. A row without an id is linked to nothing, has no component and is kept.

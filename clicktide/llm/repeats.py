@@ -179,6 +179,7 @@ def find_repeats(documents: DataFrame, min_bytes: int = 100, *, max_shard_contex
 
     Earlier means in a document with a smaller ``doc_id``, or further left in the same one. Strings may overlap but
     never cross documents. ``max_shard_contexts`` bounds what a task sorts at once and does not change the result.
+    ``documents`` is read several times, so it should be a stored table.
 
     A null, empty or short text has no repeats. Rows equal in id and text are one document and get the same spans;
     different texts under one id take a fixed order by their hash. A row without an id takes no part.

@@ -207,7 +207,9 @@ def fit_toxicity(
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     known = known.groupBy("doc_id").agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("label"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    # Cutting by the hash first spares every task from sending its own best candidates.
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    chosen = known.where(lot * known.count() <= 2 * max_examples).orderBy(lot, "doc_id").limit(max_examples)
     texts = documents.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
     rows = [[term.encode().lower() for term in row] for row in identity_terms]
     places = {term: (row, place) for row in rows for place, term in enumerate(row)}

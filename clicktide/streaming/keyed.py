@@ -65,7 +65,8 @@ def start_keyed_steps(
     store = touched.union(changes.stream(touched.schema)).groupBy(*keys).agg(newest)
 
     def keyed_step(batch: MicroBatch) -> None:
-        delivered = batch.cache(batch.delivered)
+        # A batch of states alone claims a sort order that Spark's cache cannot resolve. The generator drops it.
+        delivered = batch.cache(batch.delivered.select(F.inline(F.array(F.struct("*")))))
         rows = delivered.where(_IS_ROW).select(*stream.columns)
         entries = delivered.where(F.col(_IS_ROW).isNull()).select(*keys, _STATE)
         if unused.part(batch.number - 1).exists():

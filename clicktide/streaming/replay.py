@@ -7,12 +7,12 @@ that failed goes on where it stopped when it is called again with the same ``out
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -58,7 +58,7 @@ def replay(
     finished job is refused, unless it is ``repeatable`` because it knows the rows that it has seen.
     """
     orders = [order] * len(tables) if isinstance(order, str) else list(order)
-    with Replay(tables[0], orders[0], output, mark_end, restart, repeatable) as feed:
+    with Replay(tables[0].sparkSession, orders[0], output, mark_end, restart, repeatable) as feed:
         feed.stage(partial(_stage_tables, tables, orders, in_step, mark_end))
         shapes = (table.withColumn(END_OF_INPUT, F.lit(False)) if mark_end else table for table in tables)
         reader = feed.folder.spark.readStream
@@ -70,7 +70,7 @@ def replay(
 def replay_text(lines: DataFrame, output: str | None = None) -> Iterator[Replay]:
     """Replay ``line`` in ``line_no`` order as text files, which end in a marker. See ``stream_placed_lines``."""
     spark = lines.sparkSession
-    with Replay(lines, "line_no", output, mark_end=True) as feed:
+    with Replay(spark, "line_no", output, mark_end=True, restart=False, repeatable=False) as feed:
         feed.stage(partial(_stage_text, lines))
         markers = spark.readStream.schema(f"{END_OF_INPUT} boolean").parquet(feed.inbox(1))
         feed.streams = [with_markers(stream_placed_lines(spark, feed.inbox(0)), markers)]
@@ -117,14 +117,17 @@ def replay_ordered(
 
 
 class Replay(Feed):
-    """Staged batches, the ``streams`` that will receive them, and a ``clock`` that suits their order."""
+    """Staged batches, the ``streams`` that will receive them, and a ``clock`` that suits their order.
+
+    ``upstream`` starts the queries, if any, that stand between the batches and the job.
+    """
 
     def __init__(
-        self, table: DataFrame, order: str, output: str | None, mark_end: bool, restart=False, repeatable=False
+        self, spark: SparkSession, order: str, output: str | None, mark_end: bool, restart: bool, repeatable: bool
     ) -> None:
-        super().__init__(table.sparkSession, output)
+        super().__init__(spark, output)
         self.clock = EventClock(time=order)
-        self.upstream = []
+        self.upstream: list[Callable[[], StreamingQuery]] = []
         self._mark_end, self._restart = mark_end, restart
         self._root = self.folder / "replay"
         self._pass = sum(name.startswith("finished-") for name in self._root.names())
@@ -143,7 +146,7 @@ class Replay(Feed):
             for folder in self._own:
                 folder.remove()
 
-    def stage(self, write) -> None:
+    def stage(self, write: Callable[[Folder], None]) -> None:
         """Have ``write`` fill a folder with ``<index>/replay_batch=<number>``, unless an earlier call did."""
         if not self._staged.exists():
             draft = self._root.new_child("_draft")

@@ -70,15 +70,17 @@ def test_strict_parsing_fails_on_a_bad_line_and_publishes_nothing(spark, odd_dir
     assert not SnapshotTable(spark, str(tmp_path)).exists()
 
 
-def test_a_time_whose_window_exceeds_64_bits_is_quarantined(spark, tmp_path):
+def test_a_time_whose_window_exceeds_64_bits_counts_and_moves_the_mark(spark, tmp_path):
     lowest, highest = (f"bo,./a,{time_ms}" for time_ms in (-(2**63), 2**63 - 1))
     data = odd_tables.write(tmp_path, click_lines=[(1, "web", lowest), (2, "web", highest), (3, "web", "bo,./a,5")])
     counts = lateness.stream_late_data_counts(spark, data, output=str(tmp_path / "job"))
-    assert_rows(counts, [("./a", 0, 10_000, 0, 1)])
-    rejected = Outputs(spark, str(tmp_path / "job")).read(QUARANTINE).select("line", "problem")
-    assert_rows(rejected, [(lowest, "time_out_of_range"), (highest, "time_out_of_range")])
+    edge_ms = 2**63 // 10_000 * 10_000
+    assert_rows(counts, [("./a", None, -edge_ms, 0, 1), ("./a", edge_ms, None, 0, 1)])
+    outputs = Outputs(spark, str(tmp_path / "job"))
+    assert_rows(outputs.read(QUARANTINE), [])
+    assert_rows(outputs.read("too_late").select("line_no"), [(3,)])
     last_hour_ms = (2**63 - 1) // HOUR * HOUR
-    assert_rows(ingest.hourly_traffic_report(spark, data).select("hour_start_ms"), [(0,), (last_hour_ms,)])
+    assert_rows(ingest.hourly_traffic_report(spark, data).select("hour_start_ms"), [(None,), (0,), (last_hour_ms,)])
 
 
 def test_malformed_csv_lines_are_quarantined_with_their_text(spark, tmp_path):

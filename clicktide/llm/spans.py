@@ -1,36 +1,38 @@
-"""Cut byte spans out of texts."""
+"""Cut byte spans out of texts, with built-in functions."""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.llm.arrays import merge_spans
-from clicktide.llm.runtime import Columns, with_block_results
-from clicktide.llm.texts import TextBlock
+from clicktide.llm.runtime import text_bytes
 
 
-def _to_character_bound(block: TextBlock, positions: np.ndarray, step: int) -> np.ndarray:
-    data = np.frombuffer(block.data, np.uint8)
-    text_start = block.offsets[block.text_at(positions)]
-    for _ in range(3):
-        positions = np.maximum(positions + step * (data[positions] & 0xC0 == 0x80), text_start)
-    return positions
+def _to_character_bound(data: Column, position: Column, step: int) -> Column:
+    """Move the position by ``step`` while it points at one of a character's up to three continuation bytes."""
+    moved = position + 3 * step
+    for distance in (2, 1, 0):
+        at = position + distance * step
+        moved = F.when(F.substring(data, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf")), moved).otherwise(at)
+    return moved
 
 
 def cut_spans(documents: DataFrame, spans: str, *, whole_characters: bool = True) -> DataFrame:
-    """Add ``remainder``, the UTF-8 bytes of each text that lie outside the spans in the column ``spans``.
+    """Add ``remainder``, the UTF-8 bytes of each text that lie outside the ordered spans in the column ``spans``.
 
     With ``whole_characters``, a character that a span touches goes entirely, so the remainder is valid text.
     A null list holds no spans.
     """
+    data = F.col("remainder")
 
-    def cut(block: TextBlock, span_lists: pa.Array) -> Columns:
-        starts, ends = block.spans(span_lists)
+    def between(start: Column, end: Column) -> Column:
         if whole_characters:
-            starts, ends = _to_character_bound(block, starts, -1), _to_character_bound(block, ends, 1)
-        return [block.without(*merge_spans(starts, ends))]
-
-    return with_block_results(documents, "remainder binary", cut, F.col(spans))
+            start, end = _to_character_bound(data, start, 1), _to_character_bound(data, end, -1)
+        return F.substring(data, start + 1, end - start).cast("string")
+
+    starts, ends = F.array_prepend(F.col(spans)["end"], 0), F.array_append(F.col(spans)["start"], F.length(data))
+    # Spark joins only strings, but leaves their bytes as they are.
+    remainder = F.array_join(F.zip_with(starts, ends, between), "").cast("binary")
+    return documents.withColumn("remainder", text_bytes()).withColumn(
+        "remainder", F.when(F.size(spans) > 0, remainder).otherwise(data)
+    )

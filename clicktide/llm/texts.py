@@ -75,16 +75,6 @@ class TextBlock:
         starts, ends = span_lists.flatten().flatten()
         return base + starts.to_numpy(), base + ends.to_numpy()
 
-    def without(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-        """Each text with the given ordered, disjoint spans of the buffer cut out."""
-        kept = list(self.texts)
-        first_span = np.searchsorted(starts, self.offsets)
-        for text in np.flatnonzero(np.diff(first_span)):
-            own = slice(first_span[text], first_span[text + 1])
-            gaps = zip([self.offsets[text], *ends[own]], [*starts[own], self.offsets[text + 1] - 1])
-            kept[text] = b"".join(self.data[start:end] for start, end in gaps)
-        return kept
-
 
 def slices(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The bytes between consecutive bounds, as an Arrow array that shares the buffer."""

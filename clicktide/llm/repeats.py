@@ -47,6 +47,7 @@ _SIGHTING = np.dtype([("key", "<u4"), ("variant", "<i4"), ("doc_id", "<i8"), ("p
 _KNOWN_TO_RECUR = 1
 _PARSED_AT_ONCE_BYTES = 8 << 20
 _BUCKET_SIGHTINGS = 500_000
+_BUCKETS_PER_TASK = 16
 
 
 def _variant() -> Column:
@@ -100,7 +101,7 @@ def _suspects(texts: DataFrame, window: int) -> DataFrame:
     """For each document, the places of the phrases whose closing trigger may occur again."""
     phrase_bytes = (trigger_width(window) - HASHED_BYTES + 1) / 2
     phrases = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) / phrase_bytes
-    buckets = max(4 * shuffle_partitions(texts.sparkSession), math.ceil(phrases / _BUCKET_SIGHTINGS))
+    buckets = max(_BUCKETS_PER_TASK * shuffle_partitions(texts.sparkSession), math.ceil(phrases / _BUCKET_SIGHTINGS))
     sight = partial(_bucketed_sightings, window=window, buckets=buckets)
     sightings = texts.mapInArrow(sight, "bucket bigint, sightings binary")
     places = sightings.groupBy("bucket").applyInArrow(_recurring, _PLACES)

@@ -30,6 +30,7 @@ QUARANTINE = "quarantine"
 
 COUNT_STATE_ROWS_SETTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 
 
@@ -67,9 +68,11 @@ def start_steps(
 ) -> StreamingQuery:
     """Run ``step`` on each micro-batch. It must give the same rows when it is repeated after a failure."""
     tables = _JobTables(Folder(stream.sparkSession, folder))
+    adaptive = {_ADAPTIVE_SETTING: stream.sparkSession.conf.get(_ADAPTIVE_SETTING)}
 
     def run_step(rows: DataFrame, number: int) -> None:
-        with closing(MicroBatch(rows, number, tables)) as batch:
+        # Spark turns adaptive execution off for a stateful query, but the step's own jobs hold no state.
+        with overridden(rows.sparkSession, adaptive), closing(MicroBatch(rows, number, tables)) as batch:
             step(batch)
         tables.retire(number)
 

@@ -54,8 +54,14 @@ def frequent_items(rows: DataFrame, group: str, item: str, share: float, toleran
 def percentiles(rows: DataFrame, group: str, value: str, percents: Sequence[int], accuracy: int = 10_000) -> DataFrame:
     """One row per group and ``pct``, with ``group_rows`` and a value whose rank is off by ``1 / accuracy`` at most."""
     estimates = F.percentile_approx(value, [percent / 100 for percent in percents], accuracy)
-    return (
+    estimated = (
         rows.groupBy(group)
         .agg(F.count(value).alias("group_rows"), estimates.alias("estimates"))
         .select(group, "group_rows", F.inline(F.arrays_zip(F.lit(list(percents)), "estimates")).alias("pct", value))
     )
+    # The sketch holds doubles, so a huge estimate is traced back to a real value that rounds to it.
+    rounded = F.col(value).cast("double").alias("_rounded")
+    huge = rows.where(~F.col(value).between(1 - 2**53, 2**53 - 1))
+    real = huge.groupBy(group, rounded).agg(F.min(value).alias("_real"))
+    traced = estimated.select("*", rounded).join(real, [group, "_rounded"], "left")
+    return traced.select(group, "group_rows", "pct", F.coalesce("_real", value).alias(value))

@@ -56,7 +56,7 @@ def advance(
     before, after, oldest_ms = (
         batch.with_kept(name, fresh).agg(summary(F.col("kept")), summary(F.lit(True)), F.min("time")).first()
     )
-    batch.keep(name, from_rows(rows.sparkSession, [(*after, None, True)], fresh.schema))
+    batch.keep(name, from_rows(rows.sparkSession, [(*after, None, True)], fresh.schema.toNullable()))
 
     def horizon(summarised: Sequence) -> int:
         running = [newest for newest, ended in zip(summarised, summarised[len(parts) :]) if not ended]

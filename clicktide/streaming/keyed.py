@@ -67,15 +67,15 @@ def start_keyed_steps(
     def keyed_step(batch: MicroBatch) -> None:
         # A batch of states alone claims a sort order that Spark's cache cannot resolve. The generator drops it.
         delivered = batch.cache(batch.delivered.select(F.inline(F.array(F.struct("*")))))
-        rows = delivered.where(_IS_ROW).select(*stream.columns)
+        arrivals = batch.narrowed_to(delivered.where(_IS_ROW).select(*stream.columns))
         entries = delivered.where(F.col(_IS_ROW).isNull()).select(*keys, _STATE)
         if unused.part(batch.number - 1).exists():
             entries = entries.union(unused.read([batch.number - 1])).distinct()
-        if not rows.count() and batch.number:
+        if arrivals.is_empty and batch.number:
             # Only the last changes set this batch off. What they asked for goes on to the next batch with rows.
             batch.write(unused.publish, entries)
         else:
-            arrivals, state = batch.narrowed_to(rows), KeyedState(keys, entries)
+            state = KeyedState(keys, entries)
             step(arrivals, state)
             if state.changes and not arrivals.is_last:
                 version = F.lit(batch.number).cast("bigint")

@@ -180,13 +180,24 @@ class MicroBatch:
         self._writes: list[Future] = []
 
     @cached_property
+    def _has_marker(self) -> bool | None:
+        """``None`` if nothing was delivered, so that one job answers both questions below."""
+        return self.delivered.agg(F.max(is_end_marker(self.delivered).eqNullSafe(True))).first()[0]
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether this batch holds neither a row nor an end marker."""
+        return self._has_marker is None
+
+    @property
     def is_last(self) -> bool:
         """Whether this batch ends a bounded stream."""
-        return END_OF_INPUT in self.delivered.columns and self.delivered.where(END_OF_INPUT).count() > 0
+        return END_OF_INPUT in self.delivered.columns and bool(self._has_marker)
 
     def narrowed_to(self, delivered: DataFrame) -> MicroBatch:
         """The same batch, with only a part of what was delivered."""
         narrowed = copy(self)
+        vars(narrowed).pop("_has_marker", None)
         narrowed.delivered, narrowed.rows = delivered, without_end_marker(delivered)
         return narrowed
 

@@ -162,17 +162,22 @@ class Slices:
     cuts: tuple[_Cut, ...]
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int = 0) -> Slices:
-        """Choose the cuts from a sample of about ``MAX_SAMPLE_ROWS`` positions at most."""
+    def plan(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int = 0, *, one_in: int = 1
+    ) -> Slices:
+        """Choose the cuts from a sample of about ``MAX_SAMPLE_ROWS`` positions at most.
+
+        Rows that are costly to derive can be planned from a random part of their source, about one row in ``one_in``.
+        """
         if not all(isinstance(rows.schema[name].dataType, IntegralType) for name in order):
             raise TypeError(f"the order columns must be integers: {', '.join(order)}")
-        total = rows.count()
+        total = rows.count() * one_in
         stride = max(SAMPLES_PER_SLICE, _OVERLAP_RATIO * lookback)
-        slice_rows = max(task_rows(rows.sparkSession, total), stride, total * stride // MAX_SAMPLE_ROWS)
+        slice_rows = max(task_rows(rows.sparkSession, total), stride * one_in, total * stride // MAX_SAMPLE_ROWS)
         cuts = []
         if total > slice_rows:
             positions = rows.select(*(F.col(key).cast("string") for key in keys), *order)
-            sample = sorted(positions.sample(stride / slice_rows, seed=0).collect(), key=_nulls_first)
+            sample = sorted(positions.sample(stride * one_in / slice_rows, seed=0).collect(), key=_nulls_first)
             for key, group in groupby(sample, key=lambda row: row[: len(keys)]):
                 places = [row[len(keys) :] for row in group]
                 # Sampled rows are real rows, so at least `lookback` rows lie between the two places.

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.operators.ordered import running_count, with_ordered
+from clicktide.operators.ordered import Slices, running_count
 from clicktide.operators.transforms import split_words
 from clicktide.sinks.files import over_text_files
 from clicktide.sinks.keyvalue import KeyValueTable
@@ -17,6 +17,8 @@ from clicktide.streaming.feeds import IDLE, follow
 from clicktide.streaming.replay import replay
 from clicktide.streaming.updates import start_totals
 
+_LINES_PER_PLANNED_LINE = 16
+
 
 def word_count(spark: SparkSession, data_dir: str, *, source: str | None = None) -> DataFrame:
     """Count every word in the text files at ``source``, by default an export of ``text_lines``."""
@@ -29,8 +31,11 @@ def word_count(spark: SparkSession, data_dir: str, *, source: str | None = None)
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each word of the text its count so far, in reading order."""
-    words = split_words(read_table(spark, data_dir, "text_lines"))
-    return with_ordered(words, ["word"], ["line_no", "word_no"], running_count=running_count())
+    lines = read_table(spark, data_dir, "text_lines")
+    # A few of the lines show well enough where to cut frequent words, so planning does not split the others.
+    some_words = split_words(lines.sample(1 / _LINES_PER_PLANNED_LINE, seed=1))
+    slices = Slices.plan(some_words, ["word"], ["line_no", "word_no"], one_in=_LINES_PER_PLANNED_LINE)
+    return slices.annotate(split_words(lines), running_count=running_count())
 
 
 def stream_word_count(

@@ -86,6 +86,14 @@ def test_a_plan_still_holds_when_whole_slices_are_filtered_away(events):
     assert_rows(slices.annotate(few, position=running_count()), expected)
 
 
+def test_a_plan_from_a_part_of_the_rows_splits_and_numbers_all_of_them(events):
+    slices = Slices.plan(events.sample(1 / 4, seed=1), ["user"], ["seq"], one_in=4)
+    expected = events.withColumn("position", F.row_number().over(Window.partitionBy("user").orderBy("seq")))
+    assert_rows(slices.annotate(events, position=running_count()), expected)
+    tasks = slices.numbered(events, "slice").groupBy("user", "slice").count()
+    assert tasks.agg(F.max("count")).first()[0] < ROWS / 20
+
+
 def test_a_plan_refuses_to_look_further_back_than_it_was_made_for(events):
     with pytest.raises(ValueError, match="look back"):
         Slices.plan(events, ["user"], ["seq"], lookback=1).annotate(events, lagged=previous("value", 2))

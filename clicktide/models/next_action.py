@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clicktide.operators.ordered import previous, with_ordered
 from clicktide.operators.skew import broadcast_if_small
-from clicktide.storage import materialize
+from clicktide.storage import Folder, materialize
 
 
 def with_history(actions: DataFrame, depth: int) -> DataFrame:
@@ -35,8 +35,13 @@ class NextActionModel:
     depth: int
 
     @classmethod
-    def fit(cls, examples: DataFrame, depth: int, min_support: int = 30) -> NextActionModel:
-        """Learn from rows with a ``history`` and the ``action_name`` that followed."""
+    def fit(
+        cls, examples: DataFrame, depth: int, min_support: int = 30, *, folder: Folder | None = None
+    ) -> NextActionModel:
+        """Learn from rows with a ``history`` and the ``action_name`` that followed.
+
+        The rules are stored inside ``folder``, by default the shared one, which has to outlive the model.
+        """
         contexts = F.array(*(_context(length) for length in range(depth + 1)))
         tallies = (
             examples.groupBy("history", "action_name")
@@ -54,7 +59,7 @@ class NextActionModel:
             )
             .where((F.col("support") >= min_support) | (F.size("context") == 0))
         )
-        return cls(materialize(rules, "next-action-rules"), depth)
+        return cls(materialize(rules, "next-action-rules", folder), depth)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add ``predicted_action`` to rows with a ``history``; null only if the model saw no rows."""

@@ -35,7 +35,7 @@ def next_action_model(spark: SparkSession, data_dir: str, *, depth: int = 2, tra
     is_training = F.coalesce(F.col("seq") <= last_training_seq, F.lit(False))
     with scratch_folder(spark, "examples") as scratch:
         examples = materialize(with_history(actions, depth), "action-histories", scratch)
-        model = NextActionModel.fit(examples.where(is_training), depth)
+        model = NextActionModel.fit(examples.where(is_training), depth, folder=scratch)
         return materialize(model.predict(examples.where(~is_training)).drop("history"), "predicted-actions")
 
 

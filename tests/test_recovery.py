@@ -8,7 +8,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clicktide.plans import delivery, ingest, lateness, logins, orders, payments, rankings, tables, traffic, words
+from clicktide.plans import (
+    delivery,
+    ingest,
+    lateness,
+    logins,
+    orders,
+    payments,
+    predictions,
+    rankings,
+    tables,
+    traffic,
+    words,
+)
 from clicktide.session import overridden
 from clicktide.sinks.keyvalue import RedisHash
 from clicktide.sources.kafka import KafkaTopic
@@ -140,6 +152,7 @@ def test_under_disorder_every_row_is_used_or_listed_as_late(spark, odd_dir, tmp_
         lateness.state_window_count,
         logins.orders_after_failed_logins,
         payments.reconcile_payments,
+        predictions.next_action_model,
         rankings.top_users_changelog,
         words.word_count,
     ],

@@ -1,6 +1,11 @@
 """From raw documents to token ids: filter, drop near copies, cut repeated and leaked passages, and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``docs``.
+
+Every stage reads whole texts of any length, and gives no rows for an empty table. Rows equal in id and text are one
+document: they all stay or all go, and are cut alike. Of equal texts under different ids, the lowest id comes first.
+Up to the last stage, columns other than ``text`` and ``n_chars`` pass through as they are, nulls included, even if
+an operator has a result of the same name.
 """
 
 from __future__ import annotations

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -45,6 +47,16 @@ def test_stages_keep_the_columns_of_documents_right(spark, corpus_dir, name):
         assert (row.kept, row.n_chars) == (None if row.doc_id % 2 else "mine", row.text and len(row.text))
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
+def test_stages_keep_repeated_rows_rows_without_an_id_and_very_long_texts(spark, corpus_dir, name):
+    texts = [(1, prose(20, 80)), (1, prose(20, 80)), (None, prose(21, 80)), (2, prose(22, 200_000))]
+    docs = from_rows(spark, [(doc_id, text, None, None) for doc_id, text in texts], SCHEMA)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_dir)
+    library = SentencePieceProcessor(model_file=tokenizer_path(PIECE_MODEL))
+    found = ((row.doc_id, library.decode(row.ids) if "ids" in row else row.text) for row in result.collect())
+    assert Counter(found) == Counter(texts)
+
+
 def test_a_corpus_that_is_rejected_entirely_gives_no_rows(spark, tmp_path):
     from_rows(spark, [(None, None, None, None)], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     from_rows(spark, [], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))

@@ -23,16 +23,17 @@ def cut_spans(documents: DataFrame, spans: str, *, whole_characters: bool = True
     With ``whole_characters``, a character that a span touches goes entirely, so the remainder is valid text.
     A null list holds no spans.
     """
-    data = F.col("remainder")
-
-    def between(start: Column, end: Column) -> Column:
-        if whole_characters:
-            start, end = _to_character_bound(data, start, 1), _to_character_bound(data, end, -1)
-        return F.substring(data, start + 1, end - start).cast("string")
-
-    starts, ends = F.array_prepend(F.col(spans)["end"], 0), F.array_append(F.col(spans)["start"], F.length(data))
-    # Spark joins only strings, but leaves their bytes as they are.
-    remainder = F.array_join(F.zip_with(starts, ends, between), "").cast("binary")
-    return documents.withColumn("remainder", text_bytes()).withColumn(
-        "remainder", F.when(F.size(spans) > 0, remainder).otherwise(data)
-    )
+
+    def outside_spans(data: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            if whole_characters:
+                start, end = _to_character_bound(data, start, 1), _to_character_bound(data, end, -1)
+            return F.substring(data, start + 1, end - start).cast("string")
+
+        starts, ends = F.array_prepend(F.col(spans)["end"], 0), F.array_append(F.col(spans)["start"], F.length(data))
+        # Spark joins only strings, but leaves their bytes as they are.
+        return F.array_join(F.zip_with(starts, ends, between), "").cast("binary")
+
+    # Spark copies a binary column each time that it is read, once per span here. A lambda's variable is not copied.
+    remainder = F.transform(F.array(text_bytes()), outside_spans)[0]
+    return documents.withColumn("remainder", F.when(F.size(spans) > 0, remainder).otherwise(text_bytes()))

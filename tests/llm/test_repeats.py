@@ -11,6 +11,7 @@ from clicktide.llm.prefix_free import corpus_order, parse
 from clicktide.llm.repeats import find_repeats
 from clicktide.llm.spans import cut_spans
 from clicktide.llm.texts import TextBlock
+from clicktide.storage import materialize
 from tests.llm import brute_force
 from tests.llm.corpus import as_documents, by_id, prose
 
@@ -59,6 +60,13 @@ def test_cutting_can_spare_or_split_characters(spark):
     assert by_id(cut_spans(marked, "spans", whole_characters=False), "remainder") == {1: b"a\xc3\xbc\xa2b"}
 
 
+def test_cutting_very_many_spans_out_of_one_long_text(spark):
+    count = 200_000
+    spans = f"transform(sequence(0, {count - 1}), n -> named_struct('start', 20 * n + 5, 'end', 20 * n + 20)) AS spans"
+    marked = materialize(as_documents(spark, {1: "kept and this is cut" * count}).selectExpr("*", spans), "marked")
+    assert by_id(cut_spans(marked, "spans"), "remainder") == {1: b"kept " * count}
+
+
 def test_the_job_reports_what_remains(spark, shop_dir, table_texts):
     expected = {}
     for doc_id, spans in brute_force.repeats(table_texts, 100).items():

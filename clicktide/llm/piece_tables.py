@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -110,6 +111,23 @@ class Compatibility:
         self._history = tables["history"]
         self._pairs, self._ranks = tables["merges"]
         self._cache = SlotTable.with_room(cache_slots)
+        self._rank_of = dict(zip(self._pairs.tolist(), self._ranks.tolist()))
+        self._steps_of = cache(lambda token: self._history[token, : tables["lengths"][token]].tolist())
+
+    def holds_for(self, left: int, right: int) -> bool:
+        """The answer for a single pair, on which array steps would be all overhead."""
+        left_steps, right_steps = iter(self._steps_of(left)), iter(self._steps_of(right))
+        (left_rank, _, left_edge), (right_rank, right_edge, _) = next(left_steps), next(right_steps)
+        while True:
+            seam_rank = self._rank_of.get(left_edge << 32 | right_edge, _NEVER)
+            if left_rank > seam_rank <= right_rank:
+                return False
+            if left_rank == right_rank == _NEVER:
+                return True
+            if left_rank <= right_rank:
+                left_rank, _, left_edge = next(left_steps)
+            else:
+                right_rank, right_edge, _ = next(right_steps)
 
     def holds(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = mix((left << 32 | right).view(np.uint64))

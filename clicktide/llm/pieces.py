@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache
 from itertools import batched
 from pathlib import Path
 
@@ -27,12 +26,16 @@ from clicktide.llm.texts import BLOCK_BYTES, TextBlock, list_lengths, lists, row
 
 SPACE_MARK = "▁"
 
+# With fewer segments left than this, an array step costs more than taking them one by one.
+_FEWEST_IN_STEP = 128
+
 
 class Encoder:
     def __init__(self, model_bytes: bytes, tables: Tables):
         self._model = SentencePieceProcessor(model_proto=model_bytes)
         self._tables, self._lengths = tables, tables["lengths"]
         self._matches, self._compatibility = LongestMatches(tables), Compatibility(tables)
+        self._length_list, self._shorter_list = self._lengths.tolist(), self._matches.next_shorter.tolist()
         self._byte_tokens = np.array([self._model.piece_to_id(f"<0x{value:02X}>") for value in range(256)], np.int32)
 
     def encode(self, texts: list[bytes]) -> pa.Array:
@@ -74,7 +77,7 @@ class Encoder:
         ending = np.full(len(longest) - 1, NONE)
         failed = np.zeros(len(ending) // 8 + 1, np.uint8)
         at, token = starts, longest[starts]
-        while len(at) > 16:
+        while len(at) >= _FEWEST_IN_STEP:
             last, shorter = at + self._lengths[token] - 1, self._matches.next_shorter[token]
             before = np.where(at > starts, ending[at - 1], NONE)
             fits = failed[last >> 3] >> (last & 7) & 1 == 0
@@ -98,19 +101,19 @@ class Encoder:
 
     def _backtrack_one(self, longest: list[int]) -> list[int]:
         """The same search for one of the last few segments, on which array steps would be all overhead."""
-        compatible = cache(lambda left, right: self._compatibility.holds(np.array([left]), np.array([right]))[0])
+        compatible, lengths, next_shorter = self._compatibility.holds_for, self._length_list, self._shorter_list
         tokens, failed, at, token = [], bytearray(len(longest) // 8 + 1), 0, longest[0]
         while True:
-            end = at + int(self._lengths[token])
+            end = at + lengths[token]
             if not failed[end >> 3] >> (end & 7) & 1 and (not tokens or compatible(tokens[-1], token)):
                 tokens.append(token)
                 if end == len(longest):
                     return tokens
                 at, token = end, longest[end]
-            elif (token := int(self._matches.next_shorter[token])) == NONE:
+            elif (token := next_shorter[token]) == NONE:
                 failed[at >> 3] |= 1 << (at & 7)
                 token = tokens.pop()
-                at -= int(self._lengths[token])
+                at -= lengths[token]
 
 
 class Decoder:

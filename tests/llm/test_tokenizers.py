@@ -1,7 +1,9 @@
+import base64
 import json
 import random
 from pathlib import Path
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +12,7 @@ from tokenizers import Tokenizer
 
 from clicktide.llm import jobs
 from clicktide.llm.arrays import SlotTable
-from clicktide.llm.piece_tables import compile_tables
+from clicktide.llm.piece_tables import Compatibility, compile_tables
 from clicktide.llm.pieces import Encoder, decode_pieces, encode_pieces
 from clicktide.llm.tables import PIECE_MODEL, WORD_TOKENIZER, tokenizer_path
 from clicktide.llm.texts import TextBlock
@@ -87,6 +89,22 @@ def test_backtracking_equals_merging_on_glued_pieces_and_on_runs(library, encode
     assert encoder.encode([text.encode() for text in texts]).to_pylist() == library.encode(texts)
 
 
+def test_backtracking_equals_merging_on_long_texts_without_spaces(library, encoder):
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(letters, k=100_000)) for letters in ("etaoinshrdlu", "ACGT", "=-", "a")]
+    texts.append(base64.b64encode(draw.randbytes(50_000)).decode())
+    assert encoder.encode([text.encode() for text in texts]).to_pylist() == library.encode(texts)
+
+
+def test_a_single_pair_is_judged_as_it_is_among_many(library):
+    tables = compile_tables(library)
+    compatibility = Compatibility(tables)
+    left, right = np.random.default_rng(0).choice(np.flatnonzero(tables["lengths"]), (2, 50_000))
+    together = compatibility.holds(left, right)
+    assert 0 < together.sum() < len(together)
+    assert list(map(compatibility.holds_for, left.tolist(), right.tolist())) == together.tolist()
+
+
 def test_encoding_and_decoding_equal_the_library(documents, texts, library):
     model = tokenizer_path(PIECE_MODEL)
     found = by_id(decode_pieces(encode_pieces(documents, model), model), "ids", "decoded")

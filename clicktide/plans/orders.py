@@ -56,8 +56,9 @@ def stream_window_join(
     find_busy = partial(BusyKeys.find, orders, views, "user_id", buckets=[floor_to(F.col(t), size_ms) for t in times])
     with replay_events(orders, views, times=times, disorder_ms=disorder_ms, output=output, mark_end=False) as feed:
         busy_users = saved_busy_keys(feed.folder, find_busy)
-        pairs = join_within_windows(*feed.streams, "user_id", tumbling(size_ms), feed.clock, "view_ts_ms", busy_users)
-        return feed.append(pairs.select(*_PAIR_IDS, *BOUNDS, *_PAIR_DETAILS))
+        windows, columns = tumbling(size_ms), [*_PAIR_IDS, *BOUNDS, *_PAIR_DETAILS]
+        join = join_within_windows(*feed.streams, "user_id", windows, feed.clock, "view_ts_ms", busy_users, columns)
+        return feed.run(join).read()
 
 
 def window_cogroup(spark: SparkSession, data_dir: str, *, size_ms: int = 5 * SECOND) -> DataFrame:

@@ -6,8 +6,9 @@ layout is part of the saved state, so a restarted job must name the same keys an
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +16,18 @@ from pyspark.sql import functions as F
 from clicktide.operators.joins import SIDE, Interval, interval_join, list_times
 from clicktide.operators.skew import LANE, BusyKeys
 from clicktide.operators.transforms import union_labelled
-from clicktide.operators.windows import BOUNDS, WINDOW, TimeWindows, with_joinable_window
+from clicktide.operators.windows import BOUNDS, END, WINDOW, TimeWindows, with_joinable_window
 from clicktide.sinks.tables import SnapshotTable
 from clicktide.sources.tables import from_rows
 from clicktide.storage import Folder
-from clicktide.streaming.clock import DUE, EventClock
+from clicktide.streaming.clock import DUE, END_OF_INPUT, EventClock, is_end_marker, without_end_marker
+from clicktide.streaming.feeds import Start
+from clicktide.streaming.progress import advance, is_below
+from clicktide.streaming.queries import MicroBatch, start_steps
 from clicktide.streaming.windows import with_window
 
+_TIME = "_time_ms"
+
 
 def saved_busy_keys(job: Folder, find: Callable[[], BusyKeys]) -> BusyKeys:
     """The string keys that the job in this folder salts: what ``find`` gave when it was first started."""
@@ -58,12 +64,44 @@ def join_within_windows(
     clock: EventClock,
     right_time: str,
     busy: BusyKeys = BusyKeys(),
-) -> DataFrame:
-    """Pair the rows that share a key and a window. The left time is the clock's. A closed window leaves the state."""
-    left, right = busy.salt(left, right, key)
-    right = with_joinable_window(with_window(right, replace(clock, time=right_time), windows))
-    pairs = with_joinable_window(with_window(left, clock, windows)).join(right, [key, LANE, DUE, WINDOW])
-    return pairs.select("*", f"{WINDOW}.*").drop(LANE, DUE, WINDOW)
+    columns: Sequence[str] = ("*",),
+) -> Start:
+    """A job that delivers ``columns`` of the pairs that share a key and a window. Call it with a folder to start it.
+
+    The left time is the clock's. The slower side closes a window, and rows that come after that are dropped.
+    Spark's own stream join would write every row to the state store, though most windows close in the micro-batch
+    that opens them. So each batch is joined as a table, and only the rows of open windows are handed to the next.
+    """
+    sides = {"left": _packed(left, "left", clock.time), "right": _packed(right, "right", right_time)}
+    inputs = [F.col(SIDE) == side for side in sides]
+
+    def still_open(rows: DataFrame, horizon_ms: int) -> DataFrame:
+        return rows.where(~is_below(F.col(END) - 1, horizon_ms))
+
+    def unpacked(rows: DataFrame, side: str) -> DataFrame:
+        return with_joinable_window(rows.where(F.col(SIDE) == side).select(f"{side}.*", *BOUNDS))
+
+    def join(lefts: DataFrame, rights: DataFrame) -> DataFrame:
+        lefts, rights = busy.salt(unpacked(lefts, "left"), unpacked(rights, "right"), key)
+        return lefts.join(rights, [key, LANE, WINDOW]).select("*", f"{WINDOW}.*").drop(LANE, WINDOW)
+
+    def step(batch: MicroBatch) -> None:
+        progress = advance(batch, "progress", batch.delivered, replace(clock, time=_TIME), inputs)
+        fresh = still_open(windows.assign(batch.rows, _TIME), progress.reached_ms)
+        waiting, known = batch.kept("open"), batch.with_kept("open", fresh)
+        pairs = join(fresh, known)
+        if waiting is not None:
+            pairs = pairs.unionByName(join(waiting, fresh))
+        batch.emit(pairs.select(*columns))
+        batch.keep("open", still_open(known, progress.horizon_ms))
+
+    return partial(start_steps, union_labelled(SIDE, sides), step)
+
+
+def _packed(stream: DataFrame, name: str, time: str) -> DataFrame:
+    """Each row as the struct ``name`` beside its time, so that streams of any shapes can be united."""
+    row = F.struct(*without_end_marker(stream).columns)
+    return stream.select(row, F.col(time).cast("bigint"), is_end_marker(stream)).toDF(name, _TIME, END_OF_INPUT)
 
 
 def cogroup_within_windows(key: str, windows: TimeWindows, clock: EventClock, **sides: DataFrame) -> DataFrame:

@@ -16,13 +16,16 @@ from clicktide.operators.patterns import action_pairs, match_rule_in_force
 from clicktide.operators.payments import Waits
 from clicktide.operators.ranking import with_running_leader
 from clicktide.operators.rolling import with_expiring_previous, with_rolling_max
-from clicktide.operators.windows import every_nth, tumbling
-from clicktide.plans import timers, traffic, traffic_sql, words
+from clicktide.operators.skew import BusyKeys
+from clicktide.operators.windows import every_nth, sliding, tumbling
+from clicktide.plans import orders_sql, timers, traffic, traffic_sql, words
 from clicktide.plans.lateness import URL_COUNT_POLICY
+from clicktide.plans.orders import stream_window_join
 from clicktide.session import overridden
+from clicktide.sinks.tables import SnapshotTable
 from clicktide.sources.tables import SCHEMAS, from_rows
 from clicktide.streaming.clock import EventClock, without_end_marker
-from clicktide.streaming.joins import join_within_interval
+from clicktide.streaming.joins import join_within_interval, join_within_windows
 from clicktide.streaming.keyed import start_keyed_steps
 from clicktide.streaming.lateness import start_corrected_counts
 from clicktide.streaming.ordered import Continuation, start_ordered
@@ -125,6 +128,52 @@ def test_an_interval_join_pairs_at_once_and_then_forgets(spark, new_feed, new_jo
         assert {row.value[0] for row in state.collect()} == {user}
 
 
+def test_a_window_join_pairs_at_once_and_keeps_only_open_windows(spark, new_feed, new_job):
+    orders, views = new_feed(EVENTS), new_feed("user_id string, view_ms bigint")
+    job = new_job(join_within_windows(orders.stream, views.stream, "user_id", tumbling(10), IN_ORDER, "view_ms"))
+    waiting = SnapshotTable(spark, str(job.folder / "state" / "open"))
+    orders.send(("bo", 1), ("bo", 19), (None, 19))
+    views.send(("bo", 2), ("bo", 12), (None, 19), ("bo", 25))
+    pairs = [("bo", 1, 2, 0, 10), ("bo", 19, 12, 10, 20)]
+    assert_rows(job.step(), pairs)
+    assert_rows(waiting.read().groupBy("window_start_ms").count(), [(10, 4), (20, 1)])
+    orders.send(("bo", 3), ("bo", 19), ("bo", 20))
+    views.send(("bo", 4))
+    assert_rows(job.step(), [*pairs, ("bo", 19, 12, 10, 20), ("bo", 20, 25, 20, 30)])
+    assert_rows(waiting.read().groupBy("window_start_ms").count(), [(20, 2)])
+
+
+def test_a_window_join_gives_each_pair_once_across_batches_and_lanes(new_feed, new_job):
+    draw = random.Random(5)
+    orders, views = new_feed(EVENTS), new_feed("user_id string, view_ms bigint")
+    ordered, viewed = (
+        [(draw.choice(["ann", "bo", "mia"]), time - draw.randrange(5)) for time in range(-20, 40)] for _ in range(2)
+    )
+    busy = BusyKeys({"ann": 3}, {"bo": 2})
+    job = new_job(
+        join_within_windows(orders.stream, views.stream, "user_id", sliding(10, 5), EventClock(4), "view_ms", busy)
+    )
+    for some_orders, some_views in zip(batched(ordered, 20), batched(viewed, 27), strict=True):
+        orders.send(*some_orders)
+        views.send(*some_views)
+        job.process()
+    expected = [
+        (user, order_ms, view_ms, start, start + 10)
+        for user, order_ms in ordered
+        for viewer, view_ms in viewed
+        for start in range(-35, 40, 5)
+        if user == viewer and start <= min(order_ms, view_ms) and max(order_ms, view_ms) < start + 10
+    ]
+    assert_rows(job.outputs.read(), expected)
+
+
+def test_a_replayed_window_join_writes_no_row_to_the_state_store(spark, odd_dir, tmp_path):
+    pairs = stream_window_join(spark, odd_dir, output=str(tmp_path))
+    assert_rows(pairs, query(odd_dir, orders_sql.SAME_WINDOW_PAIRS))
+    assert len(list((tmp_path / CHECKPOINT / "commits").glob("[0-9]*"))) >= 3
+    assert not (tmp_path / CHECKPOINT / "state").exists()
+
+
 ORDERED_OPERATORS = {
     "rolling maximum": lambda rows, ordered: with_rolling_max(rows, "user_id", "seq", "value", "ts_ms", ordered),
     "expiring value": lambda rows, ordered: with_expiring_previous(

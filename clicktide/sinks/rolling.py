@@ -16,12 +16,16 @@ from clicktide.storage import Folder
 
 @dataclass(frozen=True)
 class RollingPolicy:
-    """``writers`` files are open at a time, and are finished together when any limit is reached."""
+    """``writers`` files are open at a time, and are finished together when any limit is reached.
+
+    One task writes each file. Content beyond ``task_bytes`` for each writer is shared out among more of them.
+    """
 
     max_bytes: int = 1024**3
     max_age_ms: int = 15 * MINUTE
     max_idle_ms: int = 5 * MINUTE
     writers: int = 4
+    task_bytes: int = 128 * 1024**2
 
 
 class RollingArchive:
@@ -68,8 +72,8 @@ class RollingArchive:
             if not numbers:
                 return
             # Every input split becomes one file, so no shuffle is needed to size them.
-            session = self._spark.newSession()
-            session.conf.set("spark.sql.files.maxPartitionBytes", str(self._policy.max_bytes))
+            session, split_bytes = self._spark.newSession(), min(self._policy.max_bytes, self._policy.task_bytes)
+            session.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
             session.conf.set("spark.sql.files.minPartitionNum", str(self._policy.writers))
             session.conf.set("spark.sql.files.openCostInBytes", "1")
             lines = session.read.text([self._spool.part(number).path for number in numbers])

@@ -30,7 +30,9 @@ def start_archive(stream: DataFrame, line: Column, archive: RollingArchive, fold
     """Append each row's ``line`` to the archive. Rows whose line is null or holds a line break are quarantined."""
 
     def step(batch: MicroBatch) -> None:
-        rendered = batch.cache(batch.rows.withColumn("_line", line))
+        # Lines are many times the size of stored rows, so each output renders them instead of sharing a cache.
+        # The generator keeps Spark from rendering a line again for every condition on it.
+        rendered = batch.rows.withColumn("_line", F.explode(F.array(line)))
         is_rejected = F.col("_line").isNull() | F.col("_line").contains("\n") | F.col("_line").contains("\r")
         batch.emit(rendered.where(is_rejected).drop("_line"), QUARANTINE)
         archive.append(rendered.where(~is_rejected).select("_line"), batch.number)

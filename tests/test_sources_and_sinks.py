@@ -24,7 +24,7 @@ from clicktide.sources.lines import read_lines
 from clicktide.sources.synthetic import generate_clicks, stream_clicks
 from clicktide.sources.tables import from_rows, read_table, stream_views
 from clicktide.storage import SHARED_FOLDER_SETTING, materialize, scratch_folder, shared_root
-from clicktide.streaming.delivery import start_inserts, watch_archive
+from clicktide.streaming.delivery import start_archive, start_inserts, watch_archive
 from clicktide.streaming.queries import QUARANTINE, Outputs, drain
 from tests import odd_tables
 from tests.support import assert_rows, query, rows_of
@@ -202,6 +202,22 @@ def test_full_files_are_finished_at_once_and_keep_to_their_size(spark, tmp_path)
     assert len(sizes) == 5 and max(sizes) <= 1_010
 
 
+def test_a_backlog_is_finished_by_more_tasks_than_there_are_writers(spark, tmp_path):
+    archive = RollingArchive(spark, str(tmp_path), RollingPolicy(writers=1))
+    archive.append(spark.range(140_000).select(F.lpad("id", 999, "0")), 0)
+    assert archive.read().isEmpty()
+    archive.roll()
+    sizes = [file.stat().st_size for file in tmp_path.glob("finished/*/part-*")]
+    assert sum(sizes) == 140_000_000 and len(sizes) == 2 and max(sizes) <= 128 * 1024**2 + 1_000
+
+
+def test_lines_reach_the_archive_without_being_cached(spark, odd_dir, tmp_path, capsys):
+    archive = SimpleNamespace(append=lambda texts, _: texts.explain())
+    drain(start_archive(stream_views(spark, odd_dir), F.upper("url"), archive, str(tmp_path)))
+    plan = capsys.readouterr().out
+    assert "InMemory" not in plan and plan.count("upper(") == 1
+
+
 def test_watching_an_idle_query_finishes_its_files(spark, tmp_path):
     archive = RollingArchive(spark, str(tmp_path), RollingPolicy(max_idle_ms=1_500))
     archive.append(lines(spark, "a"), 0)

@@ -1,17 +1,38 @@
-"""Placing rows in shards. Each operator adds ``shard_no``, the partition in which the row really lies."""
+"""Placing rows in shards. Each operator adds ``shard_no``, the shard in which the row really lies.
+
+Partition ``p`` belongs to shard ``p % shards``. A small table has one partition per shard, and a large one several,
+so that no task takes a whole shard. ``write.partitionBy("shard_no")`` stores each shard as a folder.
+"""
 
 from __future__ import annotations
 
+import re
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktide.operators.ordered import running_count, with_ordered
+from clicktide.operators.skew import MAX_TASK_ROWS, lane
+
+_UNHASHABLE_TYPE = re.compile(r"\bmap<|\bvariant\b(?!:)")
+
+
+def shard_by(rows: DataFrame, shards: int, rule: Column, parts: int | None = None) -> DataFrame:
+    """Put each row in the shard that ``rule`` names, taken modulo ``shards``. A null names shard 0.
+
+    Each shard has ``parts`` partitions, among which a hash of the row chooses. By default the rows are counted for it.
+    """
+    parts = parts or _parts_per_shard(rows)
+    shard = F.coalesce(F.pmod(rule, F.lit(shards)).cast("int"), F.lit(0))
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if not _UNHASHABLE_TYPE.search(kind)]
+    placed = rows.repartitionById(shards * parts, shard + shards * lane(parts, shard, *hashable))
+    return placed.withColumn("shard_no", F.spark_partition_id() % shards)
 
 
-def shard_by(rows: DataFrame, shards: int, rule: Column) -> DataFrame:
-    """Put each row in the shard that ``rule`` names, taken modulo ``shards``."""
-    placed = rows.repartitionById(shards, F.pmod(rule, F.lit(shards)).cast("int"))
-    return placed.withColumn("shard_no", F.spark_partition_id())
+def _parts_per_shard(rows: DataFrame) -> int:
+    """Enough even if one shard gets every row. A stream cannot be counted, so its caller has to ask for more."""
+    return 1 if rows.isStreaming else max(1, ceil(rows.count() / MAX_TASK_ROWS))
 
 
 def shard_at_random(rows: DataFrame, shards: int, row_id: str, seed: int = 0) -> DataFrame:

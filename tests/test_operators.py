@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from clicktide.operators.custom import TableAggregate, aggregate_to_rows, map_with_lifecycle
 from clicktide.operators.graph import linked_groups, page_rank
 from clicktide.operators.joins import Interval, interval_join, without_partner
+from clicktide.operators.layout import shard_at_random, shard_by
 from clicktide.operators.patterns import action_pairs, match_adjacent, match_rule_in_force
-from clicktide.operators.skew import BusyKeys
+from clicktide.operators.skew import MAX_TASK_ROWS, BusyKeys
 from clicktide.operators.timers import reporting_periods
 from clicktide.operators.windows import BOUNDS, TimeWindows, cumulating, sliding, window_counts, window_traffic
 from clicktide.plans import records, rules_sql
@@ -164,3 +165,23 @@ def test_shards_are_balanced(spark, scale_dirs):
     )
     for sizes in list(zip(*rows_of(at_random)))[1:]:
         assert all(abs(size - sum(sizes) / 4) <= 3 * sum(sizes) ** 0.5 for size in sizes)
+
+
+def partition_sizes(placed, *facts) -> list[tuple]:
+    return rows_of(placed.withColumn("task", F.spark_partition_id()).groupBy("task", "shard_no", *facts).count())
+
+
+def test_a_large_shard_is_spread_over_partitions_of_its_own(spark):
+    total = 2 * MAX_TASK_ROWS + 20_000
+    parity = F.col("id") % 2
+    sizes = partition_sizes(shard_by(spark.range(total), 4, parity), parity)
+    assert all(task % 4 == shard == named and size <= MAX_TASK_ROWS for task, shard, named, size in sizes)
+    assert sum(size for *_, size in sizes) == total
+    at_random = partition_sizes(shard_at_random(spark.range(total), 2, "id"))
+    assert all(task % 2 == shard and size <= MAX_TASK_ROWS for task, shard, size in at_random)
+
+
+def test_split_shards_take_null_and_negative_rules_and_any_columns(spark):
+    rows = spark.range(-50, 50).select("id", F.create_map("id", "id").alias("map"), F.col("id").alias("a.b"))
+    placed = shard_by(rows.union(rows), 4, F.when(F.col("id") < 30, F.col("id")), parts=3)
+    assert_rows(placed.select("id", "shard_no"), [(key, key % 4 if key < 30 else 0) for key in range(-50, 50)] * 2)

@@ -46,4 +46,4 @@ def shard_in_turn(rows: DataFrame, shards: int, order: str) -> DataFrame:
     ``repartition(n)`` saves a shuffle, but deals each input split separately and can be off by one row per split.
     """
     numbered = with_ordered(rows, [], [order], _turn=running_count())
-    return shard_by(numbered, shards, F.col("_turn") - 1).drop("_turn")
+    return shard_by(numbered, shards, F.col("_turn") - 1, _parts_per_shard(rows)).drop("_turn")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clicktide.operators.custom import TableAggregate, aggregate_to_rows, map_with_lifecycle
 from clicktide.operators.graph import linked_groups, page_rank
 from clicktide.operators.joins import Interval, interval_join, without_partner
-from clicktide.operators.layout import shard_at_random, shard_by
+from clicktide.operators.layout import shard_at_random, shard_by, shard_in_turn
 from clicktide.operators.patterns import action_pairs, match_adjacent, match_rule_in_force
 from clicktide.operators.skew import MAX_TASK_ROWS, BusyKeys
 from clicktide.operators.timers import reporting_periods
@@ -185,3 +185,10 @@ def test_split_shards_take_null_and_negative_rules_and_any_columns(spark):
     rows = spark.range(-50, 50).select("id", F.create_map("id", "id").alias("map"), F.col("id").alias("a.b"))
     placed = shard_by(rows.union(rows), 4, F.when(F.col("id") < 30, F.col("id")), parts=3)
     assert_rows(placed.select("id", "shard_no"), [(key, key % 4 if key < 30 else 0) for key in range(-50, 50)] * 2)
+
+
+def test_large_even_shards_stay_even_without_filling_one_task(spark):
+    half = MAX_TASK_ROWS + 1
+    sizes = partition_sizes(shard_in_turn(spark.range(2 * half + 1), 2, "id"))
+    assert all(task % 2 == shard and size <= MAX_TASK_ROWS for task, shard, size in sizes)
+    assert [sum(size for _, shard, size in sizes if shard == number) for number in (0, 1)] == [half + 1, half]
